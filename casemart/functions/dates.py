@@ -38,6 +38,11 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: Column) -> Column:
+    """The day that a :func:`date_key` stands for."""
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def date_parts(day: Column) -> dict[str, Column]:
     """The numeric calendar attributes of a day, by column name."""
     return {

@@ -1,6 +1,5 @@
 """Connected components, by contracting each partition's share of the graph again and again."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import lookup
-from casemart.session import MAX_TASK_ROWS, MIN_TASK_ROWS
+from casemart.session import task_count
 from casemart.workspace import stage
 
 Batches = Iterator[pd.DataFrame]
@@ -31,7 +30,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
     edges, passes = stage(edges), []
     while size := edges.count():
-        ranges = edges.repartitionByRange(_partitions(edges, size), *within, "a", "b")
+        ranges = edges.repartitionByRange(task_count(edges.sparkSession, size), *within, "a", "b")
         schema = ranges.toDF(*within, "node", "root").schema
         local = ranges.mapInPandas(_local_solver(list(within)), schema)
         nodes = stage(local.groupBy(*within, "node").agg(F.collect_set("root").alias("roots")))
@@ -58,12 +57,6 @@ def follow_roots(
     return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def _partitions(edges: DataFrame, size: int) -> int:
-    spark = edges.sparkSession
-    worthwhile = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_ROWS.get(spark))
-    return max(worthwhile, math.ceil(size / MAX_TASK_ROWS.get(spark)))
-
-
 def _local_solver(within: list[str]) -> Callable[[Batches], Batches]:
     """The task that labels one range of edges. A closure, so executors needn't have this package."""
 

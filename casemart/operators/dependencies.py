@@ -1,37 +1,33 @@
 """Measuring how far one column determines another."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.counting import count_by, sum_by
+from casemart.operators.counting import sum_by
+from casemart.operators.reshaping import small_table
+from casemart.session import MAX_TASK_ROWS
 
 Pair = tuple[str, str]
+Batches = Iterator[pa.RecordBatch]
 
 
 def joint_counts(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """How often two values occur together, for many pairs of determinant and dependent in one scan.
+    """How often two values occur together, for many pairs of determinant and dependent at once.
 
-    ``pair`` is a place in ``pairs``. Rows whose determinant is null are left out. Only equality of
-    values matters here, so ``given`` and ``found`` are 64-bit fingerprints: a long label is hashed
-    once per row, not once per pair. Two columns asked for in both directions are counted once.
+    ``pair`` is a place in ``pairs``; ``given`` and ``found`` are its values as text. Rows whose
+    determinant is null are left out.
+
+    Turning each row into one per pair would hash every label dozens of times. Instead each task
+    encodes its columns as small integers once and pre-counts the pairs in Arrow.
     """
     columns = sorted({column for pair in pairs for column in pair})
-    prints = table.selectExpr(*(f"nvl2(`{c}`, xxhash64(`{c}`), NULL) AS `{c}`" for c in columns))
-    place = {pair: number for number, pair in enumerate(pairs)}
-    reverse = [place.get((dependent, determinant), -1) for determinant, dependent in pairs]
-    counted = ", ".join(
-        f"struct({number} AS pair, `{determinant}` AS given, `{dependent}` AS found)"
-        for number, (determinant, dependent) in enumerate(pairs)
-        if reverse[number] < number
-    )
-    counts = count_by(prints.selectExpr(f"inline(array({counted}))"), "pair", "given", "found")
-    return (
-        counts.withColumn("reverse", F.get(F.lit(reverse), "pair"))
-        .selectExpr("stack(2, pair, given, found, reverse, found, given) AS (pair, given, found)", "n")
-        .where("pair >= 0 AND given IS NOT NULL")
-    )
+    texts = table.select(*(F.col(column).cast("string") for column in columns))
+    counter = _pair_counter(list(pairs), MAX_TASK_ROWS.get(table.sparkSession))
+    partial = texts.mapInArrow(counter, "pair int, given string, found string, n long")
+    return sum_by(partial.where("given IS NOT NULL"), "pair", "given", "found")
 
 
 def violations(joint: DataFrame) -> DataFrame:
@@ -39,9 +35,7 @@ def violations(joint: DataFrame) -> DataFrame:
 
     ``violating_rows`` is the least number of rows whose removal would make the dependency hold.
     """
-    per_value = joint.groupBy("pair", "given").agg(
-        F.sum("n").alias("n"), F.max("n").alias("usual")
-    )
+    per_value = joint.groupBy("pair", "given").agg(F.sum("n").alias("n"), F.max("n").alias("usual"))
     return per_value.groupBy("pair").agg(
         F.sum("n").alias("rows_checked"),
         F.expr("count_if(usual < n) AS split_values"),
@@ -51,10 +45,10 @@ def violations(joint: DataFrame) -> DataFrame:
 
 def dependencies(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The :func:`violations` of each pair by its column names, and whether the dependency holds."""
-    names = table.sparkSession.range(len(pairs), numPartitions=1).select(
-        F.col("id").cast("int").alias("pair"),
-        F.get(F.lit([pair[0] for pair in pairs]), "pair").alias("determinant"),
-        F.get(F.lit([pair[1] for pair in pairs]), "pair").alias("dependent"),
+    names = small_table(
+        table.sparkSession,
+        [(number, *pair) for number, pair in enumerate(pairs)],
+        "pair int, determinant string, dependent string",
     )
     found = names.join(violations(joint_counts(table, pairs)), "pair", "left").fillna(0)
     return found.drop("pair").withColumn("holds", F.col("violating_rows") == 0)
@@ -69,3 +63,37 @@ def strengths(joint: DataFrame) -> DataFrame:
     blind = sum_by(joint, "pair", "found").groupBy("pair").agg(F.max("n").alias("usual"))
     strength = "1 - try_divide(violating_rows, rows_checked - usual) AS strength"
     return violations(joint).join(blind, "pair").selectExpr("pair", strength)
+
+
+def _pair_counter(pairs: list[Pair], chunk_rows: int) -> Callable[[Batches], Batches]:
+    """The task that pre-counts a partition. A closure, so executors needn't have this package."""
+
+    def encoded_chunks(batches: Batches) -> Iterator[pa.Table]:
+        held, rows = [], 0
+        for batch in batches:
+            encoded = [column.dictionary_encode() for column in batch.columns]
+            held.append(pa.record_batch(encoded, names=batch.column_names))
+            rows += batch.num_rows
+            if rows >= chunk_rows:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+        if rows:
+            yield pa.Table.from_batches(held)
+
+    def count(batches: Batches) -> Batches:
+        for chunk in encoded_chunks(batches):
+            columns = {name: chunk[name].combine_chunks() for name in chunk.column_names}
+            for number, (determinant, dependent) in enumerate(pairs):
+                given, found = columns[determinant], columns[dependent]
+                codes = pa.table({"given": given.indices, "found": found.indices})
+                groups = codes.group_by(codes.column_names, use_threads=False)
+                counts = groups.aggregate([([], "count_all")])
+                decoded = {
+                    "pair": pa.repeat(pa.scalar(number, pa.int32()), counts.num_rows),
+                    "given": given.dictionary.take(counts["given"]),
+                    "found": found.dictionary.take(counts["found"]),
+                    "n": counts["count_all"],
+                }
+                yield from pa.table(decoded).to_batches()
+
+    return count

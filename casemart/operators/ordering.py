@@ -13,8 +13,14 @@ _BLOCK = "_block"
 
 
 def first_rows(frame: DataFrame, n: int) -> DataFrame:
-    """The first rows by all columns in turn, nulls last: the same however the input is split."""
-    return frame.orderBy(*(F.asc_nulls_last(column) for column in frame.columns)).limit(n)
+    """The first rows by all columns in turn, nulls last: the same however the input is split.
+
+    The first column alone bounds the answer, which lets the scan of all columns skip most files.
+    """
+    leading = F.col(frame.columns[0])
+    least = frame.select(leading).dropna().orderBy(leading).take(n)
+    candidates = frame.where(leading <= least[-1][0]) if 0 < n == len(least) else frame
+    return candidates.orderBy(*map(F.asc_nulls_last, frame.columns)).limit(n)
 
 
 def numbered(frame: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

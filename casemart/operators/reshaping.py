@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(
@@ -26,7 +28,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as part of the plan. A plain list would need Python tasks each time it is read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
 def with_every(summary: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """A summary with one row for each of a fixed list of names; all null where it had none."""
-    expected = summary.sparkSession.range(1, numPartitions=1)
-    return expected.select(F.explode(F.lit(list(names))).alias(column)).join(summary, column, "left")
+    expected = small_table(summary.sparkSession, [(name,) for name in names], f"{column} string")
+    return expected.join(summary, column, "left")

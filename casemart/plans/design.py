@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import parse_date
 from casemart.operators.dependencies import Pair, joint_counts, strengths
+from casemart.operators.reshaping import small_table
 from casemart.workspace import stage
 
 # Real data is dirty, so a rule counts when it holds this nearly.
@@ -80,7 +81,7 @@ def propose_star_schema(table: DataFrame) -> DataFrame:
     placed |= _form_dimensions(candidates, _strong_rules(table, candidates))
     rest = _Placement(FACT, "fact_attribute")
     rows = [(c.name, c.data_type, c.distinct, *astuple(placed.get(c.name, rest))) for c in profiles]
-    return table.sparkSession.createDataFrame(rows, _DESIGN_SCHEMA)
+    return small_table(table.sparkSession, rows, _DESIGN_SCHEMA)
 
 
 def _profile(table: DataFrame) -> list[_Profile]:
@@ -91,7 +92,7 @@ def _profile(table: DataFrame) -> list[_Profile]:
         is_date = (F.length(text) > 4) & parse_date(text).isNotNull()
         may_be_date = kind.startswith(("string", "date", "timestamp"))
         dates = F.count_if(is_date) if may_be_date else F.lit(0)
-        width = F.coalesce(F.avg(F.octet_length(name)), F.lit(0.0)) if kind == "string" else F.lit(0.0)
+        width = F.zeroifnull(F.avg(F.octet_length(name))) if kind == "string" else F.lit(0.0)
         summaries.append(F.struct(F.count(name), F.approx_count_distinct(name), dates, width))
     rows, *found = table.agg(F.count("*"), *summaries).first()
     return [_Profile(*column, rows, *summary) for column, summary in zip(table.dtypes, found)]

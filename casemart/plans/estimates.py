@@ -20,15 +20,14 @@ def yearly_sketches(incidents: DataFrame) -> DataFrame:
     """Per ``period`` (a year, or 'undated') and column: its values, counted and as a sketch."""
     period = F.coalesce(F.year("date").cast("string"), F.lit("undated")).alias("period")
     # Sketches take neither fractions nor empty text, so they are given hashes.
+    hashes = [F.expr(f"nvl2({name}, xxhash64({name}), NULL) AS {name}") for name in incidents.columns]
     summaries = ", ".join(
-        f"""struct(
-            '{column}' AS column_name,
-            count({column}) AS non_null,
-            hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_PRECISION}) AS sketch
-        )"""
-        for column in incidents.columns
+        f"struct('{name}' AS column_name, count({name}) AS non_null, "
+        f"hll_sketch_agg({name}, {SKETCH_PRECISION}) AS sketch)"
+        for name in incidents.columns
     )
-    by_period = with_day(incidents).groupBy(period).agg(F.expr(f"array({summaries}) AS summaries"))
+    hashed = with_day(incidents).select(period, *hashes)
+    by_period = hashed.groupBy("period").agg(F.expr(f"array({summaries}) AS summaries"))
     return by_period.select("period", F.inline("summaries"))
 
 

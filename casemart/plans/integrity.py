@@ -21,11 +21,13 @@ _DIMENSION_NAMES = tuple(dimension.name for dimension in DIMENSIONS)
 def validate(incidents: DataFrame, output: str) -> Screened:
     """Store the rows that pass every rule, and quarantine the others with their ``failed_rules``."""
     repeated = _repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
-    failed = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in _rules().items())))
-    judged = lookup(with_day(incidents), repeated, ["case_id"]).select(
-        *incidents.columns, failed.alias("failed_rules")
+    failed = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _rules().items()))
+    judged = (
+        lookup(with_day(incidents), repeated, ["case_id"])
+        .select(*incidents.columns, failed.alias("failed_rules"))
+        .withColumn("failed_rules", F.split(F.nullif("failed_rules", F.lit("")), ","))
     )
-    stored = write_screened(judged, F.size("failed_rules") == 0, output)
+    stored = write_screened(judged, F.isnull("failed_rules"), output)
     return Screened(stored.accepted.drop("failed_rules"), stored.quarantined)
 
 

@@ -17,7 +17,6 @@ from casemart.workspace import stage
 CELL = ("cell_y", "cell_x")
 POINT = ("latitude", "longitude")
 
-_SQUARE = ("square_y", "square_x")
 _DAYS_IN_CALENDAR = 3_652_059
 
 
@@ -49,8 +48,8 @@ def hotspots(incidents: DataFrame, cells_per_degree: int = 500, factor: int = 3)
     n_cells, rows = cells.agg(F.count("*"), total("n")).first()
     least = -(-factor * rows // max(n_cells, 1))
     dense = cells.where(F.col("n") >= least).withColumn("spot", _cell_number(cells_per_degree))
-    touching = _in_squares(dense).select(
-        F.col("spot").alias("a"), F.min("spot").over(Window.partitionBy(*_SQUARE)).alias("b")
+    touching = _in_squares(dense, cells_per_degree).select(
+        F.col("spot").alias("a"), F.min("spot").over(Window.partitionBy("square")).alias("b")
     )
     members = follow_roots(dense, connected_components(touching), "spot")
     spots = members.groupBy("spot").agg(
@@ -66,17 +65,20 @@ def near_repeats(incidents: DataFrame, cells_per_degree: int = 1000, days: int =
     """Per offence, the rows that follow the same offence in a touching cell within some days."""
     visit = ("crime_code", *CELL, "day")
     visits = count_by(_placed_in_time(incidents, cells_per_degree), *visit)
-    days_before = Window.partitionBy("crime_code", *_SQUARE).orderBy("day").rangeBetween(-days, -1)
+    by_day = Window.partitionBy("square", "crime_code").orderBy("day")
+    day_before = F.max("day").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
     repeats = (
-        _in_squares(visits)
-        .withColumn("earlier", F.count("*").over(days_before))
-        .where("earlier > 0")
+        _in_squares(visits, cells_per_degree)
+        .withColumn("gap", F.col("day") - day_before)
+        .where(F.col("gap") <= days)
         .select(*visit, "n")
         .distinct()
+        .groupBy("crime_code")
+        .agg(F.sum("n").alias("n_repeats"))
     )
     return (
         sum_by(visits, "crime_code")
-        .join(sum_by(repeats, "crime_code").withColumnRenamed("n", "n_repeats"), "crime_code", "left")
+        .join(repeats, "crime_code", "left")
         .fillna(0, ["n_repeats"])
         .withColumn("share", F.col("n_repeats") / F.col("n"))
     )
@@ -94,8 +96,8 @@ def incident_series(
     numbered = incidents.where("case_id IS NOT NULL")
     rows = _placed_in_time(numbered, cells_per_degree).withColumn("series", node)
     visits = rows.select("crime_code", *CELL, "day", "series").distinct()
-    by_day = Window.partitionBy("crime_code", *_SQUARE).orderBy("day", "series")
-    links = _in_squares(visits).select(
+    by_day = Window.partitionBy("square", "crime_code").orderBy("day", "series")
+    links = _in_squares(visits, cells_per_degree).select(
         "crime_code",
         F.col("series").alias("a"),
         F.lag("series").over(by_day).alias("b"),
@@ -124,16 +126,20 @@ def _placed_in_time(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
     return located.where("date IS NOT NULL").withColumns({**grid_cell(cells_per_degree), "day": day})
 
 
+def _row_length(cells_per_degree: int) -> int:
+    """The cells around the globe, and a spare one so that a row's end doesn't touch the next row."""
+    return 360 * cells_per_degree + 2
+
+
 def _cell_number(cells_per_degree: int) -> Column:
     """One number per cell, rising with ``cell_y`` and then ``cell_x``."""
-    return F.col("cell_y").cast("long") * (360 * cells_per_degree + 1) + F.col("cell_x")
+    return F.col("cell_y").cast("long") * _row_length(cells_per_degree) + F.col("cell_x")
 
 
-def _in_squares(cells: DataFrame) -> DataFrame:
-    """Each row once in each of the four squares of two by two cells that hold its cell.
+def _in_squares(cells: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each row once with each ``square`` of two by two cells that holds its cell.
 
     Two cells touch exactly when they share a square, which turns nearness into a grouping key.
     """
-    return cells.selectExpr("*", "explode(array(0, 1, 2, 3)) AS corner").selectExpr(
-        *cells.columns, "cell_y - corner % 2 AS square_y", "cell_x - int(corner / 2) AS square_x"
-    )
+    cell, row = _cell_number(cells_per_degree), _row_length(cells_per_degree)
+    return cells.withColumn("square", F.explode(F.array(cell, cell - 1, cell - row, cell - row - 1)))

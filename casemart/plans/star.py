@@ -5,13 +5,13 @@ labels counts its rows under both, and a null code finds no label. ``plans.integ
 these effects and ``plans.keys`` builds stars without them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.dates import date_key, date_names, date_parts, parse_date
+from casemart.functions.dates import date_key, date_names, date_parts, day_of_key, parse_date
 from casemart.model import DATE_TABLE, DIMENSIONS, FACT_COLUMNS, FACT_TABLE, TABLE_KEYS, Dimension
 from casemart.operators.counting import ColumnSet, count_by, count_sets
 from casemart.operators.joins import lookup_all
@@ -50,9 +50,12 @@ class Star:
         Counting comes before joining, so the joins see one row per group and no hot key.
         """
         counts = self.summaries[grain] if grain in self.summaries else count_by(self.fact, *grain)
-        for name, dimension in self.dimensions.items():
-            if TABLE_KEYS[name] in grain:
-                counts = counts.join(dimension, TABLE_KEYS[name], "left")
+        for dimension in DIMENSIONS:
+            if dimension.code in grain:
+                counts = counts.join(self.dimensions[dimension.table], dimension.code, "left")
+        if "date_key" in grain:
+            # The key spells out its day, so the calendar needn't be read.
+            counts = _with_calendar(counts.withColumn("date", day_of_key(F.col("date_key"))))
         return counts
 
     def labelled_rows(self, *tables: str) -> DataFrame:
@@ -95,14 +98,12 @@ def code_dimensions(rows: DataFrame) -> dict[Dimension, DataFrame]:
 
 def date_dimension(rows: DataFrame) -> DataFrame:
     """The distinct days of the rows, the null day included, with their calendar attributes."""
-    return _calendar(with_day(rows).select("date").distinct())
+    return _with_calendar(with_day(rows).select("date").distinct()).select(*DATE_COLUMNS)
 
 
 def build_star(incidents: DataFrame) -> Star:
     """A lazy star, whose tables each scan only their own columns. Best for a single query."""
-    incidents = with_day(incidents)
-    codes = {dimension.table: code_dimension(incidents, dimension) for dimension in DIMENSIONS}
-    return Star(fact_rows(incidents), {DATE_TABLE: date_dimension(incidents), **codes})
+    return Star(fact_rows(incidents), _DerivedDimensions(incidents))
 
 
 def prepare_star(incidents: DataFrame, grains: Sequence[ColumnSet] = ()) -> Star:
@@ -112,7 +113,7 @@ def prepare_star(incidents: DataFrame, grains: Sequence[ColumnSet] = ()) -> Star
     keyed = incidents.withColumn("date_key", date_key(F.col("date")))
     counts = count_sets(keyed, [*members, *grains])
     dimensions = {
-        DATE_TABLE: _calendar(counts[("date",)]),
+        DATE_TABLE: _with_calendar(counts[("date",)]).select(*DATE_COLUMNS),
         **{dimension.table: counts[dimension.columns].drop("n") for dimension in DIMENSIONS},
     }
     return Star(fact_rows(incidents), dimensions, {grain: counts[grain] for grain in grains})
@@ -127,7 +128,26 @@ def dimension_entries(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return stack(rows, entries, keep)
 
 
-def _calendar(days: DataFrame) -> DataFrame:
+def _with_calendar(days: DataFrame) -> DataFrame:
     day = F.col("date")
-    attributes = {"date_key": date_key(day), **date_parts(day), **date_names(day)}
-    return days.withColumns(attributes).select(*DATE_COLUMNS)
+    return days.withColumns({"date_key": date_key(day), **date_parts(day), **date_names(day)})
+
+
+class _DerivedDimensions(Mapping[str, DataFrame]):
+    """The dimensions of some rows by table name, each planned only when it is asked for."""
+
+    _BY_TABLE = {dimension.table: dimension for dimension in DIMENSIONS}
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == DATE_TABLE:
+            return date_dimension(self._rows)
+        return code_dimension(self._rows, self._BY_TABLE[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter((DATE_TABLE, *self._BY_TABLE))
+
+    def __len__(self) -> int:
+        return len(self._BY_TABLE) + 1

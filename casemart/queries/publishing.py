@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import day_of_key
 from casemart.model import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -206,7 +207,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in monthly folders and reload the newest month; one row per folder."""
     incidents, output = read_incidents(spark, data_dir), new_folder(spark, "output")
     stored = publishing.store_fact_by_month(incidents, output)
-    if newest := stored.agg(F.max(F.struct("year", "month"))).first()[0]:
+    if newest := stored.agg(day_of_key(F.max("date_key"))).first()[0]:
         publishing.reload_month(incidents, output, newest.year, newest.month)
     return (
         publishing.read_fact_by_month(spark, output)

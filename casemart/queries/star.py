@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from casemart.functions import dates
 from casemart.model import AREA, CRIME, DESCENT, DIMENSIONS, LABEL_COLUMNS, PREMIS, STATUS, WEAPON
 from casemart.operators.counting import count_by, sum_by
+from casemart.operators.joins import lookup
 from casemart.plans.star import build_star, fact_rows, prepare_star, with_day
 from casemart.queries.shared_sql import DATED, FACT_LIST, MONTH_FIRST_DAY, dated, labelled
 from casemart.sources.tables import read_incidents
+from casemart.workspace import stage
 
 WIDE_COLUMNS = (
     *("case_id", "date", "year", "quarter", "day_of_week"),
@@ -18,7 +20,8 @@ WIDE_COLUMNS = (
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return build_star(read_incidents(spark, data_dir)).sorted_tables[name]
+    dimension = build_star(read_incidents(spark, data_dir)).dimensions[name]
+    return dimension.orderBy(*dimension.columns[:2])
 
 
 DIM_DATE_SQL = f"""
@@ -95,7 +98,8 @@ LOOKUP_JOIN_SQL = f"SELECT {FACT_LIST}, crime_description FROM {labelled(CRIME)}
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the descriptions of each row's offence."""
-    return prepare_star(read_incidents(spark, data_dir)).labelled_rows(CRIME.table)
+    star = build_star(read_incidents(spark, data_dir))
+    return lookup(star.fact, stage(star.dimensions[CRIME.table]), [CRIME.code])
 
 
 STAR_JOIN_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.model import CRIME
 from casemart.plans.profiling import star_sizes
 from casemart.queries.publishing import STAR_SIZES_SQL
 from casemart.queries.reports import TOP_TEN_CRIMES_SQL
@@ -33,7 +34,7 @@ FROM ({TOP_TEN_CRIMES_SQL})
 def stream_top_ten_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent offences, kept current as rows stream in."""
     job = TopCrimes(spark, new_folder(spark, "output"))
-    job.catch_up(replay_table(spark, data_dir, "incidents", BATCHES))
+    job.catch_up(replay_table(spark, data_dir, "incidents", BATCHES, CRIME.columns))
     return job.read()
 
 
@@ -47,7 +48,8 @@ FROM (SELECT *, unnest(range(7)) AS days_in FROM {DATED}) WHERE date IS NOT NULL
 def stream_area_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding seven-day counts per area, late filings included."""
     job = AreaWindows(spark, new_folder(spark, "output"))
-    job.catch_up(replay_table(spark, data_dir, "incidents", BATCHES))
+    columns = ("date_occured", "area_code", "weapon_code")
+    job.catch_up(replay_table(spark, data_dir, "incidents", BATCHES, columns))
     return job.read()
 
 

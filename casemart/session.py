@@ -1,5 +1,6 @@
 """The Spark session: recommended settings, the library's own settings and concurrent jobs."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -46,6 +47,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to split some rows: one per core if that pays, and more if it must be."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS.get(spark))
+    return max(1, worthwhile, math.ceil(rows / MAX_TASK_ROWS.get(spark)))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

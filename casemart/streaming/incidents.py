@@ -13,6 +13,8 @@ from casemart.session import concurrently
 from casemart.sources.sinks import append_parquet, empty_table, read_parquet_or_empty, write_parquet
 from casemart.streaming.job import AggregateJob, StreamJob
 
+WINDOW_DAYS = 7
+
 
 class StarLoad(StreamJob):
     """Appends rows to the fact, and unseen days and pairs to the dimensions.
@@ -67,23 +69,27 @@ class TopCrimes(AggregateJob):
 class AreaWindows(AggregateJob):
     """Keeps each area's counts for the seven days from every date on.
 
-    The state is bounded by areas times dates, whatever the number of rows.
+    The state counts single days, so a row is counted once and not seven times. The windows are
+    summed from it after each batch. Both are bounded by areas times dates, whatever the rows.
     """
 
-    keys = ("window_start", "area_code")
     schema = StructType(
         [
             StructField("window_start", DateType()),
             *schema_of("area_code", counts=("n", "n_with_weapon")),
         ]
     )
+    output_mode = "complete"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Without a time zone every day is 24 hours long, so windows start at midnight.
-        week = F.window(F.col("date").cast("timestamp_ntz"), "7 days", "1 day")
+        by_day = with_day(stream).groupBy("date", "area_code")
+        return by_day.agg(F.count("*").alias("n"), F.count("weapon_code").alias("n_with_weapon"))
+
+    def present(self, groups: DataFrame) -> DataFrame:
+        starts = F.array(*(F.date_sub("date", days) for days in range(WINDOW_DAYS)))
         return (
-            with_day(stream)
-            .select(week, "area_code", "weapon_code")
-            .groupBy(F.to_date("window.start").alias("window_start"), "area_code")
-            .agg(F.count("*").alias("n"), F.count("weapon_code").alias("n_with_weapon"))
+            groups.where("date IS NOT NULL")
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", "area_code")
+            .agg(F.sum("n").alias("n"), F.sum("n_with_weapon").alias("n_with_weapon"))
         )

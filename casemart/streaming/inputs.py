@@ -1,10 +1,12 @@
 """Streams over folders that files arrive in, and replays of stored tables."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casemart.session import task_count
 from casemart.sources.exports import STANDARD, Dialect, parse_lines, read_lines, restore_export
 from casemart.sources.tables import read_line_archive, read_table, table_path
 from casemart.workspace import new_folder
@@ -31,16 +33,18 @@ def watch_parquet(
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """A whole stored table as a stream of about so many batches, to fill a streaming job's output.
 
     A batch is made of whole files. A table with enough of them is read in place, and one with fewer
     is first cut up in the workspace.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
         folder = new_folder(spark, name)
-        table.write.option("maxRecordsPerFile", _share(table.count(), batches)).parquet(folder)
+        table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return watch_parquet(spark, folder, table.schema, _share(len(files), batches))
 
@@ -48,10 +52,16 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
 def replay_export(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
     """The archived export lines, restored as files and streamed in about so many batches."""
     archive = read_line_archive(spark, data_dir)
-    folder = restore_export(archive, new_folder(spark, "export"), _share(archive.count(), batches))
+    folder = restore_export(archive, new_folder(spark, "export"), _rows_per_file(archive, batches))
     files = read_lines(spark, folder).inputFiles()
     return watch_export(spark, folder, files_per_batch=_share(len(files), batches))
 
 
-def _share(amount: int, batches: int) -> int:
-    return max(1, math.ceil(amount / batches))
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """A file size that gives each batch a file per task."""
+    batch_rows = _share(table.count(), batches)
+    return _share(batch_rows, task_count(table.sparkSession, batch_rows))
+
+
+def _share(amount: int, parts: int) -> int:
+    return max(1, math.ceil(amount / parts))
