@@ -29,6 +29,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, target = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. Being empty, it can't be seen half written."""
     file_system, target = _resolve(spark, path)

@@ -36,7 +36,7 @@ def numbered(frame: DataFrame, order: Sequence[str | Column], name: str) -> Data
 
 
 def runs(events: DataFrame, key: str, order: Sequence[str], state: Sequence[str]) -> DataFrame:
-    """One row per run of a key's successive events with the same state. Copies count once.
+    """One row per run of a non-null key's successive events in the same state. Copies count once.
 
     The first ``order`` column is the time. Beside the key and state, a run has ``run`` (from 1),
     ``valid_from``, ``valid_to`` (the next run's start, else null) and ``n`` events.
@@ -44,7 +44,7 @@ def runs(events: DataFrame, key: str, order: Sequence[str], state: Sequence[str]
     Ordinary keys take one shuffle. The events of hot keys are cut into blocks, whose runs are found
     in parallel and then joined at the seams.
     """
-    events = events.select(key, *order, F.struct(*state).alias("_state"))
+    events = events.dropna(subset=key).select(key, *order, F.struct(*state).alias("_state"))
     hot = list(hot_buckets(events, [key]))
     is_hot = bucket_of([key]).isin(hot)
     found = _runs_within(events.where(~is_hot).repartition(key).distinct(), [key], order)
@@ -86,14 +86,14 @@ def _join_seams(pieces: DataFrame, key: str) -> DataFrame:
     by_block = Window.partitionBy(key).orderBy(_BLOCK)
     continued = F.col("first_state").eqNullSafe(F.lag("last_state").over(by_block)).cast("int")
     seams = ends.select(
-        F.struct(key, _BLOCK).alias("_piece"),
+        key,
+        _BLOCK,
         (F.sum(F.col("runs") - continued).over(by_block) - F.col("runs")).alias("runs_before"),
         F.lead("start").over(by_block).alias("next_start"),
     )
     run = (F.col("runs_before") + F.col("run")).cast("int").alias("run")
     return (
-        pieces.withColumn("_piece", F.struct(key, _BLOCK))
-        .join(seams, "_piece")
+        pieces.join(seams, [key, _BLOCK])
         .groupBy(key, run, "_state")
         .agg(
             F.min("valid_from").alias("valid_from"),

@@ -43,6 +43,26 @@ def status_periods(feed: DataFrame) -> DataFrame:
     return periods.withColumnsRenamed({"run": "period", "n": "n_records"})
 
 
+def status_transitions(feed: DataFrame) -> DataFrame:
+    """How often cases go from one state to another, and after how many hours on average."""
+    periods = stage(status_periods(feed))
+    ended = periods.where("valid_to IS NOT NULL").selectExpr(
+        "case_id",
+        "period + 1 AS period",
+        "withdrawn AS from_withdrawn",
+        "case_status_code AS from_status",
+        "timestampdiff(SECOND, valid_from, valid_to) / 3600 AS hours",
+    )
+    begun = periods.where("period > 1").selectExpr(
+        "case_id", "period", "withdrawn AS to_withdrawn", "case_status_code AS to_status"
+    )
+    return (
+        ended.join(begun, ["case_id", "period"])
+        .groupBy("from_withdrawn", "from_status", "to_withdrawn", "to_status")
+        .agg(F.count("*").alias("n"), F.avg("hours").alias("mean_hours"))
+    )
+
+
 def status_at_month_ends(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     """Cases per status as they were known at the end of each month with a delivery.
 

@@ -35,6 +35,9 @@ class FactStore:
         schema = schema_of(*FACT_COLUMNS, *_VERSION_COLUMNS)
         self.table = VersionedTable(spark, path, schema, keys=("case_id",))
 
+    def is_loaded(self) -> bool:
+        return self.table.last_version() >= 0
+
     def load(self, incidents: DataFrame) -> None:
         """Start from an extract, whose rows are older than any feed record."""
         self.table.replace(fact_rows(incidents).to(self.table.schema), self._next_version())
@@ -82,6 +85,8 @@ class DimensionStore:
         def extend(dimension: Dimension) -> None:
             stored = self.read(dimension)
             new = join_on(pairs[dimension], stored, dimension.columns, "anti", null_safe=True)
+            if new.isEmpty():
+                return
             codes = stored.where("origin = 'kept'").select(dimension.code, "origin").distinct()
             known = join_on(new, codes, [dimension.code], "left", null_safe=True)
             origin = F.when(F.isnull("origin"), "new_code").otherwise("new_label")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.geo import is_located
 from casemart.model import DIMENSIONS, FACT_TABLE, MAX_AGE, TABLE_KEYS
-from casemart.operators.counting import count_by, total
+from casemart.operators.counting import count_by, most_frequent, total
 from casemart.operators.joins import lookup
 from casemart.operators.reshaping import with_every
 from casemart.plans.loading import Screened, write_screened
@@ -14,11 +14,21 @@ from casemart.plans.star import dimension_entries, with_day
 from casemart.workspace import stage
 
 REQUIRED_CODES = ("area_code", "crime_code", "premis_code", "case_status_code")
+INCIDENT_IDENTITY = (
+    "date",
+    "latitude",
+    "longitude",
+    "crime_code",
+    "premis_code",
+    "victim_age",
+    "victim_sex",
+    "victim_descent_code",
+)
 
 _DIMENSION_NAMES = tuple(dimension.name for dimension in DIMENSIONS)
 
 
-def validate(incidents: DataFrame, output: str) -> Screened:
+def validate(incidents: DataFrame, path: str) -> Screened:
     """Store the rows that pass every rule, and quarantine the others with their ``failed_rules``."""
     repeated = _repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
     failed = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _rules().items()))
@@ -27,7 +37,7 @@ def validate(incidents: DataFrame, output: str) -> Screened:
         .select(*incidents.columns, failed.alias("failed_rules"))
         .withColumn("failed_rules", F.split(F.nullif("failed_rules", F.lit("")), ","))
     )
-    stored = write_screened(judged, F.isnull("failed_rules"), output)
+    stored = write_screened(judged, F.isnull("failed_rules"), path)
     return Screened(stored.accepted.drop("failed_rules"), stored.quarantined)
 
 
@@ -65,6 +75,20 @@ def repeated_cases(incidents: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_filings(incidents: DataFrame) -> DataFrame:
+    """Incidents that stand under several case numbers, and so count twice in every report.
+
+    Rows are taken for one incident if they agree in day, exact point, offence, premises and victim.
+    """
+    placed = with_day(incidents).where(is_located()).dropna(subset=["case_id", "crime_code", "date"])
+    first, last = F.min("case_id"), F.max("case_id")
+    return (
+        placed.groupBy(*INCIDENT_IDENTITY)
+        .agg(first.alias("first_case_id"), last.alias("last_case_id"), F.count("*").alias("n_rows"))
+        .where("first_case_id < last_case_id")
+    )
+
+
 def declared_keys(incidents: DataFrame) -> DataFrame:
     """Whether the case number is unique in the fact, and each code in its dimension."""
     pairs = dimension_entries(incidents).distinct()
@@ -99,6 +123,31 @@ def dimension_conflicts(incidents: DataFrame) -> DataFrame:
     ).where("labels_of_code > 1 OR codes_of_label > 1")
 
 
+def label_variants(incidents: DataFrame) -> DataFrame:
+    """Each label that isn't its code's most used one, and what kind of ``difference`` it is.
+
+    'missing', 'padding', 'case' and 'cut' are slips that can be mended by rule. 'other' may be a
+    real renaming, and needs a person's look.
+    """
+    pairs = count_by(
+        dimension_entries(incidents).where("code IS NOT NULL"), "dimension", "code", "label"
+    )
+    usual = pairs.groupBy("dimension", "code").agg(most_frequent("label").alias("usual_label"))
+    label, usual_label = F.trim("label"), F.trim("usual_label")
+    difference = (
+        F.when(label.isNull() | (label == ""), "missing")
+        .when(label == usual_label, "padding")
+        .when(F.upper(label) == F.upper(usual_label), "case")
+        .when(usual_label.startswith(label), "cut")
+        .otherwise("other")
+    )
+    return (
+        pairs.join(usual, ["dimension", "code"])
+        .where("NOT label <=> usual_label")
+        .select("dimension", "code", "usual_label", "label", difference.alias("difference"), "n")
+    )
+
+
 def lookup_audit(incidents: DataFrame) -> DataFrame:
     """Per dimension, the fact rows that a lookup leaves unlabelled or multiplies.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import CODE_COLUMNS, TABLE_KEYS
@@ -91,12 +91,12 @@ def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     paired = sides.groupBy("column_name", "value").agg(
         F.sum("old").alias("old"), F.sum("new").alias("new")
     )
-
-    def share(side: str) -> Column:
-        return F.try_divide(side, F.sum(side).over(Window.partitionBy("column_name")))
-
+    sizes = paired.groupBy("column_name").agg(
+        F.sum("old").alias("all_old"), F.sum("new").alias("all_new")
+    )
     found = (
-        paired.withColumn("gap", F.abs(share("old") - share("new")))
+        paired.join(sizes, "column_name")
+        .withColumn("gap", F.abs(F.try_divide("old", "all_old") - F.try_divide("new", "all_new")))
         .groupBy("column_name")
         .agg(
             F.least(F.sum("gap") / 2, F.when(F.count("gap") > 0, 1.0)).alias("distance"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.model import FACT_COLUMNS, INCIDENT_SCHEMA, STAR_TABLES, TABLE_HEADERS, schema_of
+from casemart.model import FACT_COLUMNS, STAR_TABLES, TABLE_HEADERS, schema_of
 from casemart.operators.counting import total
 from casemart.operators.reshaping import union_all
 from casemart.plans.reports import REPORT_GRAINS, standard_reports, with_display_headers
@@ -14,6 +14,7 @@ from casemart.session import concurrently
 from casemart.sources.exports import STANDARD, Dialect, read_export
 from casemart.sources.releases import Releases
 from casemart.sources.sinks import read_csv, write_csv, write_parquet
+from casemart.sources.tables import read_extract
 from casemart.sources.views import register_global_views, register_session_views
 from casemart.workspace import stage
 
@@ -112,8 +113,7 @@ def report_lines(spark: SparkSession, output: str, names: Iterable[str]) -> Data
 
 def load_parquet_star(spark: SparkSession, input_path: str, output: str) -> Star:
     """Store a Parquet extract as the star's eight Parquet tables, and register them as views."""
-    incidents = spark.read.schema(INCIDENT_SCHEMA).parquet(input_path)
-    return store_star(prepare_star(incidents), output)
+    return store_star(prepare_star(read_extract(spark, input_path)), output)
 
 
 def store_star(star: Star, output: str) -> Star:

@@ -58,6 +58,35 @@ def daily_spikes(
     )
 
 
+def reporting_gaps(incidents: DataFrame, min_expected: float = 20.0) -> DataFrame:
+    """Stretches without any row from an area that are too long to be chance.
+
+    ``expected`` is the number of rows that the area's daily mean would give for the stretch. An area
+    that starts late or falls silent before the data ends has a gap there too.
+    """
+    counts = area_days(incidents)
+    span = counts.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    of_area = Window.partitionBy("area_code")
+    neighbours = {
+        "span": span,
+        "rows": F.sum("n").over(of_area),
+        "previous": F.lag("date").over(of_area.orderBy("date")),
+        "next": F.lead("date").over(of_area.orderBy("date")),
+    }
+    stretches = """stack(2,
+        coalesce(previous + 1, span.first), date - 1,
+        date + 1, if(next IS NULL, span.last, NULL)
+    ) AS (first_day, last_day)"""
+    return (
+        counts.withColumns(neighbours)
+        .selectExpr("area_code", stretches, "rows / (datediff(span.last, span.first) + 1) AS mean")
+        .withColumn("days", F.datediff("last_day", "first_day") + 1)
+        .withColumn("expected", F.col("days") * F.col("mean"))
+        .where((F.col("days") > 0) & (F.col("expected") >= min_expected))
+        .drop("mean")
+    )
+
+
 def top_crimes_per_area(incidents: DataFrame, k: int = 10) -> DataFrame:
     """Each area's most frequent offences per year, with their share and last year's place."""
     counts = count_by(with_day(incidents), "area_code", F.year("date").alias("year"), "crime_code")

@@ -88,6 +88,26 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_spikes(read_incidents(spark, data_dir))
 
 
+REPORTING_GAPS_SQL = f"""
+WITH counts AS (SELECT area_code, date, count(*) AS n FROM {_AREA_DAYS} GROUP BY ALL),
+span AS (SELECT generate_series(min(date), max(date), INTERVAL 1 DAY)::date[] FROM counts),
+series AS (
+    SELECT *, avg(coalesce(n, 0)) OVER (PARTITION BY area_code) AS mean,
+        count(n) OVER (PARTITION BY area_code ORDER BY date) AS stretch
+    FROM (SELECT area_code, unnest((FROM span)) AS date FROM counts GROUP BY area_code)
+    LEFT JOIN counts USING (area_code, date)
+)
+SELECT area_code, min(date) AS first_day, max(date) AS last_day, count(*)::int AS days,
+    days * mean AS expected
+FROM series WHERE n IS NULL GROUP BY area_code, stretch, mean HAVING expected >= 20
+"""
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an area reported nothing for too long to be chance."""
+    return trends.reporting_gaps(read_incidents(spark, data_dir))
+
+
 VICTIM_AGE_SUMMARY_SQL = """
 SELECT crime_code, victim_sex, n, n_known, list_avg(ages) AS mean_age,
     ages[(n_known + 3) // 4] AS q1_age, ages[(n_known + 1) // 2] AS median_age,

@@ -132,6 +132,23 @@ def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_periods(read_feed(spark, data_dir))
 
 
+STATUS_TRANSITIONS_SQL = f"""
+SELECT withdrawn AS from_withdrawn, case_status_code AS from_status, to_withdrawn, to_status,
+    count(*) AS n, avg(date_sub('second', valid_from, valid_to)) / 3600 AS mean_hours
+FROM (
+    SELECT *, lead(withdrawn) OVER in_time AS to_withdrawn,
+        lead(case_status_code) OVER in_time AS to_status
+    FROM ({CASE_STATUS_HISTORY_SQL}) WINDOW in_time AS (PARTITION BY case_id ORDER BY period)
+)
+WHERE valid_to IS NOT NULL GROUP BY ALL
+"""
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of cases from one state to the next, and how long the first had lasted."""
+    return history.status_transitions(read_feed(spark, data_dir))
+
+
 STATUS_AS_OF_MONTH_END_SQL = """
 WITH month_ends AS (SELECT list(DISTINCT last_day(received_at)) FROM incident_feed),
 known AS (

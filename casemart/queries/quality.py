@@ -71,6 +71,19 @@ def repeated_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_cases(read_incidents(spark, data_dir))
 
 
+DUPLICATE_FILINGS_SQL = f"""
+SELECT {", ".join(integrity.INCIDENT_IDENTITY)},
+    min(case_id) AS first_case_id, max(case_id) AS last_case_id, count(case_id) AS n_rows
+FROM {DATED} WHERE {IS_LOCATED} AND date IS NOT NULL AND crime_code IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT case_id) > 1
+"""
+
+
+def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents that were filed under more than one case number."""
+    return integrity.duplicate_filings(read_incidents(spark, data_dir))
+
+
 DIMENSION_CONFLICTS_SQL = f"""
 SELECT dimension, code, label,
     count(*) OVER (PARTITION BY dimension, code) AS labels_of_code,
@@ -125,6 +138,28 @@ def conformed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.conformed_dimensions(read_incidents(spark, data_dir))
 
 
+LABEL_VARIANTS_SQL = f"""
+SELECT dimension, code, usual_label, label,
+    CASE
+        WHEN coalesce(trim(label, ' '), '') = '' THEN 'missing'
+        WHEN trim(label, ' ') = trim(usual_label, ' ') THEN 'padding'
+        WHEN upper(trim(label, ' ')) = upper(trim(usual_label, ' ')) THEN 'case'
+        WHEN starts_with(trim(usual_label, ' '), trim(label, ' ')) THEN 'cut'
+        ELSE 'other'
+    END AS difference,
+    count(*) AS n
+FROM {entries("incidents")}
+JOIN (SELECT dimension, code, label AS usual_label FROM ({CONFORMED_DIMENSIONS_SQL}))
+    USING (dimension, code)
+WHERE label IS DISTINCT FROM usual_label GROUP BY ALL
+"""
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray labels of each code, sorted into slips that a rule can mend and the rest."""
+    return integrity.label_variants(read_incidents(spark, data_dir))
+
+
 FACT_ONE_PER_CASE_SQL = f"""
 SELECT {FACT_LIST}, count(*) OVER (PARTITION BY case_id) AS n_rows
 FROM {DATED} WHERE case_id IS NOT NULL

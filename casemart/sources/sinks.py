@@ -1,5 +1,6 @@
 """Writing tables as comma-separated text or Parquet, and reading them back."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from casemart.folders import exists
 
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -37,10 +39,14 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def append_parquet(frame: DataFrame, path: str) -> None:
-    """Add a few rows to a Parquet table. Without rows it writes nothing, not even an empty file."""
-    if not frame.isEmpty():
-        frame.write.parquet(path, mode="append")
+def append_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table.
+
+    Appends normally share a staging folder, so one would also commit the files that a killed one
+    left there. An attempt number of its own keeps each apart.
+    """
+    writer = frame.write.option(_ATTEMPT, secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

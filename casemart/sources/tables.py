@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Incident rows from a Parquet file or folder anywhere."""
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(path)
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide extract: typed but not cleaned, and meant as one row per incident."""
     return read_table(spark, data_dir, "incidents")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.folders import matching
 from casemart.model import FEED_SCHEMA, VERSION_ORDER, schema_of
 from casemart.operators.counting import sum_by
 from casemart.operators.joins import lookup
@@ -12,7 +13,7 @@ from casemart.operators.versions import unseen
 from casemart.plans.feed import case_versions, standing
 from casemart.plans.incremental import CaseLedger
 from casemart.plans.star import dimension_entries
-from casemart.sources.sinks import read_parquet_or_empty
+from casemart.sources.sinks import append_parquet, read_parquet_or_empty
 from casemart.sources.versioned import VersionedTable
 from casemart.streaming.job import STATE_ON_DISK, AggregateJob, StreamJob
 from casemart.workspace import stage
@@ -141,8 +142,12 @@ def _append_once(
     The table itself is the memory, so a replay is caught at any distance with no growing state. A
     replay keeps its first arrival time, so only the batch's own months have to be read.
     """
-    months = [row[0] for row in rows.select(_MONTH).distinct().collect()]
-    if months:
-        stored = read_parquet_or_empty(rows.sparkSession, path, rows.schema)
-        new = unseen(rows, stored.where(F.col(_MONTH).isin(months)), keys)
-        new.write.parquet(path, mode="append", partitionBy=[*partition_by, _MONTH])
+    spark, parents = rows.sparkSession, "*/" * len(partition_by)
+    folders = [
+        folder
+        for (month,) in rows.select(_MONTH).distinct().collect()
+        for folder in matching(spark, f"{path}/{parents}{_MONTH}={month}")
+    ]
+    reader = spark.read.schema(rows.select(*keys).schema).option("recursiveFileLookup", True)
+    new = unseen(rows, reader.parquet(*folders), keys) if folders else rows.distinct()
+    append_parquet(new, path, [*partition_by, _MONTH])

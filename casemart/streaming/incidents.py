@@ -37,7 +37,8 @@ class StarLoad(StreamJob):
 
     def _extend(self, name: str, members: DataFrame) -> None:
         new = join_on(members, self._stored(name, members), members.columns, "anti", null_safe=True)
-        append_parquet(new, self._folder(name))
+        if not new.isEmpty():
+            append_parquet(new, self._folder(name))
 
     def _stored(self, name: str, like: DataFrame) -> DataFrame:
         stored = read_parquet_or_empty(like.sparkSession, self._folder(name), like.schema)
