@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows or with a DuckDB statement."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], *, ordered: bool = False) -> None:
     """The rows are equal as a list or as a bag, with fractions equal up to rounding."""
     found, wanted = rows_of(actual), [tuple(row) for row in expected]
@@ -54,5 +62,6 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if value is None else (1, value) if value == value else (2, 0) for value in row)
+def _sort_key(row: tuple) -> list[tuple]:
+    """Nulls first and NaN last."""
+    return [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
