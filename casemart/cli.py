@@ -9,12 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart import queries
-from casemart.model import FEED_SCHEMA, INCIDENT_SCHEMA
+from casemart.model import FEED_SCHEMA
 from casemart.operators.counting import count_by
 from casemart.plans import integrity, loading, profiling, publishing
 from casemart.plans.incremental import DimensionStore, FactStore, MonthlyReport
 from casemart.session import build_session
-from casemart.sources.exports import STANDARD, Dialect, read_lines, with_file_header
+from casemart.sources.exports import (
+    STANDARD,
+    Dialect,
+    read_export,
+    read_inferred,
+    read_lines,
+    with_file_header,
+)
 from casemart.sources.sinks import write_parquet
 from casemart.sources.tables import read_extract
 from casemart.streaming.feed import CaseState, CodeCheck, FeedArchive, MonthlyCounts
@@ -24,13 +31,22 @@ from casemart.streaming.inputs import watch_export, watch_parquet
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
+_READERS = {"declared": read_export, "repaired": loading.read_repaired, "inferred": read_inferred}
 _ROW_JOBS = {"star-load": StarLoad, "top-crimes": TopCrimes, "area-windows": AreaWindows}
 _FEED_JOBS = {"archive": FeedArchive, "case-state": CaseState, "monthly-counts": MonthlyCounts}
 
 
 def etl(spark: SparkSession, args: Arguments) -> DataFrame:
     """turn export files into the star's tables and the reports, as text"""
-    return publishing.run_star_etl(spark, args.input, args.output, _dialect(args), args.date_format)
+    return publishing.run_star_etl(
+        spark,
+        args.input,
+        args.output,
+        _dialect(args),
+        reader=_READERS[args.types],
+        date_format=args.date_format,
+        single_files=args.single_files,
+    )
 
 
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -144,7 +160,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         command.add_argument("--every", help="keep running, and look for files at this interval")
         return command
 
-    add_dialect(add(etl, "output")).add_argument("--date-format", help="if dates aren't ISO")
+    etl_command = add_dialect(add(etl, "output"))
+    etl_command.add_argument("--types", choices=_READERS, default="declared")
+    etl_command.add_argument("--date-format", help="a Spark pattern, if dates aren't ISO")
+    etl_command.add_argument("--single-files", action="store_true", help="one file per table")
     add_dialect(add(check))
     add_dialect(add(quarantine, "output"))
     add(validate, "output")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import parse_date
 from casemart.operators.dependencies import Pair, joint_counts, strengths
 from casemart.operators.reshaping import small_table
+from casemart.plans.estimates import sketchable
 from casemart.workspace import stage
 
 # Real data is dirty, so a rule counts when it holds this nearly.
@@ -93,7 +94,8 @@ def _profile(table: DataFrame) -> list[_Profile]:
         may_be_date = kind.startswith(("string", "date", "timestamp"))
         dates = F.count_if(is_date) if may_be_date else F.lit(0)
         width = F.zeroifnull(F.avg(F.octet_length(name))) if kind == "string" else F.lit(0.0)
-        summaries.append(F.struct(F.count(name), F.approx_count_distinct(name), dates, width))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(name)))
+        summaries.append(F.struct(F.count(name), distinct, dates, width))
     rows, *found = table.agg(F.count("*"), *summaries).first()
     return [_Profile(*column, rows, *summary) for column, summary in zip(table.dtypes, found)]
 

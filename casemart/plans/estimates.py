@@ -1,42 +1,45 @@
-"""Profiles from small mergeable summaries, for columns with too many values to count exactly."""
+"""Profiles from small mergeable summaries, for columns with too many values to count exactly.
+
+Every scan task leaves a summary per column. A large table has so many tasks that these are merged
+in two steps, first by groups of tasks, so that no single task has to read them all.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.reshaping import stack
+from casemart.operators.reshaping import stack, with_every
 from casemart.plans.star import with_day
 
-# 2**14 registers: 16 KB per sketch and a standard error of 0.8%.
-SKETCH_PRECISION = 14
+TASKS_PER_MERGE = 1000
+
+# 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
+DISTINCT_PRECISION = 14
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-# The rank of a quantile is off by about one in this many values at most.
-QUANTILE_ACCURACY = 5000
+# The size of a KLL sketch. With 99% confidence, ranks are off by 0.02% of the values at most.
+QUANTILE_SKETCH_SIZE = 16_384
+
+
+def sketchable(name: str) -> Column:
+    """A hash of a column's non-null values; distinct sketches skip empty text and refuse doubles."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
 def yearly_sketches(incidents: DataFrame) -> DataFrame:
     """Per ``period`` (a year, or 'undated') and column: its values, counted and as a sketch."""
+    names = incidents.columns
     period = F.coalesce(F.year("date").cast("string"), F.lit("undated")).alias("period")
-    # Sketches take neither fractions nor empty text, so they are given hashes.
-    hashes = [F.expr(f"nvl2({name}, xxhash64({name}), NULL) AS {name}") for name in incidents.columns]
-    summaries = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS non_null, "
-        f"hll_sketch_agg({name}, {SKETCH_PRECISION}) AS sketch)"
-        for name in incidents.columns
-    )
-    hashed = with_day(incidents).select(period, *hashes)
-    by_period = hashed.groupBy("period").agg(F.expr(f"array({summaries}) AS summaries"))
-    return by_period.select("period", F.inline("summaries"))
+    hashed = with_day(incidents).select(period, *(sketchable(name).alias(name) for name in names))
+    sketches = {name: F.hll_sketch_agg(name, DISTINCT_PRECISION) for name in names}
+    return _union_by(_by_task_group(hashed, ["period"], sketches), F.col("period"))
 
 
 def merge_sketches(sketches: DataFrame, name: str, periods: Sequence[str] = ()) -> DataFrame:
     """The sketches of some periods, by default all, as one period. Shared values count once."""
     chosen = sketches.where(F.col("period").isin(*periods)) if periods else sketches
-    return chosen.groupBy(F.lit(name).alias("period"), "column_name").agg(
-        F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch").alias("sketch")
-    )
+    return _union_by(chosen, F.lit(name))
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
@@ -48,16 +51,39 @@ def quantiles(
     table: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Approximate quantiles of each column's ``n`` finite values. Each is a value that occurs."""
-    shares = [percent / 100 for percent in percents]
-    summaries = []
-    for column in columns:
-        value = F.col(column).cast("double")
-        finite = F.when(F.abs(value) < float("inf"), value)
-        found = F.percentile_approx(finite, shares, QUANTILE_ACCURACY)
-        summaries.append(F.struct(F.count(finite).alias("n"), found.alias("found")).alias(column))
-    rows = ({"column_name": F.lit(column), "summary": F.col(column)} for column in columns)
+    values = {name: F.col(name).cast("double") for name in columns}
+    finite = [F.when(F.abs(value) < float("inf"), value).alias(c) for c, value in values.items()]
+    sketches = {name: F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE) for name in columns}
+    shares = F.lit([percent / 100 for percent in percents])
+    merged = (
+        _by_task_group(table.select(finite), [], sketches)
+        .where("non_null > 0")
+        .groupBy("column_name")
+        .agg(
+            F.sum("non_null").alias("n"),
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares).alias("at"),
+        )
+    )
     return (
-        stack(table.agg(*summaries), rows)
+        with_every(merged, "column_name", columns)
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
-        .selectExpr("column_name", "percent", "summary.n", "summary.found[index] AS value")
+        .selectExpr("column_name", "percent", "zeroifnull(n) AS n", "at[index] AS value")
+    )
+
+
+def _by_task_group(rows: DataFrame, keys: list[str], sketches: dict[str, Column]) -> DataFrame:
+    """Per keys, group of tasks and ``column_name``: its ``non_null`` values and their ``sketch``."""
+    task_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    summaries = (
+        F.struct(F.count(name).alias("non_null"), sketch.alias("sketch")).alias(name)
+        for name, sketch in sketches.items()
+    )
+    wide = rows.withColumn("_task_group", task_group).groupBy(*keys, "_task_group").agg(*summaries)
+    by_column = ({"column_name": F.lit(name), "summary": F.col(name)} for name in sketches)
+    return stack(wide, by_column, keys).select(*keys, "column_name", "summary.*")
+
+
+def _union_by(sketches: DataFrame, period: Column) -> DataFrame:
+    return sketches.groupBy(period.alias("period"), "column_name").agg(
+        F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch").alias("sketch")
     )

@@ -126,18 +126,21 @@ def dimension_conflicts(incidents: DataFrame) -> DataFrame:
 def label_variants(incidents: DataFrame) -> DataFrame:
     """Each label that isn't its code's most used one, and what kind of ``difference`` it is.
 
-    'missing', 'padding', 'case' and 'cut' are slips that can be mended by rule. 'other' may be a
-    real renaming, and needs a person's look.
+    'missing', 'spacing', 'case', 'unicode_form' and 'cut' are slips that a rule can mend. 'other'
+    may be a real renaming, and needs a person's look.
     """
     pairs = count_by(
         dimension_entries(incidents).where("code IS NOT NULL"), "dimension", "code", "label"
     )
     usual = pairs.groupBy("dimension", "code").agg(most_frequent("label").alias("usual_label"))
-    label, usual_label = F.trim("label"), F.trim("usual_label")
+    label, usual_label = (
+        F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " ")) for text in ("label", "usual_label")
+    )
     difference = (
         F.when(label.isNull() | (label == ""), "missing")
-        .when(label == usual_label, "padding")
+        .when(label == usual_label, "spacing")
         .when(F.upper(label) == F.upper(usual_label), "case")
+        .when(F.collate(label, "UNICODE") == F.collate(usual_label, "UNICODE"), "unicode_form")
         .when(usual_label.startswith(label), "cut")
         .otherwise("other")
     )

@@ -11,7 +11,7 @@ from casemart.operators.reshaping import union_all
 from casemart.plans.reports import REPORT_GRAINS, standard_reports, with_display_headers
 from casemart.plans.star import Star, fact_rows, prepare_star, with_day, with_month
 from casemart.session import concurrently
-from casemart.sources.exports import STANDARD, Dialect, read_export
+from casemart.sources.exports import STANDARD, Dialect, ExportReader, read_export
 from casemart.sources.releases import Releases
 from casemart.sources.sinks import read_csv, write_csv, write_parquet
 from casemart.sources.tables import read_extract
@@ -32,21 +32,24 @@ def run_star_etl(
     input_path: str,
     output: str,
     dialect: Dialect = STANDARD,
+    *,
+    reader: ExportReader = read_export,
     date_format: str | None = None,
+    single_files: bool = False,
 ) -> DataFrame:
     """The whole job: parse export files, once, and :func:`publish_star` from them."""
-    incidents = with_day(read_export(spark, input_path, dialect), date_format)
-    return publish_star(stage(incidents), output)
+    incidents = with_day(reader(spark, input_path, dialect), date_format)
+    return publish_star(stage(incidents), output, single_files=single_files)
 
 
-def publish_star(incidents: DataFrame, output: str) -> DataFrame:
+def publish_star(incidents: DataFrame, output: str, *, single_files: bool = False) -> DataFrame:
     """Deliver eight tables and five reports as text files and views. Returns the :func:`manifest`.
 
     One scan writes the fact, and one more yields the dimensions and the counts behind all reports.
     """
     star = prepare_star(incidents, REPORT_GRAINS)
     tables = {**display_tables(star), **display_reports(star)}
-    publish_tables(tables, output)
+    publish_tables(tables, output, single_files=single_files)
     return manifest(tables, output)
 
 
@@ -68,15 +71,19 @@ def display_reports(star: Star) -> dict[str, DataFrame]:
     return {name: with_display_headers(report) for name, report in standard_reports(star).items()}
 
 
-def publish_tables(tables: Mapping[str, DataFrame], output: str) -> None:
+def publish_tables(
+    tables: Mapping[str, DataFrame], output: str, *, single_files: bool = False
+) -> None:
     """Write tables as comma-separated text and register them as global views, replacing both.
 
-    A report becomes one file in its own order; the star's tables are written in parallel.
+    A report becomes one file in its own order. The star's tables are written in parallel, unless a
+    small extract is wanted in ``single_files``.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> None:
-        write_csv(tables[name], f"{output}/{folder_of(name)}", single_file=_is_report(name))
+        as_one = single_files or _is_report(name)
+        write_csv(tables[name], f"{output}/{folder_of(name)}", single_file=as_one)
 
     concurrently(spark, write, tables)
     register_global_views(tables)

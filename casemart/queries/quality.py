@@ -138,19 +138,24 @@ def conformed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.conformed_dimensions(read_incidents(spark, data_dir))
 
 
-LABEL_VARIANTS_SQL = f"""
+LABEL_VARIANTS_SQL = rf"""
 SELECT dimension, code, usual_label, label,
     CASE
-        WHEN coalesce(trim(label, ' '), '') = '' THEN 'missing'
-        WHEN trim(label, ' ') = trim(usual_label, ' ') THEN 'padding'
-        WHEN upper(trim(label, ' ')) = upper(trim(usual_label, ' ')) THEN 'case'
-        WHEN starts_with(trim(usual_label, ' '), trim(label, ' ')) THEN 'cut'
+        WHEN coalesce(own, '') = '' THEN 'missing'
+        WHEN own = usual THEN 'spacing'
+        WHEN upper(own) = upper(usual) THEN 'case'
+        WHEN nfc_normalize(own) = nfc_normalize(usual) THEN 'unicode_form'
+        WHEN starts_with(usual, own) THEN 'cut'
         ELSE 'other'
     END AS difference,
     count(*) AS n
-FROM {entries("incidents")}
-JOIN (SELECT dimension, code, label AS usual_label FROM ({CONFORMED_DIMENSIONS_SQL}))
-    USING (dimension, code)
+FROM (
+    SELECT *, trim(regexp_replace(label, '[\s\pZ]+', ' ', 'g')) AS own,
+        trim(regexp_replace(usual_label, '[\s\pZ]+', ' ', 'g')) AS usual
+    FROM {entries("incidents")}
+    JOIN (SELECT dimension, code, label AS usual_label FROM ({CONFORMED_DIMENSIONS_SQL}))
+        USING (dimension, code)
+)
 WHERE label IS DISTINCT FROM usual_label GROUP BY ALL
 """
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from casemart.sources.versioned import VersionedTable
 
-# For state that grows with the number of cases, and so must be able to outgrow memory.
+BOUNDED_STATE_PARTITIONS = 8
+
+# Lets state outgrow memory. The session's own values come first.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +21,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that keeps the tables in an output folder current.
@@ -29,7 +33,6 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
-    default_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
@@ -39,6 +42,10 @@ class StreamJob(ABC):
         """The streaming part of the work, including any state."""
         return stream
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings for this stream alone."""
+        return {}
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of :meth:`transform`."""
@@ -53,7 +60,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _defaults(stream.sparkSession, self.default_settings):
+        with _applied(stream.sparkSession, self.settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -64,8 +71,8 @@ class StreamJob(ABC):
 class AggregateJob(StreamJob):
     """Keeps a streaming aggregate in a table with one version per batch.
 
-    In update mode the changed groups are upserted by ``keys``. In complete mode each batch
-    replaces the table.
+    Update mode is for state that grows with the data: the changed groups are upserted by ``keys``.
+    Complete mode is for state of bounded size: each batch replaces the table.
     """
 
     schema: ClassVar[StructType]
@@ -76,6 +83,16 @@ class AggregateJob(StreamJob):
         super().__init__(spark, output)
         self.table = VersionedTable(spark, f"{output}/table", self.schema, self.keys)
 
+    def settings(self) -> dict[str, str]:
+        """State is partitioned once and for all, and every partition costs files in every batch."""
+        conf = self.spark.conf
+        cores = max(self.spark.sparkContext.defaultParallelism, BOUNDED_STATE_PARTITIONS)
+        partitions = int(conf.get(_PARTITIONS, None) or cores)
+        if self.output_mode == "complete":
+            return {_PARTITIONS: str(min(partitions, BOUNDED_STATE_PARTITIONS))}
+        on_disk = {name: conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
+        return {_PARTITIONS: str(partitions), **on_disk}
+
     def present(self, groups: DataFrame) -> DataFrame:
         """The rows to store for a batch of the aggregate. It must read the batch exactly once."""
         return groups
@@ -94,13 +111,16 @@ class AggregateJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for just as long as a starting query takes to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

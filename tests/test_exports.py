@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from casemart.model import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from casemart.plans.loading import infer_types, load_strictly, repair_lines
+from casemart.plans.loading import infer_types, load_strictly, read_repaired, repair_lines
+from casemart.plans.publishing import run_star_etl
 from casemart.sources.exports import Dialect, parse_lines, read_export, read_inferred
 from tests.comparing import assert_rows, rows_of
 from tests.samples import HEADER, SIX_LINES, lines_of, write_export
@@ -76,9 +77,18 @@ def test_a_bad_field_or_line_never_costs_a_row(spark):
     assert_rows(rows.limit(3), [(1, 'say "so" \\', None), (2, " North ", None), (3, None, 30)])
 
 
-def test_types_can_be_left_to_inference(spark, tmp_path):
-    types = dict(read_inferred(spark, write_export(tmp_path / "a.csv", SIX_LINES)).dtypes)
-    assert (types["AreaCode"], types["DateOccured"], types["latitude"]) == ("int", "date", "double")
+@pytest.mark.parametrize(
+    ("reader", "premis_code", "latitude"),
+    [(read_export, None, None), (read_repaired, 101, 38.5), (read_inferred, 101.0, "38,5")],
+)
+def test_each_reader_feeds_the_whole_job(spark, tmp_path, reader, premis_code, latitude):
+    text = line(date_occured="2022-03-09 23:30:00", premis_code="101.0", latitude="38,5")
+    export = write_export(tmp_path / "a.csv", [text])
+
+    run_star_etl(spark, export, str(tmp_path / "out"), reader=reader, single_files=True)
+
+    fact = spark.table("global_temp.fact_cases").select("DateKey", "PremisCode", "latitude")
+    assert_rows(fact, [(20220309, premis_code, latitude)])
 
 
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_fields(spark):

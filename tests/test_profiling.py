@@ -116,9 +116,15 @@ def test_each_failing_row_is_quarantined_once_with_all_its_rules(spark, tmp_path
 
 
 def test_stray_labels_are_told_apart_by_kind(spark):
-    kinds = {None: "missing", " Ferry pier": "padding", "FERRY PIER": "case", "Ferry p": "cut"}
-    kinds["Landing stage"] = "other"
-    labels = [*kinds, "Ferry pier", "Ferry pier"]
+    kinds = {
+        None: "missing",
+        " Pier\u00a0café": "spacing",
+        "PIER CAFÉ": "case",
+        "Pier cafe\u0301": "unicode_form",
+        "Pier c": "cut",
+        "Landing stage": "other",
+    }
+    labels = [*kinds, "Pier café", "Pier café"]
     incidents = incidents_of(spark, [{"area_code": 1, "area": label} for label in labels])
 
     assert_rows(integrity.label_variants(incidents).select("label", "difference"), kinds.items())
