@@ -65,7 +65,8 @@ def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """check a Parquet extract's rows, setting bad ones aside"""
     incidents = read_extract(spark, args.input)
-    return integrity.rule_summary(integrity.validate(incidents, f"{args.output}/Screened/incidents"))
+    stored = integrity.validate(incidents, f"{args.output}/Screened/incidents")
+    return integrity.rule_summary(stored)
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -58,6 +58,14 @@ def date_names(day: Column) -> dict[str, Column]:
     return {"day_of_week": F.date_format(day, "EEEE"), "month_name": F.date_format(day, "MMMM")}
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one clock time without a zone to another, rounded down.
+
+    ``timestampdiff`` would pass through the session's zone, and move times that summer time skips.
+    """
+    return F.floor((end - start).cast("decimal(20, 6)")).cast("long")
+
+
 def month_number(day: Column) -> Column:
     """A running number of the day's month, so that month arithmetic is integer arithmetic."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -47,8 +47,8 @@ def city_forecast(counts: Mapping[int, int], start: int) -> list[float]:
     """The twelve months from ``start`` on, given the counts of earlier month numbers.
 
     The log of the daily rate is fitted as a level, a trend and an effect per month of the year.
-    Months weigh by their rows and their recency, so stray dates long ago don't bend the trend. Trend
-    and effects are drawn slightly towards 0, which settles them when the history is short.
+    Months weigh by their rows and their recency, so stray dates long ago don't bend the trend.
+    Trend and effects are drawn slightly towards 0, which settles them when the history is short.
     """
     if not counts:
         return [0.0] * 12

@@ -73,7 +73,8 @@ def _priors(model: DataFrame) -> dict[str, float]:
     one_feature = model.where(F.col("column_name") == FEATURES[0])
     counts = dict(sum_by(one_feature, "case_status_code").collect())
     rows = sum(counts.values())
-    return {status: counts[status] / rows for status in sorted(counts, key=lambda s: (-counts[s], s))}
+    statuses = sorted(counts, key=lambda status: (-counts[status], status))
+    return {status: counts[status] / rows for status in statuses}
 
 
 def _evidence(model: DataFrame, priors: dict[str, float]) -> DataFrame:

@@ -36,7 +36,7 @@ def learn_centres(
 
 
 def assign_zones(incidents: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """The located rows with their nearest ``centre``, a place in ``centres``, and ``squared_error``."""
+    """The located rows with the index of their nearest ``centre``, and the ``squared_error``."""
     distances = ", ".join(
         f"pow(latitude - {latitude!r}D, 2) + pow(longitude - {longitude!r}D, 2)"
         for latitude, longitude in centres

@@ -58,7 +58,7 @@ def follow_roots(
 
 
 def _local_solver(within: list[str]) -> Callable[[Batches], Batches]:
-    """The task that labels one range of edges. A closure, so executors needn't have this package."""
+    """The task that labels a range of edges. A closure, so executors needn't have this package."""
 
     def least_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
         parent = np.arange(count)

@@ -59,7 +59,7 @@ def count_sets(frame: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[Colum
 
 
 def _assign_slots(columns: ColumnSet, types: Mapping[str, str]) -> dict[str, str]:
-    """Name a shared column for each column, after its type and its place among those of the type."""
+    """Name a shared column for each column, by its type and its place among those of the type."""
     kinds, used, slots = sorted(set(types.values())), Counter(), {}
     for column in columns:
         kind = kinds.index(types[column])

@@ -67,6 +67,9 @@ def strengths(joint: DataFrame) -> DataFrame:
 
 def _pair_counter(pairs: list[Pair], chunk_rows: int) -> Callable[[Batches], Batches]:
     """The task that pre-counts a partition. A closure, so executors needn't have this package."""
+    by_columns = {}
+    for number, pair in enumerate(pairs):
+        by_columns.setdefault(frozenset(pair), []).append((number, pair))
 
     def encoded_chunks(batches: Batches) -> Iterator[pa.Table]:
         held, rows = [], 0
@@ -80,20 +83,23 @@ def _pair_counter(pairs: list[Pair], chunk_rows: int) -> Callable[[Batches], Bat
         if rows:
             yield pa.Table.from_batches(held)
 
+    def count_together(columns: dict[str, pa.DictionaryArray]) -> tuple[dict, pa.ChunkedArray]:
+        codes = pa.table([column.indices for column in columns.values()], names=["a", "b"])
+        counts = codes.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+        values = {
+            name: column.dictionary.take(counts[side])
+            for side, (name, column) in zip("ab", columns.items())
+        }
+        return values, counts["count_all"]
+
     def count(batches: Batches) -> Batches:
         for chunk in encoded_chunks(batches):
             columns = {name: chunk[name].combine_chunks() for name in chunk.column_names}
-            for number, (determinant, dependent) in enumerate(pairs):
-                given, found = columns[determinant], columns[dependent]
-                codes = pa.table({"given": given.indices, "found": found.indices})
-                groups = codes.group_by(codes.column_names, use_threads=False)
-                counts = groups.aggregate([([], "count_all")])
-                decoded = {
-                    "pair": pa.repeat(pa.scalar(number, pa.int32()), counts.num_rows),
-                    "given": given.dictionary.take(counts["given"]),
-                    "found": found.dictionary.take(counts["found"]),
-                    "n": counts["count_all"],
-                }
-                yield from pa.table(decoded).to_batches()
+            for names, directions in by_columns.items():
+                values, n = count_together({name: columns[name] for name in names})
+                for number, (given, found) in directions:
+                    pair = pa.repeat(pa.scalar(number, pa.int32()), len(n))
+                    counts = {"pair": pair, "given": values[given], "found": values[found], "n": n}
+                    yield from pa.table(counts).to_batches()
 
     return count

@@ -32,7 +32,8 @@ def hot_buckets(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     least = MIN_TASK_ROWS.get(spark)
     bucket, n = F.col("bucket"), F.col("n")
     loads = count_by(frame, bucket_of(keys).alias("bucket"))
-    rows, large = loads.agg(total(n), F.collect_list(F.when(n > least, F.struct(bucket, n)))).first()
+    large_loads = F.collect_list(F.when(n > least, F.struct(bucket, n)))
+    rows, large = loads.agg(total(n), large_loads).first()
     fair_share = rows / min(partitions, BUCKETS // 8)
     return {
         load.bucket: math.ceil(4 * load.n / fair_share) for load in large if load.n > fair_share

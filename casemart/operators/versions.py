@@ -32,7 +32,7 @@ def newer_versions(
 
 
 def unseen(delivery: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct delivered rows whose keys aren't stored yet. Null is a key value like any other."""
+    """The distinct delivered rows whose keys aren't stored yet. Null is a key like any other."""
     stored_keys = narrowed(stored.select(*keys), delivery, keys)
     return join_on(delivery.distinct(), stored_keys, keys, "anti", null_safe=True)
 

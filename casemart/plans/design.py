@@ -61,9 +61,9 @@ class _Placement:
 def propose_star_schema(table: DataFrame) -> DataFrame:
     """One row per column: the table that it belongs in and its ``role`` there.
 
-    Roles are 'fact_key', 'measure' and 'fact_attribute' in the fact, and 'date', 'dimension_key' and
-    'dimension_attribute' in a dimension; the fact keeps dates and dimension keys as foreign keys.
-    An attribute names the key that it is ``determined_by``, and the ``strength`` of that rule.
+    The fact has the roles 'fact_key', 'measure' and 'fact_attribute'. A dimension has 'date',
+    'dimension_key' and 'dimension_attribute', of which the fact keeps the first two as foreign
+    keys. An attribute names the key that it is ``determined_by``, and that rule's ``strength``.
 
     Two scans gather the evidence. The choice then needs only one number per pair of columns.
     """
@@ -90,7 +90,7 @@ def _profile(table: DataFrame) -> list[_Profile]:
     for name, kind in table.dtypes:
         text = F.col(name).cast("string")
         # Four digits alone read as a year, but are more likely a code.
-        is_date = (F.length(text) > 4) & parse_date(text).isNotNull()
+        is_date = text.contains("-") & parse_date(text).isNotNull()
         may_be_date = kind.startswith(("string", "date", "timestamp"))
         dates = F.count_if(is_date) if may_be_date else F.lit(0)
         width = F.zeroifnull(F.avg(F.octet_length(name))) if kind == "string" else F.lit(0.0)

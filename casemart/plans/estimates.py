@@ -23,7 +23,7 @@ QUANTILE_SKETCH_SIZE = 16_384
 
 
 def sketchable(name: str) -> Column:
-    """A hash of a column's non-null values; distinct sketches skip empty text and refuse doubles."""
+    """A hash of each non-null value, as distinct sketches skip empty text and refuse doubles."""
     return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
@@ -72,7 +72,7 @@ def quantiles(
 
 
 def _by_task_group(rows: DataFrame, keys: list[str], sketches: dict[str, Column]) -> DataFrame:
-    """Per keys, group of tasks and ``column_name``: its ``non_null`` values and their ``sketch``."""
+    """Per keys, group of tasks and ``column_name``: the ``non_null`` values and a ``sketch``."""
     task_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
     summaries = (
         F.struct(F.count(name).alias("non_null"), sketch.alias("sketch")).alias(name)

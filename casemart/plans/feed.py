@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import seconds_between
 from casemart.model import VERSION_ORDER
 from casemart.operators.versions import latest
 
@@ -25,7 +26,7 @@ def current_cases(feed: DataFrame) -> DataFrame:
 
 def split_deliveries(feed: DataFrame, parts: int) -> list[DataFrame]:
     """A backlog cut into deliveries that each cover an equal span of arrival time."""
-    arrived = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    arrived = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
     first, last = feed.agg(F.min(arrived), F.max(arrived)).first()
     if first is None:
         return []

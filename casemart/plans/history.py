@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import seconds_between
 from casemart.model import CODE_COLUMNS, INCIDENT_COLUMNS, VERSION_ORDER
 from casemart.operators.counting import count_by, sum_by
 from casemart.operators.joins import lookup
@@ -46,12 +47,13 @@ def status_periods(feed: DataFrame) -> DataFrame:
 def status_transitions(feed: DataFrame) -> DataFrame:
     """How often cases go from one state to another, and after how many hours on average."""
     periods = stage(status_periods(feed))
-    ended = periods.where("valid_to IS NOT NULL").selectExpr(
+    hours = seconds_between(F.col("valid_from"), F.col("valid_to")) / 3600
+    ended = periods.where("valid_to IS NOT NULL").select(
         "case_id",
-        "period + 1 AS period",
-        "withdrawn AS from_withdrawn",
-        "case_status_code AS from_status",
-        "timestampdiff(SECOND, valid_from, valid_to) / 3600 AS hours",
+        (F.col("period") + 1).alias("period"),
+        F.col("withdrawn").alias("from_withdrawn"),
+        F.col("case_status_code").alias("from_status"),
+        hours.alias("hours"),
     )
     begun = periods.where("period > 1").selectExpr(
         "case_id", "period", "withdrawn AS to_withdrawn", "case_status_code AS to_status"
@@ -127,7 +129,8 @@ def code_drift(incidents: DataFrame, feed: DataFrame) -> DataFrame:
 def _monthly_steps(records: DataFrame) -> DataFrame:
     """Per case and month with a record of it: its latest known version ``before`` and ``after``."""
     version = (*VERSION_ORDER, "withdrawn", "case_status_code")
-    monthly = latest(records.select("case_id", "since", *version), ["case_id", "since"], VERSION_ORDER)
+    keys = ("case_id", "since")
+    monthly = latest(records.select(*keys, *version), keys, VERSION_ORDER)
     by_month = Window.partitionBy("case_id").orderBy("since")
-    known = monthly.select("case_id", "since", F.max(F.struct(*version)).over(by_month).alias("after"))
+    known = monthly.select(*keys, F.max(F.struct(*version)).over(by_month).alias("after"))
     return stage(known.withColumn("before", F.lag("after").over(by_month)))

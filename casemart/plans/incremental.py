@@ -117,8 +117,8 @@ class DimensionStore:
 class CaseLedger:
     """The group that each case is counted in, so that a correction can take its count back.
 
-    The ledger is written before the counts that it backs, under the same version number, and is read
-    only up to the version before. So a step that stopped between the two writes is simply redone.
+    The ledger is written before the counts that it backs, under the same version number, and is
+    read only up to the version before. So a step that stopped between the two writes is redone.
     """
 
     def __init__(self, spark: SparkSession, path: str, groups: Sequence[str]) -> None:
@@ -127,7 +127,7 @@ class CaseLedger:
         self.table = VersionedTable(spark, path, schema, keys=("case_id",))
 
     def record(self, delivery: DataFrame, version: int) -> DataFrame:
-        """Store the cases that a delivery changes, and return them with their ``previous`` entry."""
+        """Store the cases that a delivery changes; returns them with their ``previous`` entry."""
         records = with_month(case_versions(delivery)).select(*self.table.schema.names)
         known = self.table.read_unmerged(version - 1)
         changes = stage(newer_versions(records, known, "case_id", VERSION_ORDER))

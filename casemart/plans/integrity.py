@@ -29,7 +29,7 @@ _DIMENSION_NAMES = tuple(dimension.name for dimension in DIMENSIONS)
 
 
 def validate(incidents: DataFrame, path: str) -> Screened:
-    """Store the rows that pass every rule, and quarantine the others with their ``failed_rules``."""
+    """Store the rows that pass every rule, and quarantine the rest with their ``failed_rules``."""
     repeated = _repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
     failed = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _rules().items()))
     judged = (
@@ -80,7 +80,8 @@ def duplicate_filings(incidents: DataFrame) -> DataFrame:
 
     Rows are taken for one incident if they agree in day, exact point, offence, premises and victim.
     """
-    placed = with_day(incidents).where(is_located()).dropna(subset=["case_id", "crime_code", "date"])
+    known = with_day(incidents).dropna(subset=["case_id", "crime_code", "date"])
+    placed = known.where(is_located())
     first, last = F.min("case_id"), F.max("case_id")
     return (
         placed.groupBy(*INCIDENT_IDENTITY)

@@ -70,9 +70,9 @@ def frequent_patterns(
 ) -> DataFrame:
     """The combinations of two or more values that at least one in ``one_in`` rows has.
 
-    A null stands for any value. ``lift`` compares a pattern's ``support`` with what its values would
-    give by chance. Only frequent values can be part of a frequent pattern, and a column has at most
-    ``one_in`` of them. All others are blanked first, which folds the long tails into few groups.
+    A null stands for any value. ``lift`` compares a pattern's ``support`` with what its values
+    would give by chance. Only frequent values can be part of a frequent pattern, and a column has
+    at most ``one_in`` of them. The others are blanked first, which folds away the long tails.
     """
     rows, shares = _frequent_values(table, columns, one_in)
     kept = [F.when(F.isnotnull(shares[c]), F.col(c)).alias(c) for c in columns]

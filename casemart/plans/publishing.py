@@ -124,7 +124,7 @@ def load_parquet_star(spark: SparkSession, input_path: str, output: str) -> Star
 
 
 def store_star(star: Star, output: str) -> Star:
-    """Replace the Parquet tables under an output folder, and their views. Returns what is stored."""
+    """Replace the Parquet tables under an output folder and their views; returns what is stored."""
     tables = star.sorted_tables
 
     def write(name: str) -> DataFrame:
@@ -138,7 +138,8 @@ def store_star(star: Star, output: str) -> Star:
 
 def read_star(spark: SparkSession, output: str) -> Star:
     """The star that :func:`store_star` wrote."""
-    return Star.of({name: spark.read.parquet(f"{output}/{folder_of(name)}") for name in STAR_TABLES})
+    folders = {name: f"{output}/{folder_of(name)}" for name in STAR_TABLES}
+    return Star.of({name: spark.read.parquet(folder) for name, folder in folders.items()})
 
 
 def star_releases(spark: SparkSession, path: str) -> Releases:

@@ -85,8 +85,8 @@ def victim_cube(star: Star) -> DataFrame:
 def weapons_per_crime(star: Star) -> DataFrame:
     """Incidents per offence and weapon, with the weapon's share of the offence."""
     by_codes = star.labelled_counts(("crime_code", "weapon_code"))
-    of_crime = F.sum("n").over(Window.partitionBy("crime_description"))
-    return sum_by(by_codes, "crime_description", "weapon").withColumn("share", F.col("n") / of_crime)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("crime_description"))
+    return sum_by(by_codes, "crime_description", "weapon").withColumn("share", share)
 
 
 def area_status_totals(star: Star) -> DataFrame:
@@ -97,5 +97,5 @@ def area_status_totals(star: Star) -> DataFrame:
 
 def victim_age_totals(star: Star) -> DataFrame:
     """The age pyramid of victims: counts by sex and age, with the totals of both."""
-    cube = cube_counts(star.labelled_counts(("victim_sex", "victim_age")), "victim_sex", "victim_age")
-    return label_nulls(cube, {"victim_sex": "Total Sex", "victim_age": "Total Age"})
+    labels = {"victim_sex": "Total Sex", "victim_age": "Total Age"}
+    return label_nulls(cube_counts(star.labelled_counts(tuple(labels)), *labels), labels)

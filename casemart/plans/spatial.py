@@ -121,13 +121,13 @@ def incident_series(
 
 def _placed_in_time(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
     """The rows with an offence, a cell and a ``day``, counted from the calendar's first."""
-    located = with_day(incidents).where(is_located() & F.isnotnull("crime_code"))
+    known = with_day(incidents).where("crime_code IS NOT NULL AND date IS NOT NULL")
     day = F.expr("datediff(date, DATE '0001-01-01')")
-    return located.where("date IS NOT NULL").withColumns({**grid_cell(cells_per_degree), "day": day})
+    return known.where(is_located()).withColumns({**grid_cell(cells_per_degree), "day": day})
 
 
 def _row_length(cells_per_degree: int) -> int:
-    """The cells around the globe, and a spare one so that a row's end doesn't touch the next row."""
+    """The cells around the globe, and a spare one that keeps a row's end from the next row."""
     return 360 * cells_per_degree + 2
 
 
@@ -142,4 +142,5 @@ def _in_squares(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     Two cells touch exactly when they share a square, which turns nearness into a grouping key.
     """
     cell, row = _cell_number(cells_per_degree), _row_length(cells_per_degree)
-    return cells.withColumn("square", F.explode(F.array(cell, cell - 1, cell - row, cell - row - 1)))
+    lower_left_corners = F.array(cell, cell - 1, cell - row, cell - row - 1)
+    return cells.withColumn("square", F.explode(lower_left_corners))

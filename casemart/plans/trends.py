@@ -23,7 +23,7 @@ def area_days(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_trend(incidents: DataFrame) -> DataFrame:
-    """Each area's months without gaps, with year-to-date totals and the change on the year before."""
+    """Each area's months without gaps, with year-to-date totals and change on the year before."""
     counts = area_months(incidents)
     span = counts.agg(F.sequence(F.min("month_number"), F.max("month_number"))).scalar()
     grid = counts.select("area_code").distinct().withColumn("month_number", F.explode(span))
@@ -61,8 +61,8 @@ def daily_spikes(
 def reporting_gaps(incidents: DataFrame, min_expected: float = 20.0) -> DataFrame:
     """Stretches without any row from an area that are too long to be chance.
 
-    ``expected`` is the number of rows that the area's daily mean would give for the stretch. An area
-    that starts late or falls silent before the data ends has a gap there too.
+    ``expected`` is the number of rows that the area's daily mean would give for the stretch. An
+    area that starts late or falls silent before the data ends has a gap there too.
     """
     counts = area_days(incidents)
     span = counts.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()

@@ -162,7 +162,8 @@ WITH found AS MATERIALIZED (
     SELECT {_PATTERN}, {_SIZE} AS size, count(*) AS n,
         n / (SELECT count(*) FROM incidents) AS support
     FROM incidents GROUP BY CUBE ({_PATTERN})
-    HAVING size + bit_count(grouping({_PATTERN})) = 5 AND 500 * n >= (SELECT count(*) FROM incidents)
+    HAVING size + bit_count(grouping({_PATTERN})) = 5
+        AND 500 * n >= (SELECT count(*) FROM incidents)
 )
 SELECT *, support / ({_BY_CHANCE}) AS lift FROM found AS pattern WHERE size > 1
 """

@@ -87,7 +87,8 @@ WITH daily AS (
     FROM {entries(STANDING)} WHERE code IS NOT NULL AND label IS NOT NULL GROUP BY ALL
 ), starts AS (
     FROM daily
-    QUALIFY label IS DISTINCT FROM lag(label) OVER (PARTITION BY dimension, code ORDER BY valid_from)
+    QUALIFY label IS DISTINCT FROM
+        lag(label) OVER (PARTITION BY dimension, code ORDER BY valid_from)
 )
 SELECT dimension, code, (row_number() OVER in_time)::int AS version, label, valid_from,
     lead(valid_from) OVER in_time AS valid_to

@@ -79,8 +79,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_VALUES_SQL = f"""
-SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::int AS rank,
-    value, n
+SELECT column_name,
+    row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::int AS rank, value, n
 FROM ({VALUE_COUNTS_SQL}) QUALIFY rank <= 10
 """
 

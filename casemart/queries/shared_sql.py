@@ -55,7 +55,8 @@ def labelled(*dimensions: Dimension, table: str = "incidents") -> str:
 def entries(table: str) -> str:
     """A table's rows once per dimension, with that dimension's code and label."""
     return union_of(
-        f"SELECT '{d.name}' AS dimension, {d.code}::text AS code, {d.label} AS label, * FROM {table}"
+        f"SELECT '{d.name}' AS dimension, {d.code}::text AS code, {d.label} AS label, *"
+        f" FROM {table}"
         for d in DIMENSIONS
     )
 

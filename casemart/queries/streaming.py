@@ -100,7 +100,8 @@ def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CODE_CHECK_SQL = f"""
 WITH published AS (
-    SELECT dimension, code, list(DISTINCT [label]) AS labels FROM {entries("incidents")} GROUP BY ALL
+    SELECT dimension, code, list(DISTINCT [label]) AS labels
+    FROM {entries("incidents")} GROUP BY ALL
 )
 SELECT record_id, dimension, case_id, code, label,
     if(labels IS NULL, 'unknown_code', 'unknown_label') AS finding

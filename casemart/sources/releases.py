@@ -67,5 +67,5 @@ class Releases:
 
     def _folder(self, release: str, table: str) -> str:
         if not _RELEASE_NAME.fullmatch(release):
-            raise ValueError(f"{release!r} can't name a release: use letters, digits, '.', '-', '_'")
+            raise ValueError(f"{release!r} can't name a release: use letters, digits and . - _")
         return f"{self.path}/releases/{release}/{table}"

@@ -82,7 +82,8 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the two newest versions don't need, for a retention job to remove."""
         needed = self._steps(self.last_version() - 1)
-        return [step.folder for step in self._listing() if needed and step.folder < needed[-1].folder]
+        oldest = needed[-1].folder if needed else ""
+        return [step.folder for step in self._listing() if step.folder < oldest]
 
     def _listing(self) -> list[_Step]:
         matches = map(_STEP_FOLDER.fullmatch, children(self.spark, self.path))
@@ -96,7 +97,8 @@ class VersionedTable:
         """The complete steps that make up a version, from the newest back to a full copy."""
         steps = []
         for step in reversed(self._listing()):
-            if (version is None or step.version <= version) and is_complete(self.spark, step.folder):
+            is_later = version is not None and step.version > version
+            if not is_later and is_complete(self.spark, step.folder):
                 steps.append(step)
                 if step.is_full:
                     break

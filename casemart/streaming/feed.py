@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.folders import matching
+from casemart.functions.dates import seconds_between
 from casemart.model import FEED_SCHEMA, VERSION_ORDER, schema_of
 from casemart.operators.counting import sum_by
 from casemart.operators.joins import lookup
@@ -34,8 +35,8 @@ class FeedArchive(StreamJob):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lag = "timestampdiff(MICROSECOND, changed_at, received_at)"
-        timed = stream.selectExpr("*", f"({lag} - pmod({lag}, 1000000)) div 1000000 AS lag_seconds")
+        lag = seconds_between(F.col("changed_at"), F.col("received_at"))
+        timed = stream.withColumn("lag_seconds", lag)
         return _with_month(timed.withColumn("is_late", F.col("lag_seconds") > LATE_AFTER_SECONDS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +74,8 @@ class CodeCheck(StreamJob):
         _append_once(stage(findings), f"{self.output}/findings", ["record_id", "dimension"])
 
     def read(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, f"{self.output}/findings", self.schema).drop(_MONTH)
+        stored = read_parquet_or_empty(self.spark, f"{self.output}/findings", self.schema)
+        return stored.drop(_MONTH)
 
 
 class CaseState(AggregateJob):
@@ -116,7 +118,8 @@ class MonthlyCounts(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.ledger = CaseLedger(spark, f"{output}/cases", self._GROUPS)
-        self.table = VersionedTable(spark, f"{output}/counts", schema_of(*self._GROUPS, counts=["n"]))
+        schema = schema_of(*self._GROUPS, counts=["n"])
+        self.table = VersionedTable(spark, f"{output}/counts", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.last_version():

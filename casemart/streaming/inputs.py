@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from casemart.session import task_count
@@ -21,16 +22,14 @@ def watch_export(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The incident rows of export files, as they arrive in a folder."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return parse_lines(lines.toDF("line_text"), dialect)
+    return parse_lines(_reader(spark, files_per_batch).text(folder).toDF("line_text"), dialect)
 
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files, as they arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay_table(
@@ -57,6 +56,11 @@ def replay_export(spark: SparkSession, data_dir: str, batches: int) -> DataFrame
     return watch_export(spark, folder, files_per_batch=_share(len(files), batches))
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a file whose time stamp is a week older than the newest one's.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+
+
 def _rows_per_file(table: DataFrame, batches: int) -> int:
     """A file size that gives each batch a file per task."""
     batch_rows = _share(table.count(), batches)

@@ -35,16 +35,17 @@ ODD_DATES = [
     *("03/09/2022 01:15:00 PM", "03/09/2022 13:15:00 PM", "2019-12-31 late", "2025-01-01"),
 ]
 ODD_LABELS = [
-    *(None, "", " ", "NA", "TOTAL", "Name 1", "name 1", " Name 1", "Name", "a;b", "a,b", 'say "so"'),
-    *("back\\slash", "café", "café", "～", "\U0001f600", "long " * 500),
+    *(None, "", " ", "NA", "TOTAL", "Name 1", "name 1", " Name 1", "Name", "long " * 500),
+    *("a;b", "a,b", 'say "so"', "back\\slash", "café", "cafe\u0301", "～", "\U0001f600"),
 ]
 ODD_COORDINATES = [
-    *((None, 1.0), (1.0, None), (0.0, 0.0), (-0.0, 0.0), (0.0, 5.0), (-0.0, 5.0), (-0.0005, -0.0005)),
-    *((90.0, 180.0), (-90.0, -180.0), (90.1, 0.0), (-141.4, 38.9)),
+    *((None, 1.0), (1.0, None), (0.0, 0.0), (-0.0, 0.0), (0.0, 5.0), (-0.0, 5.0)),
+    *((-0.0005, -0.0005), (90.0, 180.0), (-90.0, -180.0), (90.1, 0.0), (-141.4, 38.9)),
     *((float("nan"), 1.0), (1.0, float("inf")), (float("-inf"), float("nan"))),
 ]
 ODD_FIELDS = [
-    *("NA", "about 30", "007", "+5", "-0", " 5", "5 ", "101.0", "101.00", "101.5", "34,05", "1,2,3"),
+    *("NA", "about 30", "007", "+5", "-0", " 5", "5 "),
+    *("101.0", "101.00", "101.5", "34,05", "1,2,3"),
     *("2147483648", "2147483648.0", "9223372036854775808", "1e3", ".5", "5.", "NaN", "1d", "٣"),
 ]
 
@@ -117,8 +118,9 @@ def _incident(chance: random.Random) -> dict:
 
     day = chance.choice([date(2022, 12, 20), date(2023, 12, 20)]) + timedelta(chance.randrange(25))
     point = (38.9 + chance.randrange(120) / 10_000, -141.4 - chance.randrange(15) ** 2 / 10_000)
+    case_id = chance.choice([1, *chance.sample(range(2, 900), 2)])
     row = {
-        "case_id": mostly(chance.choice([1, *chance.sample(range(2, 900), 2)]), [None, -1, 2**63 - 1]),
+        "case_id": mostly(case_id, [None, -1, 2**63 - 1]),
         "date_occured": mostly(day.isoformat(), ODD_DATES),
         "victim_age": mostly(chance.randrange(8, 13), [None, 0, -3, 120, 121, 2**31 - 1]),
         "victim_sex": mostly(chance.choice("FM"), [None, "", "f", "TOTAL"]),
@@ -138,7 +140,8 @@ def _incident(chance: random.Random) -> dict:
 
 
 def _record(chance: random.Random, number: int) -> dict:
-    changed = datetime(2025, 1, 1) + timedelta(days=chance.randrange(100), hours=chance.randrange(3))
+    elapsed = timedelta(days=chance.randrange(100), hours=chance.randrange(3))
+    changed = datetime(2025, 1, 1) + elapsed
     delay = chance.choice([0, 0.5, -0.5, 60, 86_400, 86_400.9, 86_401, 40 * 86_400])
     withdrawn = chance.choice([False] * 6 + [True, None])
     row = _incident(chance)

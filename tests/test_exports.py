@@ -54,7 +54,8 @@ def test_a_wrong_header_is_refused(spark, tmp_path, header):
 
 def test_separator_null_marker_and_escape_can_be_chosen(spark, tmp_path):
     dialect = Dialect(separator="|", null_marker="NA", escape='"')
-    texts = [line(case_id="1", date_occured="NA", area='"a ""b""; c"', weapon='""').replace(";", "|")]
+    text = line(case_id="1", date_occured="NA", area='"a ""b""; c"', weapon='""')
+    texts = [text.replace(";", "|")]
     path = write_export(tmp_path / "a.csv", texts, HEADER.replace(";", "|"))
     columns = ("case_id", "date_occured", "area", "weapon", "victim_sex")
     expected = [(1, None, 'a "b"| c', None, None)]
@@ -106,7 +107,7 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_its_fields(spark):
     }
     texts = [line(**{column: case[row] for column, case in cases.items()}) for row in (0, 1)]
 
-    found = {row.column_name: row.data_type for row in infer_types(lines_of(spark, texts)).collect()}
+    found = dict(infer_types(lines_of(spark, texts)).select("column_name", "data_type").collect())
 
     assert {column: found[column] for column in cases} == {c: case[2] for c, case in cases.items()}
 
@@ -138,7 +139,8 @@ def test_repairs_save_local_habits_and_nothing_else(spark):
         line(date_occured="09.03.2022", crime_code="101.5", latitude=" 38,5"),
         line(date_occured="2022-03-09", crime_code="101", latitude="38.5"),
     ]
-    repaired = repair_lines(lines_of(spark, texts)).select("date", "crime_code", "latitude", "repairs")
+    columns = ("date", "crime_code", "latitude", "repairs")
+    repaired = repair_lines(lines_of(spark, texts)).select(*columns)
 
     day = date(2022, 3, 9)
     assert_rows(repaired, [(day, 101, 38.5, 3), (None, None, None, 0), (day, 101, 38.5, 0)])

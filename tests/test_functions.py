@@ -73,7 +73,8 @@ def test_keys_and_month_numbers_lead_back_to_every_day_of_the_calendar(spark):
     day = F.col("day")
     parts = dates.month_parts(dates.month_number(day))
     first_of_month = F.make_date(parts["year"], parts["month"], F.lit(1))
-    is_back = (dates.day_of_key(dates.date_key(day)) == day) & (first_of_month == F.trunc(day, "MM"))
+    from_key = dates.day_of_key(dates.date_key(day))
+    is_back = (from_key == day) & (first_of_month == F.trunc(day, "month"))
 
     assert days.where(is_back).count() == date.max.toordinal()
 
@@ -82,7 +83,7 @@ def test_keys_and_month_numbers_lead_back_to_every_day_of_the_calendar(spark):
     ("function", "kind", "readable", "unreadable"),
     [
         (parse_number, IntegerType(), {"01": 1, "+5": 5}, ["2147483648", " 5", "5\n", "1.0", "NA"]),
-        (parse_number, DoubleType(), {"-1.5e1": -15.0, "7": 7.0}, ["34,05", "NaN", "1d", ".", "1e"]),
+        (parse_number, DoubleType(), {"-1.5e1": -15, "7": 7}, ["34,05", "NaN", "1d", ".", "1e"]),
         (repair_number, IntegerType(), {"-101.00": -101}, ["101", "101.", "101.5", "2147483648.0"]),
         (repair_number, DoubleType(), {"-34,05": -34.05}, ["34.05", "1,2,3", ",5", " 34,05"]),
     ],
@@ -93,7 +94,8 @@ def test_numbers(spark, function, kind, readable, unreadable):
 
 
 def test_located_points_and_their_cells(spark):
-    points = [(0.0, 0.0), (None, 5.0), (float("nan"), 5.0), (91.0, 5.0), (0.0, 5.0), (38.905, -0.001)]
+    unlocated = [(0.0, 0.0), (None, 5.0), (float("nan"), 5.0), (91.0, 5.0)]
+    points = [*unlocated, (0.0, 5.0), (38.905, -0.001)]
     frame = small_table(spark, points, "latitude double, longitude double")
 
     assert frame.where(~is_located()).count() == 4

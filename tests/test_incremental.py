@@ -26,7 +26,9 @@ def test_deliveries_hold_every_record_once(spark, odd_dir):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
-def test_the_fact_is_the_same_in_any_order(spark, odd_dir, muddled, tmp_path, set_conf, broadcast_bytes):
+def test_the_fact_is_the_same_in_any_order(
+    spark, odd_dir, muddled, tmp_path, set_conf, broadcast_bytes
+):
     set_conf(BROADCAST_BYTES.name, broadcast_bytes)
     set_conf(MIN_TASK_ROWS.name, 10)
     store = FactStore(spark, str(tmp_path))

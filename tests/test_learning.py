@@ -15,7 +15,7 @@ from casemart.queries.learning import HELD_OUT_FROM
 from casemart.queries.shared_sql import DATED
 from casemart.sources.tables import read_incidents
 from tests.brute_force import located_rows
-from tests.comparing import assert_matches_sql, assert_rows, database, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.samples import incidents_of
 
 
@@ -29,7 +29,8 @@ def other_future_dir(spark, small_dir, tmp_path_factory):
     """The small sample, with two copies of each held-out row that have another area and status."""
     incidents, folder = read_incidents(spark, small_dir), tmp_path_factory.mktemp("future")
     later = with_day(incidents).where(F.col("date") >= HELD_OUT_FROM).drop("date")
-    other = later.withColumns({"case_id": F.lit(-1), "area_code": F.lit(1), "case_status_code": F.lit("?")})
+    changes = {"case_id": F.lit(-1), "area_code": F.lit(1), "case_status_code": F.lit("?")}
+    other = later.withColumns(changes)
     incidents.union(other).union(other).write.parquet(str(folder / "incidents.parquet"))
     return str(folder)
 
@@ -91,8 +92,11 @@ class TestStatus:
         def case(code, outcome=None):
             return {**dict.fromkeys(status.FEATURES, code), "case_status_code": outcome}
 
-        status.train(incidents_of(spark, [case(1, "A")] * 30 + [case(None, "B")] * 10), str(tmp_path))
-        no_codes, unseen = status.score(incidents_of(spark, [case(None), case(9)]), str(tmp_path)).collect()
+        training = incidents_of(spark, [case(1, "A")] * 30 + [case(None, "B")] * 10)
+        delivery = incidents_of(spark, [case(None), case(9)])
+
+        status.train(training, str(tmp_path))
+        no_codes, unseen = status.score(delivery, str(tmp_path)).collect()
 
         assert no_codes.predicted_status == "B"
         assert (unseen.predicted_status, unseen.confidence) == ("A", pytest.approx(0.75))
@@ -128,7 +132,8 @@ class TestTerritories:
 
     def test_a_miscoded_row_does_not_confirm_itself(self, spark):
         places = [(38.9, 1)] * 3 + [(38.903, 2)] + [(10.0, 2)] * 9
-        incidents = incidents_of(spark, [{"latitude": y, "longitude": 5.0, "area_code": a} for y, a in places])
+        rows = [{"latitude": y, "longitude": 5.0, "area_code": area} for y, area in places]
+        incidents = incidents_of(spark, rows)
 
         found = territories.predict_areas(incidents, incidents.where("latitude = 38.903"))
 

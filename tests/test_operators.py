@@ -158,7 +158,8 @@ def test_joint_counts_add_up_over_chunks_with_different_dictionaries(spark, set_
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     set_conf(MAX_TASK_ROWS.name, 20)
     chance = random.Random(2)
-    rows = [(None, None)] * 30 + [tuple(chance.choices([*"abcdé", "", None], k=2)) for _ in range(300)]
+    values = [*"abcdé", "", None]
+    rows = [(None, None)] * 30 + [tuple(chance.choices(values, k=2)) for _ in range(300)]
 
     found = joint_counts(small_table(spark, rows, "x string, y string"), [("x", "y"), ("y", "x")])
 

@@ -16,7 +16,8 @@ def data_dir(request):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    found = {tuple(row[:2]): row for row in queries.approx_distinct_profile(spark, data_dir).collect()}
+    profile = queries.approx_distinct_profile(spark, data_dir)
+    found = {(row.period, row.column_name): row for row in profile.collect()}
 
     with database(data_dir) as connection:
         connection.sql(f"CREATE TABLE dated AS FROM {DATED}")
@@ -34,9 +35,10 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_chosen_periods_merge_without_the_data(spark):
     values = [("2020", ""), ("2021", ""), ("2021", "F"), ("2022", "M")]
-    incidents = incidents_of(spark, [{"date_occured": day, "victim_sex": sex} for day, sex in values])
+    rows = [{"date_occured": day, "victim_sex": sex} for day, sex in values]
+    sketches = estimates.yearly_sketches(incidents_of(spark, rows))
 
-    merged = estimates.merge_sketches(estimates.yearly_sketches(incidents), "early", ["2020", "2021"])
+    merged = estimates.merge_sketches(sketches, "early", ["2020", "2021"])
 
     found = estimates.distinct_estimates(merged).where("column_name IN ('victim_sex', 'weapon')")
     assert_rows(found, [("early", "victim_sex", 3, 2), ("early", "weapon", 0, 0)])
@@ -49,7 +51,7 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
     with database(data_dir) as connection:
         for column, percent, n, value in found:
             rows, below, up_to = connection.execute(
-                f"""SELECT count(*), count(*) FILTER ({column} < $1), count(*) FILTER ({column} <= $1)
+                f"""SELECT count(*), count_if({column} < $1), count_if({column} <= $1)
                 FROM incidents WHERE isfinite({column}::double)""",
                 [value],
             ).fetchone()
@@ -61,7 +63,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 def test_only_counts_above_the_threshold_are_frequent(spark):
     incidents = incidents_of(spark, [{"crime_code": n} for n in (499, 500, 501) for _ in range(n)])
     counts = profiling.frequencies(incidents, ["crime_code", "weapon_code"])
-    assert_rows(profiling.value_counts(counts, profiling.CHART_THRESHOLD), [("crime_code", "501", 501)])
+    frequent = profiling.value_counts(counts, above=profiling.CHART_THRESHOLD)
+    assert_rows(frequent, [("crime_code", "501", 501)])
 
 
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
@@ -83,7 +86,10 @@ def test_the_proposed_design_is_the_one_in_use(spark, request, data):
 
 def test_a_hierarchy_becomes_one_dimension_keyed_by_its_finest_level(spark):
     table = spark.range(2000).selectExpr(
-        "id % 4 AS district", "concat('Beat ', id % 40) AS beat", "id % 40 AS beat_id", "id % 7 AS shift"
+        "id % 4 AS district",
+        "concat('Beat ', id % 40) AS beat",
+        "id % 40 AS beat_id",
+        "id % 7 AS shift",
     )
     assert_rows(
         design.propose_star_schema(table).select("column_name", "table_name", "role"),
@@ -97,9 +103,10 @@ def test_a_hierarchy_becomes_one_dimension_keyed_by_its_finest_level(spark):
 
 
 def test_each_failing_row_is_quarantined_once_with_all_its_rules(spark, tmp_path):
-    good = {"date_occured": "2022-03-09", "latitude": 38.9, "longitude": 0.0, "case_status_code": ""}
-    good |= {"area_code": 1, "crime_code": 1, "premis_code": 1}
-    rows = [{**good, "case_id": case, "victim_age": age} for case, age in [(1, 120), (2, 0), (2, 121)]]
+    good = {"date_occured": "2022-03-09", "latitude": 38.9, "longitude": 0.0}
+    good |= {"area_code": 1, "crime_code": 1, "premis_code": 1, "case_status_code": ""}
+    cases = [(1, 120), (2, 0), (2, 121)]
+    rows = [{**good, "case_id": case, "victim_age": age} for case, age in cases]
     integrity.validate(incidents_of(spark, [{**good, "case_id": 8}, {"case_id": 9}]), str(tmp_path))
 
     stored = integrity.validate(incidents_of(spark, [*rows, {}]), str(tmp_path))
@@ -133,7 +140,11 @@ def test_stray_labels_are_told_apart_by_kind(spark):
 def test_silence_is_a_gap_only_in_a_busy_area(spark):
     days = [date(2022, 1, 1) + timedelta(step) for step in range(100)]
     reported = {1: (days[:40] + days[60:]) * 2, 2: days[20:80] * 2, 3: [days[0], days[-1]]}
-    rows = [{"area_code": a, "date_occured": str(day)} for a, own in reported.items() for day in own]
+    rows = [
+        {"area_code": area, "date_occured": str(day)}
+        for area, own_days in reported.items()
+        for day in own_days
+    ]
 
     assert_rows(
         trends.reporting_gaps(incidents_of(spark, rows)),

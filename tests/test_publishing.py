@@ -27,7 +27,8 @@ def test_the_whole_job_replaces_earlier_folders_and_views(spark, tmp_path):
     publishing.run_star_etl(spark, write_export(tmp_path / "old.csv", SIX_LINES * 2), str(output))
     (output / "Reports/top10_crimes/part-99999-left-by-a-stop.csv").write_text("stale,1\n")
 
-    manifest = publishing.run_star_etl(spark, write_export(tmp_path / "a.csv", SIX_LINES), str(output))
+    export = write_export(tmp_path / "new.csv", SIX_LINES)
+    manifest = publishing.run_star_etl(spark, export, str(output))
 
     found = {row.folder: (row.row_count, row.n_total) for row in manifest.collect()}
     assert set(found) == {str(folder.relative_to(output)) for folder in output.glob("*/*")}
@@ -78,7 +79,7 @@ class TestReleases:
     def sizes(releases):
         return [table.count() for table in releases.read().values()]
 
-    def test_a_stop_is_invisible_and_a_restart_keeps_finished_tables(self, spark, releases, tmp_path):
+    def test_a_stop_is_unseen_and_a_restart_keeps_finished_tables(self, spark, releases, tmp_path):
         incidents = parse_lines(lines_of(spark, SIX_LINES))
         with stop_at_write(releases_module, "fact_cases"), pytest.raises(Stopped):
             publishing.republish_star(incidents, releases, "new")
@@ -106,7 +107,8 @@ def test_a_month_is_reloaded_alone(spark, tmp_path):
     def extract(*days):
         return incidents_of(spark, [{"date_occured": day} for day in days])
 
-    publishing.store_fact_by_month(extract("2022-01-05", "2022-02-05", "2022-03-05", None), str(tmp_path))
+    original = extract("2022-01-05", "2022-02-05", "2022-03-05", None)
+    publishing.store_fact_by_month(original, str(tmp_path))
     january = files_in(tmp_path / "year=2022/month=1")
 
     corrected = extract("2022-01-09", "2022-02-06", "2022-02-07", None, "junk")

@@ -37,7 +37,8 @@ WITHOUT_STATEMENT = {
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_STATEMENT))
 def test_query_matches_its_statement(spark, request, name, data):
     query, data_dir = QUERIES[name], request.getfixturevalue(data)
-    statement = getattr(inspect.getmodule(query), SHARED_STATEMENTS.get(name, f"{name.upper()}_SQL"))
+    constant = SHARED_STATEMENTS.get(name, f"{name.upper()}_SQL")
+    statement = getattr(inspect.getmodule(query), constant)
 
     result = query(spark, data_dir)
 

@@ -66,8 +66,8 @@ def test_series_equal_a_search_over_all_pairs(spark, data_dir):
         rows.sort()
         for series in components(range(len(rows)), links(rows)):
             days, _, cases = zip(*(rows[place] for place in series))
-            if len(set(cases)) >= 3:
-                expected.append((crime, min(cases), len(set(cases)), len(cases), min(days), max(days)))
+            if (n_cases := len(set(cases))) >= 3:
+                expected.append((crime, min(cases), n_cases, len(cases), min(days), max(days)))
 
     assert expected
     assert_rows(incident_series(spark, data_dir), expected)
@@ -78,7 +78,8 @@ def test_a_series_runs_as_long_as_each_link_holds(spark):
     too_late, too_far = incident(100, 7 * 99 + 8, north=99, east=-99), incident(101, 0, north=-2)
     two_cases_only = [incident(case_id, 0, east=50) for case_id in (200, 200, 201)]
 
-    found = spatial.incident_series(incidents_of(spark, [*chain, too_late, too_far, *two_cases_only]))
+    incidents = incidents_of(spark, [*chain, too_late, too_far, *two_cases_only])
+    found = spatial.incident_series(incidents)
 
     assert_rows(found, [(1, 0, 100, 100, date(2022, 1, 1), date(2023, 11, 25))])
 

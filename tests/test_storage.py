@@ -15,7 +15,7 @@ from tests.comparing import assert_rows
 def test_text_survives_the_round_trip_but_for_its_outer_blanks(spark, tmp_path):
     alphabet = ["a", ",", '"', "\\", "\n", "\r", " ", "#", "é"]
     texts = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
-    texts += [f"a{text}b" for text in texts] + ["a\x00b", "a\x85b", "a b", "﻿a", "NA", "null"]
+    texts += [f"a{text}b" for text in texts] + ["a\x00b", "a\x85b", "a b", "\ufeffa", "NA", "null"]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     frame = small_table(spark, rows, "first string, number int, last string")
 

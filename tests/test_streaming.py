@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped and resumed must end up where one batch run does."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -84,9 +86,11 @@ def test_the_code_check_resumes(spark, odd_dir, tmp_path):
 
 
 def test_monthly_counts_resume_from_between_their_two_writes(spark, odd_dir, tmp_path):
-    job, stream = MonthlyCounts(spark, str(tmp_path)), replay_table(spark, odd_dir, "incident_feed", 3)
+    job = MonthlyCounts(spark, str(tmp_path))
+    stream = replay_table(spark, odd_dir, "incident_feed", 3)
 
-    with stop_at_write(versioned, "1.full"), pytest.raises(StreamingQueryException, match="Stopped"):
+    failure = pytest.raises(StreamingQueryException, match="Stopped")
+    with stop_at_write(versioned, "1.full"), failure:
         job.catch_up(stream)
     job.catch_up(stream)
 
@@ -105,6 +109,17 @@ def test_a_label_that_arrives_late_takes_its_codes_earlier_rows(spark, tmp_path)
     assert_rows(job.read(), [(1, "LARCENY", 3), (2, "THEFT", 3)])
 
 
+def test_a_file_is_read_however_old_its_time_stamp(spark, tmp_path):
+    job, inbox = TopCrimes(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    write_export(inbox / "a.csv", SIX_LINES[:1])
+    job.catch_up(watch_export(spark, str(inbox)))
+
+    os.utime(write_export(inbox / "b.csv", SIX_LINES[:1]), (0, 0))
+    job.catch_up(watch_export(spark, str(inbox)))
+
+    assert_rows(job.read(), [(1, "THEFT", 2)])
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     read_incidents(spark, odd_dir).repartition(6).write.parquet(str(tmp_path / "incidents.parquet"))
     job = TopCrimes(spark, str(tmp_path / "out"))
