@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.geo import grid_cell, is_located
+from casemart.functions.geo import CELL, POINT, grid_cell, is_located
 from casemart.operators.counting import count_by, most_frequent, sum_by
 from casemart.operators.joins import lookup
 from casemart.workspace import stage
@@ -14,7 +14,6 @@ LEVELS = 10
 # An area needs this many rows to win a cell, so that one miscoded row can't confirm itself.
 MIN_VOTES = 3
 
-_CELL = ("cell_y", "cell_x")
 _DISTRICT = ("level", "district_y", "district_x")
 
 
@@ -25,7 +24,7 @@ def predict_areas(training: DataFrame, points: DataFrame) -> DataFrame:
     rows, the most frequent area is given.
     """
     known = training.where(is_located() & F.isnotnull("area_code"))
-    votes = stage(count_by(known.withColumns(grid_cell(CELLS_PER_DEGREE)), *_CELL, "area_code"))
+    votes = stage(count_by(known.withColumns(grid_cell(CELLS_PER_DEGREE)), *CELL, "area_code"))
     winners = stage(
         sum_by(_at_every_level(votes), *_DISTRICT, "area_code")
         .where(F.col("n") >= MIN_VOTES)
@@ -35,11 +34,11 @@ def predict_areas(training: DataFrame, points: DataFrame) -> DataFrame:
     anywhere = sum_by(votes, "area_code").agg(most_frequent("area_code")).scalar()
     placed = points.withColumns(grid_cell(CELLS_PER_DEGREE))
     decided = stage(
-        lookup(_at_every_level(placed.select(*_CELL).distinct()), winners, _DISTRICT, "inner")
-        .groupBy(*_CELL)
+        lookup(_at_every_level(placed.select(*CELL).distinct()), winners, _DISTRICT, "inner")
+        .groupBy(*CELL)
         .agg(F.min_by("winner", "level").alias("winner"))
     )
-    return lookup(placed, decided, _CELL).select(
+    return lookup(placed, decided, CELL).select(
         *points.columns, F.coalesce("winner", anywhere).alias("predicted_area_code")
     )
 
@@ -48,7 +47,7 @@ def distinct_points(incidents: DataFrame) -> DataFrame:
     """Each located point with its rows, and those of them that lack an area."""
     return (
         incidents.where(is_located())
-        .groupBy("latitude", "longitude")
+        .groupBy(*POINT)
         .agg(F.count("*").alias("n"), F.count_if(F.isnull("area_code")).alias("n_missing"))
     )
 

@@ -1,38 +1,46 @@
-"""Compact zones learned from where incidents happen."""
+"""Compact zones learned from where incidents happen, by weighted k-means.
 
+The iterations run over the mean points of small map cells, weighted by their rows. So every row
+counts, but the table is read once and the cost of an iteration is bounded by the map.
+
+MLlib's k-means doesn't suit this: it ignores weights when it draws its first centres, and so spends
+most of them on the many cells that hold one stray point each.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.geo import grid_cell, is_located
+from casemart.functions.geo import CELL, POINT, grid_cell, is_located
 from casemart.workspace import stage
 
 Point = tuple[float, float]
 
+CELLS_PER_DEGREE = 512
+# The first centres are drawn from a coarser grid of at most this many cells.
+MAX_SEED_CELLS = 10_000
+DRAWS_PER_SEED = 20
+MAX_ITERATIONS = 20
+# Iterating ends when the error falls by less than this share.
+TOLERANCE = 0.005
 
-def learn_centres(
-    incidents: DataFrame, zones: int = 24, cells_per_degree: int = 200, seed: int = 1
-) -> list[Point]:
-    """At most ``zones`` centres by k-means, in order of latitude and then longitude.
 
-    The iterations run over the mean points of small map cells, weighted by their rows. So every row
-    counts, but the table is read once and the cost of an iteration is bounded by the map.
-    """
-    cells = stage(
-        incidents.where(is_located())
-        .groupBy(*grid_cell(cells_per_degree).values())
-        .agg(F.array(F.avg("latitude"), F.avg("longitude")).alias("point"), F.count("*").alias("n"))
-        .select("point", "n")
-    )
-    few = cells.take(zones + 1)
-    if len(few) <= zones:
-        return sorted(tuple(cell.point) for cell in few)
-    learner = KMeans(k=zones, weightCol="n", seed=seed, tol=0.5 / cells_per_degree)
-    model = learner.fit(cells.withColumn("features", array_to_vector("point")))
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+def learn_centres(incidents: DataFrame, zones: int = 24, seed: int = 1) -> list[Point]:
+    """At most ``zones`` centres, in order of latitude and then longitude."""
+    rows = incidents.where(is_located()).withColumns({**grid_cell(CELLS_PER_DEGREE), "n": F.lit(1)})
+    cells = stage(rows.groupBy(*CELL).agg(*_mean_point()))
+    centres, error = _first_centres(_coarse_cells(cells), zones, seed), math.inf
+    for _ in range(MAX_ITERATIONS):
+        by_centre = assign_zones(cells, centres).groupBy("centre")
+        moved = by_centre.agg(*_mean_point(), F.sum("squared_error").alias("error")).collect()
+        centres = sorted((zone.latitude, zone.longitude) for zone in moved)
+        before, error = error, sum(zone.error for zone in moved)
+        if error >= before * (1 - TOLERANCE):
+            break
+    return centres
 
 
 def assign_zones(incidents: DataFrame, centres: Sequence[Point]) -> DataFrame:
@@ -67,3 +75,35 @@ def zone_summary(incidents: DataFrame, centres: Sequence[Point]) -> DataFrame:
         "found.n",
         "found.squared_error",
     )
+
+
+def _mean_point() -> list[Column]:
+    """Aggregates that merge weighted points into one."""
+    means = [(F.sum(F.col(axis) * F.col("n")) / F.sum("n")).alias(axis) for axis in POINT]
+    return [*means, F.sum("n").alias("n")]
+
+
+def _coarse_cells(cells: DataFrame) -> np.ndarray:
+    """Latitude, longitude and rows of the cells, merged until few enough are left to collect."""
+    while (size := cells.count()) > MAX_SEED_CELLS:
+        halvings = max(1, int(math.log(size / MAX_SEED_CELLS, 4)))
+        larger = (F.shiftright(axis, halvings).alias(axis) for axis in CELL)
+        cells = cells.groupBy(*larger).agg(*_mean_point())
+    return np.array([(cell.latitude, cell.longitude, cell.n) for cell in sorted(cells.collect())])
+
+
+def _first_centres(cells: np.ndarray, zones: int, seed: int) -> list[Point]:
+    """Greedy k-means++: draw some cells by their share of the error, and keep the most helpful."""
+    if not len(cells):
+        return []
+    points, weights = cells[:, :2], cells[:, 2]
+    chance, centres = np.random.default_rng(seed), []
+    nearest, odds = np.full(len(cells), np.inf), weights
+    while len(centres) < zones and odds.any():
+        drawn = points[chance.choice(len(cells), DRAWS_PER_SEED, p=odds / odds.sum())]
+        outcomes = np.minimum(nearest, ((drawn[:, None] - points) ** 2).sum(axis=2))
+        best = np.argmin(outcomes @ weights)
+        centres.append(tuple(drawn[best].tolist()))
+        nearest = outcomes[best]
+        odds = nearest * weights
+    return centres

@@ -6,7 +6,7 @@ Rows are counted per map cell first, so a busy place is one row and incidents ar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.geo import grid_cell, is_located
+from casemart.functions.geo import CELL, POINT, grid_cell, is_located
 from casemart.operators.components import connected_components, follow_roots
 from casemart.operators.counting import count_by, most_frequent, sum_by, total
 from casemart.operators.joins import lookup
@@ -14,9 +14,6 @@ from casemart.operators.skew import heavy_hitters
 from casemart.plans.star import with_day
 from casemart.workspace import stage
 
-CELL = ("cell_y", "cell_x")
-POINT = ("latitude", "longitude")
-
 _DAYS_IN_CALENDAR = 3_652_059
 
 

@@ -40,7 +40,7 @@ def squared_distances(points, centres):
 
 
 class TestZones:
-    @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "odd_dir"])
+    @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "large_dir", "odd_dir"])
     def test_zones_are_about_as_compact_as_the_areas_or_better(self, spark, request, data):
         data_dir = request.getfixturevalue(data)
         by_area = defaultdict(list)
@@ -60,6 +60,10 @@ class TestZones:
         assert [zone.squared_error for zone in found] == pytest.approx(np.bincount(nearest, errors))
         assert errors.sum() <= 1.2 * squared_distances(points, area_means).min(axis=1).sum()
 
+    def test_fewer_places_than_zones_get_a_centre_each(self, spark):
+        rows = [{"latitude": y, "longitude": 1.0} for y in (3.0, 2.0, 2.0)]
+        assert zones.learn_centres(incidents_of(spark, rows)) == [(2.0, 1.0), (3.0, 1.0)]
+
     def test_ties_go_to_the_lower_zone_and_empty_centres_get_no_number(self, spark):
         incidents = incidents_of(spark, [{"latitude": y, "longitude": 1.0} for y in (2.0, 3.0)])
         summary = zones.zone_summary(incidents, [(-9.0, 1.0), (1.0, 1.0), (3.0, 1.0)])
