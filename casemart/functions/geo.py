@@ -1,4 +1,4 @@
-"""Coordinates and map grids over ``latitude`` and ``longitude`` columns."""
+"""Coordinates and map grids. A point is named by its latitude and longitude columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,17 +7,17 @@ POINT = ("latitude", "longitude")
 CELL = ("cell_y", "cell_x")
 
 
-def is_located() -> Column:
+def is_located(point: tuple[str, str] = POINT) -> Column:
     """Whether a row's coordinates name a place. (0, 0) stands for unknown. Never null."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+    latitude, longitude = map(F.col, point)
     on_the_map = latitude.between(-90, 90) & longitude.between(-180, 180)
     known = (latitude != 0) | (longitude != 0)
     return latitude.isNotNull() & longitude.isNotNull() & on_the_map & known
 
 
-def grid_cell(cells_per_degree: int) -> dict[str, Column]:
+def grid_cell(cells_per_degree: int, point: tuple[str, str] = POINT) -> dict[str, Column]:
     """The numbers of a located row's cell in a square grid, by column name."""
     return {
-        "cell_y": F.floor(F.col("latitude") * cells_per_degree).cast("int"),
-        "cell_x": F.floor(F.col("longitude") * cells_per_degree).cast("int"),
+        name: F.floor(F.col(axis) * cells_per_degree).cast("int")
+        for name, axis in zip(CELL, point)
     }

@@ -35,6 +35,39 @@ def frequent_locations(incidents: DataFrame, one_in: int = 1000) -> DataFrame:
     return heavy_hitters(incidents.where(is_located()), POINT, one_in)
 
 
+def repair_coordinates(
+    incidents: DataFrame, cells_per_degree: int = 10, one_in: int = 1000
+) -> DataFrame:
+    """The rows with swapped coordinates turned back, and other unusable ones made null.
+
+    ``coordinate_fault`` is 'missing', 'placeholder', 'swapped' or 'far_off', and null for a point
+    in the city. The city is the cells with one in ``one_in`` of the rows, and those touching them.
+    """
+    swapped = POINT[::-1]
+
+    def cell_of(point: tuple[str, str]) -> Column:
+        cell_y, cell_x = grid_cell(cells_per_degree, point).values()
+        return F.when(is_located(point), _cell_number(cells_per_degree, cell_y, cell_x))
+
+    cells = incidents.where(is_located()).select(cell_of(POINT).alias("cell"))
+    busy = [found.cell for found in heavy_hitters(cells, ["cell"], one_in).collect()]
+    steps = [y * _row_length(cells_per_degree) + x for y in (-1, 0, 1) for x in (-1, 0, 1)]
+    city = sorted({cell + step for cell in busy for step in steps})
+    diagnosis = (
+        F.when(cell_of(POINT).isin(city), None)
+        .when(cell_of(swapped).isin(city), "swapped")
+        .when(F.greatest(*(F.isnull(axis) | F.isnan(axis) for axis in POINT)), "missing")
+        .when(F.expr("latitude = 0 AND longitude = 0"), "placeholder")
+        .otherwise("far_off")
+    )
+    fault = F.col("coordinate_fault")
+    mended = {
+        axis: F.when(fault.isNull(), F.col(axis)).when(fault == "swapped", F.col(other))
+        for axis, other in zip(POINT, swapped)
+    }
+    return incidents.withColumn("coordinate_fault", diagnosis).withColumns(mended)
+
+
 def hotspots(incidents: DataFrame, cells_per_degree: int = 500, factor: int = 3) -> DataFrame:
     """The cells with ``factor`` times the mean count or more, joined into touching groups.
 
@@ -128,9 +161,10 @@ def _row_length(cells_per_degree: int) -> int:
     return 360 * cells_per_degree + 2
 
 
-def _cell_number(cells_per_degree: int) -> Column:
-    """One number per cell, rising with ``cell_y`` and then ``cell_x``."""
-    return F.col("cell_y").cast("long") * _row_length(cells_per_degree) + F.col("cell_x")
+def _cell_number(cells_per_degree: int, *cell: Column) -> Column:
+    """One number per cell, rising with y and then x. By default of ``cell_y`` and ``cell_x``."""
+    cell_y, cell_x = cell or map(F.col, CELL)
+    return cell_y.cast("long") * _row_length(cells_per_degree) + cell_x
 
 
 def _in_squares(cells: DataFrame, cells_per_degree: int) -> DataFrame:

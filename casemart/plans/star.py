@@ -40,10 +40,15 @@ class Star:
 
     @property
     def sorted_tables(self) -> dict[str, DataFrame]:
-        """The tables as they are published: each dimension in the order of its key."""
-        ordered = {name: table.orderBy(*table.columns) for name, table in self.dimensions.items()}
+        """The tables as they are published, with sorted dimensions."""
+        ordered = {name: self.sorted_dimension(name) for name in self.dimensions}
         return {**ordered, FACT_TABLE: self.fact}
 
+    def sorted_dimension(self, name: str) -> DataFrame:
+        """A dimension in the order of its code and label, or of its date and date key."""
+        dimension = self.dimensions[name]
+        return dimension.orderBy(*dimension.columns[:2])
+
     def labelled_counts(self, grain: ColumnSet) -> DataFrame:
         """Fact rows counted by some columns, with the attributes of every key among them.
 

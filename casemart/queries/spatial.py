@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.plans import spatial
-from casemart.queries.shared_sql import DATED, IS_LOCATED
+from casemart.plans.star import fact_rows
+from casemart.queries.shared_sql import DATED, FACT_LIST, IS_LOCATED
 from casemart.sources.tables import read_incidents
 
 
@@ -45,6 +46,43 @@ def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.frequent_locations(read_incidents(spark, data_dir))
 
 
+COORDINATE_REPAIR_SQL = f"""
+WITH busy AS (
+    SELECT cell_y, cell_x FROM {_gridded_sql(10)} GROUP BY cell_y, cell_x
+    QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
+), city AS (
+    SELECT list(DISTINCT [cell_y + step // 3 - 1, cell_x + step % 3 - 1]::double[])
+    FROM (SELECT *, unnest(range(9)) AS step FROM busy)
+), judged AS (
+    SELECT *, [floor(latitude * 10), floor(longitude * 10)] AS cell,
+        CASE
+            WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+                THEN 'missing'
+            WHEN latitude = 0 AND longitude = 0 THEN 'placeholder'
+            WHEN {IS_LOCATED} AND list_contains((FROM city), cell) THEN NULL
+            WHEN abs(latitude) <= 180 AND abs(longitude) <= 90
+                AND list_contains((FROM city), list_reverse(cell)) THEN 'swapped'
+            ELSE 'far_off'
+        END AS fault
+    FROM {DATED}
+)
+SELECT {FACT_LIST}, fault AS coordinate_fault
+FROM (
+    SELECT * REPLACE (
+        CASE WHEN fault IS NULL THEN latitude WHEN fault = 'swapped' THEN longitude END AS latitude,
+        CASE WHEN fault IS NULL THEN longitude WHEN fault = 'swapped' THEN latitude END AS longitude
+    )
+    FROM judged
+)
+"""
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with only coordinates that are fit for a map, and the fault of the others."""
+    repaired = spatial.repair_coordinates(read_incidents(spark, data_dir))
+    return fact_rows(repaired, "coordinate_fault")
+
+
 NEAR_REPEATS_SQL = f"""
 WITH used AS MATERIALIZED (
     SELECT crime_code, date, cell_y, cell_x FROM {_gridded_sql(1000)}

@@ -20,8 +20,7 @@ WIDE_COLUMNS = (
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    dimension = build_star(read_incidents(spark, data_dir)).dimensions[name]
-    return dimension.orderBy(*dimension.columns[:2])
+    return build_star(read_incidents(spark, data_dir)).sorted_dimension(name)
 
 
 DIM_DATE_SQL = f"""

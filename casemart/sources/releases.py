@@ -1,13 +1,13 @@
 """Publishing several tables as one, so that readers never see old and new ones mixed."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.session import concurrently
 from casemart.folders import children, create_marker, is_complete
+from casemart.session import concurrently
 from casemart.sources.sinks import write_parquet
 
 _RELEASE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -55,15 +55,14 @@ class Releases:
         markers = children(self.spark, f"{self.path}/published")
         return [marker.partition("-")[2] for marker in markers]
 
-    def read(self, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    def read(self) -> dict[str, DataFrame]:
         """The tables of the current release."""
         history = self.history()
         if not history:
             raise FileNotFoundError(f"Nothing is published under {self.path}")
-        names = list(tables or self.tables)
-        folders = [self._folder(history[-1], table) for table in names]
+        folders = [self._folder(history[-1], table) for table in self.tables]
         frames = concurrently(self.spark, lambda folder: self.spark.read.parquet(folder), folders)
-        return dict(zip(names, frames))
+        return dict(zip(self.tables, frames))
 
     def _folder(self, release: str, table: str) -> str:
         if not _RELEASE_NAME.fullmatch(release):

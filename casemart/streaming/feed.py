@@ -16,7 +16,7 @@ from casemart.plans.incremental import CaseLedger
 from casemart.plans.star import dimension_entries
 from casemart.sources.sinks import append_parquet, read_parquet_or_empty
 from casemart.sources.versioned import VersionedTable
-from casemart.streaming.job import AggregateJob, StreamJob
+from casemart.streaming.job import GrowingAggregateJob, StreamJob
 from casemart.workspace import stage
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -78,7 +78,7 @@ class CodeCheck(StreamJob):
         return stored.drop(_MONTH)
 
 
-class CaseState(AggregateJob):
+class CaseState(GrowingAggregateJob):
     """Keeps one row per case: its latest version, and when it was first and last changed.
 
     The state is a minimum and a maximum. Neither replays nor order can affect those, and each task

@@ -11,7 +11,7 @@ from casemart.plans.publishing import folder_of
 from casemart.plans.star import Star, build_star, prepare_star, with_day
 from casemart.session import concurrently
 from casemart.sources.sinks import append_parquet, empty_table, read_parquet_or_empty, write_parquet
-from casemart.streaming.job import AggregateJob, StreamJob
+from casemart.streaming.job import BoundedAggregateJob, StreamJob
 
 WINDOW_DAYS = 7
 
@@ -48,7 +48,7 @@ class StarLoad(StreamJob):
         return f"{self.output}/{folder_of(name)}"
 
 
-class TopCrimes(AggregateJob):
+class TopCrimes(BoundedAggregateJob):
     """Keeps the list of the ten most frequent offences.
 
     The state counts pairs of code and label. Labels are applied afresh after each batch, so one
@@ -67,7 +67,7 @@ class TopCrimes(AggregateJob):
         return ranked_top_k(sum_by(of_code, CRIME.label), 10)
 
 
-class AreaWindows(AggregateJob):
+class AreaWindows(BoundedAggregateJob):
     """Keeps each area's counts for the seven days from every date on.
 
     The state counts single days, so a row is counted once and not seven times. The windows are

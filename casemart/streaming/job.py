@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from casemart.sources.versioned import VersionedTable
 
-BOUNDED_STATE_PARTITIONS = 8
+# Every partition of a stream's state costs files in every batch, however little it holds.
+FEW_PARTITIONS = 8
 
-# Lets state outgrow memory. The session's own values come first.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,47 +69,61 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """Keeps a streaming aggregate in a table with one version per batch.
-
-    Update mode is for state that grows with the data: the changed groups are upserted by ``keys``.
-    Complete mode is for state of bounded size: each batch replaces the table.
-    """
+    """Keeps a streaming aggregate in a table with one version per batch."""
 
     schema: ClassVar[StructType]
     keys: ClassVar[tuple[str, ...]] = ()
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.table = VersionedTable(spark, f"{output}/table", self.schema, self.keys)
 
-    def settings(self) -> dict[str, str]:
-        """State is partitioned once and for all, and every partition costs files in every batch."""
-        conf = self.spark.conf
-        cores = max(self.spark.sparkContext.defaultParallelism, BOUNDED_STATE_PARTITIONS)
-        partitions = int(conf.get(_PARTITIONS, None) or cores)
-        if self.output_mode == "complete":
-            return {_PARTITIONS: str(min(partitions, BOUNDED_STATE_PARTITIONS))}
-        on_disk = {name: conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
-        return {_PARTITIONS: str(partitions), **on_disk}
-
-    def present(self, groups: DataFrame) -> DataFrame:
-        """The rows to store for a batch of the aggregate. It must read the batch exactly once."""
-        return groups
+    @abstractmethod
+    def write(self, groups: DataFrame, version: int) -> None:
+        """Write a version of the table, reading the groups exactly once."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.last_version():
+        if batch_id > self.table.last_version():
+            self.write(batch, batch_id)
+        else:
             # The result is stored already, but Spark saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()
-        elif self.output_mode == "complete":
-            self.table.replace(self.present(batch), batch_id)
-        else:
-            self.table.upsert(self.present(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
+class BoundedAggregateJob(AggregateJob):
+    """An aggregate whose groups don't grow with the rows. Each batch replaces the table."""
+
+    output_mode = "complete"
+
+    @abstractmethod
+    def present(self, groups: DataFrame) -> DataFrame:
+        """The table's rows, given all groups so far."""
+
+    def settings(self) -> dict[str, str]:
+        return {_PARTITIONS: str(FEW_PARTITIONS)}
+
+    def write(self, groups: DataFrame, version: int) -> None:
+        self.table.replace(self.present(groups), version)
+
+
+class GrowingAggregateJob(AggregateJob):
+    """An aggregate with ever more groups. Each batch upserts those that it changed, by ``keys``."""
+
+    output_mode = "update"
+
+    def settings(self) -> dict[str, str]:
+        """State on disk and a partition per core, unless the session says otherwise."""
+        partitions = max(self.spark.sparkContext.defaultParallelism, FEW_PARTITIONS)
+        defaults = {**STATE_ON_DISK, _PARTITIONS: str(partitions)}
+        return {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()}
+
+    def write(self, groups: DataFrame, version: int) -> None:
+        self.table.upsert(groups, version)
+
+
 @contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for just as long as a starting query takes to copy them."""

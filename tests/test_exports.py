@@ -7,7 +7,16 @@ import pytest
 from casemart.model import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from casemart.plans.loading import infer_types, load_strictly, read_repaired, repair_lines
 from casemart.plans.publishing import run_star_etl
-from casemart.sources.exports import Dialect, parse_lines, read_export, read_inferred
+from casemart.sources.exports import (
+    Dialect,
+    data_lines,
+    parse_lines,
+    read_export,
+    read_inferred,
+    restore_export,
+    split_fields,
+)
+from casemart.sources.tables import read_line_archive
 from tests.comparing import assert_rows, rows_of
 from tests.samples import HEADER, SIX_LINES, lines_of, write_export
 
@@ -28,6 +37,16 @@ def test_files_are_read_by_the_declared_schema(spark, tmp_path):
     assert_rows(third, [(1, "SHOP; RETAIL", None)])
 
 
+@pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
+def test_lines_are_split_as_by_sparks_own_reader(spark, request, tmp_path, data):
+    lines = data_lines(read_line_archive(spark, request.getfixturevalue(data)))
+    files = restore_export(lines, str(tmp_path / "export"))
+    schema = ", ".join(f"{column} string" for column in INCIDENT_COLUMNS)
+
+    expected = rows_of(spark.read.csv(files, schema, sep=";"))
+    assert_rows(split_fields(lines).select(*INCIDENT_COLUMNS), expected)
+
+
 def test_columns_are_found_by_their_headers(spark, tmp_path):
     def rearranged(text, extra):
         return ";".join([extra, *reversed(text.split(";"))])
@@ -78,6 +97,19 @@ def test_a_bad_field_or_line_never_costs_a_row(spark):
     assert_rows(rows.limit(3), [(1, 'say "so" \\', None), (2, " North ", None), (3, None, 30)])
 
 
+def test_any_number_of_surplus_fields_is_dropped(spark):
+    texts = [line(case_id="1", area=area) + ";x" * 50_000 for area in ("plain", '"a;b"')]
+    rows = parse_lines(lines_of(spark, [*texts, line(case_id="2")])).select("case_id", "area")
+    assert_rows(rows, [(1, "plain"), (1, "a;b"), (2, None)])
+
+
+def test_control_characters_are_text(spark):
+    areas = ["a\rb", "a\x00b", "a\uffffb", "\ta\t", "#a"]
+    texts = [line(area=text, weapon="w") for area in areas for text in (area, f'"{area}"')]
+    rows = parse_lines(lines_of(spark, texts)).select("area", "weapon")
+    assert_rows(rows, [(area, "w") for area in areas * 2])
+
+
 @pytest.mark.parametrize(
     ("reader", "premis_code", "latitude"),
     [(read_export, None, None), (read_repaired, 101, 38.5), (read_inferred, 101.0, "38,5")],

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from casemart.functions import dates
 from casemart.functions.geo import grid_cell, is_located
-from casemart.functions.numbers import parse_number, repair_number
+from casemart.functions.numbers import parse_local_number, parse_number
 from casemart.operators.reshaping import small_table
 from tests.comparing import assert_rows
 
@@ -84,8 +84,8 @@ def test_keys_and_month_numbers_lead_back_to_every_day_of_the_calendar(spark):
     [
         (parse_number, IntegerType(), {"01": 1, "+5": 5}, ["2147483648", " 5", "5\n", "1.0", "NA"]),
         (parse_number, DoubleType(), {"-1.5e1": -15, "7": 7}, ["34,05", "NaN", "1d", ".", "1e"]),
-        (repair_number, IntegerType(), {"-101.00": -101}, ["101", "101.", "101.5", "2147483648.0"]),
-        (repair_number, DoubleType(), {"-34,05": -34.05}, ["34.05", "1,2,3", ",5", " 34,05"]),
+        (parse_local_number, IntegerType(), {"-7.00": -7, "7": 7}, ["7.", "7.5", "2147483648.0"]),
+        (parse_local_number, DoubleType(), {"-3,5": -3.5, "3.5": 3.5}, ["1,2,3", ",5", " 3,5"]),
     ],
 )
 def test_numbers(spark, function, kind, readable, unreadable):

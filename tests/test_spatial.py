@@ -93,6 +93,25 @@ def test_the_bounds_of_a_near_repeat(spark, day, north, east, repeats):
     assert_rows(spatial.near_repeats(incidents_of(spark, rows)), [(1, 5, repeats, repeats / 5)])
 
 
+def test_coordinates_are_judged_by_where_most_rows_lie(spark):
+    outcomes = {
+        (38.95, -141.45): (38.95, -141.45, None),
+        (39.05, -141.35): (39.05, -141.35, None),
+        (-141.45, 38.95): (38.95, -141.45, "swapped"),
+        (39.15, -141.45): (None, None, "far_off"),
+        (1e300, float("inf")): (None, None, "far_off"),
+        (0.0, 0.0): (None, None, "placeholder"),
+        (38.95, None): (None, None, "missing"),
+    }
+    points = [*outcomes, *[(38.95, -141.45)] * 20]
+    incidents = incidents_of(spark, [{"latitude": y, "longitude": x} for y, x in points])
+
+    repaired = spatial.repair_coordinates(incidents, one_in=10)
+
+    found = repaired.select("latitude", "longitude", "coordinate_fault")
+    assert_rows(found, map(outcomes.get, points), ordered=True)
+
+
 def test_the_map_does_not_wrap_around(spark):
     rows = [{**incident(day, day, north=day), "longitude": 180.0 * (-1) ** day} for day in range(4)]
     assert spatial.near_repeats(incidents_of(spark, rows)).first().n_repeats == 0
