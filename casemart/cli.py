@@ -148,6 +148,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         for path in ("input", *paths):
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         command.add_argument("--show", type=int, default=100, help="rows of the result to print")
+        command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
         return command
 
     def add_dialect(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -183,7 +184,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
-    result = args.run(SparkSession.getActiveSession() or build_session("casemart"), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(build_session("casemart", settings), args)
     if result is not None:
         result.show(args.show, truncate=False)
 

@@ -26,6 +26,7 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
     number = F.col("month_number")
     counts = area_months(incidents)
     history = counts.where(number < start)
+    # One row per calendar month, however large the table.
     city = dict(sum_by(history, number).collect())
     last = max(city, default=start)
     weight = F.col("n") * F.pow(F.lit(YEARLY_DECAY), (last - number) / 12)

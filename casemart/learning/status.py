@@ -18,6 +18,8 @@ FEATURES = ("area_code", "crime_code", "premis_code", "weapon_code")
 
 # Every code starts out with this many imagined cases of the usual mix, so rare codes say little.
 SMOOTHING = 20
+# Scoring carries a weight for every status, so the list of statuses must fit in memory.
+MAX_STATUSES = 100_000
 
 
 def train(incidents: DataFrame, model_path: str) -> None:
@@ -71,7 +73,9 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
 def _priors(model: DataFrame) -> dict[str, float]:
     """Each status's share of the training rows, the most frequent first so that it wins ties."""
     one_feature = model.where(F.col("column_name") == FEATURES[0])
-    counts = dict(sum_by(one_feature, "case_status_code").collect())
+    counts = dict(sum_by(one_feature, "case_status_code").take(MAX_STATUSES + 1))
+    if len(counts) > MAX_STATUSES:
+        raise ValueError(f"Over {MAX_STATUSES} different statuses: the column doesn't hold codes")
     rows = sum(counts.values())
     statuses = sorted(counts, key=lambda status: (-counts[status], status))
     return {status: counts[status] / rows for status in statuses}

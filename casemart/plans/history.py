@@ -93,6 +93,7 @@ def status_at_month_ends(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     levels = sum_by(moves, "case_status_code", "since").withColumns(
         {"n": F.sum("n").over(in_time), "until": F.lead("since").over(in_time)}
     )
+    # There is at most one month end per month of the calendar, so they fit in one array.
     in_force = "day -> day >= coalesce(since, day) AND (until IS NULL OR day < until)"
     return (
         levels.where("n > 0")

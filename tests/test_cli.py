@@ -14,6 +14,7 @@ from tests.samples import SIX_LINES, record, to_arrow, write_export
 @pytest.fixture
 def run(spark, odd_dir, tmp_path, capsys):
     """Run a command line in which some words stand for paths; returns its output without spaces."""
+    # The last line is damaged on purpose; like the rest, it is made up.
     write_export(tmp_path / "export" / "a.csv", [*SIX_LINES, "7;cut off"])
     (tmp_path / "inbox").mkdir()
     delivery = to_arrow([record(1, 1, day=1, area_code=99)], FEED_SCHEMA)

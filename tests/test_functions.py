@@ -1,3 +1,5 @@
+"""Column expressions. The malformed texts are made up for these tests."""
+
 from datetime import date
 
 import pytest

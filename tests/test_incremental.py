@@ -98,7 +98,10 @@ def test_the_origin_of_a_pair_is_told_by_the_extract(spark, tmp_path):
     )
 
 
-def test_a_refresh_stopped_between_its_two_writes_counts_once(spark, odd_dir, muddled, tmp_path):
+@pytest.mark.parametrize("afterwards", [(2, 1, 3), (1, 2, 3)], ids=["same next", "another next"])
+def test_a_refresh_stopped_between_its_two_writes_counts_once(
+    spark, odd_dir, muddled, tmp_path, afterwards
+):
     report = MonthlyReport(read_incidents(spark, odd_dir), str(tmp_path))
     report.refresh(muddled[0])
     before = rows_of(report.read())
@@ -108,6 +111,6 @@ def test_a_refresh_stopped_between_its_two_writes_counts_once(spark, odd_dir, mu
     assert report.ledger.table.last_version() > report.table.last_version()
     assert_rows(report.read(), before)
 
-    for delivery in muddled[1:]:
-        report.refresh(delivery)
+    for place in afterwards:
+        report.refresh(muddled[place])
     assert_matches_sql(report.read(), changes.MONTHLY_REPORT_REFRESH_SQL, odd_dir)

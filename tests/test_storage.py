@@ -1,3 +1,5 @@
+"""Text output, the workspace and versioned tables. The garbled texts are made up."""
+
 import shutil
 from itertools import product
 from types import SimpleNamespace
