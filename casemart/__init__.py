@@ -1,3 +1 @@
 """A star schema, reports and data checks for crime incident records, on PySpark."""
-
-__version__ = "0.1.0"

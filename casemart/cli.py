@@ -57,7 +57,7 @@ def check(spark: SparkSession, args: Arguments) -> DataFrame:
 def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     """load export files strictly, setting bad lines aside"""
     dialect = with_file_header(spark, args.input, _dialect(args))
-    lines = read_lines(spark, args.input)
+    lines = read_lines(spark, args.input, dialect)
     stored = loading.load_strictly(lines, f"{args.output}/Screened/lines", dialect)
     return count_by(stored.quarantined, "reason", "column_name")
 
@@ -176,8 +176,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     add_dialect(add_stream(stream_rows)).add_argument("job", choices=_ROW_JOBS)
     add_stream(stream_feed).add_argument("job", choices=_FEED_JOBS)
     add_stream(stream_check, "extract")
-    query_command = add(query)
-    query_command.add_argument("name", choices=sorted(ready_made_queries()))
+    query_command, available = add(query), ready_made_queries()
+    query_command.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_command.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__.splitlines()[0]}"
+        for name, function in sorted(available.items())
+    )
+    query_command.add_argument("name", choices=available, metavar="NAME")
     query_command.add_argument("--output", metavar="PATH", help="also store the result under it")
     return parser.parse_args(argv)
 

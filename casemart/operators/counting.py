@@ -40,7 +40,7 @@ def count_sets(frame: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[Colum
     Unlike grouping sets, which pad every set to all columns, the sets share columns of equal type.
     That keeps the grouping key as narrow as the widest set.
     """
-    types = dict(frame.dtypes)
+    types, column_sets = dict(frame.dtypes), list(dict.fromkeys(column_sets))
     layouts = [_assign_slots(columns, types) for columns in column_sets]
     blank = {
         slot: F.lit(None).cast(types[column])

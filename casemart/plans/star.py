@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key, date_names, date_parts, day_of_key, parse_date
-from casemart.model import DATE_TABLE, DIMENSIONS, FACT_COLUMNS, FACT_TABLE, TABLE_KEYS, Dimension
+from casemart.model import (
+    DATE_TABLE,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_TABLE,
+    LABEL_COLUMNS,
+    TABLE_KEYS,
+    Dimension,
+)
 from casemart.operators.counting import ColumnSet, count_by, count_sets
 from casemart.operators.joins import lookup_all
 from casemart.operators.reshaping import stack
@@ -60,7 +68,7 @@ class Star:
                 counts = counts.join(self.dimensions[dimension.table], dimension.code, "left")
         if "date_key" in grain:
             # The key spells out its day, so the calendar needn't be read.
-            counts = _with_calendar(counts.withColumn("date", day_of_key(F.col("date_key"))))
+            counts = _with_calendar(counts)
         return counts
 
     def labelled_rows(self, *tables: str) -> DataFrame:
@@ -103,7 +111,7 @@ def code_dimensions(rows: DataFrame) -> dict[Dimension, DataFrame]:
 
 def date_dimension(rows: DataFrame) -> DataFrame:
     """The distinct days of the rows, the null day included, with their calendar attributes."""
-    return _with_calendar(with_day(rows).select("date").distinct()).select(*DATE_COLUMNS)
+    return _with_calendar(fact_rows(rows).select("date_key").distinct()).select(*DATE_COLUMNS)
 
 
 def build_star(incidents: DataFrame) -> Star:
@@ -113,12 +121,10 @@ def build_star(incidents: DataFrame) -> Star:
 
 def prepare_star(incidents: DataFrame, grains: Sequence[ColumnSet] = ()) -> Star:
     """A star whose dimensions, and counts at the given grains, are computed now in one scan."""
-    incidents = with_day(incidents)
-    members = [("date",), *(dimension.columns for dimension in DIMENSIONS)]
-    keyed = incidents.withColumn("date_key", date_key(F.col("date")))
-    counts = count_sets(keyed, [*members, *grains])
+    members = [("date_key",), *(dimension.columns for dimension in DIMENSIONS)]
+    counts = count_sets(fact_rows(incidents, *LABEL_COLUMNS), [*members, *grains])
     dimensions = {
-        DATE_TABLE: _with_calendar(counts[("date",)]).select(*DATE_COLUMNS),
+        DATE_TABLE: _with_calendar(counts[("date_key",)]).select(*DATE_COLUMNS),
         **{dimension.table: counts[dimension.columns].drop("n") for dimension in DIMENSIONS},
     }
     return Star(fact_rows(incidents), dimensions, {grain: counts[grain] for grain in grains})
@@ -133,9 +139,10 @@ def dimension_entries(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return stack(rows, entries, keep)
 
 
-def _with_calendar(days: DataFrame) -> DataFrame:
+def _with_calendar(keyed: DataFrame) -> DataFrame:
     day = F.col("date")
-    return days.withColumns({"date_key": date_key(day), **date_parts(day), **date_names(day)})
+    dated = keyed.withColumn("date", day_of_key(F.col("date_key")))
+    return dated.withColumns({**date_parts(day), **date_names(day)})
 
 
 class _DerivedDimensions(Mapping[str, DataFrame]):

@@ -8,7 +8,7 @@ from casemart.operators.ordering import first_rows
 from casemart.plans import design, estimates, profiling
 from casemart.plans.profiling import CHART_THRESHOLD, LONG_TAILED_CODES
 from casemart.queries.shared_sql import DATED, EXPORTED, SQL_TYPES, code_counts, union_of
-from casemart.sources.exports import restore_export
+from casemart.sources.exports import RESTORED, restore_export
 from casemart.sources.sinks import write_parquet
 from casemart.sources.tables import read_incidents, read_line_archive
 from casemart.workspace import new_folder
@@ -120,7 +120,7 @@ UNION ALL SELECT 'chart', * FROM ({VALUE_COUNTS_SQL})
 def raw_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling job over the export files, as one table of findings."""
     export = restore_export(read_line_archive(spark, data_dir), new_folder(spark, "export"))
-    return profiling.check_raw_data(spark, export)
+    return profiling.check_raw_data(spark, export, RESTORED)
 
 
 COLUMN_DEPENDENCIES_SQL = "SELECT *, violating_rows = 0 AS holds FROM " + union_of(

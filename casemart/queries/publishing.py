@@ -22,7 +22,7 @@ from casemart.plans.star import DATE_COLUMNS, build_star, prepare_star
 from casemart.queries import reports
 from casemart.queries.shared_sql import DATED, EXPORTED, SQL_TYPES, star_tables, union_of
 from casemart.queries.star import DIM_DATE_SQL
-from casemart.sources.exports import parse_lines, restore_export
+from casemart.sources.exports import RESTORED, parse_lines, restore_export
 from casemart.sources.sinks import read_csv, write_csv
 from casemart.sources.tables import read_incidents, read_line_archive, table_path
 from casemart.sources.views import register_global_views, register_session_views
@@ -74,7 +74,7 @@ STAR_ETL_SQL = f"WITH incidents AS MATERIALIZED {EXPORTED} {PUBLISH_TABLES_SQL}"
 def star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from export files to 13 folders and views; one row per output."""
     export = restore_export(read_line_archive(spark, data_dir), new_folder(spark, "export"))
-    return publishing.run_star_etl(spark, export, new_folder(spark, "output"))
+    return publishing.run_star_etl(spark, export, new_folder(spark, "output"), RESTORED)
 
 
 def _report_lines_sql(name: str, report: str, columns: list[str]) -> str:

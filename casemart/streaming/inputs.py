@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from casemart.session import task_count
-from casemart.sources.exports import STANDARD, Dialect, parse_lines, read_lines, restore_export
+from casemart.sources.exports import RESTORED, STANDARD, Dialect, parse_lines, restore_export
 from casemart.sources.tables import read_line_archive, read_table, table_path
 from casemart.workspace import new_folder
 
@@ -22,7 +22,8 @@ def watch_export(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The incident rows of export files, as they arrive in a folder."""
-    return parse_lines(_reader(spark, files_per_batch).text(folder).toDF("line_text"), dialect)
+    lines = _reader(spark, files_per_batch).text(folder, lineSep=dialect.line_end)
+    return parse_lines(lines.toDF("line_text"), dialect)
 
 
 def watch_parquet(
@@ -52,8 +53,8 @@ def replay_export(spark: SparkSession, data_dir: str, batches: int) -> DataFrame
     """The archived export lines, restored as files and streamed in about so many batches."""
     archive = read_line_archive(spark, data_dir)
     folder = restore_export(archive, new_folder(spark, "export"), _rows_per_file(archive, batches))
-    files = read_lines(spark, folder).inputFiles()
-    return watch_export(spark, folder, files_per_batch=_share(len(files), batches))
+    files = spark.read.text(folder).inputFiles()
+    return watch_export(spark, folder, RESTORED, _share(len(files), batches))
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

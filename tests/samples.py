@@ -108,7 +108,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     feed += chance.choices(feed, k=60)
     chance.shuffle(feed)
     lines = [HEADER, "", "   ", ";" * 17, *(_line(chance) for _ in range(400)), HEADER]
-    lines += [*SIX_LINES, *SIX_LINES]
+    lines = [HEADER.removesuffix(";longitude"), *lines, *SIX_LINES, *SIX_LINES]
+    lines += [SIX_LINES[0].replace("North", "No\rrth"), SIX_LINES[0] + "\r"]
     return {"incidents": incidents, "incident_feed": feed, "incident_lines": archived(lines, 6)}
 
 

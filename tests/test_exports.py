@@ -8,6 +8,7 @@ from casemart.model import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from casemart.plans.loading import infer_types, load_strictly, read_repaired, repair_lines
 from casemart.plans.publishing import run_star_etl
 from casemart.sources.exports import (
+    RESTORED,
     Dialect,
     data_lines,
     parse_lines,
@@ -43,7 +44,7 @@ def test_lines_are_split_as_by_sparks_own_reader(spark, request, tmp_path, data)
     files = restore_export(lines, str(tmp_path / "export"))
     schema = ", ".join(f"{column} string" for column in INCIDENT_COLUMNS)
 
-    expected = rows_of(spark.read.csv(files, schema, sep=";"))
+    expected = rows_of(spark.read.csv(files, schema, sep=";", lineSep=RESTORED.line_end))
     assert_rows(split_fields(lines).select(*INCIDENT_COLUMNS), expected)
 
 
