@@ -1,5 +1,7 @@
 """Folder lookups on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once a write has finished.
@@ -41,10 +43,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
-def create_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, target = _resolve(spark, folder)
-    if file_system.exists(target):
-        raise FileExistsError(folder)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+class TemporaryFolder:
+    """A new folder with a name of its own making. It goes when the application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/casemart-{uuid4().hex}"
+        self._file_system, self._target = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._target)
+        self._file_system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._target, True)
+        self._file_system.cancelDeleteOnExit(self._target)

@@ -1,6 +1,6 @@
 """What the change feed tells about the past: label and status periods, and corrections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import seconds_between
@@ -8,6 +8,7 @@ from casemart.model import CODE_COLUMNS, INCIDENT_COLUMNS, VERSION_ORDER
 from casemart.operators.counting import count_by, sum_by
 from casemart.operators.joins import lookup
 from casemart.operators.ordering import runs
+from casemart.operators.reshaping import stack
 from casemart.operators.versions import latest
 from casemart.plans.feed import case_versions, current_cases, standing
 from casemart.plans.profiling import drift, frequencies
@@ -73,22 +74,7 @@ def status_at_month_ends(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     """
     month_end = F.last_day(F.to_date("received_at"))
     steps = _monthly_steps(case_versions(feed).withColumn("since", month_end))
-    first_known = steps.where("before IS NULL").select("case_id", "since")
-    extract = count_by(lookup(incidents, first_known, ["case_id"]), "case_status_code", "since")
-    # A null ``since`` is the time before the feed.
-    moves = extract.selectExpr(
-        """stack(2,
-            case_status_code, NULL, n,
-            case_status_code, since, if(since IS NULL, 0, -n)
-        ) AS (case_status_code, since, n)"""
-    ).union(
-        steps.selectExpr(
-            """stack(2,
-                after.case_status_code, since, if(NOT after.withdrawn, 1L, 0L),
-                before.case_status_code, since, if(NOT before.withdrawn, -1L, 0L)
-            )"""
-        )
-    )
+    moves = _status_moves(incidents, steps)
     in_time = Window.partitionBy("case_status_code").orderBy("since")
     levels = sum_by(moves, "case_status_code", "since").withColumns(
         {"n": F.sum("n").over(in_time), "until": F.lead("since").over(in_time)}
@@ -127,6 +113,23 @@ def code_drift(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     return drift(old, new, CODE_COLUMNS)
 
 
+def _status_moves(incidents: DataFrame, steps: DataFrame) -> DataFrame:
+    """By how much a status's count changes ``since`` a month end; null is the time before all."""
+
+    def move(status: str, since: Column, n: Column) -> dict[str, Column]:
+        return {"case_status_code": F.col(status), "since": since, "n": n}
+
+    since, n = F.col("since"), F.col("n")
+    first_known = steps.where("before IS NULL").select("case_id", "since")
+    extract = count_by(lookup(incidents, first_known, ["case_id"]), "case_status_code", "since")
+    extracted = move("case_status_code", F.lit(None), n)
+    replaced = move("case_status_code", since, F.when(since.isNotNull(), -n))
+    entered = move("after.case_status_code", since, F.when(~F.col("after.withdrawn"), 1))
+    left = move("before.case_status_code", since, F.when(~F.col("before.withdrawn"), -1))
+    moves = stack(extract, [extracted, replaced]).unionByName(stack(steps, [entered, left]))
+    return moves.where(n.isNotNull())
+
+
 def _monthly_steps(records: DataFrame) -> DataFrame:
     """Per case and month with a record of it: its latest known version ``before`` and ``after``."""
     version = (*VERSION_ORDER, "withdrawn", "case_status_code")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casemart.sources.versioned import VersionedTable
+from casemart.workspace import short_lived_workspace
 
 # Every partition of a stream's state costs files in every batch, however little it holds.
 FEW_PARTITIONS = 8
@@ -57,7 +58,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
         with _applied(stream.sparkSession, self.settings()):
@@ -67,6 +68,10 @@ class StreamJob(ABC):
         """Process everything that has arrived, and wait for it."""
         self.start(stream).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_workspace(self.spark):
+            self.store(batch, batch_id)
+
 
 class AggregateJob(StreamJob):
     """Keeps a streaming aggregate in a table with one version per batch."""

@@ -1,18 +1,22 @@
 """Intermediate tables, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.folders import create_temporary
+from casemart.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
-_own_folders_lock = Lock()
+_by_root: dict[str, TemporaryFolder] = {}
+_by_root_lock = Lock()
+_short_lived: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,13 +36,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     The workspace is a folder that this application makes under the shared root for itself, and
     that goes when the application ends.
     """
-    root = shared_root(spark)
-    with _own_folders_lock:
-        if root not in _own_folders:
-            folder = f"{root}/casemart-{uuid4().hex}"
-            create_temporary(spark, folder)
-            _own_folders[root] = folder
-    return f"{_own_folders[root]}/{purpose}-{uuid4().hex}"
+    workspace = _short_lived.get() or _application_workspace(spark)
+    return f"{workspace.path}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_workspace(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a workspace that ends with the block, so that nothing piles up."""
+    workspace = TemporaryFolder(spark, shared_root(spark))
+    token = _short_lived.set(workspace)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        workspace.remove()
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -50,3 +61,11 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def _application_workspace(spark: SparkSession) -> TemporaryFolder:
+    root = shared_root(spark)
+    with _by_root_lock:
+        if root not in _by_root:
+            _by_root[root] = TemporaryFolder(spark, root)
+        return _by_root[root]

@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped and resumed must end up where one batch run does."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from casemart.streaming.feed import CaseState, CodeCheck, FeedArchive, MonthlyCo
 from casemart.streaming.incidents import AreaWindows, StarLoad, TopCrimes
 from casemart.streaming.inputs import replay_export, replay_table, watch_export
 from casemart.streaming.job import STATE_ON_DISK
+from casemart.workspace import CHECKPOINT_SETTING
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.samples import SIX_LINES, write_export
 from tests.stopping import Stopped, stop_at_write
@@ -97,6 +99,16 @@ def test_monthly_counts_resume_from_between_their_two_writes(spark, odd_dir, tmp
     assert_matches_sql(job.read(), statements.STREAM_MONTHLY_COUNTS_SQL, odd_dir)
 
 
+def test_batches_leave_no_intermediate_tables(spark, odd_dir, tmp_path):
+    stream = replay_table(spark, odd_dir, "incident_feed", 2)
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = {*shared.glob("*"), *shared.glob("*/*")}
+
+    MonthlyCounts(spark, str(tmp_path / "out")).catch_up(stream)
+
+    assert {*shared.glob("*"), *shared.glob("*/*")} == before
+
+
 def test_a_label_that_arrives_late_takes_its_codes_earlier_rows(spark, tmp_path):
     job, inbox = TopCrimes(spark, str(tmp_path / "out")), tmp_path / "inbox"
 
