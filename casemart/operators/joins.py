@@ -6,13 +6,14 @@ shuffled at all. Otherwise both are shuffled, with the hot keys of the large one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.operators.counting import total
 from casemart.operators.reshaping import union_all
 from casemart.operators.skew import bucket_of, hot_buckets
 from casemart.session import BROADCAST_BYTES
+from casemart.workspace import stage
 
 _BYTES_PER_VALUE = 16
 _SALT = "_salt"
@@ -42,16 +43,35 @@ def lookup_all(
     null_safe: bool = False,
 ) -> DataFrame:
     """A :func:`lookup` in each pair of table and keys in turn. One job measures all tables."""
-    if how not in ("left", "inner", "semi", "anti"):
-        raise ValueError(f"A lookup is a left, inner, semi or anti join, not {how!r}")
     for (table, keys), small in zip(tables, fit_broadcast([table for table, _ in tables])):
-        if small:
-            rows = join_on(rows, F.broadcast(table), keys, how, null_safe=null_safe)
-        else:
-            rows = _salted_join(rows, table, keys, how, null_safe)
+        rows = _lookup(rows, table, keys, how, null_safe, small)
     return rows
 
 
+class MeasuredTable:
+    """A staged table that was measured while it was written, so lookups need no further pass.
+
+    ``frame`` reads it, and ``rows`` is its length. Any other aggregates given by name are worked
+    out in the same pass and kept in ``metrics``.
+    """
+
+    def __init__(self, frame: DataFrame, **metrics: Column) -> None:
+        seen = Observation()
+        metrics |= {"rows": F.count(F.lit(1)), "bytes": total(_row_bytes(frame))}
+        named = [metric.alias(name) for name, metric in metrics.items()]
+        self.frame = stage(frame.observe(seen, *named))
+        self.metrics = seen.get
+        self.rows = self.metrics["rows"]
+        self._small = self.metrics["bytes"] <= BROADCAST_BYTES.get(frame.sparkSession)
+
+    def lookup(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str
+    ) -> DataFrame:
+        """A :func:`lookup` of ``rows`` in this table, whose columns can be renamed for it."""
+        table = self.frame.toDF(*(renamed.get(name, name) for name in self.frame.columns))
+        return _lookup(rows, table, keys, how, False, self._small)
+
+
 def fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
     """Whether each table, measured uncompressed, is small enough to send to every executor."""
     limit = BROADCAST_BYTES.get(tables[0].sparkSession)
@@ -59,8 +79,8 @@ def fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
         table.select(F.lit(number).alias("table"), _row_bytes(table).alias("bytes"))
         for number, table in enumerate(tables)
     )
-    sizes = dict(row_sizes.groupBy("table").agg(total("bytes")).collect())
-    return [sizes.get(number, 0) <= limit for number in range(len(tables))]
+    sums = [f"coalesce(sum(bytes) FILTER (WHERE table = {n}), 0)" for n in range(len(tables))]
+    return [size <= limit for size in row_sizes.selectExpr(*sums).first()]
 
 
 def join_on(
@@ -74,6 +94,16 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def _lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, small: bool
+) -> DataFrame:
+    if how not in ("left", "inner", "semi", "anti"):
+        raise ValueError(f"A lookup is a left, inner, semi or anti join, not {how!r}")
+    if small:
+        return join_on(rows, F.broadcast(table), keys, how, null_safe=null_safe)
+    return _salted_join(rows, table, keys, how, null_safe)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     sizes = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
     for name, kind in table.dtypes:

@@ -52,14 +52,14 @@ def short_lived_workspace(spark: SparkSession) -> Iterator[None]:
         workspace.remove()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once and return it as a Parquet table in the workspace.
 
     This cuts the lineage, and later readers get column pruning and a true size.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
