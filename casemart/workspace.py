@@ -1,9 +1,10 @@
 """Intermediate tables, kept in shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
@@ -57,10 +58,24 @@ def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
 
     This cuts the lineage, and later readers get column pruning and a true size.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    return _stage_at(new_folder(frame.sparkSession, "stage"), frame, compression)
+
+
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a DataFrame stage its result, and then free all else that it staged."""
+
+    @wraps(job)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        path = new_folder(frame.sparkSession, "stage")
+        with short_lived_workspace(frame.sparkSession):
+            return _stage_at(path, job(frame, *args, **kwargs))
+
+    return run
+
+
+def _stage_at(path: str, frame: DataFrame, compression: str | None = None) -> DataFrame:
     frame.write.parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _application_workspace(spark: SparkSession) -> TemporaryFolder:
