@@ -13,11 +13,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.arrays import offsets_of, run_offsets, slices
+from casemart.llm.arrays import offsets_of, run_offsets, segment_sums, slices
 
 Batches = Iterator[pa.RecordBatch]
 
 WHITE_SPACE = " \t\n\v\f\r"
+# What a row counts for beside its bytes, so that a block of empty texts is bounded too.
+_ROW_BYTES = 64
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -26,6 +28,13 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text, *more)
 
 
+def with_true_lengths(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if there is such a column, in line with texts that have changed."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def fold_of(folds: int) -> Column:
     """A document's fold for held-out evaluation: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -42,7 +51,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def blocks(batches: Batches, size: int, column: str = "text") -> Batches:
     """Cut batches into blocks of whole rows, with about ``size`` bytes in the column."""
     for batch in batches:
-        for start, end in slices(pc.binary_length(batch[column]).to_numpy(), size):
+        sizes = pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES
+        for start, end in slices(sizes, size):
             yield batch.slice(start, end - start)
 
 
@@ -59,21 +69,20 @@ def gathered(batches: Batches, size: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def groups(batches: Batches, *keys: str) -> Batches:
-    """Each run of rows with equal integer keys as one batch. The caller bounds their size."""
-    held, held_key = [], None
+def whole_groups(batches: Batches, keys: list[str], column: str, size: int) -> Batches:
+    """Like :func:`blocks`, but never cutting a run of rows with equal integer keys.
+
+    The caller sees to it that those runs are bounded.
+    """
+    held = None
     for batch in batches:
-        columns = [batch[key].to_numpy() for key in keys]
-        bounds = run_offsets(*columns).tolist()
-        for start, end in zip(bounds, bounds[1:]):
-            key = [column[start] for column in columns]
-            if held and key != held_key:
-                whole, held = pa.concat_batches(held), []
-                yield whole
-            held.append(batch.slice(start, end - start))
-            held_key = key
+        rows = pa.concat_batches([held, batch]) if held else batch
+        bounds = run_offsets(*(rows[key].to_numpy() for key in keys))
+        weights = segment_sums(pc.binary_length(rows[column]).to_numpy(), bounds, np.int64)
+        *complete, held = (rows[bounds[start] : bounds[end]] for start, end in slices(weights, size))
+        yield from complete
     if held:
-        yield pa.concat_batches(held)
+        yield held
 
 
 class Words:
