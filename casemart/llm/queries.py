@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.llm.corpus import fold_of
+from casemart.llm.corpus import fold_of, with_true_lengths
+from casemart.llm.decontamination import flag_contaminated
 from casemart.llm.exact_dedup import find_exact_copies
+from casemart.llm.jaccard_join import near_duplicate_components
 from casemart.llm.language_id import identify_languages, train_language_identifier
 from casemart.llm.line_dedup import drop_repeated_lines
-from casemart.llm.packing import describe_pieces, pack_documents
+from casemart.llm.lm_scoring import score_texts, train_language_model
+from casemart.llm.packing import pack_documents, pieces_of
+from casemart.llm.shingles import ShingleSimilarity
+from casemart.llm.suffix_dedup import remove_repeats
 from casemart.llm.token_files import read_token_files, write_token_files
 from casemart.llm.tokenizing import load_tokenizer
 from casemart.llm.url_filter import (
@@ -34,6 +39,13 @@ def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataF
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that never saw the held-out tenth."""
+    docs, held_out = _read(spark, data_dir), fold_of(10) == 0
+    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 EXACT_COPIES_SQL = r"""
 WITH bodies AS (
     SELECT doc_id, length(coalesce(text, '')) AS chars,
@@ -68,14 +80,34 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that nearly repeat an earlier one."""
-    kept = drop_repeated_lines(_read(spark, data_dir))
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    return with_true_lengths(drop_repeated_lines(_read(spark, data_dir)))
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces in which the documents fill sequences of 2,048 tokens."""
     tokenizer = load_tokenizer("byte_bpe_50k.json")
-    return describe_pieces(pack_documents(_read(spark, data_dir), tokenizer, end_id=1))
+    return pieces_of(pack_documents(_read(spark, data_dir), tokenizer, end_id=1)).drop("ids")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it quotes."""
+    return flag_contaminated(_read(spark, data_dir), _read(spark, data_dir, "benchmark"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link that share 90% of their three-word shingles."""
+    return near_duplicate_components(_read(spark, data_dir), ShingleSimilarity(3, 0.9))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to the 50-byte strings that an earlier one has."""
+    return remove_repeats(_read(spark, data_dir), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
