@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.operators.counting import total
-from casemart.operators.reshaping import union_all
+from casemart.operators.reshaping import union_all, unused_name
 from casemart.operators.skew import bucket_of, hot_buckets
 from casemart.session import BROADCAST_BYTES
 from casemart.workspace import stage
 
 _BYTES_PER_VALUE = 16
-_SALT = "_salt"
 
 
 def lookup(
@@ -87,7 +86,7 @@ def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
     """A plain equi-join that keeps the left side's key columns, in their places."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: unused_name(left, f"_right_{key}") for key in keys}
     operator = "<=>" if null_safe else "="
     condition = " AND ".join(f"`{key}` {operator} `{alias}`" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
@@ -127,7 +126,8 @@ def _salted_join(
         F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values()))
     )
     parts = F.coalesce(F.try_element_at(parts_by_bucket, bucket_of(keys)), F.lit(1))
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), parts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = join_on(salted, repeated.hint("merge"), [*keys, _SALT], how, null_safe=null_safe)
-    return joined.drop(_SALT)
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), parts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = join_on(salted, repeated.hint("merge"), [*keys, salt], how, null_safe=null_safe)
+    return joined.drop(salt)

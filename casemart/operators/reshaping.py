@@ -39,3 +39,11 @@ def with_every(summary: DataFrame, column: str, names: Sequence[str]) -> DataFra
     """A summary with one row for each of a fixed list of names; all null where it had none."""
     expected = small_table(summary.sparkSession, [(name,) for name in names], f"{column} string")
     return expected.join(summary, column, "left")
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
