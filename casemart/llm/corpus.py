@@ -40,14 +40,6 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the frame's own."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def blocks(batches: Batches, size: int, column: str = "text") -> Batches:
     """Cut batches into blocks of whole rows, with about ``size`` bytes in the column."""
     for batch in batches:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import slices
-from casemart.llm.corpus import unused_name
 from casemart.llm.linear import LogisticModel, NgramHasher, SparseRows, fit_logistic
+from casemart.operators.reshaping import unused_name
 
 UNDETERMINED = "und"
 _HASHER = NgramHasher(shortest=1, longest=4, bits=17)

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.corpus import WHITE_SPACE, id_and_text, unused_name
+from casemart.llm.corpus import WHITE_SPACE, id_and_text
 from casemart.llm.union_find import UnionFind, mixed_buckets
 from casemart.operators.joins import MeasuredTable
+from casemart.operators.reshaping import unused_name
 from casemart.workspace import stage
 
 # Two independent hashes, 96 bits in all, stand for a line's text.
