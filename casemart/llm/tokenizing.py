@@ -1,10 +1,12 @@
 """Tokenizing at scale: each distinct word of a task goes through the tokenizer once."""
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from casemart.llm.arrays import binary_array, bytes_of, offsets_of, slices
@@ -13,14 +15,17 @@ from casemart.llm.corpus import Batches, blocks
 _BLOCK_BYTES = 8 << 20
 _MEMORY_WORDS = 400_000
 _MEMORY_BYTES = 16 << 20
-_CALL_BYTES = 2048
+_CALL_BYTES = 8192
+# Latin, Greek and Cyrillic lie below this code point. Their letters never combine with each other.
+_ALPHABETS_END = 0x530
 # No piece can hold this, because texts are cut at its spaces.
 _SEPARATOR = "<| next piece |>"
-_PROBE = " It's  1,024 °C\n   ́é İΣ \t漢字 ?! <|endoftext|> x "
+_PROBE = "So, It's  1,024 °C.\nÉté \n  \u0301é İΣ \t漢字 ?! <|endoftext|> x "
 
 # The bytes that begin a character which can't be white space.
 _BEGINS_WORD = np.zeros(256, bool)
 _BEGINS_WORD[0x21:0x7F] = _BEGINS_WORD[0xC3:0xE1] = _BEGINS_WORD[0xE4:] = True
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -31,8 +36,8 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 class DocumentEncoder:
     """Gives each text the ids that the tokenizer gives it, followed by ``end_id``.
 
-    Texts are cut before each word's leading space, and the ids of the pieces are remembered. That
-    suits tokenizers that never merge across such a space; any other is refused.
+    Texts are cut between words, and the ids of the pieces are remembered. That suits tokenizers
+    that never merge across such a cut; one that is seen to do so is refused.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
@@ -51,10 +56,10 @@ class DocumentEncoder:
         known = pa.array([b""])
         known_ids = pa.array([np.array(self.end_id, self.dtype).tobytes()])
         for block in blocks(batches, _BLOCK_BYTES):
-            tokenizer = tokenizer or self._separating_tokenizer()
+            tokenizer = tokenizer or _PieceTokenizer(self._definition, self.dtype)
             pieces, text_offsets = _pieces(block["text"])
             coded = pa.chunked_array([known, pieces]).dictionary_encode().chunks[-1]
-            fresh = self._encode_pieces(tokenizer, coded.dictionary[len(known) :])
+            fresh = tokenizer.encode(coded.dictionary[len(known) :])
             known, known_ids = coded.dictionary, pa.concat_arrays([known_ids, fresh])
             data, offsets = bytes_of(known_ids.take(coded.indices))
             yield block, data.view(self.dtype), offsets[text_offsets] // self.dtype.itemsize
@@ -62,32 +67,79 @@ class DocumentEncoder:
             kept = min(_MEMORY_WORDS, np.searchsorted(bytes_of(known)[1], _MEMORY_BYTES) - 1)
             known, known_ids = known[:kept], known_ids[:kept]
 
-    def _separating_tokenizer(self) -> Tokenizer:
+
+class _PieceTokenizer:
+    """Tokenizes pieces of text one by one, at little cost per piece.
+
+    A plain word is a single pre-token, so it goes straight to the tokenizer's model, spelled as the
+    normalizer and pre-tokenizer are seen to spell its letters. Other pieces take the whole way.
+    """
+
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
         # Spark has already given the other cores to other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.add_special_tokens([_SEPARATOR])
-        return tokenizer
-
-    def _encode_pieces(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece as a binary value. One call takes many pieces, held apart."""
-        parts = [np.zeros(0, np.uint32)]
-        for start, end in slices(np.diff(bytes_of(pieces)[1]), _CALL_BYTES):
-            text = _SEPARATOR.join([*pieces[start:end].cast(pa.string()).to_numpy(False), ""])
-            [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(parts)
-        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
+        self._spelling = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if self._pre_tokens("a") == ["a"] and not any(t.content.strip().isalpha() for t in added):
+            for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+                if len(between := self._pre_tokens(f"a{letter}a")) == 1:
+                    self._spelling[ord(letter)] = between[0][1:-1]
+        letters = "".join(map(chr, self._spelling))
+        self._plain_word = f"^ ?[{letters}]+$" if letters else "^$"
+        self._spelling[ord(" ")] = "".join(self._pre_tokens(" a"))[:-1]
+        self._tokenizer.add_special_tokens([_SEPARATOR])
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as a binary value."""
+        pieces = pieces.cast(pa.string())
+        is_plain = pc.match_substring_regex(pieces, self._plain_word)
+        parts = [self._in_full(pieces.filter(pc.invert(is_plain))), self._words(pieces.filter(is_plain))]
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for joined in _joined(words, "\n"):
+            for word in joined.translate(self._spelling).split("\n"):
+                ids.fromlist([token.id for token in tokenize(word)])
+                ends.append(len(ids))
+        return binary_array(np.array(ids, self._dtype), np.array(ends))
+
+    def _in_full(self, pieces: pa.Array) -> pa.Array:
+        found = array("I")
+        for joined in _joined(pieces, _SEPARATOR):
+            [coded] = self._tokenizer.encode_batch_fast([joined + _SEPARATOR], add_special_tokens=False)
+            found.fromlist(coded.ids)
+        ids = np.array(found)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
         lengths = np.diff(ends, prepend=-1) - 1
-        return binary_array(np.delete(ids, ends).astype(self.dtype), offsets_of(lengths))
+        return binary_array(np.delete(ids, ends).astype(self._dtype), offsets_of(lengths))
+
+
+def _joined(pieces: pa.Array, separator: str) -> Iterator[str]:
+    for start, end in slices(np.diff(bytes_of(pieces)[1]), _CALL_BYTES):
+        yield separator.join(pieces[start:end].to_numpy(zero_copy_only=False))
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before words, with an empty piece after each, and the texts' offsets."""
+    """The texts cut around words, with an empty piece after each, and the texts' offsets.
+
+    Cuts fall before a word's leading space, between an ASCII letter and a comma or full stop, and
+    after a line break that stands alone.
+    """
     data, bounds = bytes_of(texts)
     is_start = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_start[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_start[stops] = _IS_LETTER[data[stops - 1]]
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    is_start[lines] |= _BEGINS_WORD[data[lines - 2]] & _BEGINS_WORD[data[lines]]
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     before = np.searchsorted(starts, bounds)
