@@ -6,9 +6,10 @@ table of made-up addresses, to be replaced by the verdicts of one's own crawl.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib.resources import files
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv
@@ -52,12 +53,24 @@ def train_url_classifier(labelled: DataFrame, sample_rows: int = 50_000) -> Logi
 
     Rows without a URL or with another verdict than allow or block are ignored. A classifier that
     has seen no rows allows everything.
+
+    With few rows, the parts that all URLs have would drown the telling ones. So during the fit each
+    n-gram is scaled by how one-sided it is (Wang and Manning, 2012).
     """
     rows = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     rows = rows.select(*_host_and_path(), "verdict").distinct()
     sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(sample_rows).toArrow()
     features = _features(sample["host"].combine_chunks(), sample["path"].combine_chunks())
-    return fit_logistic(features, sample["verdict"].to_numpy()[:, None] == BLOCK, _HASHER.bits)
+    is_blocked = sample["verdict"].to_numpy() == BLOCK
+    in_blocked = np.repeat(is_blocked, np.diff(features.offsets))
+    blocked, allowed = (
+        np.bincount(features.columns[side], minlength=1 << _HASHER.bits)
+        for side in (in_blocked, ~in_blocked)
+    )
+    scale = np.abs(np.log((blocked + 1) / (allowed + 1), dtype=np.float32))
+    scaled = replace(features, values=features.values * scale[features.columns])
+    fitted = fit_logistic(scaled, is_blocked[:, None], _HASHER.bits)
+    return replace(fitted, weights=fitted.weights * scale[:, None])
 
 
 def judge_urls(
