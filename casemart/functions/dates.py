@@ -1,10 +1,17 @@
 """Reading days from text, and calendar attributes."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_FIRST_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
+WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 # yyyy, yyyy-m or yyyy-m-d; only a full date may be followed by a time. Spark's own cast would
 # also take signed and seven-digit years, which have no date key.
 _ISO_SHAPE = r"\A\s*(?!0000)\d{4}(?:-\d\d?-\d\d?(?:[ T]|\s*\z)|(?:-\d\d?)?\s*\z)"
@@ -14,12 +21,13 @@ def parse_date(text: Column, date_format: str | None = None, *, strict: bool = F
     """The day that a text names, from the year 1 to 9999, with any time dropped.
 
     Without a format the text is trimmed and read as ``yyyy[-m[-d]]``. Unreadable text gives null,
-    or fails the job when ``strict`` is set. Null stays null in both modes.
+    or fails the job when ``strict`` is set. Null stays null in both modes. The session's time zone
+    plays no part: a format that reads a zone from the text gives the day in UTC.
     """
     if date_format is None:
         day = F.when(text.rlike(_ISO_SHAPE), F.try_to_date(text))
     else:
-        parsed = F.try_to_date(text, date_format)
+        parsed = _day_in_utc(text, date_format)
         day = F.when(F.year(parsed).between(1, 9999), parsed)
     if not strict:
         return day
@@ -55,7 +63,10 @@ def date_parts(day: Column) -> dict[str, Column]:
 
 def date_names(day: Column) -> dict[str, Column]:
     """The full English names of a day's weekday and month, by column name."""
-    return {"day_of_week": F.date_format(day, "EEEE"), "month_name": F.date_format(day, "MMMM")}
+    return {
+        "day_of_week": F.get(F.lit(WEEKDAY_NAMES), F.weekday(day)),
+        "month_name": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
+    }
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -74,3 +85,11 @@ def month_number(day: Column) -> Column:
 def month_parts(number: Column) -> dict[str, Column]:
     """The year and month of a :func:`month_number`, by column name."""
     return {"year": F.floor(number / 12).cast("int"), "month": number % 12 + 1}
+
+
+def _day_in_utc(text: Column, date_format: str) -> Column:
+    """Spark reads a text without a zone in the session's, which may have skipped the day."""
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", date_format)):
+        text, date_format = F.concat(text, F.lit("|Z")), f"{date_format}|X"
+    seconds = F.unix_seconds(F.try_to_timestamp(text, F.lit(date_format)))
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))

@@ -60,6 +60,22 @@ def test_month_first_dates_are_read_strictly(spark):
     assert applied(spark, dates.parse_month_first, expected) == expected
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Apia", "Pacific/Kiritimati"])
+def test_days_that_a_zone_skipped_are_read_and_named_like_any_other(spark, set_conf, zone):
+    set_conf("spark.sql.session.timeZone", zone)
+    texts = [("12/30/2011 01:15:00 PM",), ("12/31/1994 11:59:59 PM",), ("01/01/0001 12:00:00 AM",)]
+    day = dates.parse_month_first(F.col("text"))
+
+    assert_rows(
+        small_table(spark, texts, "text string").select(day, *dates.date_names(day).values()),
+        [
+            (date(2011, 12, 30), "Friday", "December"),
+            (date(1994, 12, 31), "Saturday", "December"),
+            (date(1, 1, 1), "Monday", "January"),
+        ],
+    )
+
+
 def test_strict_mode_fails_on_unreadable_text_but_not_on_null(spark):
     def strictly(text):
         return dates.parse_date(text, "dd.MM.yyyy", strict=True)
