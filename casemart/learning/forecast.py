@@ -16,11 +16,11 @@ from casemart.plans.trends import area_months
 
 # A month counts this much as the same month a year later.
 YEARLY_DECAY = 0.8
-# The trend is continued this far beyond the last month with rows, and is flat from there on.
-MAX_TREND_YEARS = 2.0
+# By default the trend is continued this far beyond the last month with rows, and then stays flat.
+TREND_YEARS = 2.0
 
 
-def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
+def forecast_year(incidents: DataFrame, year: int, trend_years: float = TREND_YEARS) -> DataFrame:
     """Twelve forecasts per area, from earlier years only, beside ``actual`` and ``year_before``."""
     start = year * 12
     number = F.col("month_number")
@@ -31,10 +31,11 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
     last = max(city, default=start)
     weight = F.col("n") * F.pow(F.lit(YEARLY_DECAY), (last - number) / 12)
     of_city = sum(n * YEARLY_DECAY ** ((last - month) / 12) for month, n in city.items())
+    coming = F.lit(city_forecast(city, start, trend_years))
     forecasts = (
         history.groupBy("area_code")
         .agg((F.sum(weight) / of_city).alias("share"))
-        .select("*", F.posexplode(F.lit(city_forecast(city, start))).alias("place", "city"))
+        .select("*", F.posexplode(coming).alias("place", "city"))
         .selectExpr("area_code", "place + 1 AS month", "share * city AS forecast")
     )
     seen = counts.groupBy("area_code", (number % 12 + 1).alias("month")).agg(
@@ -44,7 +45,9 @@ def forecast_year(incidents: DataFrame, year: int) -> DataFrame:
     return forecasts.join(seen, ["area_code", "month"], "left").fillna(0)
 
 
-def city_forecast(counts: Mapping[int, int], start: int) -> list[float]:
+def city_forecast(
+    counts: Mapping[int, int], start: int, trend_years: float = TREND_YEARS
+) -> list[float]:
     """The twelve months from ``start`` on, given the counts of earlier month numbers.
 
     The log of the daily rate is fitted as a level, a trend and an effect per month of the year.
@@ -61,7 +64,7 @@ def city_forecast(counts: Mapping[int, int], start: int) -> list[float]:
     weighted = terms.T * weights
     effects = np.linalg.solve(weighted @ terms + penalty, weighted @ np.log(n / _days_in(months)))
     coming = np.arange(start, start + 12)
-    ahead = np.minimum((coming - months[-1]) / 12, MAX_TREND_YEARS)
+    ahead = np.minimum((coming - months[-1]) / 12, trend_years)
     return (np.exp(_terms(coming, ahead) @ effects) * _days_in(coming)).tolist()
 
 

@@ -3,13 +3,11 @@
 The model is a table of counts, so training is one scan and the stored model can be read as data.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.counting import count_by, sum_by
-from casemart.operators.joins import lookup_all
+from casemart.operators.counting import count_by, most_frequent, sum_by, total
+from casemart.operators.joins import MeasuredTable, lookup
 from casemart.operators.reshaping import stack_as_text
 from casemart.sources.sinks import write_parquet
 from casemart.workspace import stage
@@ -18,8 +16,6 @@ FEATURES = ("area_code", "crime_code", "premis_code", "weapon_code")
 
 # Every code starts out with this many imagined cases of the usual mix, so rare codes say little.
 SMOOTHING = 20
-# Scoring carries a weight for every status, so the list of statuses must fit in memory.
-MAX_STATUSES = 100_000
 
 
 def train(incidents: DataFrame, model_path: str) -> None:
@@ -38,60 +34,41 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_status`` and its probability, ``confidence``.
 
     An unseen code gives no evidence either way. Both are null if the model saw no rows.
+
+    Each distinct set of codes is scored once, and only against the statuses that one of its codes
+    came with. Any other status keeps its prior, so of those only the most frequent can win.
     """
     model = load_model(rows.sparkSession, model_path)
-    priors = _priors(model)
-    evidence = stage(_evidence(model, priors))
-    tables = [
-        (
-            evidence.where(F.col("column_name") == feature).selectExpr(
-                f"int(value) AS {feature}", f"weights AS _{feature}"
-            ),
-            [feature],
-        )
-        for feature in FEATURES
-    ]
-    scores = _doubles([math.log(prior) for prior in priors.values()])
-    for feature in FEATURES:
-        weights = F.coalesce(f"_{feature}", _doubles([0.0] * len(priors)))
-        scores = F.zip_with(scores, weights, lambda so_far, weight: so_far + weight)
-    best = F.col("_best")
-    odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, other: so_far + F.exp(other - best))
-    place = (F.array_position("_scores", best) - 1).cast("int")
-    return (
-        lookup_all(rows, tables, null_safe=True)
-        .withColumn("_scores", scores)
-        .withColumn("_best", F.array_max("_scores"))
-        .select(
-            *rows.columns,
-            F.get(F.lit(list(priors)).cast("array<string>"), place).alias("predicted_status"),
-            F.try_divide(F.lit(1.0), odds).alias("confidence"),
-        )
+    statuses = MeasuredTable(
+        sum_by(model.where(F.col("column_name") == FEATURES[0]), "case_status_code"),
+        cases=total("n"),
+        usual=most_frequent("case_status_code"),
+        usual_prior=F.max("n") / F.sum("n"),
     )
-
-
-def _priors(model: DataFrame) -> dict[str, float]:
-    """Each status's share of the training rows, the most frequent first so that it wins ties."""
-    one_feature = model.where(F.col("column_name") == FEATURES[0])
-    counts = dict(sum_by(one_feature, "case_status_code").take(MAX_STATUSES + 1))
-    if len(counts) > MAX_STATUSES:
-        raise ValueError(f"Over {MAX_STATUSES} different statuses: the column doesn't hold codes")
-    rows = sum(counts.values())
-    statuses = sorted(counts, key=lambda status: (-counts[status], status))
-    return {status: counts[status] / rows for status in statuses}
-
-
-def _evidence(model: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Per code, how much it raises the log odds of each status."""
-    seen = F.map_from_entries(F.collect_list(F.struct("case_status_code", "n")))
-    weights = F.zip_with(
-        F.lit(list(priors)).cast("array<string>"),
-        _doubles([SMOOTHING * prior for prior in priors.values()]),
-        lambda status, imagined: F.log1p(F.zeroifnull(F.try_element_at("seen", status)) / imagined),
+    cases, usual, usual_prior = map(statuses.metrics.get, ("cases", "usual", "usual_prior"))
+    evidence = (
+        statuses.lookup(model, ["case_status_code"], n="of_status")
+        .withColumn("prior", F.try_divide("of_status", F.lit(cases)))
+        .withColumn("weight", F.log1p(F.col("n") / (SMOOTHING * F.col("prior"))))
+        .drop("n", "of_status")
     )
-    by_code = model.groupBy("column_name", "value").agg(seen.alias("seen"))
-    return by_code.select("column_name", "value", weights.alias("weights"))
-
-
-def _doubles(values: list[float]) -> Column:
-    return F.lit(values).cast("array<double>")
+    codes = stage(rows.select(*FEATURES).distinct()).withColumn("codes", F.struct(*FEATURES))
+    codes = stack_as_text(codes, FEATURES, keep=["codes"])
+    outcomes = (
+        lookup(codes, evidence, ["column_name", "value"], "inner", null_safe=True)
+        .groupBy("codes", "case_status_code", "prior")
+        .agg(F.expr("prior * exp(sum(weight)) AS odds"))
+        .groupBy("codes")
+        .agg(
+            F.expr("min(struct(-odds, -prior, case_status_code, odds)) AS best"),
+            F.expr("1 + sum(odds - prior) AS all_odds"),
+        )
+    )
+    is_usual = F.col("best.odds") < F.lit(usual_prior)
+    predictions = outcomes.select(
+        "codes.*",
+        F.when(is_usual, usual).otherwise(F.col("best.case_status_code")).alias("predicted_status"),
+        F.least(F.greatest("best.odds", F.lit(usual_prior)) / F.col("all_odds"), F.lit(1.0)),
+    ).toDF(*FEATURES, "predicted_status", "confidence")
+    scored = lookup(rows, stage(predictions), FEATURES, null_safe=True)
+    return scored.fillna({"predicted_status": usual, "confidence": usual_prior}) if cases else scored

@@ -3,43 +3,51 @@
 The iterations run over the mean points of small map cells, weighted by their rows. So every row
 counts, but the table is read once and the cost of an iteration is bounded by the map.
 
+The first centres are found by k-means||: a few passes draw candidates by their share of the error,
+and the candidates, weighted by the rows nearest to them, are thinned out to the number of zones.
+
 MLlib's k-means doesn't suit this: it ignores weights when it draws its first centres, and so spends
 most of them on the many cells that hold one stray point each.
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.geo import CELL, POINT, grid_cell, is_located
+from casemart.operators.counting import sum_by
 from casemart.workspace import stage
 
 Point = tuple[float, float]
 
 CELLS_PER_DEGREE = 512
-# The first centres are drawn from a coarser grid of at most this many cells.
-MAX_SEED_CELLS = 10_000
+SEEDING_PASSES = 4
+CANDIDATES_PER_ZONE = 8
 DRAWS_PER_SEED = 20
-MAX_ITERATIONS = 20
 # Iterating ends when the error falls by less than this share.
 TOLERANCE = 0.005
 
 
-def learn_centres(incidents: DataFrame, zones: int = 24, seed: int = 1) -> list[Point]:
-    """At most ``zones`` centres, in order of latitude and then longitude."""
+def learn_centres(
+    incidents: DataFrame, zones: int = 24, seed: int = 1, max_iterations: int = 100
+) -> list[Point]:
+    """At most ``zones`` centres, by latitude and then longitude. Warns if they haven't settled."""
     rows = incidents.where(is_located()).withColumns({**grid_cell(CELLS_PER_DEGREE), "n": F.lit(1)})
     cells = stage(rows.groupBy(*CELL).agg(*_mean_point()))
-    centres, error = _first_centres(_coarse_cells(cells), zones, seed), math.inf
-    for _ in range(MAX_ITERATIONS):
+    centres, error = _first_centres(_candidates(cells, zones, seed), zones, seed), math.inf
+    for _ in range(max_iterations):
         by_centre = assign_zones(cells, centres).groupBy("centre")
         moved = by_centre.agg(*_mean_point(), F.sum("squared_error").alias("error")).collect()
         centres = sorted((zone.latitude, zone.longitude) for zone in moved)
         before, error = error, sum(zone.error for zone in moved)
         if error >= before * (1 - TOLERANCE):
-            break
+            return centres
+    warnings.warn(f"The zones did not converge in {max_iterations} iterations", stacklevel=2)
     return centres
 
 
@@ -83,13 +91,36 @@ def _mean_point() -> list[Column]:
     return [*means, F.sum("n").alias("n")]
 
 
-def _coarse_cells(cells: DataFrame) -> np.ndarray:
-    """Latitude, longitude and rows of the cells, merged until few enough are left to collect."""
-    while (size := cells.count()) > MAX_SEED_CELLS:
-        halvings = max(1, int(math.log(size / MAX_SEED_CELLS, 4)))
-        larger = (F.shiftright(axis, halvings).alias(axis) for axis in CELL)
-        cells = cells.groupBy(*larger).agg(*_mean_point())
-    return np.array([(cell.latitude, cell.longitude, cell.n) for cell in sorted(cells.collect())])
+def _candidates(cells: DataFrame, zones: int, seed: int) -> np.ndarray:
+    """Latitude, longitude and nearest rows of a fixed number of cells, drawn in Spark by weight."""
+    points, weighted = np.zeros((0, 2)), cells.withColumn("weight", F.col("n"))
+    for number in range(SEEDING_PASSES):
+        uniform = (F.pmod(F.xxhash64(*CELL, F.lit(seed), F.lit(number)), 2**40) + 1) / 2**40
+        race = weighted.where("weight > 0").orderBy(-F.log(uniform) / F.col("weight"), *CELL)
+        drawn = race.select(*POINT).take(CANDIDATES_PER_ZONE * zones)
+        if not drawn:
+            break
+        points = np.vstack([points, drawn])
+        weighted = cells.withColumn("nearest", _nearest(points))
+        weighted = weighted.withColumn("weight", F.expr("n * nearest.squared_error"))
+    rows = sorted(sum_by(weighted, "nearest.place").collect()) if len(points) else []
+    return np.array([(*points[place], n) for place, n in rows])
+
+
+def _nearest(points: np.ndarray) -> Column:
+    """The ``place`` of the nearest of many points, and the ``squared_error``."""
+
+    @F.arrow_udf("place long, squared_error double")
+    def nearest(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        ys, xs = latitudes.to_numpy(), longitudes.to_numpy()
+        places, least = np.zeros(len(ys), np.int64), np.full(len(ys), np.inf)
+        for place, (y, x) in enumerate(points):
+            errors = (ys - y) ** 2 + (xs - x) ** 2
+            places[errors < least] = place
+            least = np.minimum(least, errors)
+        return pa.StructArray.from_arrays([places, least], ["place", "squared_error"])
+
+    return nearest.asNondeterministic()(*POINT)
 
 
 def _first_centres(cells: np.ndarray, zones: int, seed: int) -> list[Point]:

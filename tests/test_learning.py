@@ -64,6 +64,10 @@ class TestZones:
         rows = [{"latitude": y, "longitude": 1.0} for y in (3.0, 2.0, 2.0)]
         assert zones.learn_centres(incidents_of(spark, rows)) == [(2.0, 1.0), (3.0, 1.0)]
 
+    def test_a_fit_that_has_not_settled_says_so(self, spark, small_dir):
+        with pytest.warns(UserWarning, match="did not converge"):
+            zones.learn_centres(read_incidents(spark, small_dir), max_iterations=1)
+
     def test_ties_go_to_the_lower_zone_and_empty_centres_get_no_number(self, spark):
         incidents = incidents_of(spark, [{"latitude": y, "longitude": 1.0} for y in (2.0, 3.0)])
         summary = zones.zone_summary(incidents, [(-9.0, 1.0), (1.0, 1.0), (3.0, 1.0)])
@@ -105,6 +109,15 @@ class TestStatus:
         assert no_codes.predicted_status == "B"
         assert (unseen.predicted_status, unseen.confidence) == ("A", pytest.approx(0.75))
 
+    def test_any_number_of_statuses_is_scored(self, spark, tmp_path):
+        codes = [f"int(id) AS {feature}" for feature in status.FEATURES]
+        cases = spark.range(100_001).selectExpr(*codes, "string(id) AS case_status_code")
+
+        status.train(cases, str(tmp_path))
+        scored = status.score(cases.where("area_code > 99900"), str(tmp_path))
+
+        assert scored.where("predicted_status = case_status_code").count() == 100
+
 
 class TestTerritories:
     def test_held_out_rows_get_their_own_area(self, spark, sample_dir):
