@@ -1,5 +1,6 @@
 """Folder lookups on any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if there is one."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return None
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def parquet_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file at any depth of a folder, by its path within the folder."""
+    file_system, target = _resolve(spark, folder)
+    root, listing = file_system.makeQualified(target).toString(), file_system.listFiles(target, True)
+    sizes = {}
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString().removeprefix(root)
+        if name.endswith(".parquet") and "/_" not in name:
+            sizes[name[1:]] = status.getLen()
+    return sizes
+
+
 class TemporaryFolder:
     """A new folder with a name of its own making. It goes when the application ends, or earlier."""
 

@@ -56,7 +56,7 @@ class MeasuredTable:
 
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
         seen = Observation()
-        metrics |= {"rows": F.count(F.lit(1)), "bytes": total(_row_bytes(frame))}
+        metrics |= {"rows": F.count(F.lit(1)), "bytes": total(row_bytes(frame))}
         named = [metric.alias(name) for name, metric in metrics.items()]
         self.frame = stage(frame.observe(seen, *named))
         self.metrics = seen.get
@@ -75,7 +75,7 @@ def fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
     """Whether each table, measured uncompressed, is small enough to send to every executor."""
     limit = BROADCAST_BYTES.get(tables[0].sparkSession)
     row_sizes = union_all(
-        table.select(F.lit(number).alias("table"), _row_bytes(table).alias("bytes"))
+        table.select(F.lit(number).alias("table"), row_bytes(table).alias("bytes"))
         for number, table in enumerate(tables)
     )
     sums = [f"coalesce(sum(bytes) FILTER (WHERE table = {n}), 0)" for n in range(len(tables))]
@@ -103,7 +103,8 @@ def _lookup(
     return _salted_join(rows, table, keys, how, null_safe)
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
     sizes = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import fit_broadcast, join_on
+from casemart.operators.counting import total
+from casemart.operators.joins import join_on, row_bytes
+from casemart.session import BROADCAST_BYTES
 from casemart.workspace import stage
 
+# Up to this many keys are named to a scan one by one. More are given as their range.
+_LISTED_KEYS = 200
+
 
 def latest(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last record of each key, whole. Each task keeps one per key before the shuffle."""
@@ -38,11 +43,19 @@ def unseen(delivery: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def narrowed(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table cut down to the keys of a small delivery, so that a join needn't shuffle it.
+    """A stored table cut down towards the keys of a delivery. No row with such a key is lost.
 
-    Beside a large delivery the table is returned whole.
+    The values of the first key are pushed into the scan, which skips the files and pages without
+    them. A small delivery's keys are also matched exactly, so that a join needn't shuffle the rest.
     """
-    wanted = delivery.select(*keys)
-    if not fit_broadcast([wanted])[0]:
+    wanted, key = delivery.select(*keys), F.col(keys[0])
+    measures = total(row_bytes(wanted)), F.count("*"), F.count(key), F.min(key), F.max(key)
+    size, rows, filled, least, greatest = wanted.agg(*measures).first()
+    if rows <= _LISTED_KEYS:
+        is_near = key.isin([value for (value,) in wanted.select(key).dropna().collect()])
+    else:
+        is_near = key.between(least, greatest)
+    stored = stored.where(is_near | key.isNull() if filled < rows else is_near)
+    if size > BROADCAST_BYTES.get(stored.sparkSession):
         return stored
     return join_on(stored, F.broadcast(wanted), keys, "semi", null_safe=True)

@@ -14,7 +14,7 @@ from casemart.model import DIMENSIONS, FACT_COLUMNS, VERSION_ORDER, Dimension, s
 from casemart.operators.counting import count_by, sum_by, total
 from casemart.operators.joins import join_on, lookup
 from casemart.operators.reshaping import stack, union_all
-from casemart.operators.versions import newer_versions
+from casemart.operators.versions import narrowed, newer_versions
 from casemart.plans.feed import case_versions, standing
 from casemart.plans.star import code_dimensions, fact_rows, with_month
 from casemart.session import concurrently
@@ -44,14 +44,19 @@ class FactStore:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. Only the cases that it changes are written."""
+        version = self._next_version()
+        self.table.upsert(self.changes(delivery, version - 1), version)
+
+    def changes(self, delivery: DataFrame, version: int) -> DataFrame:
+        """The rows that a delivery would put in the place of those of a version."""
         records = fact_rows(case_versions(delivery), *_VERSION_COLUMNS)
-        known = self.table.read_unmerged().select("case_id", *VERSION_ORDER).dropna()
-        changes = newer_versions(records, known, "case_id", VERSION_ORDER)
-        self.table.upsert(changes, self._next_version())
+        known = self.table.read_unmerged(version).where("record_id IS NOT NULL")
+        known = known.select("case_id", *VERSION_ORDER)
+        return newer_versions(records, known, "case_id", VERSION_ORDER).drop("previous")
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The fact, with the ``record_id`` behind each row; null for a row of the extract."""
-        return standing(self.table.read()).select(*FACT_COLUMNS, "record_id")
+        return standing(self.table.read(version)).select(*FACT_COLUMNS, "record_id")
 
     def _next_version(self) -> int:
         return self.table.last_version() + 1
@@ -146,7 +151,10 @@ class CaseLedger:
 
 
 class MonthlyReport:
-    """Incidents per month, with what the feed has removed from the extract and added to it."""
+    """Incidents per month, with what the feed has removed from the extract and added to it.
+
+    The extract is read once. The month of each of its rows is kept, sorted by case number.
+    """
 
     _GROUPS = ("year", "month")
     _COUNTS = ("n_before", "n_removed", "n_added")
@@ -155,13 +163,16 @@ class MonthlyReport:
         spark = incidents.sparkSession
         self.incidents = incidents
         self.ledger = CaseLedger(spark, f"{path}/cases", self._GROUPS)
+        months = schema_of("case_id", *self._GROUPS)
+        self.extract = VersionedTable(spark, f"{path}/extract", months, keys=("case_id",))
         schema = schema_of(*self._GROUPS, counts=self._COUNTS)
         self.table = VersionedTable(spark, f"{path}/report", schema)
 
     def load(self) -> None:
         """Write the report of the extract alone, unless the folder has a report already."""
         if self.table.last_version() < 0:
-            before = self._months(self.incidents, "n_before")
+            self.extract.replace(with_month(self.incidents), 0)
+            before = self._months(self.extract.read(), "n_before")
             self._add_up([empty_table(self.table.spark, self.table.schema), before], 0)
 
     def refresh(self, delivery: DataFrame) -> None:
@@ -170,7 +181,8 @@ class MonthlyReport:
         version = self.table.last_version() + 1
         changes = self.ledger.record(delivery, version)
         first_changed = changes.where("previous IS NULL").select("case_id")
-        replaced = lookup(self.incidents, first_changed, ["case_id"], "semi")
+        nearby = narrowed(self.extract.read(), first_changed, ["case_id"])
+        replaced = lookup(nearby, first_changed, ["case_id"], "semi")
         added = self.ledger.net_counts(changes).withColumnRenamed("n", "n_added")
         self._add_up([self.table.read(), self._months(replaced, "n_removed"), added], version)
 
@@ -178,7 +190,7 @@ class MonthlyReport:
         return self.table.read().selectExpr("*", "n_before - n_removed + n_added AS n_after")
 
     def _months(self, rows: DataFrame, name: str) -> DataFrame:
-        return count_by(with_month(rows), *self._GROUPS).withColumnRenamed("n", name)
+        return count_by(rows, *self._GROUPS).withColumnRenamed("n", name)
 
     def _add_up(self, parts: Sequence[DataFrame], version: int) -> None:
         sums = (total(count).alias(count) for count in self._COUNTS)

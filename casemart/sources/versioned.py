@@ -1,15 +1,17 @@
 """A Parquet table that is updated in numbered steps and is readable at every moment."""
 
+import json
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from casemart.folders import children, is_complete
+from casemart.folders import children, is_complete, parquet_files, read_note, write_note
 from casemart.operators.joins import lookup
-from casemart.operators.versions import latest
+from casemart.operators.versions import latest, narrowed
 from casemart.sources.sinks import empty_table, write_parquet
 
 _STEP_FOLDER = re.compile(r"(\d+)\.(changes|full)")
@@ -31,6 +33,9 @@ class VersionedTable:
     once Spark has marked that folder complete. So an update costs as much as its own rows, and a
     stop midway leaves the previous version. After ``max_changes`` updates the next one first folds
     them into a new full copy. One writer at a time.
+
+    Files are sorted by key, so that a filter on keys skips most of them. A full copy takes over the
+    earlier files that it doesn't change by naming them in ``<version>.carried``.
     """
 
     spark: SparkSession
@@ -44,46 +49,97 @@ class VersionedTable:
         steps = self._steps()
         return steps[0].version if steps else -1
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        write_parquet(rows.select(*self.schema.names), f"{self.path}/{version:010d}.full")
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int,
+        carried: Mapping[str, int] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole table, beside any of its :meth:`files` that are ``carried``.
+
+        ``partition_by`` names further columns of ``rows``, which only sort them into folders.
+        """
+        step = f"{self.path}/{version:010d}"
+        write_note(self.spark, f"{step}.carried", json.dumps(carried or {}))
+        rows = self._sorted(rows.select(*self.schema.names, *partition_by))
+        write_parquet(rows, f"{step}.full", partition_by)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Let each of ``rows``, one per key, take the place of all stored rows with its key."""
         if sum(not step.is_full for step in self._steps(version - 1)) >= self.max_changes:
             self.compact(version - 1)
         changes = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION))
-        write_parquet(changes, f"{self.path}/{version:010d}.changes")
+        write_parquet(self._sorted(changes), f"{self.path}/{version:010d}.changes")
 
     def compact(self, version: int | None = None) -> None:
-        """Fold the changes up to a version into a full copy, which reads without a join."""
+        """Fold the changes up to a version into a full copy, which reads without a join.
+
+        Only the files that hold a changed key are rewritten, and they come out as ranges of keys.
+        """
         steps = self._steps(version)
-        if steps and not steps[0].is_full:
-            self.replace(self.read(version), steps[0].version)
+        if not steps or steps[0].is_full:
+            return
+        (full, changes), carried = self._parts(version), self.files(version)
+        if full is not None:
+            keys = narrowed(full.select(*self.keys, "_metadata.file_name"), changes, self.keys)
+            hit = lookup(keys, changes.select(*self.keys), self.keys, "semi", null_safe=True)
+            names = {name for (name,) in hit.select("file_name").distinct().collect()}
+            touched = [file for file in carried if file.rpartition("/")[2] in names]
+            full = self._read([f"{self.path}/{file}" for file in touched])
+            carried = {file: carried[file] for file in carried.keys() - touched}
+        # The second column lets a range end amid the rows of one key.
+        rows = self._merged(full, changes).withColumn("_from", F.spark_partition_id())
+        self.replace(rows.repartitionByRange(*self.keys, "_from"), steps[0].version, carried)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version; by default the newest."""
-        full, changes = self._parts(version)
-        if changes is None:
-            return empty_table(self.spark, self.schema) if full is None else full
-        changed = latest(changes, self.keys, [_VERSION]).drop(_VERSION)
-        if full is None:
-            return changed
-        kept = lookup(full, changes.select(*self.keys), self.keys, "anti", null_safe=True)
-        return kept.unionByName(changed)
+        return self._merged(*self._parts(version))
 
     def read_unmerged(self, version: int | None = None) -> DataFrame:
         """The current rows together with some that they replaced. Needs no join or shuffle."""
-        folders = [step.folder for step in self._steps(version)]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read([path for step in self._steps(version) for path in self._paths(step)])
+
+    def files(self, version: int | None = None) -> dict[str, int]:
+        """The bytes of each file of a version's full copy, by its path within the table."""
+        files = {}
+        for step in filter(lambda step: step.is_full, self._steps(version)):
+            own, name = parquet_files(self.spark, step.folder), step.folder.rpartition("/")[2]
+            files = self._carried(step) | {f"{name}/{file}": size for file, size in own.items()}
+        return files
 
     def superseded_folders(self) -> list[str]:
         """Folders that the two newest versions don't need, for a retention job to remove."""
         needed = self._steps(self.last_version() - 1)
         oldest = needed[-1].folder if needed else ""
-        return [step.folder for step in self._listing() if step.folder < oldest]
+        carried = {file for step in (*needed, *self._steps()) for file in self._carried(step)}
+        in_use = {f"{self.path}/{file.partition('/')[0]}" for file in carried}
+        older = [step.folder for step in self._listing() if step.folder < oldest]
+        return [folder for folder in older if folder not in in_use]
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys) if self.keys else rows
+
+    def _carried(self, step: _Step) -> dict[str, int]:
+        note = step.is_full and read_note(self.spark, f"{self.path}/{step.version:010d}.carried")
+        return json.loads(note or "{}")
+
+    def _paths(self, step: _Step) -> list[str]:
+        return [step.folder, *(f"{self.path}/{file}" for file in self._carried(step))]
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(self, full: DataFrame | None, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return empty_table(self.spark, self.schema) if full is None else full
+        changed = latest(changes, self.keys, [_VERSION]).drop(_VERSION)
+        if full is None:
+            return changed
+        kept = lookup(full, changes.select(*self.keys), self.keys, "anti", null_safe=True)
+        return kept.unionByName(changed)
 
     def _listing(self) -> list[_Step]:
         matches = map(_STEP_FOLDER.fullmatch, children(self.spark, self.path))
@@ -107,9 +163,9 @@ class VersionedTable:
     def _parts(self, version: int | None) -> tuple[DataFrame | None, DataFrame | None]:
         steps = self._steps(version)
         with_version = StructType([*self.schema, StructField(_VERSION, LongType())])
-        full = [step.folder for step in steps if step.is_full]
+        full = [path for step in steps if step.is_full for path in self._paths(step)]
         changes = [step.folder for step in steps if not step.is_full]
         return (
-            self.spark.read.schema(self.schema).parquet(*full) if full else None,
+            self._read(full) if full else None,
             self.spark.read.schema(with_version).parquet(*changes) if changes else None,
         )

@@ -15,10 +15,10 @@ def stop_at_write(module: ModuleType, folder_ending: str) -> Iterator[None]:
     """Fail a module's Parquet writes to folders with this ending, and let the others pass."""
     write = module.write_parquet
 
-    def write_or_stop(frame, path):
+    def write_or_stop(frame, path, *layout):
         if path.endswith(folder_ending):
             raise Stopped(path)
-        return write(frame, path)
+        return write(frame, path, *layout)
 
     with patch.object(module, "write_parquet", write_or_stop):
         yield
