@@ -30,7 +30,7 @@ _DIMENSION_NAMES = tuple(dimension.name for dimension in DIMENSIONS)
 
 def validate(incidents: DataFrame, path: str) -> Screened:
     """Store the rows that pass every rule, and quarantine the rest with their ``failed_rules``."""
-    repeated = _repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
+    repeated = repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
     failed = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _rules().items()))
     judged = (
         lookup(with_day(incidents), repeated, ["case_id"])
@@ -58,7 +58,7 @@ def repeated_cases(incidents: DataFrame) -> DataFrame:
 
     The repeated numbers are found from that column alone, so only their rows are compared.
     """
-    rows = lookup(incidents, _repeated_ids(incidents), ["case_id"], "semi")
+    rows = lookup(incidents, repeated_ids(incidents), ["case_id"], "semi")
     differing = ", ".join(
         f"if(min({c}) <> max({c}) OR count({c}) BETWEEN 1 AND count(*) - 1, '{c}', NULL)"
         for c in incidents.columns
@@ -79,15 +79,16 @@ def duplicate_filings(incidents: DataFrame) -> DataFrame:
     """Incidents that stand under several case numbers, and so count twice in every report.
 
     Rows are taken for one incident if they agree in day, exact point, offence, premises and victim.
+    There is a row for each of its case numbers, with that number's ``n_rows``.
     """
     known = with_day(incidents).dropna(subset=["case_id", "crime_code", "date"])
-    placed = known.where(is_located())
-    first, last = F.min("case_id"), F.max("case_id")
-    return (
-        placed.groupBy(*INCIDENT_IDENTITY)
-        .agg(first.alias("first_case_id"), last.alias("last_case_id"), F.count("*").alias("n_rows"))
-        .where("first_case_id < last_case_id")
-    )
+    placed = stage(known.where(is_located()).select(*INCIDENT_IDENTITY, "case_id"))
+    ends = F.min("case_id").alias("first_case_id"), F.max("case_id").alias("last")
+    twice = placed.groupBy(*INCIDENT_IDENTITY).agg(*ends).where("first_case_id < last").drop("last")
+    rows = lookup(placed, stage(twice), INCIDENT_IDENTITY, "inner", null_safe=True)
+    filings = stage(count_by(rows, *rows.columns).withColumnRenamed("n", "n_rows"))
+    sizes = count_by(filings, *INCIDENT_IDENTITY).withColumnRenamed("n", "n_cases")
+    return lookup(filings, sizes, INCIDENT_IDENTITY, null_safe=True)
 
 
 def declared_keys(incidents: DataFrame) -> DataFrame:
@@ -174,7 +175,8 @@ def lookup_audit(incidents: DataFrame) -> DataFrame:
     return with_every(audit, "dimension", _DIMENSION_NAMES).fillna(0)
 
 
-def _repeated_ids(incidents: DataFrame) -> DataFrame:
+def repeated_ids(incidents: DataFrame) -> DataFrame:
+    """The case numbers in several rows, found from that column alone. The result is staged."""
     counts = count_by(incidents.where("case_id IS NOT NULL"), "case_id")
     return stage(counts.where("n > 1").select("case_id"))
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from casemart.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, LABEL_COLUMNS, Dimension
 from casemart.operators.counting import count_by, most_frequent
-from casemart.operators.joins import lookup_all
+from casemart.operators.joins import lookup, lookup_all
 from casemart.operators.ordering import numbered
+from casemart.plans.integrity import repeated_ids
 from casemart.plans.publishing import folder_of
 from casemart.plans.star import code_dimensions, dimension_entries, fact_rows
 from casemart.session import concurrently
@@ -31,13 +32,16 @@ def conformed_dimensions(incidents: DataFrame) -> DataFrame:
 def one_row_per_case(incidents: DataFrame) -> DataFrame:
     """The fullest fact row of each case number, taken whole, and the case's number of rows.
 
-    Ties go to the least row, column by column with nulls last, so input order plays no part.
+    Ties go to the least row, column by column with nulls last, so input order plays no part. Only
+    the rows of repeated case numbers are shuffled.
     """
     columns = [column for column in FACT_COLUMNS if column != "case_id"]
     nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
     nulls_last = ", ".join(f"{column} IS NULL, {column}" for column in columns)
-    return (
-        fact_rows(incidents.where("case_id IS NOT NULL"))
+    numbered_rows, repeated = incidents.where("case_id IS NOT NULL"), repeated_ids(incidents)
+    single = fact_rows(lookup(numbered_rows, repeated, ["case_id"], "anti"))
+    return single.selectExpr("*", "1L AS n_rows").union(
+        fact_rows(lookup(numbered_rows, repeated, ["case_id"], "semi"))
         .selectExpr("case_id", f"struct({nulls}, {nulls_last}) AS entry")
         .groupBy("case_id")
         .agg(F.min("entry").alias("best"), F.count("*").alias("n_rows"))

@@ -3,12 +3,15 @@
 Rows are counted per map cell first, so a busy place is one row and incidents are never paired.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.geo import CELL, POINT, grid_cell, is_located
 from casemart.operators.components import connected_components, follow_roots
-from casemart.operators.counting import count_by, most_frequent, sum_by, total
+from casemart.operators.counting import count_by, most_frequent, total
 from casemart.operators.joins import lookup
 from casemart.operators.skew import heavy_hitters
 from casemart.plans.star import with_day
@@ -35,34 +38,56 @@ def frequent_locations(incidents: DataFrame, one_in: int = 1000) -> DataFrame:
     return heavy_hitters(incidents.where(is_located()), POINT, one_in)
 
 
-def repair_coordinates(
-    incidents: DataFrame, cells_per_degree: int = 10, one_in: int = 1000
-) -> DataFrame:
-    """The rows with swapped coordinates turned back, and other unusable ones made null.
+@dataclass(frozen=True)
+class Region:
+    """Where incidents are expected: the least and greatest latitude and longitude."""
+
+    latitudes: tuple[float, float] = (-90.0, 90.0)
+    longitudes: tuple[float, float] = (-180.0, 180.0)
+
+    def holds(self, point: tuple[str, str]) -> Column:
+        latitude, longitude = map(F.col, point)
+        inside = latitude.between(*self.latitudes) & longitude.between(*self.longitudes)
+        return is_located(point) & inside
 
-    ``coordinate_fault`` is 'missing', 'placeholder', 'swapped' or 'far_off', and null for a point
-    in the city. The city is the cells with one in ``one_in`` of the rows, and those touching them.
+
+def usual_region(incidents: DataFrame, deviations: int = 6, least_degrees: float = 0.25) -> Region:
+    """Some median deviations around the median point. Wrong points can't move it unless most are.
+
+    Rows are counted by hundredths of a degree, so what is collected is bounded by the globe.
     """
-    swapped = POINT[::-1]
+    cells = incidents.where(is_located()).withColumns(grid_cell(100))
+    counts = count_by(cells.unpivot([], list(CELL), "axis", "step"), "axis", "step").toPandas()
+
+    def extent(axis: str) -> tuple[float, float]:
+        steps, n = counts.loc[counts["axis"] == axis, ["step", "n"]].to_numpy().T
+        middle = np.quantile(steps, 0.5, weights=n, method="inverted_cdf")
+        deviation = np.quantile(abs(steps - middle), 0.5, weights=n, method="inverted_cdf")
+        reach = max(deviations * deviation, 100 * least_degrees)
+        return float(middle - reach) / 100, float(middle + reach + 1) / 100
 
-    def cell_of(point: tuple[str, str]) -> Column:
-        cell_y, cell_x = grid_cell(cells_per_degree, point).values()
-        return F.when(is_located(point), _cell_number(cells_per_degree, cell_y, cell_x))
+    return Region() if counts.empty else Region(*map(extent, CELL))
 
-    cells = incidents.where(is_located()).select(cell_of(POINT).alias("cell"))
-    busy = [found.cell for found in heavy_hitters(cells, ["cell"], one_in).collect()]
-    steps = [y * _row_length(cells_per_degree) + x for y in (-1, 0, 1) for x in (-1, 0, 1)]
-    city = sorted({cell + step for cell in busy for step in steps})
+
+def repair_coordinates(incidents: DataFrame, region: Region | None = None) -> DataFrame:
+    """The rows with swapped coordinates turned back, and those that name no place made null.
+
+    ``coordinate_fault`` is null inside the region, by default the :func:`usual_region`. It is
+    'swapped' if only the mirrored point lies there, and 'far_off' for any other place on the globe,
+    which keeps its value. 'missing', 'placeholder' and 'impossible' points become null.
+    """
+    region, swapped = region or usual_region(incidents), POINT[::-1]
     diagnosis = (
-        F.when(cell_of(POINT).isin(city), None)
-        .when(cell_of(swapped).isin(city), "swapped")
+        F.when(region.holds(POINT), None)
+        .when(region.holds(swapped), "swapped")
+        .when(is_located(), "far_off")
         .when(F.greatest(*(F.isnull(axis) | F.isnan(axis) for axis in POINT)), "missing")
         .when(F.expr("latitude = 0 AND longitude = 0"), "placeholder")
-        .otherwise("far_off")
+        .otherwise("impossible")
     )
-    fault = F.col("coordinate_fault")
+    is_swapped = F.col("coordinate_fault") == "swapped"
     mended = {
-        axis: F.when(fault.isNull(), F.col(axis)).when(fault == "swapped", F.col(other))
+        axis: F.when(is_swapped, F.col(other)).when(is_located(), F.col(axis))
         for axis, other in zip(POINT, swapped)
     }
     return incidents.withColumn("coordinate_fault", diagnosis).withColumns(mended)
@@ -97,19 +122,13 @@ def near_repeats(incidents: DataFrame, cells_per_degree: int = 1000, days: int =
     visits = count_by(_placed_in_time(incidents, cells_per_degree), *visit)
     by_day = Window.partitionBy("square", "crime_code").orderBy("day")
     day_before = F.max("day").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
-    repeats = (
+    return (
         _in_squares(visits, cells_per_degree)
         .withColumn("gap", F.col("day") - day_before)
-        .where(F.col("gap") <= days)
-        .select(*visit, "n")
-        .distinct()
+        .groupBy(*visit, "n")
+        .agg(F.min("gap").alias("gap"))
         .groupBy("crime_code")
-        .agg(F.sum("n").alias("n_repeats"))
-    )
-    return (
-        sum_by(visits, "crime_code")
-        .join(repeats, "crime_code", "left")
-        .fillna(0, ["n_repeats"])
+        .agg(total("n").alias("n"), total("n", F.col("gap") <= days).alias("n_repeats"))
         .withColumn("share", F.col("n_repeats") / F.col("n"))
     )
 
@@ -124,7 +143,9 @@ def incident_series(
     """
     node = _cell_number(cells_per_degree) * _DAYS_IN_CALENDAR + F.col("day")
     numbered = incidents.where("case_id IS NOT NULL")
-    rows = _placed_in_time(numbered, cells_per_degree).withColumn("series", node)
+    placed = _placed_in_time(numbered, cells_per_degree)
+    rows = stage(placed.select("case_id", "crime_code", *CELL, "date", "day"))
+    rows = rows.withColumn("series", node)
     visits = rows.select("crime_code", *CELL, "day", "series").distinct()
     by_day = Window.partitionBy("square", "crime_code").orderBy("day", "series")
     links = _in_squares(visits, cells_per_degree).select(
@@ -161,10 +182,9 @@ def _row_length(cells_per_degree: int) -> int:
     return 360 * cells_per_degree + 2
 
 
-def _cell_number(cells_per_degree: int, *cell: Column) -> Column:
-    """One number per cell, rising with y and then x. By default of ``cell_y`` and ``cell_x``."""
-    cell_y, cell_x = cell or map(F.col, CELL)
-    return cell_y.cast("long") * _row_length(cells_per_degree) + cell_x
+def _cell_number(cells_per_degree: int) -> Column:
+    """One number per cell, rising with ``cell_y`` and then ``cell_x``."""
+    return F.col("cell_y").cast("long") * _row_length(cells_per_degree) + F.col("cell_x")
 
 
 def _in_squares(cells: DataFrame, cells_per_degree: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Counts through time. Rows are counted first, so a window only ever spans the calendar."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import month_number, month_parts
@@ -58,14 +58,27 @@ def daily_spikes(
     )
 
 
+def active_period(counts: DataFrame) -> tuple[Column, Column]:
+    """The first and last day of the months with over a tenth as many area days as the fullest."""
+    months = counts.groupBy(month_number(F.col("date"))).agg(
+        F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    active = months.where(10 * F.col("n") > months.agg(F.max("n")).scalar())
+    first, last = active.agg(F.min("first"), F.max("last")).first()
+    return tuple(F.lit(day and day.isoformat()).cast("date") for day in (first, last))
+
+
 def reporting_gaps(incidents: DataFrame, min_expected: float = 20.0) -> DataFrame:
     """Stretches without any row from an area that are too long to be chance.
 
     ``expected`` is the number of rows that the area's daily mean would give for the stretch. An
-    area that starts late or falls silent before the data ends has a gap there too.
+    area that starts late or falls silent before the data ends has a gap there too. Only the
+    :func:`active_period` counts, so stray dates neither make gaps nor hide them.
     """
     counts = area_days(incidents)
-    span = counts.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    first, last = active_period(counts)
+    counts = counts.where(F.col("date").between(first, last))
+    span = F.struct(first.alias("first"), last.alias("last"))
     of_area = Window.partitionBy("area_code")
     neighbours = {
         "span": span,

@@ -90,7 +90,11 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORTING_GAPS_SQL = f"""
 WITH counts AS (SELECT area_code, date, count(*) AS n FROM {_AREA_DAYS} GROUP BY ALL),
-span AS (SELECT generate_series(min(date), max(date), INTERVAL 1 DAY)::date[] FROM counts),
+active AS (
+    FROM (SELECT date, count(*) OVER (PARTITION BY last_day(date)) AS in_month FROM counts)
+    QUALIFY 10 * in_month > max(in_month) OVER ()
+),
+span AS (SELECT generate_series(min(date), max(date), INTERVAL 1 DAY)::date[] FROM active),
 series AS (
     SELECT *, avg(coalesce(n, 0)) OVER (PARTITION BY area_code) AS mean,
         count(n) OVER (PARTITION BY area_code ORDER BY date) AS stretch

@@ -71,16 +71,18 @@ def repeated_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_cases(read_incidents(spark, data_dir))
 
 
+_IDENTITY = ", ".join(integrity.INCIDENT_IDENTITY)
+
 DUPLICATE_FILINGS_SQL = f"""
-SELECT {", ".join(integrity.INCIDENT_IDENTITY)},
-    min(case_id) AS first_case_id, max(case_id) AS last_case_id, count(case_id) AS n_rows
-FROM {DATED} WHERE {IS_LOCATED} AND date IS NOT NULL AND crime_code IS NOT NULL
-GROUP BY ALL HAVING count(DISTINCT case_id) > 1
+SELECT {_IDENTITY}, case_id, min(case_id) OVER incident AS first_case_id, count(*) AS n_rows,
+    count(*) OVER incident AS n_cases
+FROM {DATED} WHERE {IS_LOCATED} AND COLUMNS(['date', 'crime_code', 'case_id']) IS NOT NULL
+GROUP BY {_IDENTITY}, case_id WINDOW incident AS (PARTITION BY {_IDENTITY}) QUALIFY n_cases > 1
 """
 
 
 def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents that were filed under more than one case number."""
+    """Every case number of the incidents that were filed under more than one."""
     return integrity.duplicate_filings(read_incidents(spark, data_dir))
 
 

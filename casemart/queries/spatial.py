@@ -35,42 +35,52 @@ def grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.grid_counts(read_incidents(spark, data_dir))
 
 
-FREQUENT_LOCATIONS_SQL = f"""
+APPROX_FREQUENT_LOCATIONS_SQL = f"""
 SELECT latitude, longitude, count(*) AS n, sum(count(*)) OVER ()::bigint AS total
 FROM incidents WHERE {IS_LOCATED} GROUP BY latitude, longitude QUALIFY 1000 * n >= total
 """
 
 
-def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spots that hold at least 0.1% of the located incidents."""
     return spatial.frequent_locations(read_incidents(spark, data_dir))
 
 
+def _extent_sql(cell: str) -> str:
+    return f"""(
+        SELECT (middle - reach) / 100 AS low, (middle + reach + 1) / 100 AS high
+        FROM (
+            SELECT middle, greatest(6 * quantile_disc(abs({cell} - middle), 0.5), 25) AS reach
+            FROM (SELECT *, quantile_disc({cell}, 0.5) OVER () AS middle FROM {_gridded_sql(100)})
+            GROUP BY middle
+        )
+    )"""
+
+
+def _in_region_sql(y: str, x: str) -> str:
+    return f"""abs({y}) <= 90 AND {y} BETWEEN (SELECT low FROM ys) AND (SELECT high FROM ys)
+        AND abs({x}) <= 180 AND {x} BETWEEN (SELECT low FROM xs) AND (SELECT high FROM xs)"""
+
+
 COORDINATE_REPAIR_SQL = f"""
-WITH busy AS (
-    SELECT cell_y, cell_x FROM {_gridded_sql(10)} GROUP BY cell_y, cell_x
-    QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
-), city AS (
-    SELECT list(DISTINCT [cell_y + step // 3 - 1, cell_x + step % 3 - 1]::double[])
-    FROM (SELECT *, unnest(range(9)) AS step FROM busy)
-), judged AS (
-    SELECT *, [floor(latitude * 10), floor(longitude * 10)] AS cell,
+WITH ys AS {_extent_sql("cell_y")}, xs AS {_extent_sql("cell_x")}, judged AS (
+    SELECT *,
         CASE
             WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
                 THEN 'missing'
             WHEN latitude = 0 AND longitude = 0 THEN 'placeholder'
-            WHEN {IS_LOCATED} AND list_contains((FROM city), cell) THEN NULL
-            WHEN abs(latitude) <= 180 AND abs(longitude) <= 90
-                AND list_contains((FROM city), list_reverse(cell)) THEN 'swapped'
-            ELSE 'far_off'
+            WHEN {_in_region_sql("latitude", "longitude")} THEN NULL
+            WHEN {_in_region_sql("longitude", "latitude")} THEN 'swapped'
+            WHEN {IS_LOCATED} THEN 'far_off'
+            ELSE 'impossible'
         END AS fault
     FROM {DATED}
 )
 SELECT {FACT_LIST}, fault AS coordinate_fault
 FROM (
     SELECT * REPLACE (
-        CASE WHEN fault IS NULL THEN latitude WHEN fault = 'swapped' THEN longitude END AS latitude,
-        CASE WHEN fault IS NULL THEN longitude WHEN fault = 'swapped' THEN latitude END AS longitude
+        CASE WHEN fault = 'swapped' THEN longitude WHEN {IS_LOCATED} THEN latitude END AS latitude,
+        CASE WHEN fault = 'swapped' THEN latitude WHEN {IS_LOCATED} THEN longitude END AS longitude
     )
     FROM judged
 )
@@ -78,7 +88,7 @@ FROM (
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with only coordinates that are fit for a map, and the fault of the others."""
+    """The fact with swapped coordinates turned back, unusable ones null, and each row's fault."""
     repaired = spatial.repair_coordinates(read_incidents(spark, data_dir))
     return fact_rows(repaired, "coordinate_fault")
 

@@ -137,9 +137,10 @@ def test_stray_labels_are_told_apart_by_kind(spark):
     assert_rows(integrity.label_variants(incidents).select("label", "difference"), kinds.items())
 
 
-def test_silence_is_a_gap_only_in_a_busy_area(spark):
+@pytest.mark.parametrize("strays", [[], ["1900-01-01", "9999-12-31"]])
+def test_silence_is_a_gap_only_in_a_busy_area(spark, strays):
     days = [date(2022, 1, 1) + timedelta(step) for step in range(100)]
-    reported = {1: (days[:40] + days[60:]) * 2, 2: days[20:80] * 2, 3: [days[0], days[-1]]}
+    reported = {1: (days[:40] + days[60:]) * 2, 2: days[20:80] * 2, 3: [days[0], days[-1], *strays]}
     rows = [
         {"area_code": area, "date_occured": str(day)}
         for area, own_days in reported.items()
@@ -154,3 +155,14 @@ def test_silence_is_a_gap_only_in_a_busy_area(spark):
             (2, days[80], days[99], 20, 24.0),
         ],
     )
+
+
+def test_an_incident_under_three_case_numbers_gives_all_three(spark):
+    incident = {"date_occured": "2022-03-09", "crime_code": 1, "latitude": 5.0, "longitude": 6.0}
+    rows = [{**incident, "case_id": case_id} for case_id in (7, 5, 5, 6, None)]
+    rows += [{**incident, "case_id": 9, "victim_age": 30}] * 2
+
+    found = integrity.duplicate_filings(incidents_of(spark, rows))
+
+    columns = ("case_id", "n_rows", "first_case_id", "n_cases")
+    assert_rows(found.select(*columns), [(5, 2, 5, 3), (6, 1, 5, 3), (7, 1, 5, 3)])

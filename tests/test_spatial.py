@@ -98,20 +98,36 @@ def test_coordinates_are_judged_by_where_most_rows_lie(spark):
         (38.95, -141.45): (38.95, -141.45, None),
         (39.05, -141.35): (39.05, -141.35, None),
         (-141.45, 38.95): (38.95, -141.45, "swapped"),
-        (39.15, -141.45): (None, None, "far_off"),
-        (1e300, float("inf")): (None, None, "far_off"),
+        (41.15, -141.45): (41.15, -141.45, "far_off"),
+        (1e300, float("inf")): (None, None, "impossible"),
         (0.0, 0.0): (None, None, "placeholder"),
         (38.95, None): (None, None, "missing"),
     }
     points = [*outcomes, *[(38.95, -141.45)] * 20]
     incidents = incidents_of(spark, [{"latitude": y, "longitude": x} for y, x in points])
 
-    repaired = spatial.repair_coordinates(incidents, one_in=10)
+    repaired = spatial.repair_coordinates(incidents)
 
     found = repaired.select("latitude", "longitude", "coordinate_fault")
     assert_rows(found, map(outcomes.get, points), ordered=True)
 
 
+def test_spread_out_points_stay_and_swaps_that_look_valid_are_turned_back(spark):
+    points = [(35.5 + y / 40, 21.7 + x / 25) for y in range(200) for x in range(100)]
+    rows = [{"latitude": y, "longitude": x} for y, x in [*points, *[(23.73, 37.98)] * 200]]
+
+    repaired = spatial.repair_coordinates(incidents_of(spark, rows))
+
+    expected = [*((*point, None) for point in points), *[(37.98, 23.73, "swapped")] * 200]
+    assert_rows(repaired.select("latitude", "longitude", "coordinate_fault"), expected)
+
+
+def test_a_given_region_overrules_the_majority(spark):
+    incidents = incidents_of(spark, [{"latitude": 23.7, "longitude": 38.0}])
+    repaired = spatial.repair_coordinates(incidents, spatial.Region((37, 39), (23, 24)))
+    assert_rows(repaired.select("latitude", "coordinate_fault"), [(38.0, "swapped")])
+
+
 def test_the_map_does_not_wrap_around(spark):
     rows = [{**incident(day, day, north=day), "longitude": 180.0 * (-1) ** day} for day in range(4)]
     assert spatial.near_repeats(incidents_of(spark, rows)).first().n_repeats == 0
