@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.model import CODE_COLUMNS, TABLE_KEYS
+from casemart.model import CODE_COLUMNS, EXPORT_HEADERS, INCIDENT_COLUMNS, TABLE_KEYS
 from casemart.operators.counting import count_by, rank_within
-from casemart.operators.reshaping import stack_as_text, union_all, with_every
+from casemart.operators.reshaping import small_table, stack_as_text, union_all, with_every
 from casemart.plans.star import with_month
-from casemart.sources.exports import STANDARD, Dialect, read_export
-from casemart.workspace import stage
+from casemart.sources.exports import STANDARD, Dialect, ExportReader, read_export, with_file_header
+from casemart.workspace import leaves_only_its_result, stage
 
 TOP_VALUES = 10
 
@@ -127,17 +127,29 @@ def monthly_completeness(incidents: DataFrame) -> DataFrame:
     )
 
 
-def check_raw_data(spark: SparkSession, input_path: str, dialect: Dialect = STANDARD) -> DataFrame:
-    """The :func:`findings` for a set of export files, which are parsed once."""
-    return findings(stage(read_export(spark, input_path, dialect)))
+def check_raw_data(
+    spark: SparkSession,
+    input_path: str,
+    dialect: Dialect = STANDARD,
+    reader: ExportReader = read_export,
+) -> DataFrame:
+    """The :func:`findings` for a set of export files, and their ``unexpected`` columns."""
+    dialect = with_file_header(spark, input_path, dialect)
+    found = findings(reader(spark, input_path, dialect).select(*INCIDENT_COLUMNS))
+    others = [name for name in dialect.field_names if name not in EXPORT_HEADERS.values()]
+    unexpected = [("unexpected", name) for name in others]
+    return union_all([found, small_table(spark, unexpected, "section string, column_name string")])
 
 
+@leaves_only_its_result
 def findings(incidents: DataFrame) -> DataFrame:
     """A first look at an extract in one table, by ``section``.
 
     ``rows`` and ``non_null`` give its size, ``distinct`` the number of case numbers and codes,
     ``domain`` every code, ``top`` the most frequent codes and ``chart`` the counts worth drawing.
+    The extract is read once.
     """
+    incidents = stage(incidents)
     profile = stage(table_profile(incidents))
     counts = stage(frequencies(incidents, CODE_COLUMNS))
     cases = incidents.selectExpr("'case_id' AS column_name", "count(DISTINCT case_id) AS n")

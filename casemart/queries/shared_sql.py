@@ -52,6 +52,34 @@ def labelled(*dimensions: Dimension, table: str = "incidents") -> str:
     return f"(FROM (SELECT {FACT_LIST}, date, year, month FROM {dated(table)}) {joins})"
 
 
+def five_reports(descent_total: str, sex_total: str) -> str:
+    """The standard reports in one table, over tables named like the star's."""
+    return f"""(
+        SELECT 'case_per_area_premis' AS report, area AS label_1, premis_description AS label_2,
+            NULL::text AS label_3, count(*) AS n
+        FROM fact_cases LEFT JOIN dim_area USING (area_code)
+        LEFT JOIN dim_premis USING (premis_code) GROUP BY 2, 3
+        UNION ALL (
+            SELECT 'top10_crimes', crime_description, NULL, NULL, count(*)
+            FROM fact_cases LEFT JOIN dim_crime USING (crime_code)
+            GROUP BY 2 ORDER BY 5 DESC, 2 NULLS FIRST LIMIT 10
+        )
+        UNION ALL
+        SELECT 'cases_per_year', (date_key // 10000)::text, (date_key // 100 % 100)::text, NULL,
+            count(*)
+        FROM fact_cases GROUP BY 2, 3
+        UNION ALL
+        SELECT 'crime_cases_status', crime_description, case_status_description, NULL, count(*)
+        FROM fact_cases LEFT JOIN dim_crime USING (crime_code)
+        LEFT JOIN dim_status USING (case_status_code) GROUP BY 2, 3
+        UNION ALL
+        SELECT 'victim_sex_age', coalesce(victim_descent, '{descent_total}'),
+            coalesce(victim_sex, '{sex_total}'), coalesce(victim_age::text, 'Total Age'), count(*)
+        FROM fact_cases LEFT JOIN dim_descent USING (victim_descent_code)
+        GROUP BY ROLLUP (victim_descent, victim_sex, victim_age) HAVING count(*) > 0
+    )"""
+
+
 def entries(table: str) -> str:
     """A table's rows once per dimension, with that dimension's code and label."""
     return union_of(
@@ -88,16 +116,21 @@ def typed(column: str) -> str:
     return f"CASE WHEN regexp_full_match({column}, '{shape}') THEN try_cast({column} AS {kind}) END"
 
 
+def split_line(line: str) -> str:
+    """A line's fields as a list, with quoting undone and empty ones null."""
+    return rf"""[
+        nullif(if(f[1] = '"', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
+        FOR f IN regexp_extract_all({line} || ';', '({QUOTED}|[^;]*);', 1)
+    ]"""
+
+
 DATED = dated("incidents")
 
-FIELDS = rf"""(
+FIELDS = f"""(
     SELECT * EXCLUDE (fields), len(fields) AS n_fields,
         {", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(SQL_TYPES, 1))}
     FROM (
-        SELECT *, [
-            nullif(if(f[1] = '"', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
-            FOR f IN regexp_extract_all(line_text || ';', '({QUOTED}|[^;]*);', 1)
-        ] AS fields
+        SELECT *, {split_line("line_text")} AS fields
         FROM incident_lines
         WHERE trim(line_text, ' ') <> '' AND NOT starts_with(line_text, 'CaseID;')
     )

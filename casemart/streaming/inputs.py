@@ -8,7 +8,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from casemart.session import task_count
-from casemart.sources.exports import RESTORED, STANDARD, Dialect, parse_lines, restore_export
+from casemart.sources.exports import (
+    RESTORED,
+    STANDARD,
+    Dialect,
+    checked_lines,
+    parse_lines,
+    restore_export,
+)
 from casemart.sources.tables import read_line_archive, read_table, table_path
 from casemart.workspace import new_folder
 
@@ -23,7 +30,7 @@ def watch_export(
 ) -> DataFrame:
     """The incident rows of export files, as they arrive in a folder."""
     lines = _reader(spark, files_per_batch).text(folder, lineSep=dialect.line_end)
-    return parse_lines(lines.toDF("line_text"), dialect)
+    return parse_lines(checked_lines(lines, dialect), dialect)
 
 
 def watch_parquet(

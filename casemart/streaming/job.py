@@ -108,7 +108,8 @@ class BoundedAggregateJob(AggregateJob):
         """The table's rows, given all groups so far."""
 
     def settings(self) -> dict[str, str]:
-        return {_PARTITIONS: str(FEW_PARTITIONS)}
+        """Few state partitions, unless the session says otherwise."""
+        return {_PARTITIONS: self.spark.conf.get(_PARTITIONS, None) or str(FEW_PARTITIONS)}
 
     def write(self, groups: DataFrame, version: int) -> None:
         self.table.replace(self.present(groups), version)

@@ -5,7 +5,16 @@ from datetime import date
 import pytest
 
 from casemart.model import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from casemart.plans.loading import infer_types, load_strictly, read_repaired, repair_lines
+from casemart.plans.columns import profile_files, profile_typed
+from casemart.plans.loading import (
+    infer_types,
+    load_inferred,
+    load_strictly,
+    read_inferred,
+    read_repaired,
+    repair_lines,
+)
+from casemart.plans.profiling import check_raw_data
 from casemart.plans.publishing import run_star_etl
 from casemart.sources.exports import (
     RESTORED,
@@ -13,7 +22,6 @@ from casemart.sources.exports import (
     data_lines,
     parse_lines,
     read_export,
-    read_inferred,
     restore_export,
     split_fields,
 )
@@ -72,6 +80,62 @@ def test_a_wrong_header_is_refused(spark, tmp_path, header):
         read_export(spark, write_export(tmp_path / "a.csv", SIX_LINES, header))
 
 
+@pytest.mark.parametrize("reader", [read_export, read_repaired, read_inferred])
+def test_a_later_file_with_another_order_is_refused_by_name(spark, tmp_path, reader):
+    write_export(tmp_path / "first.csv", SIX_LINES)
+    write_export(tmp_path / "odd.csv", SIX_LINES[:1], ";".join(sorted(HEADER.split(";"))))
+
+    with pytest.raises(Exception, match="The header of odd.csv is not that of the load"):
+        reader(spark, str(tmp_path)).count()
+
+
+def test_a_quoted_header_is_never_a_row(spark, tmp_path):
+    quoted = ";".join(f'"{name}"' for name in HEADER.split(";"))
+    write_export(tmp_path / "a.csv", [*SIX_LINES[:5], quoted, "\ufeff" + HEADER])
+    write_export(tmp_path / "b.csv", SIX_LINES[5:], quoted)
+
+    assert_rows(read_export(spark, str(tmp_path)), rows_of(parse_lines(lines_of(spark, SIX_LINES))))
+
+
+def test_the_check_names_columns_beyond_the_expected_ones(spark, tmp_path):
+    found = check_raw_data(spark, write_export(tmp_path / "a.csv", SIX_LINES, f"{HEADER};Remark"))
+    assert_rows(found.where("section = 'unexpected'"), [("unexpected", "Remark", None, None)])
+
+
+def test_each_file_is_profiled_by_its_own_header(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 16)
+    write_export(tmp_path / "a.csv", ["1;x", "", "CaseID;Note", "2;x;", "03"], "CaseID;Note")
+    write_export(tmp_path / "b.csv", ["y;1.5;2022-03-09"], '"Note";CaseID;Note;Unused')
+
+    assert_rows(
+        profile_files(spark, str(tmp_path)),
+        [
+            ("CaseID", True, 2, 4, 4, 4, "double"),
+            ("Note", False, 2, 4, 3, 2, "string"),
+            ("_c2", False, 2, 4, 1, 1, "date"),
+            ("Unused", False, 1, 4, 0, 0, "string"),
+        ],
+    )
+
+
+def test_inferred_values_are_distinct_by_their_type(spark, tmp_path):
+    texts = [
+        line(case_id="05", date_occured="2022-03-09", area="05", latitude="-0.0"),
+        line(case_id="5", date_occured="2022-03-09T00:00:00", area="NA", latitude="0"),
+    ]
+    stored = load_inferred(spark, write_export(tmp_path / "a.csv", texts), str(tmp_path / "out"))
+
+    assert_rows(
+        profile_typed(stored).where("non_null > 0"),
+        [
+            ("case_id", 1, "int", 2, 2, 1, 5.0, 5.0),
+            ("date_occured", 2, "timestamp", 2, 2, 1, None, None),
+            ("area", 4, "string", 2, 2, 2, None, None),
+            ("latitude", 17, "double", 2, 2, 1, 0.0, 0.0),
+        ],
+    )
+
+
 def test_separator_null_marker_and_escape_can_be_chosen(spark, tmp_path):
     dialect = Dialect(separator="|", null_marker="NA", escape='"')
     text = line(case_id="1", date_occured="NA", area='"a ""b""; c"', weapon='""')
@@ -121,7 +185,7 @@ def test_each_reader_feeds_the_whole_job(spark, tmp_path, reader, premis_code, l
 
     run_star_etl(spark, export, str(tmp_path / "out"), reader=reader, single_files=True)
 
-    fact = spark.table("global_temp.fact_cases").select("DateKey", "PremisCode", "latitude")
+    fact = spark.table("global_temp.fact_cases").select("date_key", "premis_code", "latitude")
     assert_rows(fact, [(20220309, premis_code, latitude)])
 
 

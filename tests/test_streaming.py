@@ -16,7 +16,7 @@ from casemart.streaming.inputs import replay_export, replay_table, watch_export
 from casemart.streaming.job import STATE_ON_DISK
 from casemart.workspace import CHECKPOINT_SETTING
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import SIX_LINES, write_export
+from tests.samples import HEADER, SIX_LINES, write_export
 from tests.stopping import Stopped, stop_at_write
 
 
@@ -121,6 +121,22 @@ def test_a_label_that_arrives_late_takes_its_codes_earlier_rows(spark, tmp_path)
     assert_rows(job.read(), [(1, "LARCENY", 3), (2, "THEFT", 3)])
 
 
+def test_a_stream_checks_the_header_of_every_file(spark, tmp_path):
+    job, inbox, names = TopCrimes(spark, str(tmp_path / "out")), tmp_path / "inbox", HEADER.split(";")
+    write_export(inbox / "quoted.csv", SIX_LINES[:1], ";".join(f'"{name}"' for name in names))
+    job.catch_up(watch_export(spark, str(inbox)))
+
+    write_export(inbox / "odd.csv", SIX_LINES[:1], ";".join(sorted(names)))
+    with pytest.raises(StreamingQueryException, match="The header of odd.csv"):
+        job.catch_up(watch_export(spark, str(inbox)))
+    assert_rows(job.read(), [(1, "THEFT", 1)])
+
+
+def test_the_sessions_partitions_win(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 3)
+    assert TopCrimes(spark, str(tmp_path)).settings() == {"spark.sql.shuffle.partitions": "3"}
+
+
 def test_a_file_is_read_however_old_its_time_stamp(spark, tmp_path):
     job, inbox = TopCrimes(spark, str(tmp_path / "out")), tmp_path / "inbox"
     write_export(inbox / "a.csv", SIX_LINES[:1])
