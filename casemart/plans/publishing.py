@@ -1,13 +1,15 @@
 """The jobs that build the star and its reports and deliver them as folders and views."""
 
+import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.folders import is_complete, read_note, write_note
 from casemart.model import FACT_COLUMNS, STAR_TABLES, TABLE_HEADERS, schema_of
 from casemart.operators.counting import total
-from casemart.operators.reshaping import union_all
+from casemart.operators.reshaping import small_table, union_all
 from casemart.plans.reports import REPORT_GRAINS, standard_reports, with_display_headers
 from casemart.plans.star import Star, fact_rows, prepare_star, with_day, with_month
 from casemart.session import concurrently
@@ -15,11 +17,14 @@ from casemart.sources.exports import STANDARD, Dialect, ExportReader, read_expor
 from casemart.sources.releases import Releases
 from casemart.sources.sinks import read_csv, write_csv, write_parquet
 from casemart.sources.tables import read_extract
-from casemart.sources.views import register_global_views, register_session_views
-from casemart.workspace import stage
+from casemart.sources.views import quoted, register_statement
+from casemart.workspace import short_lived_workspace, stage
 
 _REPORT_FIELDS = ("field_1", "field_2", "field_3", "field_4")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Beside a table's text files, this one holds the header and type of each column.
+_COLUMNS_NOTE = "_columns.json"
+_COLUMN_OF_HEADER = {header: column for column, header in TABLE_HEADERS.items()}
 
 
 def folder_of(table: str) -> str:
@@ -38,19 +43,19 @@ def run_star_etl(
     single_files: bool = False,
 ) -> DataFrame:
     """The whole job: parse export files, once, and :func:`publish_star` from them."""
-    incidents = with_day(reader(spark, input_path, dialect), date_format)
-    return publish_star(stage(incidents), output, single_files=single_files)
+    with short_lived_workspace(spark):
+        incidents = with_day(reader(spark, input_path, dialect), date_format)
+        return publish_star(stage(incidents), output, single_files=single_files)
 
 
 def publish_star(incidents: DataFrame, output: str, *, single_files: bool = False) -> DataFrame:
-    """Deliver eight tables and five reports as text files and views. Returns the :func:`manifest`.
+    """Deliver eight tables and five reports as text files and views. Returns their manifest.
 
     One scan writes the fact, and one more yields the dimensions and the counts behind all reports.
     """
     star = prepare_star(incidents, REPORT_GRAINS)
     tables = {**display_tables(star), **display_reports(star)}
-    publish_tables(tables, output, single_files=single_files)
-    return manifest(tables, output)
+    return publish_tables(tables, output, single_files=single_files)
 
 
 def publish_reports(star: Star, output: str) -> dict[str, DataFrame]:
@@ -73,36 +78,26 @@ def display_reports(star: Star) -> dict[str, DataFrame]:
 
 def publish_tables(
     tables: Mapping[str, DataFrame], output: str, *, single_files: bool = False
-) -> None:
-    """Write tables as comma-separated text and register them as global views, replacing both.
+) -> DataFrame:
+    """Write tables as comma-separated text and register the written folders as views.
 
     A report becomes one file in its own order. The star's tables are written in parallel, unless a
-    small extract is wanted in ``single_files``.
+    small extract is wanted in ``single_files``. Returns a manifest with the rows of each folder
+    and the sum of each report's counts, both taken during the write.
     """
     spark = next(iter(tables.values())).sparkSession
 
-    def write(name: str) -> None:
-        as_one = single_files or _is_report(name)
-        write_csv(tables[name], f"{output}/{folder_of(name)}", single_file=as_one)
-
-    concurrently(spark, write, tables)
-    register_global_views(tables)
-
-
-def manifest(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """What the tables' folders hold: their rows and, for a report, the sum of its counts."""
+    def write(name: str) -> tuple:
+        table, folder, written = tables[name], f"{output}/{folder_of(name)}", Observation()
+        n_total = total(table[-1]) if _is_report(name) else F.lit(None).cast("long")
+        parts = table.coalesce(1) if single_files or _is_report(name) else table
+        write_csv(parts.observe(written, F.count("*").alias("rows"), n_total.alias("n")), folder)
+        write_note(spark, f"{folder}/{_COLUMNS_NOTE}", json.dumps(table.dtypes))
+        _register(spark, output, name)
+        return name, folder_of(name), written.get["rows"], written.get["n"]
 
-    def describe(name: str, table: DataFrame) -> DataFrame:
-        written = read_csv(table.sparkSession, f"{output}/{folder_of(name)}", table.schema)
-        n_total = total(written[-1]) if _is_report(name) else F.lit(None).cast("long")
-        return written.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(folder_of(name)).alias("folder"),
-            F.count("*").alias("row_count"),
-            n_total.alias("n_total"),
-        )
-
-    return union_all(describe(name, table) for name, table in tables.items())
+    schema = "table_name string, folder string, row_count long, n_total long"
+    return small_table(spark, concurrently(spark, write, tables), schema)
 
 
 def report_lines(spark: SparkSession, output: str, names: Iterable[str]) -> DataFrame:
@@ -125,21 +120,29 @@ def load_parquet_star(spark: SparkSession, input_path: str, output: str) -> Star
 
 def store_star(star: Star, output: str) -> Star:
     """Replace the Parquet tables under an output folder and their views; returns what is stored."""
-    tables = star.sorted_tables
+    spark, tables = star.fact.sparkSession, star.sorted_tables
 
     def write(name: str) -> DataFrame:
-        return write_parquet(tables[name], f"{output}/{folder_of(name)}")
+        stored = write_parquet(tables[name], f"{output}/{folder_of(name)}")
+        _register(spark, output, name)
+        return stored
 
-    stored = dict(zip(tables, concurrently(star.fact.sparkSession, write, tables)))
-    register_global_views(stored)
-    register_session_views(stored)
-    return Star.of(stored)
+    return Star.of(dict(zip(tables, concurrently(spark, write, tables))))
 
 
 def read_star(spark: SparkSession, output: str) -> Star:
-    """The star that :func:`store_star` wrote."""
-    folders = {name: f"{output}/{folder_of(name)}" for name in STAR_TABLES}
-    return Star.of({name: spark.read.parquet(folder) for name, folder in folders.items()})
+    """The star that is published under a folder now, as text or as Parquet."""
+    tables = concurrently(spark, lambda name: spark.sql(_scan(spark, output, name)), STAR_TABLES)
+    return Star.of(dict(zip(STAR_TABLES, tables)))
+
+
+def open_star(spark: SparkSession, output: str) -> None:
+    """Expose a published star as session views, which follow later loads of the same form."""
+
+    def register(name: str) -> None:
+        register_statement(spark, name, _scan(spark, output, name), shared=False)
+
+    concurrently(spark, register, STAR_TABLES)
 
 
 def star_releases(spark: SparkSession, path: str) -> Releases:
@@ -160,13 +163,16 @@ def republish_star(incidents: DataFrame, releases: Releases, release: str) -> No
 
 def store_fact_by_month(incidents: DataFrame, path: str) -> DataFrame:
     """Store the fact in a folder per year and month, with one more for rows without a day."""
-    return write_parquet(_monthly_fact(incidents), path, partition_by=("year", "month"))
+    return write_parquet(monthly_fact(incidents), path, partition_by=("year", "month"))
 
 
 def reload_month(incidents: DataFrame, path: str, year: int | None, month: int | None) -> None:
     """Replace one month of the stored fact, even by no rows. ``None`` twice means the undated."""
+    if year and "date" not in incidents.columns:
+        # The scan can apply this, and only the rows that pass have their dates parsed.
+        incidents = incidents.where(F.col("date_occured").contains(f"{year:04d}"))
     in_month = F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-    rows = _monthly_fact(with_month(incidents).where(in_month)).drop("year", "month")
+    rows = monthly_fact(with_month(incidents).where(in_month)).drop("year", "month")
     write_parquet(rows, f"{path}/year={year or _NULL_PARTITION}/month={month or _NULL_PARTITION}")
 
 
@@ -175,10 +181,36 @@ def read_fact_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema_of(*FACT_COLUMNS, "year", "month")).parquet(path)
 
 
-def _monthly_fact(incidents: DataFrame) -> DataFrame:
+def monthly_fact(incidents: DataFrame) -> DataFrame:
+    """The fact with ``year`` and ``month``, ready to be written by them."""
     # Rebalancing gathers a month into few files, yet splits a month too large for one task.
     return fact_rows(with_month(incidents), "year", "month").hint("rebalance", "year", "month")
 
 
+def _scan(spark: SparkSession, output: str, name: str) -> str:
+    """SQL that reads a published folder. The star's tables get the same columns in either form."""
+    folder = f"{output}/{folder_of(name)}"
+    columns = read_note(spark, f"{folder}/{_COLUMNS_NOTE}")
+    if columns is None:
+        if not is_complete(spark, folder):
+            raise FileNotFoundError(f"No whole table is published under {folder}")
+        return f"SELECT * FROM parquet.{quoted(folder)}"
+    names = {} if _is_report(name) else _COLUMN_OF_HEADER
+    typed = ", ".join(
+        f"CAST({quoted(header)} AS {kind}) AS {quoted(names.get(header, header))}"
+        for header, kind in json.loads(columns)
+    )
+    options = r"header = true, multiLine = true, lineSep = '\n'"
+    return f"SELECT {typed} FROM csv.{quoted(folder)} WITH ({options})"
+
+
+def _register(spark: SparkSession, output: str, name: str) -> None:
+    """Make a folder a global view and, if it is one of the star's tables, a session view too."""
+    statement = _scan(spark, output, name)
+    register_statement(spark, name, statement, shared=True)
+    if not _is_report(name):
+        register_statement(spark, name, statement, shared=False)
+
+
 def _is_report(table: str) -> bool:
     return not table.startswith(("dim_", "fact_"))

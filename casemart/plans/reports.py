@@ -3,21 +3,24 @@
 Reports group by label, so codes that share a label merge. Ties are broken by the labels.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.model import REPORT_HEADERS
 from casemart.operators.counting import cube_counts, label_nulls, rollup_counts, sum_by, top_k
+from casemart.operators.reshaping import union_all
 from casemart.plans.star import Star
 
-_BY_PLACE = ("area_code", "premis_code")
+BY_PLACE = ("area_code", "premis_code")
 _BY_CRIME = ("crime_code",)
 _BY_DAY = ("date_key",)
-_BY_OUTCOME = ("crime_code", "case_status_code")
+BY_OUTCOME = ("crime_code", "case_status_code")
 _BY_VICTIM = ("victim_descent_code", "victim_sex", "victim_age")
 
 # The counts that the standard reports start from; see ``prepare_star``.
-REPORT_GRAINS = (_BY_PLACE, _BY_CRIME, _BY_DAY, _BY_OUTCOME, _BY_VICTIM)
+REPORT_GRAINS = (BY_PLACE, _BY_CRIME, _BY_DAY, BY_OUTCOME, _BY_VICTIM)
 
 # What the victim report shows for a value that is totalled or missing.
 VICTIM_TOTAL_LABELS = {"victim_descent": "TOTAL", "victim_sex": "TOTAL", "victim_age": "Total Age"}
@@ -26,7 +29,7 @@ VICTIM_GROUPS = tuple(VICTIM_TOTAL_LABELS)
 
 def case_per_area_premis(star: Star) -> DataFrame:
     """Incidents per area and kind of premises, the busiest premises of each area first."""
-    counts = sum_by(star.labelled_counts(_BY_PLACE), "area", "premis_description")
+    counts = sum_by(star.labelled_counts(BY_PLACE), "area", "premis_description")
     return counts.orderBy("area", F.desc("n"), "premis_description")
 
 
@@ -43,7 +46,7 @@ def cases_per_year(star: Star) -> DataFrame:
 def crime_cases_status(star: Star) -> DataFrame:
     """Incidents per offence and case status."""
     labels = ("crime_description", "case_status_description")
-    return sum_by(star.labelled_counts(_BY_OUTCOME), *labels).orderBy(*labels)
+    return sum_by(star.labelled_counts(BY_OUTCOME), *labels).orderBy(*labels)
 
 
 def victim_sex_age(star: Star) -> DataFrame:
@@ -67,6 +70,18 @@ def standard_reports(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def in_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several reports: ``report``, its groups as text from ``label_1`` on, and ``n``."""
+
+    def as_text(name: str, report: DataFrame) -> DataFrame:
+        groups = enumerate(report.columns[:-1], 1)
+        labels = (f"string({group}) AS label_{place}" for place, group in groups)
+        return report.selectExpr(f"'{name}' AS report", *labels, "n")
+
+    rows = union_all(as_text(name, report) for name, report in reports.items())
+    return rows.select(*rows.drop("n").columns, "n")
+
+
 def with_display_headers(report: DataFrame) -> DataFrame:
     """A report under the headers that its readers see."""
     return report.withColumnsRenamed(REPORT_HEADERS)

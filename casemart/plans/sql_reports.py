@@ -3,9 +3,11 @@
 Like their DataFrame forms, they count the fact by its keys before they join the dimensions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from casemart.plans.publishing import open_star
 from casemart.plans.star import Star
+from casemart.session import concurrently
 from casemart.sources.views import register_session_views
 
 CASE_PER_AREA_PREMIS = """
@@ -28,11 +30,11 @@ ORDER BY n DESC, crime_description
 LIMIT 10
 """
 
+# The key spells out its day, so the calendar needn't be read.
 CASES_PER_YEAR = """
 WITH counts AS (SELECT date_key, count(*) AS n FROM fact_cases GROUP BY ALL)
-SELECT year, month, sum(n) AS n
+SELECT int(date_key div 10000) AS year, int(date_key div 100 % 100) AS month, sum(n) AS n
 FROM counts
-LEFT JOIN dim_date USING (date_key)
 GROUP BY ALL
 ORDER BY year, month
 """
@@ -79,3 +81,9 @@ def run_reports(star: Star, *names: str) -> list[DataFrame]:
     """Expose a star as session views, replacing earlier ones, and answer the named reports."""
     register_session_views(star.tables)
     return [star.fact.sparkSession.sql(REPORT_TEXTS[name]) for name in names]
+
+
+def run_published_reports(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """Open the star under a folder, whether text or Parquet, and answer all five reports."""
+    open_star(spark, output)
+    return dict(zip(REPORT_TEXTS, concurrently(spark, spark.sql, REPORT_TEXTS.values())))

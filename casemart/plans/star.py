@@ -24,6 +24,7 @@ from casemart.model import (
 from casemart.operators.counting import ColumnSet, count_by, count_sets
 from casemart.operators.joins import lookup_all
 from casemart.operators.reshaping import stack
+from casemart.workspace import stage
 
 DATE_COLUMNS = ("date", "date_key", "year", "month", "day", "day_of_week", "month_name", "quarter")
 
@@ -119,6 +120,11 @@ def build_star(incidents: DataFrame) -> Star:
     return Star(fact_rows(incidents), _DerivedDimensions(incidents))
 
 
+def stage_star(incidents: DataFrame) -> Star:
+    """A star over a stored copy, for which the input is scanned and its dates are parsed once."""
+    return build_star(stage(with_day(incidents).drop("date_occured")))
+
+
 def prepare_star(incidents: DataFrame, grains: Sequence[ColumnSet] = ()) -> Star:
     """A star whose dimensions, and counts at the given grains, are computed now in one scan."""
     members = [("date_key",), *(dimension.columns for dimension in DIMENSIONS)]

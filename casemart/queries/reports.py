@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from casemart.model import AREA, CRIME, DESCENT, PREMIS, STATUS, WEAPON
 from casemart.operators.counting import count_by, top_k
 from casemart.operators.ordering import numbered
-from casemart.operators.reshaping import union_all
 from casemart.plans import reports
 from casemart.plans.sql_reports import run_reports
-from casemart.plans.star import Star, build_star, prepare_star
+from casemart.plans.star import Star, build_star, stage_star
 from casemart.queries.shared_sql import DATED, labelled
 from casemart.sources.tables import read_incidents
 from casemart.workspace import stage
@@ -48,7 +47,7 @@ def top_ten_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_crimes(_star(spark, data_dir))
 
 
-def sql_top_ten_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_top10_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent offences, from SQL over session views."""
     return run_reports(_star(spark, data_dir), "top10_crimes")[0]
 
@@ -126,14 +125,8 @@ UNION ALL SELECT 'crime_cases_status', * FROM ({CRIME_CASES_STATUS_SQL})
 
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports without subtotals, from SQL over session views, in one table."""
-
-    def as_text(name: str, report: DataFrame) -> DataFrame:
-        groups = enumerate(report.columns[:-1], 1)
-        labels = (f"string({group}) AS label_{place}" for place, group in groups)
-        return report.selectExpr(f"'{name}' AS report", *labels, "n")
-
-    answers = run_reports(prepare_star(read_incidents(spark, data_dir)), *FLAT_REPORTS)
-    return union_all(map(as_text, FLAT_REPORTS, answers))
+    answers = run_reports(stage_star(read_incidents(spark, data_dir)), *FLAT_REPORTS)
+    return reports.in_one_table(dict(zip(FLAT_REPORTS, answers)))
 
 
 ROLLUP_COUNT_SQL = f"""

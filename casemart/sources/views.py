@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def register_session_views(tables: Mapping[str, DataFrame]) -> None:
@@ -15,3 +15,15 @@ def register_global_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose tables as ``global_temp.<name>`` to every session of the application."""
     for name, table in tables.items():
         table.createOrReplaceGlobalTempView(name)
+
+
+def register_statement(spark: SparkSession, name: str, statement: str, *, shared: bool) -> None:
+    """Expose a statement as a session view or, if ``shared``, a global one.
+
+    Unlike a frame, which keeps the files that it first saw, it is resolved anew each time it is read.
+    """
+    spark.sql(f"CREATE OR REPLACE {'GLOBAL' * shared} TEMP VIEW {quoted(name)} AS {statement}")
+
+
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -5,10 +5,12 @@ from pyspark.errors import AnalysisException
 
 from casemart.model import STAR_TABLES
 from casemart.plans import publishing
+from casemart.plans.sql_reports import REPORT_TEXTS, run_published_reports
 from casemart.plans.star import build_star
 from casemart.sources import releases as releases_module
-from casemart.sources.exports import parse_lines
-from tests.comparing import assert_rows
+from casemart.sources.exports import parse_lines, read_export
+from casemart.workspace import CHECKPOINT_SETTING, stage
+from tests.comparing import assert_rows, rows_of
 from tests.samples import SIX_LINES, incidents_of, lines_of, write_export
 from tests.stopping import Stopped, stop_at_write
 
@@ -51,6 +53,13 @@ def test_the_whole_job_replaces_earlier_folders_and_views(spark, tmp_path):
         '"ASSAULT, SIMPLE",2',
         "FRAUD,1",
     ]
+    assert {folder.name: lines_in(folder)[0] for folder in output.glob("Reports/*")} == {
+        "case_per_area_premis": "Area,Τύπος,Αριθμός_Περιστατικών",
+        "top10_crimes": "Είδος_Εγκλήματος,Αριθμός_Περιστατικών",
+        "cases_per_year": "Year,Month,Αριθμός_Περιστατικών",
+        "crime_cases_status": "Είδος_Εγκλήματος,Κατάσταση_Περιστατικού,Αριθμός_Περιστατικών",
+        "victim_sex_age": "Χώρα_Καταγωγής,Φύλο,Ηλικία,Αριθμός_Περιστατικών",
+    }
     other = spark.newSession()
     for folder, (rows, _) in found.items():
         assert other.table(f"global_temp.{Path(folder).name}").count() == rows
@@ -68,6 +77,41 @@ def test_a_stored_star_is_replaced_and_its_views_read_the_folders(spark, tmp_pat
         assert str(tmp_path) in spark.table(view).inputFiles()[0]
 
 
+def test_the_same_sql_serves_both_forms_and_outlasts_a_reload(spark, tmp_path):
+    def as_text(lines, output):
+        publishing.run_star_etl(spark, write_export(tmp_path / "a.csv", lines), output)
+
+    def as_parquet(lines, output):
+        incidents = read_export(spark, write_export(tmp_path / "a.csv", lines))
+        publishing.store_star(build_star(incidents), output)
+
+    answers, reader = [], spark.newSession()
+    for load in (as_text, as_parquet):
+        output = str(tmp_path / load.__name__)
+        load(SIX_LINES, output)
+        answers.append([rows_of(report) for report in run_published_reports(reader, output).values()])
+        publishing.publish_reports(publishing.read_star(spark, output), str(tmp_path / "reports"))
+        load(SIX_LINES[:1], output)
+        for session in (spark, reader):
+            assert_rows(session.sql(REPORT_TEXTS["top10_crimes"]), [("THEFT", 1)])
+
+    top = [("THEFT", 3), ("ASSAULT, SIMPLE", 2), ("FRAUD", 1)]
+    assert answers[0] == answers[1] and top in answers[0]
+    assert_rows(reader.table("global_temp.top10_crimes"), top, ordered=True)
+
+
+def test_the_whole_job_leaves_no_copy_of_its_input(spark, tmp_path):
+    stage(spark.range(1))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/*"))
+
+    export = write_export(tmp_path / "a.csv", SIX_LINES)
+    manifest = publishing.run_star_etl(spark, export, str(tmp_path / "out"))
+
+    assert set(shared.glob("*/*")) == before
+    assert not manifest.inputFiles()
+
+
 class TestReleases:
     @pytest.fixture
     def releases(self, spark, tmp_path):
