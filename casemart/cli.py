@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart import queries
 from casemart.model import FEED_SCHEMA
 from casemart.operators.counting import count_by
-from casemart.plans import integrity, loading, profiling, publishing
+from casemart.plans import columns, integrity, loading, profiling, publishing
+from casemart.plans.compaction import TARGET_BYTES, YearlyFact
 from casemart.plans.incremental import DimensionStore, FactStore, MonthlyReport
+from casemart.plans.refreshing import LiveStar
+from casemart.plans.reports import in_one_table
+from casemart.plans.sql_reports import run_published_reports
 from casemart.session import build_session
-from casemart.sources.exports import (
-    STANDARD,
-    Dialect,
-    read_export,
-    read_inferred,
-    read_lines,
-    with_file_header,
-)
+from casemart.sources.exports import STANDARD, Dialect, read_export, read_lines, with_file_header
 from casemart.sources.sinks import write_parquet
 from casemart.sources.tables import read_extract
 from casemart.streaming.feed import CaseState, CodeCheck, FeedArchive, MonthlyCounts
@@ -31,7 +28,11 @@ from casemart.streaming.inputs import watch_export, watch_parquet
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
-_READERS = {"declared": read_export, "repaired": loading.read_repaired, "inferred": read_inferred}
+_READERS = {
+    "declared": read_export,
+    "repaired": loading.read_repaired,
+    "inferred": loading.read_inferred,
+}
 _ROW_JOBS = {"star-load": StarLoad, "top-crimes": TopCrimes, "area-windows": AreaWindows}
 _FEED_JOBS = {"archive": FeedArchive, "case-state": CaseState, "monthly-counts": MonthlyCounts}
 
@@ -51,7 +52,18 @@ def etl(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
     """profile export files"""
-    return profiling.check_raw_data(spark, args.input, _dialect(args))
+    return profiling.check_raw_data(spark, args.input, _dialect(args), _READERS[args.types])
+
+
+def check_columns(spark: SparkSession, args: Arguments) -> DataFrame:
+    """profile every column that delimited files have, going by each file's own header"""
+    return columns.profile_files(spark, args.input, _dialect(args)).orderBy("is_expected", "column_name")
+
+
+def infer(spark: SparkSession, args: Arguments) -> DataFrame:
+    """store export files as a Parquet table, in the types that their values have"""
+    output = f"{args.output}/Inferred/incidents"
+    return columns.profile_typed(loading.load_inferred(spark, args.input, output, _dialect(args)))
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -75,10 +87,34 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
-    """deliver the reports from a star that 'load' stored"""
+    """deliver the reports from a star that 'etl' or 'load' stored"""
     publishing.publish_reports(publishing.read_star(spark, args.input), args.output)
 
 
+def answer(spark: SparkSession, args: Arguments) -> DataFrame:
+    """answer the five SQL reports from a star that 'etl' or 'load' stored"""
+    return in_one_table(run_published_reports(spark, args.input))
+
+
+def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """apply a delivery of the feed to a published star and its reports"""
+    star = LiveStar(spark, f"{args.output}/Live")
+    if args.extract and not star.releases.history():
+        star.load(read_extract(spark, args.extract))
+    star.refresh(spark.read.schema(FEED_SCHEMA).parquet(args.input))
+    return star.read()["top10_crimes"]
+
+
+def append(spark: SparkSession, args: Arguments) -> None:
+    """add a Parquet extract to a fact that is stored by months"""
+    YearlyFact(spark, args.output).append(read_extract(spark, args.input))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """merge the small files that 'append' left"""
+    YearlyFact(spark, args.input).compact(args.target_bytes)
+
+
 def republish(spark: SparkSession, args: Arguments) -> None:
     """publish a Parquet extract as a release of the star, or finish a stopped one"""
     releases = publishing.star_releases(spark, args.output)
@@ -166,11 +202,17 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     etl_command.add_argument("--types", choices=_READERS, default="declared")
     etl_command.add_argument("--date-format", help="a Spark pattern, if dates aren't ISO")
     etl_command.add_argument("--single-files", action="store_true", help="one file per table")
-    add_dialect(add(check))
+    add_dialect(add(check)).add_argument("--types", choices=_READERS, default="declared")
+    add_dialect(add(check_columns))
+    add_dialect(add(infer, "output"))
     add_dialect(add(quarantine, "output"))
     add(validate, "output")
     add(load, "output")
     add(report, "output")
+    add(answer)
+    add(refresh, "output").add_argument("--extract", metavar="PATH", help="needed the first time")
+    add(append, "output")
+    add(compact).add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     add(republish, "output").add_argument("--release", required=True, help="a name for the extract")
     add(merge, "output", "extract")
     add_dialect(add_stream(stream_rows)).add_argument("job", choices=_ROW_JOBS)

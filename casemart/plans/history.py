@@ -1,18 +1,29 @@
 """What the change feed tells about the past: label and status periods, and corrections."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import seconds_between
-from casemart.model import CODE_COLUMNS, INCIDENT_COLUMNS, VERSION_ORDER
-from casemart.operators.counting import count_by, sum_by
+from casemart.model import (
+    AREA,
+    CODE_COLUMNS,
+    CRIME,
+    INCIDENT_COLUMNS,
+    PREMIS,
+    STATUS,
+    VERSION_ORDER,
+)
+from casemart.operators.counting import count_by, count_sets, most_frequent, sum_by
 from casemart.operators.joins import lookup
 from casemart.operators.ordering import runs
 from casemart.operators.reshaping import stack
 from casemart.operators.versions import latest
 from casemart.plans.feed import case_versions, current_cases, standing
 from casemart.plans.profiling import drift, frequencies
-from casemart.plans.star import dimension_entries
+from casemart.plans.reports import BY_OUTCOME, BY_PLACE, case_per_area_premis, crime_cases_status
+from casemart.plans.star import Star, dimension_entries, fact_rows
 from casemart.workspace import stage
 
 
@@ -37,6 +48,28 @@ def label_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def reports_as_of(incidents: DataFrame, history: DataFrame, day: date) -> dict[str, DataFrame]:
+    """The area and the status report under the labels of a :func:`label_history` on one day.
+
+    A code that had none then takes its most used label in the extract, so every row counts once.
+    """
+    labelled, grains = (AREA, PREMIS, CRIME, STATUS), (BY_PLACE, BY_OUTCOME)
+    counts = count_sets(incidents, [*(dimension.columns for dimension in labelled), *grains])
+    valid = f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')"
+    history, dimensions = stage(history.where(valid)), {}
+    for dimension in labelled:
+        code, label = dimension.columns
+        usual = counts[dimension.columns].groupBy(code).agg(most_frequent(label).alias("usual"))
+        own = history.where(F.col("dimension") == dimension.name)
+        both = usual.join(own, F.col(code).cast("string") == F.col("code"), "left")
+        dimensions[dimension.table] = both.select(code, F.coalesce("label", "usual").alias(label))
+    star = Star(fact_rows(incidents), dimensions, counts)
+    return {
+        "case_per_area_premis": case_per_area_premis(star),
+        "crime_cases_status": crime_cases_status(star),
+    }
+
+
 def status_periods(feed: DataFrame) -> DataFrame:
     """The periods that each case spent in one status, or withdrawn."""
     status = F.when(~F.col("withdrawn"), F.col("case_status_code"))

@@ -1,11 +1,17 @@
 """The change feed: merging it into stored tables, and the history that it holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.model import CODE_COLUMNS, INCIDENT_COLUMNS
+from casemart.model import AREA, CODE_COLUMNS, CRIME, DIMENSIONS, INCIDENT_COLUMNS, PREMIS, STATUS
 from casemart.plans import history
 from casemart.plans.feed import split_deliveries
 from casemart.plans.incremental import DimensionStore, FactStore, MonthlyReport
+from casemart.plans.refreshing import LiveStar
+from casemart.plans.reports import in_one_table
+from casemart.plans.sql_reports import REPORT_TEXTS
+from casemart.queries.quality import CONFORMED_DIMENSIONS_SQL
 from casemart.queries.shared_sql import (
     CURRENT,
     DATED,
@@ -14,6 +20,7 @@ from casemart.queries.shared_sql import (
     code_counts,
     dated,
     entries,
+    five_reports,
     names,
     union_of,
 )
@@ -22,6 +29,7 @@ from casemart.sources.tables import read_feed, read_incidents
 from casemart.workspace import new_folder
 
 DELIVERIES = 2
+LABELS_AS_OF = date(2025, 3, 15)
 
 FACT_UPSERT_SQL = f"""
 SELECT {FACT_LIST}, NULL::bigint AS record_id FROM {DATED} ANTI JOIN incident_feed USING (case_id)
@@ -38,6 +46,29 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+_MERGED_DIMENSIONS = ", ".join(
+    f"""{d.table} AS (
+        SELECT {d.code}, {d.label} FROM incidents UNION SELECT {d.code}, {d.label} FROM {STANDING}
+    )"""
+    for d in DIMENSIONS
+)
+
+STAR_REFRESH_SQL = f"""
+WITH fact_cases AS MATERIALIZED ({FACT_UPSERT_SQL}), {_MERGED_DIMENSIONS}
+FROM {five_reports("TOTAL", "TOTAL")}
+"""
+
+
+def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star and its reports, and apply the feed by deliveries; the stored reports."""
+    star = LiveStar(spark, new_folder(spark, "output"))
+    star.load(read_incidents(spark, data_dir))
+    for delivery in split_deliveries(read_feed(spark, data_dir), DELIVERIES):
+        star.refresh(delivery)
+    stored = star.read()
+    return in_one_table({name: stored[name] for name in REPORT_TEXTS})
+
+
 DIMENSION_MERGE_SQL = f"""
 WITH kept AS (SELECT DISTINCT dimension, code, label FROM {entries("incidents")}),
     added AS (SELECT dimension, code, label FROM {entries(STANDING)} EXCEPT FROM kept)
@@ -103,6 +134,31 @@ def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LABELS_THEN = ", ".join(
+    f"(SELECT label FROM labels WHERE dimension = '{d.name}' AND code = {d.code}::text) AS {d.name}"
+    for d in (AREA, PREMIS, CRIME, STATUS)
+)
+
+REPORT_AS_OF_DAY_SQL = f"""
+WITH valid AS (
+    FROM ({DIMENSION_HISTORY_SQL})
+    WHERE valid_from <= '{LABELS_AS_OF}' AND (valid_to IS NULL OR valid_to > '{LABELS_AS_OF}')
+), labels AS MATERIALIZED (
+    SELECT dimension, code, coalesce(valid.label, usual.label) AS label
+    FROM ({CONFORMED_DIMENSIONS_SQL}) AS usual LEFT JOIN valid USING (dimension, code)
+), labelled AS (SELECT {_LABELS_THEN} FROM incidents)
+SELECT 'case_per_area_premis' AS report, area AS label_1, premis AS label_2, count(*) AS n
+FROM labelled GROUP BY 2, 3
+UNION ALL SELECT 'crime_cases_status', crime, status, count(*) FROM labelled GROUP BY 2, 3
+"""
+
+
+def report_as_of_day(spark: SparkSession, data_dir: str, day: date = LABELS_AS_OF) -> DataFrame:
+    """The area and the status report under the labels that were valid on a chosen day."""
+    labels = history.label_history(read_feed(spark, data_dir))
+    return in_one_table(history.reports_as_of(read_incidents(spark, data_dir), labels, day))
+
+
 CASE_STATUS_HISTORY_SQL = """
 WITH records AS (
     SELECT DISTINCT case_id, changed_at, record_id, withdrawn IS TRUE AS withdrawn,

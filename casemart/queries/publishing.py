@@ -14,13 +14,22 @@ from casemart.model import (
     STAR_TABLES,
     TABLE_KEYS,
 )
-from casemart.operators.reshaping import union_all, with_every
+from casemart.operators.reshaping import small_table, union_all, with_every
 from casemart.plans import publishing
+from casemart.plans.compaction import YearlyFact
 from casemart.plans.profiling import star_sizes, table_profile
-from casemart.plans.reports import REPORT_GRAINS
+from casemart.plans.reports import REPORT_GRAINS, in_one_table
+from casemart.plans.sql_reports import run_published_reports
 from casemart.plans.star import DATE_COLUMNS, build_star, prepare_star
 from casemart.queries import reports
-from casemart.queries.shared_sql import DATED, EXPORTED, SQL_TYPES, star_tables, union_of
+from casemart.queries.shared_sql import (
+    DATED,
+    EXPORTED,
+    SQL_TYPES,
+    five_reports,
+    star_tables,
+    union_of,
+)
 from casemart.queries.star import DIM_DATE_SQL
 from casemart.sources.exports import RESTORED, parse_lines, restore_export
 from casemart.sources.sinks import read_csv, write_csv
@@ -129,6 +138,40 @@ def star_schema_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _published_reports_sql(source: str, rows: str) -> str:
+    def stored(column: str) -> str:
+        is_trimmed = source == "csv" and SQL_TYPES.get(column) == "string"
+        return f"{_as_written_sql(column)} AS {column}" if is_trimmed else column
+
+    tables = ", ".join(
+        f"{name} AS (SELECT {', '.join(map(stored, _COLUMNS[name]))} FROM {table})"
+        for name, table in star_tables(rows).items()
+        if name != "dim_date"
+    )
+    answers = five_reports("Total Descent", "Total Sex")
+    return f"WITH {tables} SELECT '{source}' AS source, * FROM {answers}"
+
+
+PUBLISHED_STAR_REPORTS_SQL = f"WITH exported AS MATERIALIZED {EXPORTED} FROM " + union_of(
+    [_published_reports_sql("csv", "exported"), _published_reports_sql("parquet", "incidents")]
+)
+
+
+def published_star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a star as text and one as Parquet; the SQL reports that a new session gets from each."""
+    folders = {source: new_folder(spark, "output") for source in ("csv", "parquet")}
+    export = restore_export(read_line_archive(spark, data_dir), new_folder(spark, "export"))
+    publishing.run_star_etl(spark, export, folders["csv"], RESTORED)
+    publishing.load_parquet_star(spark, table_path(data_dir, "incidents"), folders["parquet"])
+
+    reader, answers = spark.newSession(), new_folder(spark, "output")
+    union_all(
+        in_one_table(run_published_reports(reader, folder)).selectExpr(f"'{source}' AS source", "*")
+        for source, folder in folders.items()
+    ).write.parquet(answers)
+    return spark.read.parquet(answers)
+
+
 STAR_REPUBLISH_SQL = f"WITH exported AS MATERIALIZED {EXPORTED} FROM " + union_of(
     f"""SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) AS rows_stopped,
         (SELECT count(*) FROM {_STAR_SQL[name]}) AS rows_after FROM {table}"""
@@ -219,3 +262,37 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("date_key").alias("last_key"),
         )
     )
+
+
+FACT_COMPACTION_ROWS_SQL = f"""
+SELECT year, count(*) AS rows_before, count(*) AS rows_stopped, count(*) AS rows_after,
+    count(DISTINCT case_id) AS cases
+FROM {DATED} GROUP BY ALL
+"""
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by months and merge its files in two sittings; each year's rows and files.
+
+    The first sitting ends when half of the years are done, and the second takes up from there.
+    """
+    fact = YearlyFact(spark, new_folder(spark, "output"))
+    fact.append(read_incidents(spark, data_dir))
+    before, files_before = fact.read(), fact.files()
+    fact.compact(years=list(files_before)[: len(files_before) // 2])
+    stopped = fact.read()
+    fact.compact()
+
+    moments = {"rows_before": before, "rows_stopped": stopped, "rows_after": fact.read()}
+    rows = union_all(
+        table.selectExpr("year", f"'{moment}' AS moment") for moment, table in moments.items()
+    )
+    counts = rows.groupBy("year").pivot("moment", list(moments)).count()
+    cases = moments["rows_after"].groupBy("year").agg(F.count_distinct("case_id").alias("cases"))
+    sizes = [
+        (year, len(files_before[year]), len(after), sum(files_before[year].values()))
+        for year, after in fact.files().items()
+    ]
+    schema = "year int, files_before long, files_after long, bytes_before long"
+    parts = union_all([counts, cases, small_table(spark, sizes, schema)])
+    return parts.groupBy("year").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))

@@ -23,6 +23,10 @@ def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return build_star(read_incidents(spark, data_dir)).sorted_dimension(name)
 
 
+def _pairs_sql(columns: str) -> str:
+    return f"SELECT DISTINCT {columns} FROM incidents\nORDER BY ALL NULLS FIRST"
+
+
 DIM_DATE_SQL = f"""
 SELECT DISTINCT date, date_key, year, month, day(date)::int AS day, dayname(date) AS day_of_week,
     monthname(date) AS month_name, quarter(date)::int AS quarter
@@ -36,7 +40,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, "dim_date")
 
 
-DIM_AREA_SQL = "SELECT DISTINCT area_code, area FROM incidents"
+DIM_AREA_SQL = _pairs_sql("area_code, area")
 
 
 def dim_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def dim_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, AREA.table)
 
 
-DIM_CRIME_SQL = "SELECT DISTINCT crime_code, crime_description FROM incidents"
+DIM_CRIME_SQL = _pairs_sql("crime_code, crime_description")
 
 
 def dim_crime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def dim_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, CRIME.table)
 
 
-DIM_PREMIS_SQL = "SELECT DISTINCT premis_code, premis_description FROM incidents"
+DIM_PREMIS_SQL = _pairs_sql("premis_code, premis_description")
 
 
 def dim_premis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def dim_premis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, PREMIS.table)
 
 
-DIM_STATUS_SQL = "SELECT DISTINCT case_status_code, case_status_description FROM incidents"
+DIM_STATUS_SQL = _pairs_sql("case_status_code, case_status_description")
 
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, STATUS.table)
 
 
-DIM_WEAPON_SQL = "SELECT DISTINCT weapon_code, weapon FROM incidents"
+DIM_WEAPON_SQL = _pairs_sql("weapon_code, weapon")
 
 
 def dim_weapon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def dim_weapon(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, WEAPON.table)
 
 
-DIM_DESCENT_SQL = "SELECT DISTINCT victim_descent_code, victim_descent FROM incidents"
+DIM_DESCENT_SQL = _pairs_sql("victim_descent_code, victim_descent")
 
 
 def dim_descent(spark: SparkSession, data_dir: str) -> DataFrame:

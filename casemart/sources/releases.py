@@ -55,12 +55,15 @@ class Releases:
         markers = children(self.spark, f"{self.path}/published")
         return [marker.partition("-")[2] for marker in markers]
 
-    def read(self) -> dict[str, DataFrame]:
-        """The tables of the current release."""
-        history = self.history()
-        if not history:
+    def current(self) -> str:
+        if not (history := self.history()):
             raise FileNotFoundError(f"Nothing is published under {self.path}")
-        folders = [self._folder(history[-1], table) for table in self.tables]
+        return history[-1]
+
+    def read(self, release: str | None = None) -> dict[str, DataFrame]:
+        """The tables of a release; by default of the current one."""
+        release = release or self.current()
+        folders = [self._folder(release, table) for table in self.tables]
         frames = concurrently(self.spark, lambda folder: self.spark.read.parquet(folder), folders)
         return dict(zip(self.tables, frames))
 

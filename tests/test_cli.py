@@ -39,6 +39,8 @@ def run(spark, odd_dir, tmp_path, capsys):
     ("command", "printed", "written"),
     [
         ("etl --input EXPORT", "|Schema/fact_cases|7|", "Reports/top10_crimes"),
+        ("infer --input EXPORT", "|case_id|1|int|7|", "Inferred/incidents"),
+        ("refresh --input INBOX --extract EXTRACT", "|Name1|", "Live/fact_cases"),
         ("quarantine --input EXPORT", "|too_few_fields|NULL|1|", "Screened/lines/verdict=accepted"),
         ("validate --input EXTRACT", "|no_day|", "Screened/incidents/verdict=quarantined"),
         ("republish --input EXTRACT --release 2025-01", "", "releases/2025-01/fact_cases"),
@@ -53,7 +55,14 @@ def test_jobs_write_their_folders(run, tmp_path, command, printed, written):
 
 
 def test_check_prints_the_findings(run):
-    assert "|rows|NULL|NULL|7|" in run("check --input EXPORT")
+    assert "|rows|NULL|NULL|7|" in run("check --input EXPORT --types inferred")
+    assert "|CaseID|true|1|7|7|7|int|" in run("check-columns --input EXPORT")
+
+
+def test_an_appended_fact_is_compacted(run, tmp_path):
+    run("append --input EXTRACT --output OUT")
+    run("compact --input OUT --target-bytes 1000000")
+    assert any((tmp_path / "out").rglob("target=1000000"))
 
 
 def test_reports_are_delivered_from_a_loaded_star(spark, run, odd_dir):
@@ -62,6 +71,7 @@ def test_reports_are_delivered_from_a_loaded_star(spark, run, odd_dir):
 
     published = spark.table("global_temp.top10_crimes").toDF("crime_description", "n")
     assert_matches_sql(published, TOP_TEN_CRIMES_SQL, odd_dir)
+    assert "|case_per_area_premis|" in run("answer --input OUT")
 
 
 def test_merging_twice_equals_merging_once(spark, run, odd_dir, tmp_path):

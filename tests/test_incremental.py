@@ -3,9 +3,12 @@ import pytest
 from casemart.model import AREA
 from casemart.plans.feed import split_deliveries
 from casemart.plans.incremental import DimensionStore, FactStore, MonthlyReport
+from casemart.plans.refreshing import LiveStar
+from casemart.plans.reports import in_one_table
+from casemart.plans.sql_reports import REPORT_TEXTS
 from casemart.queries import changes
 from casemart.session import BROADCAST_BYTES, MIN_TASK_ROWS
-from casemart.sources import versioned
+from casemart.sources import releases, versioned
 from casemart.sources.tables import read_feed, read_incidents
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.samples import feed_of, incidents_of, record
@@ -114,3 +117,28 @@ def test_a_refresh_stopped_between_its_two_writes_counts_once(
     for place in afterwards:
         report.refresh(muddled[place])
     assert_matches_sql(report.read(), changes.MONTHLY_REPORT_REFRESH_SQL, odd_dir)
+
+
+def test_a_live_star_shows_whole_deliveries_through_stops_and_replays(
+    spark, odd_dir, muddled, tmp_path
+):
+    LiveStar(spark, str(tmp_path)).load(read_incidents(spark, odd_dir))
+    star = LiveStar(spark, str(tmp_path))
+    before = star.read()
+
+    with stop_at_write(releases, "top10_crimes"), pytest.raises(Stopped):
+        star.refresh(muddled[2])
+    stopped = star.read()
+    for name in ("fact_cases", "dim_crime", "cases_per_year"):
+        assert_rows(stopped[name], rows_of(before[name]))
+
+    for delivery in muddled:
+        star.refresh(delivery)
+    after = star.read()
+    assert len(after) == 13 and len(star.releases.history()) == 4
+    reports = in_one_table({name: after[name] for name in REPORT_TEXTS})
+    assert_matches_sql(reports, changes.STAR_REFRESH_SQL, odd_dir)
+    fact = f"SELECT * EXCLUDE (record_id) FROM ({changes.FACT_UPSERT_SQL})"
+    assert_matches_sql(after["fact_cases"], fact, odd_dir)
+    unknown_days = after["fact_cases"].select("date_key").subtract(after["dim_date"].select("date_key"))
+    assert unknown_days.isEmpty()

@@ -14,7 +14,7 @@ SHARED_STATEMENTS = {
     "global_views": "STAR_SIZES_SQL",
     "session_views": "STAR_SIZES_SQL",
     "sql_case_per_area_premis": "CASE_PER_AREA_PREMIS_SQL",
-    "sql_top_ten_crimes": "TOP_TEN_CRIMES_SQL",
+    "sql_top10_crimes": "TOP_TEN_CRIMES_SQL",
     "sql_cases_per_year": "CASES_PER_YEAR_SQL",
     "sql_crime_cases_status": "CRIME_CASES_STATUS_SQL",
 }
@@ -24,6 +24,7 @@ WITHOUT_STATEMENT = {
     "approx_distinct_profile",
     "approx_numeric_quantiles",
     "propose_star_schema",
+    "fact_compaction",
     "hotspot_clusters",
     "incident_series",
     "location_zones",
