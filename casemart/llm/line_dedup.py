@@ -4,12 +4,12 @@ Lines are compared in lower case and without the white space at their ends. Two
 sets of character shingles have a Jaccard similarity of at least the threshold. Of each connected
 group of lines, the occurrence with the least ``doc_id`` and line number stays.
 
-1. One aggregation collapses equal lines and takes their MinHash signatures. No text is shuffled.
-2. Lines that agree in a band of the signature share a bucket.
+1. The scan gives each line a fingerprint and a MinHash signature. Equal lines then count once.
+2. Lines that agree in a band of the signature share a bucket. Only their texts are read again.
 3. Each line is verified exactly against the first of its bucket, and union-find joins the links.
-4. Where a bucket still holds several groups, the lines outside the largest are verified against
-   the rest. So every two lines of a bucket end up connected or compared, without listing the pairs
-   of a large group.
+4. Where a bucket still holds several groups, the lines outside the largest are held against the
+   rest, first by a cheap bound. So every two lines of a bucket end up connected or ruled out,
+   without listing the pairs of a large group.
 """
 
 import random
@@ -20,24 +20,28 @@ from pyspark.sql import functions as F
 
 from casemart.llm.corpus import WHITE_SPACE, id_and_text
 from casemart.llm.union_find import UnionFind, mixed_buckets
-from casemart.operators.joins import MeasuredTable
+from casemart.operators.joins import MeasuredTable, lookup
 from casemart.operators.reshaping import unused_name
-from casemart.workspace import stage
+from casemart.workspace import leaves_only_its_result, stage
 
-# Two independent hashes, 96 bits in all, stand for a line's text.
-_FINGERPRINT = ["fingerprint", "check"]
+# Shingles are cut from text of fixed width, where a character is found without reading those before
+# it. The narrower form, in which the rarest characters count as two, serves only for signatures.
+_ENCODINGS = {2: "UTF-16BE", 4: "UTF-32"}
 # Shingles per exploded row. Several at once spread the cost of finding the row's group.
-_STRIDE = 8
-# Shingles are cut from UTF-32, where a character is found without reading those before it.
-_CHAR_BYTES = 4
+_STRIDE = 16
+# A shingle's hash is the number of its bin, followed by a value of this many bits.
+_VALUE_BITS = 24
+_EMPTY = 1 << _VALUE_BITS
+_PROBES = 8
+_PARITY_WORDS = 24
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are near copies, and how hard to look for them.
 
-    A pair of similarity ``s`` shares a bucket with probability ``1 - (1 - s**band_rows)**bands``:
-    by default 99.5% at the threshold, 99.94% at 0.85, and always for equal lines.
+    A pair of similarity ``s`` shares a bucket with a chance of about ``1 - (1 - s**band_rows)**bands``:
+    by default 99.5% at the threshold and 99.9% at 0.85. Equal lines are always found.
     """
 
     shingle_chars: int = 8
@@ -46,6 +50,7 @@ class LineSimilarity:
     band_rows: int = 4
 
 
+@leaves_only_its_result
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The lines to remove: ``doc_id`` and ``line_no`` (from 0), and those of the line that stays
     in their place, ``keep_doc_id`` and ``keep_line_no``.
@@ -54,20 +59,21 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     of any length are compared whole. A null text has no lines, a row without ``doc_id`` is
     ignored, and a repeated row counts as one document. An empty corpus gives an empty result.
     """
-    lines = _lines(docs)
-    signatures = stage(_signatures(lines, similarity))
-    members = _bucket_members(signatures)
-    occurrences = _occurrences(lines, signatures, members)
-    texts = occurrences.where("line IS NOT NULL").select("line_id", "line").distinct()
-    sets = _connect(members, MeasuredTable(texts), similarity)
-
-    places = sets.find(occurrences.drop("line"), "line_id")
+    lines = _with_line_ids(stage(_signed_lines(docs, similarity)))
+    members = _bucket_members(lines.where("is_first"))
+    mated = MeasuredTable(members.select("line_id", F.lit(True).alias("mated")).distinct())
+    suspects = mated.lookup(lines, ["line_id"]).where("copied OR mated")
+    suspects = stage(suspects.selectExpr("doc_id", "line_no", "line_id", "mated AND is_first AS read"))
+    texts = _texts_of(docs, suspects.where("read"))
+
+    places = _connect(members, texts, similarity).find(suspects, "line_id")
     first = places.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     keepers = MeasuredTable(first.select("root", "first.*"))
     return (
         keepers.lookup(places, ["root"], "inner", doc_id="keep_doc_id", line_no="keep_line_no")
         .where("doc_id <> keep_doc_id OR line_no <> keep_line_no")
         .select("doc_id", "line_no", "keep_doc_id", "keep_line_no")
+        .distinct()
     )
 
 
@@ -78,97 +84,118 @@ def drop_repeated_lines(
 
     Other rows come through untouched, also those with a null, empty or blank text or no ``doc_id``.
     """
-    gone, parts = unused_name(docs, "gone"), unused_name(docs, "parts")
+    gone, rest = unused_name(docs, "gone"), unused_name(docs, "rest")
     removed = repeated_lines(docs, similarity).groupBy("doc_id")
-    removed = MeasuredTable(removed.agg(F.collect_set("line_no").alias(gone)))
+    removed = MeasuredTable(removed.agg(F.collect_list("line_no").alias(gone)))
+    kept = f"transform(array_except(sequence(0, size(parts) - 1), {gone}), at -> parts[at])"
+    shortened = F.array_join(F.expr(_let("parts", r"split(text, '\n')", kept)), "\n")
     touched = F.col(gone).isNotNull() & F.col("text").isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
-    shortened = F.array_join(F.transform(kept, lambda number: F.get(parts, number)), "\n")
     return (
-        removed.lookup(docs, ["doc_id"])
-        .withColumn(parts, F.when(touched, F.split("text", "\n")))
-        .withColumn("text", F.when(touched, shortened).otherwise(F.col("text")))
-        .where(~touched | (_trimmed(F.col("text")) != ""))
-        .drop(gone, parts)
+        _computed_once(removed.lookup(docs, ["doc_id"]), rest, F.when(touched, shortened))
+        .where(~touched | (_trimmed(rest) != ""))
+        .withColumn("text", F.coalesce(rest, "text"))
+        .drop(gone, rest)
     )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that names a value for a lambda, which would otherwise fetch it anew for each element."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that isn't blank, in the form in which it is compared."""
-    return (
-        id_and_text(docs)
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", _trimmed(F.col("line")))
-        .where("line <> ''")
-        .withColumn("line", F.lower("line"))
-        .withColumns({"fingerprint": F.xxhash64("line"), "check": F.hash("line")})
-    )
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that the optimiser can't copy it into a filter."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _trimmed(column: str) -> Column:
+    return F.btrim(column, F.lit(WHITE_SPACE))
 
 
-def _last_start(wide: str, chars: int) -> str:
-    """SQL for the byte at which a line's last shingle starts."""
-    return f"greatest(length({wide}) - {_CHAR_BYTES * chars - 1}, 1)"
+def _last_start(chars: int, width: int) -> str:
+    """SQL for the byte at which the last shingle of ``wide`` starts. A short line is one shingle."""
+    return f"greatest(length(wide) - {width * chars - 1}, 1)"
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line: a ``line_id``, its ``copies``, its ``first_doc`` and its ``bands``."""
+def _shingle_set(line: str, chars: int) -> Column:
+    """The distinct shingles of a line, as 64-bit hashes."""
+    starts = f"sequence(1, {_last_start(chars, 4)}, 4)"
+    hashes = f"transform({starts}, start -> xxhash64(substring(wide, start, {4 * chars})))"
+    return F.array_distinct(F.expr(_let("wide", f"encode({line}, '{_ENCODINGS[4]}')", hashes)))
+
+
+def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``occurrence`` of a line that isn't blank, with 96 bits of fingerprint and its bands.
+
+    The signature is by one-permutation hashing: a shingle is hashed once, into one of the bins, and
+    each bin keeps its minimum. An empty bin borrows from others, in a random order of its own.
+    """
     chars, rows = similarity.shingle_chars, similarity.band_rows
-    last = _last_start("wide", chars)
-    # Generated code evaluates a column where it is first used. Going through a generator first
-    # keeps the fingerprints out of the loop over shingles.
-    line = "struct(fingerprint, check, encode(line, 'UTF-32') AS wide)"
-    strides = lines.selectExpr("doc_id", f"inline(array({line}))").selectExpr(
-        "*", f"explode(sequence(1, {last}, {_CHAR_BYTES * _STRIDE})) AS start"
-    )
-    starts = (f"least(start + {_CHAR_BYTES * step}, {last})" for step in range(_STRIDE))
+    bins, draw = range(similarity.bands * rows), random.Random(0)
+    identity = ["occurrence", "doc_id", "line_no", "fingerprint", "check"]
+    # The generator keeps these out of the loop over shingles, where generated code would put them.
+    once = f"xxhash64(line) AS fingerprint, hash(line) AS check, {_last_start(chars, 2)} AS last"
+    shingles = (f"substring(wide, least(start + {2 * n}, last), {2 * chars})" for n in range(_STRIDE))
     hashes = (
-        f"shiftrightunsigned(xxhash64(substring(wide, {start}, {_CHAR_BYTES * chars})), 33) AS h{n}"
-        for n, start in enumerate(starts)
+        f"((xxhash64({shingle}) >>> 32) * {len(bins)}) >> {32 - _VALUE_BITS} AS h{n}"
+        for n, shingle in enumerate(shingles)
     )
-    draw = random.Random(0)
-    minima = [_min_hash(draw.getrandbits(32) | 1) for _ in range(similarity.bands * rows)]
-    bands = (f"xxhash64({', '.join(minima[at : at + rows])})" for at in range(0, len(minima), rows))
+    minima = [f"m{number}" for number in bins]
+    probes = ([own, *draw.sample(minima, min(_PROBES, len(bins))), "any"] for own in minima)
+    values = [f"coalesce({', '.join(order)})" for order in probes]
+    bands = (f"xxhash64({at}, {', '.join(values[at : at + rows])}) AS band_{at}" for at in bins[::rows])
     return (
-        strides.selectExpr(*_FINGERPRINT, "doc_id", "start", *hashes)
-        .groupBy(*_FINGERPRINT)
-        .agg(
-            F.expr("count_if(start = 1) AS copies"),
-            F.min("doc_id").alias("first_doc"),
-            F.expr(f"array({', '.join(bands)}) AS bands"),
-        )
-        .withColumn("line_id", F.monotonically_increasing_id())
+        id_and_text(docs)
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumns({"line": F.lower(_trimmed("line")), "occurrence": F.monotonically_increasing_id()})
+        .where("line <> ''")
+        .withColumn("wide", F.encode("line", _ENCODINGS[2]))
+        .selectExpr("*", f"inline(array(struct({once})))")
+        .selectExpr("*", f"explode(sequence(1, last, {2 * _STRIDE})) AS start")
+        .selectExpr(*identity, *hashes)
+        .groupBy(*identity)
+        .agg(*(F.expr(f"{_bin_minimum(number)} AS m{number}") for number in bins))
+        .selectExpr("*", f"least({_EMPTY}, {', '.join(minima)}) AS any")
+        .selectExpr(*identity, *bands)
     )
 
 
-def _min_hash(multiplier: int) -> str:
-    """SQL for a line's least shingle under one permutation of the 32-bit numbers."""
-    permuted = (f"(h{n} * {multiplier}L) & {2**32 - 1}L" for n in range(_STRIDE))
-    return f"min(least({', '.join(permuted)}))"
+def _bin_minimum(number: int) -> str:
+    """SQL for a bin's least value, if any. The XOR leaves only its hashes below the empty mark."""
+    values = (f"h{n} ^ {number << _VALUE_BITS}L" for n in range(_STRIDE))
+    return f"nullif(min(least({_EMPTY}L, {', '.join(values)})), {_EMPTY}L)"
 
 
-def _bucket_members(signatures: DataFrame) -> DataFrame:
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that equal lines share, whether one ``is_first`` and whether it is ``copied``.
+
+    Ids fall with the number of copies, which makes an original the first of its variants' buckets.
+    """
+    key = ["fingerprint", "check"]
+    copies = lines.groupBy(key).agg(F.min("occurrence").alias("first"), F.count("*").alias("n"))
+    return MeasuredTable(copies.where("n > 1")).lookup(lines, key).selectExpr(
+        *lines.columns,
+        "coalesce(first - (bigint(log2(n)) << 57), occurrence) AS line_id",
+        "coalesce(first = occurrence, true) AS is_first",
+        "first IS NOT NULL AS copied",
+    )
+
+
+def _bucket_members(lines: DataFrame) -> DataFrame:
     """The lines of each ``band`` value that several have, with the first of them as ``pivot``."""
-    entries = signatures.select("line_id", F.explode("bands").alias("band"))
+    entries = lines.select("line_id", F.explode(F.array(lines.colRegex("`band_.*`"))).alias("band"))
     buckets = entries.groupBy("band").agg(F.min("line_id").alias("pivot"), F.count("*").alias("n"))
     shared = MeasuredTable(buckets.where("n > 1").drop("n"))
     return stage(shared.lookup(entries, ["band"], "inner"))
 
 
-def _occurrences(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
-    """Where the lines stand that have copies or bucket mates. The latter bring their text once."""
-    mated = MeasuredTable(members.select("line_id", F.lit(True).alias("mated")).distinct())
-    suspects = (
-        mated.lookup(signatures, ["line_id"])
-        .where("copies > 1 OR mated")
-        .selectExpr(*_FINGERPRINT, "line_id", "if(mated, first_doc, NULL) AS text_from")
-    )
-    found = MeasuredTable(suspects).lookup(lines, _FINGERPRINT, "inner")
-    text = "if(doc_id = text_from, line, NULL) AS line"
-    return stage(found.selectExpr("doc_id", "line_no", "line_id", text), "zstd")
+def _texts_of(docs: DataFrame, lines: DataFrame) -> MeasuredTable:
+    """The ``line_id`` and text of some lines, in the form in which they are compared."""
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
+    found = lookup(id_and_text(docs), wanted, ["doc_id"], "inner")
+    picked = "transform(wanted, one -> struct(one.line_id AS line_id, get(parts, one.line_no) AS line))"
+    texts = found.select(F.inline(F.expr(_let("parts", r"split(text, '\n')", picked)))).dropna()
+    return MeasuredTable(texts.withColumn("line", F.lower(_trimmed("line"))).distinct())
 
 
 def _connect(members: DataFrame, texts: MeasuredTable, similarity: LineSimilarity) -> UnionFind:
@@ -179,35 +206,52 @@ def _connect(members: DataFrame, texts: MeasuredTable, similarity: LineSimilarit
     others = sets.find(others.drop("pivot"), "line_id")
     mixed = mixed_buckets(others, "band")
     if mixed.rows:
-        others = mixed.lookup(others, ["band"], "inner")
-        strays = MeasuredTable(others.where("root <> main").drop("main"))
-        pairs = (
-            strays.lookup(others, ["band"], "inner", line_id="stray", root="stray_root")
-            .where("root = main OR root < stray_root")
-            .selectExpr("greatest(line_id, stray) AS a", "least(line_id, stray) AS b")
-        )
-        sets.union(_verified(pairs, texts, similarity))
+        others = stage(mixed.lookup(others, ["band"], "inner"))
+        sets.union(_verified(_unsettled_pairs(others, texts, similarity), texts, similarity))
     return sets
 
 
+def _unsettled_pairs(
+    members: DataFrame, texts: MeasuredTable, similarity: LineSimilarity
+) -> DataFrame:
+    """The bucket mates in different groups that a bound can't rule out.
+
+    Each shingle of a line flips one bit of the line's parity words. Two lines then differ in at
+    least as many shingles as bits.
+    """
+    words, limit = range(_PARITY_WORDS), (1 - similarity.threshold) / (1 + similarity.threshold)
+    flips = (f"bit_xor(if(word = {n}, bit, 0))" for n in words)
+    parities = MeasuredTable(
+        texts.lookup(members.select("line_id").distinct(), ["line_id"], "inner")
+        .withColumn("hashed", F.explode(_shingle_set("line", similarity.shingle_chars)))
+        .withColumn("word", F.pmod(F.shiftright("hashed", 6), len(words)))
+        .withColumn("bit", F.expr("shiftleft(1L, int(hashed & 63))"))
+        .groupBy("line_id")
+        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(flips)}) AS parity"))
+    )
+    members = parities.lookup(members, ["line_id"], "inner")
+    stray = F.struct("line_id", "root", "size", "parity").alias("stray")
+    differing = " + ".join(f"bit_count(parity[{n}] ^ stray.parity[{n}])" for n in words)
+    return (
+        MeasuredTable(members.where("root <> main").select("band", stray))
+        .lookup(members, ["band"], "inner")
+        .where("root = main OR root < stray.root")
+        .where(F.expr(differing) < F.expr("size + stray.size") * limit + 0.5)
+        .selectExpr("greatest(line_id, stray.line_id) AS a", "least(line_id, stray.line_id) AS b")
+    )
+
+
 def _verified(pairs: DataFrame, texts: MeasuredTable, similarity: LineSimilarity) -> DataFrame:
-    """The pairs ``a``, ``b`` whose exact Jaccard similarity reaches the threshold."""
-    chars = similarity.shingle_chars
-    pairs = pairs.distinct()
+    """The pairs ``a``, ``b`` whose Jaccard similarity, over all shingles, reaches the threshold."""
+    # Pairs are small but costly, so their tasks mustn't be merged by size.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks, "a", "b").distinct()
     for end in "ab":
         pairs = texts.lookup(pairs, [end], "inner", line_id=end, line=f"line_{end}")
-
-    def shingles(wide: str) -> str:
-        starts = f"sequence(1, {_last_start(wide, chars)}, {_CHAR_BYTES})"
-        shingle = f"CAST(substring({wide}, start, {_CHAR_BYTES * chars}) AS string)"
-        return f"array_distinct(transform({starts}, start -> {shingle}))"
-
-    # Each generator keeps the optimiser from repeating its expressions in the filter below.
-    steps = (
-        "encode(line_a, 'UTF-32') AS wide_a, encode(line_b, 'UTF-32') AS wide_b",
-        f"{shingles('wide_a')} AS set_a, {shingles('wide_b')} AS set_b",
-        "size(array_intersect(set_a, set_b)) AS shared, size(set_a) + size(set_b) AS sizes",
+    pairs = pairs.withColumns(
+        {f"set_{end}": _shingle_set(f"line_{end}", similarity.shingle_chars) for end in "ab"}
     )
-    for step in steps:
-        pairs = pairs.selectExpr("a", "b", f"inline(array(struct({step})))")
-    return pairs.where(F.expr("shared / (sizes - shared)") >= similarity.threshold).select("a", "b")
+    overlap = "size(array_intersect(set_a, set_b)) AS shared, size(set_a) + size(set_b) AS sizes"
+    jaccard = F.expr("overlap.shared / (overlap.sizes - overlap.shared)")
+    pairs = _computed_once(pairs, "overlap", F.expr(f"struct({overlap})"))
+    return pairs.where(jaccard >= similarity.threshold).select("a", "b")
