@@ -53,12 +53,13 @@ def short_lived_workspace(spark: SparkSession) -> Iterator[None]:
         workspace.remove()
 
 
-def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None, dictionary: bool = True) -> DataFrame:
     """Compute a frame once and return it as a Parquet table in the workspace.
 
-    This cuts the lineage, and later readers get column pruning and a true size.
+    This cuts the lineage, and later readers get column pruning and a true size. For columns of
+    hashes, ``dictionary`` encoding is wasted effort.
     """
-    return _stage_at(new_folder(frame.sparkSession, "stage"), frame, compression)
+    return _stage_at(new_folder(frame.sparkSession, "stage"), frame, compression, dictionary)
 
 
 def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -73,8 +74,11 @@ def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
-def _stage_at(path: str, frame: DataFrame, compression: str | None = None) -> DataFrame:
-    frame.write.parquet(path, compression=compression)
+def _stage_at(
+    path: str, frame: DataFrame, compression: str | None = None, dictionary: bool = True
+) -> DataFrame:
+    writer = frame.write.option("parquet.enable.dictionary", dictionary)
+    writer.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
