@@ -1,9 +1,14 @@
 """Cutting a corpus into consecutive ranges of ``doc_id`` that hold similar amounts of text."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.counting import total
+from casemart.operators.joins import MeasuredTable
+
+MOST_RANGES = 200_000
 _MARKS_PER_RANGE = 8
 _ROW_OVERHEAD_BYTES = 32
 
@@ -12,14 +17,16 @@ class IdRanges:
     """Ranges of about ``range_bytes``, numbered from 0. They don't depend on the partitioning.
 
     A hash of its id marks a document with a chance in proportion to its size, and every eighth mark
-    begins a range. Only the marks are collected, so their number follows that of the tasks.
+    begins a range. Ranges grow wider where there would be more than about ``MOST_RANGES``, which
+    bounds both the tasks and the marks that are collected.
     """
 
     def __init__(self, texts: DataFrame, range_bytes: int) -> None:
-        spacing = max(range_bytes // _MARKS_PER_RANGE, 1)
-        reach = f"pmod(xxhash64(doc_id), {spacing}) + octet_length(text) + {_ROW_OVERHEAD_BYTES}"
-        marked = texts.selectExpr("doc_id", f"({reach}) div {spacing} AS marks").where("marks > 0")
-        marked = marked.toArrow()
+        sizes = texts.selectExpr("doc_id", f"octet_length(text) + {_ROW_OVERHEAD_BYTES} AS marks")
+        spacing = range_bytes // _MARKS_PER_RANGE + 1
+        marked = MeasuredTable(_thinned(sizes, spacing), marks=total("marks"))
+        surplus = marked.metrics["marks"] // (_MARKS_PER_RANGE * MOST_RANGES)
+        marked = _thinned(marked.frame, surplus + 1).toArrow()
         marks = np.sort(np.repeat(marked["doc_id"].to_numpy(), marked["marks"].to_numpy()))
         self._starts = np.unique(marks[_MARKS_PER_RANGE::_MARKS_PER_RANGE])
 
@@ -37,4 +44,11 @@ class IdRanges:
         totals = rows.groupBy("range").agg(F.sum(F.expr(amount)).alias("total")).toArrow()
         sums = np.zeros(len(self._starts) + 2, np.int64)
         sums[totals["range"].to_numpy() + 1] = totals["total"].to_numpy()
-        return rows.withColumn("before", F.get(F.lit(np.cumsum(sums)), F.col("range")))
+        before = {"range": np.arange(len(sums), dtype=np.int32), "before": np.cumsum(sums)}
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(before))), "range")
+
+
+def _thinned(marked: DataFrame, one_in: int) -> DataFrame:
+    """Keep one in so many of the documents' ``marks``."""
+    kept = f"(pmod(xxhash64(doc_id, {one_in}), {one_in}) + marks) div {one_in} AS marks"
+    return marked.selectExpr("doc_id", kept).where("marks > 0")

@@ -26,6 +26,8 @@ from casemart.workspace import stage
 _PIECE_FIELDS = ["doc_id", "start", "length", "offset", "doc_tokens"]
 _PIECES = f"array<struct<{', '.join(f'{field}: long' for field in _PIECE_FIELDS)}>>"
 _SEQUENCES_PER_BATCH = 256
+# A range with more bytes of ids than this is solved in parts.
+_SOLVED_AT_ONCE = 24 << 20
 _FULL_STOP = re.compile(r"[.!?…][\"'”’»)\]]*(</w>)?$")
 _BREAK = re.compile(r"[\n。！？]|[.!?]</w>")
 
@@ -73,8 +75,7 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         number = 0
-        # Only very many rows under one doc_id make a range so large that it is solved in parts.
-        for rows in gathered(batches, max(4 * range_bytes, 1 << 20)):
+        for rows in gathered(batches, _SOLVED_AT_ONCE):
             for sequences in _sequences(rows, dtype, sentences, packing, number):
                 number += len(sequences)
                 yield sequences

@@ -26,12 +26,13 @@ from casemart import folders
 from casemart.llm import stream_vbyte
 from casemart.llm.arrays import binary_array, bytes_of, offsets_of, slices
 from casemart.llm.corpus import Batches, blocks, gathered, id_and_text
-from casemart.llm.id_ranges import IdRanges
+from casemart.llm.id_ranges import MOST_RANGES, IdRanges
 from casemart.llm.tokenizing import DocumentEncoder
 from casemart.workspace import short_lived_workspace, stage
 
 MAGIC = b"RANKSVB1"
 _BLOCK_TOKENS = 1 << 18
+_LARGEST_SHARD = 32 << 20
 
 
 def write_token_files(
@@ -74,7 +75,7 @@ def write_token_files(
             compress, "range int, doc_id long, n_tokens long, control binary, data binary"
         )
         shards = ranges.in_order(coded, "data", "control").mapInArrow(
-            lambda batches: _write_shards(batches, uri, 2 * shard_bytes),
+            lambda batches: _write_shards(batches, uri),
             "range int, file string, start long, n_docs long, n_tokens long",
         )
         placed = ranges.with_totals_before(stage(shards), "n_tokens")
@@ -95,7 +96,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             by_rank = _read_file(uri, "ranks.u32").view("<u4")
             yield from _decode_shard(_read_file(uri, shard["file"]), by_rank, shard["start"])
 
-    spread_out = manifest.repartition(max(manifest.count(), 1))
+    spread_out = manifest.repartition(min(manifest.count() + 1, MOST_RANGES))
     return spread_out.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -115,10 +116,10 @@ def _frequencies(tokens: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     return frequencies
 
 
-def _write_shards(batches: Batches, uri: str, most_bytes: int) -> Batches:
+def _write_shards(batches: Batches, uri: str) -> Batches:
     """Write a range's documents. Every attempt has file names of its own, so retries can't clash."""
     start = 0
-    for rows in gathered(batches, most_bytes):
+    for rows in gathered(batches, _LARGEST_SHARD):
         number, counts = rows["range"][0].as_py(), rows["n_tokens"].to_numpy()
         data, offsets = bytes_of(rows["data"])
         header = np.concatenate([[len(rows)], rows["doc_id"].to_numpy(), counts, np.diff(offsets)])
