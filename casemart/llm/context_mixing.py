@@ -98,7 +98,9 @@ class ContextMixer:
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
     def set_sums(self, sums: np.ndarray) -> None:
-        counts, mixer, refiner = np.split(sums, np.cumsum([self._counts.size, (_ORDERS + 1) * _GATES]))
+        counts, mixer, refiner = np.split(
+            sums, np.cumsum([self._counts.size, (_ORDERS + 1) * _GATES])
+        )
         self._counts = counts.reshape(-1, 2)
         self._mixer.set_sums(mixer)
         self._map.set_sums(refiner)

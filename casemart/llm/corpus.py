@@ -71,7 +71,9 @@ def whole_groups(batches: Batches, keys: list[str], column: str, size: int) -> B
         rows = pa.concat_batches([held, batch]) if held else batch
         bounds = run_offsets(*(rows[key].to_numpy() for key in keys))
         weights = segment_sums(pc.binary_length(rows[column]).to_numpy(), bounds, np.int64)
-        *complete, held = (rows[bounds[start] : bounds[end]] for start, end in slices(weights, size))
+        *complete, held = (
+            rows[bounds[start] : bounds[end]] for start, end in slices(weights, size)
+        )
         yield from complete
     if held:
         yield held

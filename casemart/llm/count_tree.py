@@ -19,7 +19,7 @@ _CHILD_A, _CHILD_B = np.divmod(np.arange(_FAN_OUT**2), _FAN_OUT)
 
 
 def is_similar(shared: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Whether sets whose sizes add up to ``sizes`` reach the Jaccard threshold with this overlap."""
+    """Whether two sets of ``sizes`` tokens in all reach the Jaccard threshold with this overlap."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 

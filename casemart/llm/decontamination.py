@@ -28,7 +28,7 @@ def find_leaks(
     match: EditMatch = EditMatch(),
     index_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """Each document and item in it: ``doc_id``, ``item_id``, ``item_words`` and the least ``edits``.
+    """Each document and item in it: ``doc_id``, ``item_id``, ``item_words`` and least ``edits``.
 
     ``benchmark`` has ``item_id`` and ``text``; one scan takes about ``index_bytes`` of its text.
     Texts and items of any length are searched whole. Null and empty ones match nothing. Rows

@@ -38,7 +38,9 @@ class EditMatch:
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share <= 0.25 and 0 < self.recall < 1 and self.min_words >= 2):
-            raise ValueError("Need an edit share up to 0.25, a recall below 1 and two words or more")
+            raise ValueError(
+                "Need an edit share up to 0.25, a recall below 1 and two words or more"
+            )
 
     def edits(self, words: int | np.ndarray):
         return np.floor(words * self.edit_share + 1e-9).astype(np.int64)
@@ -158,7 +160,9 @@ class _Table:
         text = np.searchsorted(offsets, starts, side="right") - 1
         ends = np.minimum(starts + self._width, offsets[text + 1])
         inside = np.searchsorted(known_pairs, ends - 1) - np.searchsorted(known_pairs, starts)
-        starts, ends, text = (values[inside >= self._least_pairs] for values in (starts, ends, text))
+        starts, ends, text = (
+            values[inside >= self._least_pairs] for values in (starts, ends, text)
+        )
         for first in range(0, len(starts), _BATCH_WINDOWS):
             batch = slice(first, first + _BATCH_WINDOWS)
             places = starts[batch, None] + np.arange(self._width)

@@ -54,7 +54,7 @@ class Directory:
         return self.slots[keys >> (_KEY_BITS - self.depth)]
 
     def split_overfull(self, loads: np.ndarray, capacity: int) -> None:
-        """Split buckets until they fit, as far as ``loads``, the bytes per longer prefix, can tell."""
+        """Split buckets until they fit, as far as ``loads``, the bytes per prefix, can tell."""
         while True:
             bounds = run_offsets(self.slots)
             overfull = np.add.reduceat(loads, bounds[:-1] * (len(loads) >> self.depth)) > capacity
@@ -124,7 +124,9 @@ def find_exact_copies(
     """
     spark = docs.sparkSession
     collapsed = id_and_text(docs).mapInArrow(
-        lambda batches: _entries(batches, key_function), f"{_RECORD}, members array<long>, bytes long"
+        lambda batches: _entries(
+            batches, key_function
+        ), f"{_RECORD}, members array<long>, bytes long"
     )
     entries = stage(collapsed.withColumn("entry", F.monotonically_increasing_id()), "zstd")
 

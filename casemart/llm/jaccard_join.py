@@ -98,7 +98,9 @@ def _cell_members(signed: DataFrame) -> DataFrame:
     """
     entries = signed.selectExpr("doc_id", "n_shingles", "inline(classes)")
     entries = entries.withColumn("signature", F.explode("signatures")).drop("signatures")
-    holders = entries.groupBy("signature").agg(F.min("doc_id").alias("cell"), F.count("*").alias("n"))
+    holders = entries.groupBy("signature").agg(
+        F.min("doc_id").alias("cell"), F.count("*").alias("n")
+    )
     rarest = "slice(sort_array(held), 1, int(greatest(size(held) - shared + 1, 0)))"
     return (
         MeasuredTable(holders.where("n > 1"))
@@ -119,7 +121,9 @@ def _tiles(tile_shingles: int, name: str, condition: str = "true") -> Column:
 def _against_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles in which each member outside the ``main`` component meets every other member."""
     counts = members.groupBy("cell").agg(
-        _tiles(tile_shingles, "strays", "root <> main"), _tiles(tile_shingles, "mains", "root = main")
+        _tiles(tile_shingles, "strays", "root <> main"), _tiles(
+            tile_shingles, "mains", "root = main"
+        )
     )
     draw = "xxhash64(doc_id)"
     block = f"if(root = main, strays + pmod({draw}, mains), pmod({draw}, strays)) AS block"
@@ -133,7 +137,7 @@ def _against_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _links(texts: DataFrame, dealt: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """Bring the texts to their tiles, and give links ``a``, ``b`` that span each tile's components."""
+    """Bring the texts to their tiles; gives links ``a``, ``b`` that span the components there."""
     threshold = similarity.ratio
 
     def search(batches: Batches) -> Batches:

@@ -68,7 +68,7 @@ class LanguageIdentifier:
         return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 
     def column(self) -> Column:
-        """The prediction for the ``text`` of each row. The model's size doesn't follow the corpus."""
+        """The prediction for each row's ``text``. The model's size doesn't follow the corpus."""
 
         @F.arrow_udf(_PREDICTION)
         def language(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from casemart.llm.arrays import GOLDEN, bytes_of, offsets_of, owners, run_offsets, segment_sums, spread
+from casemart.llm.arrays import (
+    GOLDEN,
+    bytes_of,
+    offsets_of,
+    owners,
+    run_offsets,
+    segment_sums,
+    spread,
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +98,7 @@ def fit_logistic(
     batch_rows: int = 64,
     rate: float = 0.5,
 ) -> LogisticModel:
-    """Fit each column of the 0/1 ``targets`` by AdaGrad, in at least three passes. Deterministic."""
+    """Fit each column of the 0/1 ``targets`` by AdaGrad, in three passes or more. Repeatable."""
     count, outputs = targets.shape
     model = LogisticModel(np.zeros((1 << bits, outputs), np.float32), np.zeros(outputs, np.float32))
     squares = np.full_like(model.weights, 0.01)

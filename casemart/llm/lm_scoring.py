@@ -74,7 +74,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_words: int = _HEAD_W
     )
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "zstd")
 
-    rare = model.words.lookup(scored.select("row", F.explode("rare").alias("word")), ["word"], "inner")
+    rare = model.words.lookup(
+        scored.select("row", F.explode("rare").alias("word")), ["word"], "inner"
+    )
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("rare_logs"),

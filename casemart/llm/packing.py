@@ -92,7 +92,9 @@ def pack_documents(
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its ``sequence_id``, its ``ids`` there and their ``ids_crc32``."""
     pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
-    pieces = pieces.withColumn("ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))"))
+    pieces = pieces.withColumn(
+        "ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
+    )
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -95,7 +95,7 @@ class _Keying:
         self.window, self._anchor, self._base = window, anchor, hash_base(attempt)
         self.keys_per_byte = 2 / (window - anchor + 2)
 
-    def runs(self, block: dict, tasks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self, block: dict, tasks: int) -> tuple[np.ndarray, ...]:
         """The runs of windows under one key: their piece, first byte, number and key.
 
         A key has its task in the upper half. Keys that collide only cause needless sorting.
@@ -128,7 +128,7 @@ class _Keying:
 
 
 def _shared_fragments(texts: DataFrame, keying: _Keying) -> DataFrame:
-    """The runs of windows whose keys several documents hold, by ``owner``. Its own ones ``lead``."""
+    """The runs of windows whose keys several documents hold, by ``owner``; its own ``lead``."""
     packed = texts.mapInArrow(
         lambda batches: _pack(batches, keying.window),
         "doc_ids binary, starts binary, lengths binary, size long, data binary",
@@ -265,7 +265,9 @@ def _sort_fragments(fragments: DataFrame, window: int, slice_bytes: int) -> Data
     sizes = fragments.where("NOT lead").groupBy("owner").agg(needed)
     dealt = (
         MeasuredTable(sizes.where("slices > 1"))
-        .lookup(fragments.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), ["owner"])
+        .lookup(
+            fragments.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), ["owner"]
+        )
         .fillna(1, "slices")
         .selectExpr(
             *fragments.columns,
@@ -325,7 +327,9 @@ def _cut_spans(batches: Batches) -> Batches:
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
         is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         by_row = np.searchsorted(row, np.arange(len(bounds)))
-        spans = pa.StructArray.from_arrays([starts - bounds[row], ends - starts], ["start", "length"])
+        spans = pa.StructArray.from_arrays(
+            [starts - bounds[row], ends - starts], ["start", "length"]
+        )
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],

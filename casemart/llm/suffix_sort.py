@@ -97,7 +97,8 @@ def _mergesort(
         left, right = live[~is_right], live[is_right]
         # Runs keep to the numbers that they began with, so those tell where a left run lies.
         run_start = right - (place[right] & (2 * width - 1))
-        low, high = np.searchsorted(left, run_start), np.flatnonzero(is_right) - np.arange(len(right))
+        low = np.searchsorted(left, run_start)
+        high = np.flatnonzero(is_right) - np.arange(len(right))
         found = _search(hashes, depth, position[left], position[right], low, high)
         merges.append((position[right[found]], position[left[low[found]]]))
         live, width = np.insert(left, low[~found], right[~found]), 2 * width
@@ -110,7 +111,7 @@ def _mergesort(
 
 
 def _search(hashes: PrefixHashes, depth: int, ordered, sought, low, high) -> np.ndarray:
-    """Move each ``low`` to its suffix's place in ``ordered[low:high]``; tell which found an equal."""
+    """Move each ``low`` to its suffix's place in ``ordered[low:high]``; tell which have equals."""
     found, active = np.zeros(len(sought), bool), np.arange(len(sought))
     while len(active):
         bottom, top = low[active], high[active]

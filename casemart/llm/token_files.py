@@ -117,7 +117,7 @@ def _frequencies(tokens: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
 
 
 def _write_shards(batches: Batches, uri: str) -> Batches:
-    """Write a range's documents. Every attempt has file names of its own, so retries can't clash."""
+    """Write a range's documents. Each attempt has its own file names, so retries can't clash."""
     start = 0
     for rows in gathered(batches, _LARGEST_SHARD):
         number, counts = rows["range"][0].as_py(), rows["n_tokens"].to_numpy()
@@ -147,8 +147,9 @@ def _decode_shard(content: np.ndarray, by_rank: np.ndarray, start: int) -> Batch
         data = content[data_at[first] : data_at[end]]
         lengths = counts[first:end]
         ids = by_rank[stream_vbyte.decode(control, data, lengths)]
+        ids = binary_array(ids, offsets_of(lengths))
         yield pa.record_batch(
-            [doc_ids[first:end], starts[first:end], lengths, binary_array(ids, offsets_of(lengths))],
+            [doc_ids[first:end], starts[first:end], lengths, ids],
             ["doc_id", "start", "n_tokens", "ids"],
         )
 

@@ -94,7 +94,9 @@ class _PieceTokenizer:
         """The ids of each piece as a binary value."""
         pieces = pieces.cast(pa.string())
         is_plain = pc.match_substring_regex(pieces, self._plain_word)
-        parts = [self._in_full(pieces.filter(pc.invert(is_plain))), self._words(pieces.filter(is_plain))]
+        parts = [
+            self._in_full(pieces.filter(pc.invert(is_plain))), self._words(pieces.filter(is_plain))
+        ]
         return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def _pre_tokens(self, text: str) -> list[str]:
@@ -113,7 +115,9 @@ class _PieceTokenizer:
     def _in_full(self, pieces: pa.Array) -> pa.Array:
         found = array("I")
         for joined in _joined(pieces, _SEPARATOR):
-            [coded] = self._tokenizer.encode_batch_fast([joined + _SEPARATOR], add_special_tokens=False)
+            [coded] = self._tokenizer.encode_batch_fast(
+                [joined + _SEPARATOR], add_special_tokens=False
+            )
             found.fromlist(coded.ids)
         ids = np.array(found)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))

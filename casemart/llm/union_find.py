@@ -27,7 +27,9 @@ class UnionFind:
             tasks = task_count(links.sparkSession, edges.rows)
             hooks = edges.frame.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
             self._rounds.append(_flatten(MeasuredTable(hooks.coalesce(tasks))))
-            edges = MeasuredTable(self._between_sets(edges.frame, self._rounds[-1:]).coalesce(tasks))
+            edges = MeasuredTable(
+                self._between_sets(edges.frame, self._rounds[-1:]).coalesce(tasks)
+            )
         if len(self._rounds) > 1:
             forest = self._rounds[0].frame
             for later in self._rounds[1:]:

@@ -83,7 +83,7 @@ def judge_urls(
     ``block_score``, the classifier's probability.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
-    path from there to ``?`` or ``#``. The longest rule that fits decides, the first listed on a tie.
+    path from there to ``?`` or ``#``. The longest rule that fits decides; on a tie, the first.
     A URL that is null or lacks ``://`` has an empty host and path, which the classifier judges like
     any other. URLs of any length are read whole. Every row gets a result, also a repeated one or
     one without ``page_id``; no rows give none. Other columns are never read.

@@ -33,7 +33,9 @@ ODD_TEXTS = [
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words. Different seeds share hardly any word."""
     draw = random.Random(seed)
-    spelled = ("".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(words))
+    spelled = (
+        "".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(words)
+    )
     return " ".join(word + "." * (draw.random() < 0.2) for word in spelled)
 
 

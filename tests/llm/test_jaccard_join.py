@@ -51,7 +51,9 @@ def test_the_tree_gives_just_the_pairs_that_the_bound_allows():
     assert sorted(tuple(sorted(pair)) for a, b in steps for pair in zip(a, b)) == sorted(expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(2, 5), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(2, 5), Fraction(1)]
+)
 def test_sets_on_the_threshold_have_enough_signatures_in_common(threshold):
     for size in range(1, 300):
         lengths = (size, int(size / threshold))

@@ -50,7 +50,9 @@ def test_decoding_corrects_wrong_bits(count):
     length = codewords.shape[1]
     decoder = LanguageIdentifier([], codewords, np.full(codewords.shape, 1 / length), None)
     wrong = np.where(np.arange(length) < max(length // 8, 1), -1, 1)
-    margins = 3.0 * codewords * np.random.default_rng(0).permuted(np.tile(wrong, (count, 1)), axis=1)
+    margins = 3.0 * codewords * np.random.default_rng(0).permuted(
+        np.tile(wrong, (count, 1)), axis=1
+    )
     assert decoder.decode(margins).argmax(axis=1).tolist() == list(range(count))
 
 

@@ -54,7 +54,9 @@ def test_union_find_on_a_chain_and_a_star(spark, set_conf, broadcast_bytes):
 
 def test_equals_brute_force_when_buckets_mix_several_groups(spark):
     variants = [edited(prose(n % 3, 30), n, n % 6) for n in range(120)]
-    texts = ["\n".join([*variants[n : n + 2], prose(n + 9, 8), "", "Hot"]) for n in range(0, 120, 2)]
+    texts = [
+        "\n".join([*variants[n : n + 2], prose(n + 9, 8), "", "Hot"]) for n in range(0, 120, 2)
+    ]
     long_line = prose(7, 20_000)
     rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *texts, long_line, edited(long_line, 1, 50), " hOT\r"])
     rows += rows[30:33]

@@ -73,7 +73,9 @@ def test_a_score_depends_neither_on_neighbours_nor_on_blocks():
 
 def test_odd_rows_and_words_beyond_the_head(spark, set_conf):
     set_conf("spark.casemart.broadcastBytes", 0)
-    rows = numbered([*ODD_TEXTS, prose(1, 40_000), "w" * 5000, *(prose(n % 4, 30) for n in range(9))])
+    rows = numbered(
+        [*ODD_TEXTS, prose(1, 40_000), "w" * 5000, *(prose(n % 4, 30) for n in range(9))]
+    )
     rows += rows[-2:]
     training = rows[::2]
     model = train_language_model(corpus(spark, [*training, (None, "no id")]), table_bits=16)

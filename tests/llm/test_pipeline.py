@@ -27,7 +27,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         docs = stage(step(spark, docs, str(tmp_path)))
         left = [row for row in left if row[0] not in gone]
         assert (docs.dtypes, tuples(docs, "doc_id")) == (columns, in_order(left))
-    assert tuples(docs.where("doc_id = 5"), "text", "n_chars") == [(prose(5, 50), len(prose(5, 50)))]
+    assert tuples(docs.where("doc_id = 5"), "text", "n_chars") == [
+        (prose(5, 50), len(prose(5, 50)))
+    ]
     pieces = pack(spark, docs, str(tmp_path)).where("start = 0")
     assert tuples(pieces, "doc_id") == in_order([(4,), (5,), (7,), (10,), (10,)])
 
@@ -39,7 +41,9 @@ def test_no_documents_give_no_sequences(spark, small_dir, tmp_path):
 
 
 def test_run_packs_most_documents_but_no_copy_or_leak(spark, small_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).select("doc_id").collect()}
+    packed = {
+        row.doc_id for row in corpus_pipeline.run(spark, small_dir).select("doc_id").collect()
+    }
     rows = stored_rows(small_dir)
     texts = [text for doc_id, text in rows if doc_id in packed]
     assert 0.75 * len(rows) < len(texts) == len(set(texts))

@@ -9,7 +9,16 @@ from hypothesis import strategies as st
 from casemart.llm import queries
 from casemart.llm.suffix_dedup import remove_repeats
 from casemart.llm.suffix_sort import sort_suffixes
-from tests.llm.corpora import ODD_TEXTS, corpus, edited, in_order, numbered, prose, stored_rows, tuples
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    corpus,
+    edited,
+    in_order,
+    numbered,
+    prose,
+    stored_rows,
+    tuples,
+)
 
 
 def brute_force(rows, window):

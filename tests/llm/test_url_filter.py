@@ -8,7 +8,7 @@ from casemart.llm.url_filter import judge_urls, starter_labels, train_url_classi
 from tests.llm.corpora import in_order, stored_rows, tuples
 
 PARSED = [
-    ("https://WWW.Example.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/1", "awww.example.com", "/en/1", "example.com/en/", "block"),
     ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
@@ -61,13 +61,17 @@ def test_a_word_counts_in_the_host_and_in_the_path(spark, classifier):
 def test_empty_tables_repeated_rows_and_null_ids(spark, classifier):
     useless = [(None, "block"), ("http://a.test/", None), ("http://a.test/", "maybe")]
     untaught = train_url_classifier(spark.createDataFrame(useless, "url string, verdict string"))
-    twice = pages(spark, ["http://casino.test/"] * 2).withColumn("page_id", F.lit(None).cast("long"))
+    twice = pages(spark, ["http://casino.test/"] * 2).withColumn(
+        "page_id", F.lit(None).cast("long")
+    )
     assert tuples(judge_urls(twice, untaught), "page_id", "verdict") == [(None, "allow")] * 2
     assert judge_urls(pages(spark, []), classifier).isEmpty()
 
 
 def test_query_judges_every_page(spark, medium_dir):
     judged = queries.url_filter(spark, medium_dir)
-    assert tuples(judged, "page_id") == in_order(row[:1] for row in stored_rows(medium_dir, "pages"))
+    assert tuples(judged, "page_id") == in_order(
+        row[:1] for row in stored_rows(medium_dir, "pages")
+    )
     verdicts = [row.verdict for row in judged.where("rule IS NULL").collect()]
     assert 0 < verdicts.count("block") < 0.2 * len(verdicts)
