@@ -57,7 +57,8 @@ def check(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def check_columns(spark: SparkSession, args: Arguments) -> DataFrame:
     """profile every column that delimited files have, going by each file's own header"""
-    return columns.profile_files(spark, args.input, _dialect(args)).orderBy("is_expected", "column_name")
+    profile = columns.profile_files(spark, args.input, _dialect(args))
+    return profile.orderBy("is_expected", "column_name")
 
 
 def infer(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -15,7 +15,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, as Spark understands it, for libraries that don't know its defaults."""
+    """The full URI of a path, for libraries that don't know Spark's default file system."""
     file_system, target = _resolve(spark, path)
     return file_system.makeQualified(target).toUri().toASCIIString()
 
@@ -69,8 +69,8 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def parquet_files(spark: SparkSession, folder: str) -> dict[str, int]:
     """The bytes of each Parquet file at any depth of a folder, by its path within the folder."""
     file_system, target = _resolve(spark, folder)
-    root, listing = file_system.makeQualified(target).toString(), file_system.listFiles(target, True)
-    sizes = {}
+    root = file_system.makeQualified(target).toString()
+    listing, sizes = file_system.listFiles(target, True), {}
     while listing.hasNext():
         status = listing.next()
         name = status.getPath().toString().removeprefix(root)

@@ -71,4 +71,5 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
         F.least(F.greatest("best.odds", F.lit(usual_prior)) / F.col("all_odds"), F.lit(1.0)),
     ).toDF(*FEATURES, "predicted_status", "confidence")
     scored = lookup(rows, stage(predictions), FEATURES, null_safe=True)
-    return scored.fillna({"predicted_status": usual, "confidence": usual_prior}) if cases else scored
+    without_evidence = {"predicted_status": usual, "confidence": usual_prior}
+    return scored.fillna(without_evidence) if cases else scored

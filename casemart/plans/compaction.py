@@ -77,4 +77,5 @@ def _dealt_into_files(rows: DataFrame, files: dict[Year, int]) -> DataFrame:
     years, year = F.lit([year or 0 for year in files]), F.coalesce("year", F.lit(0))
     first, own = (F.map_from_arrays(years, F.lit(v))[year] for v in (firsts, list(files.values())))
     origin = F.hash("_metadata.file_path", "_metadata.row_index")
-    return rows.withColumn("file", first + F.pmod(origin, own)).repartitionById(count, F.col("file"))
+    dealt = rows.withColumn("file", first + F.pmod(origin, own))
+    return dealt.repartitionById(count, F.col("file"))

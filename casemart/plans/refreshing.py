@@ -61,7 +61,9 @@ class LiveStar:
             for grain, name in _SUMMARIES.items():
                 moves = [stored[name], added[grain], removed[grain].withColumn("n", -F.col("n"))]
                 summaries[grain] = sum_by(union_all(moves), *grain).where("n > 0")
-            dimensions = {name: stored[name].union(members[name]).distinct() for name in _DIMENSIONS}
+            dimensions = {
+                name: stored[name].union(members[name]).distinct() for name in _DIMENSIONS
+            }
             self.fact.table.upsert(changes, version + 1)
             self._publish(Star(self.fact.read(version + 1), dimensions, summaries), version + 1)
 

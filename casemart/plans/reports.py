@@ -71,7 +71,7 @@ def standard_reports(star: Star) -> dict[str, DataFrame]:
 
 
 def in_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several reports: ``report``, its groups as text from ``label_1`` on, and ``n``."""
+    """Several reports' rows: ``report``, its groups as text from ``label_1`` on, and ``n``."""
 
     def as_text(name: str, report: DataFrame) -> DataFrame:
         groups = enumerate(report.columns[:-1], 1)

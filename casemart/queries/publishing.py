@@ -158,7 +158,7 @@ PUBLISHED_STAR_REPORTS_SQL = f"WITH exported AS MATERIALIZED {EXPORTED} FROM " +
 
 
 def published_star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a star as text and one as Parquet; the SQL reports that a new session gets from each."""
+    """Publish a star as text and one as Parquet; the SQL reports that a new session gets."""
     folders = {source: new_folder(spark, "output") for source in ("csv", "parquet")}
     export = restore_export(read_line_archive(spark, data_dir), new_folder(spark, "export"))
     publishing.run_star_etl(spark, export, folders["csv"], RESTORED)

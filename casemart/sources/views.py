@@ -20,7 +20,7 @@ def register_global_views(tables: Mapping[str, DataFrame]) -> None:
 def register_statement(spark: SparkSession, name: str, statement: str, *, shared: bool) -> None:
     """Expose a statement as a session view or, if ``shared``, a global one.
 
-    Unlike a frame, which keeps the files that it first saw, it is resolved anew each time it is read.
+    Unlike a frame, which keeps the files that it first saw, it is resolved anew at each read.
     """
     spark.sql(f"CREATE OR REPLACE {'GLOBAL' * shared} TEMP VIEW {quoted(name)} AS {statement}")
 

@@ -27,7 +27,9 @@ def test_code_drift(spark):
     incidents = table(spark, "area_code", [1], [1], [2], [None])
     records = [record(1, 1, 1, area_code=1), *[record(2, 2, 1, area_code=3)] * 2]
     feed = feed_of(spark, [*records, record(3, 3, 1, area_code=2, withdrawn=True)])
-    assert_rows(history.code_drift(incidents, feed).where("distance > 0"), [("area_code", 0.5, 1, 1)])
+    assert_rows(
+        history.code_drift(incidents, feed).where("distance > 0"), [("area_code", 0.5, 1, 1)]
+    )
 
 
 def test_correction_audit(spark):
@@ -56,7 +58,9 @@ def test_monthly_trend(spark):
 
 def test_daily_spikes(spark):
     days = ["2022-01-01"] * 56 + ["2022-01-29"] * 6 + ["2022-01-30"] * 5 + ["2022-01-31"] * 4
-    spikes = trends.daily_spikes(table(spark, "area_code date_occured", *((1, day) for day in days)))
+    spikes = trends.daily_spikes(
+        table(spark, "area_code date_occured", *((1, day) for day in days))
+    )
     expected = [(56, None, False), (6, 56, False), (5, 6, True), (4, 11, False)]
     assert_rows(spikes.select("n", "n_prior", "is_spike"), expected)
 
@@ -76,7 +80,9 @@ def test_victim_ages(spark):
 
 def test_area_crime_lift(spark):
     incidents = table(spark, "area_code crime_code", (1, 7), (1, 7), (1, 8), (2, 8), (None, 8))
-    expected = [(1, 7, 2, 1.5, 4 / 3), (1, 8, 1, 1.5, 2 / 3), (2, 7, 0, 0.5, 0.0), (2, 8, 1, 0.5, 2.0)]
+    expected = [
+        (1, 7, 2, 1.5, 4 / 3), (1, 8, 1, 1.5, 2 / 3), (2, 7, 0, 0.5, 0.0), (2, 8, 1, 0.5, 2.0)
+    ]
     assert_rows(patterns.area_crime_lift(incidents), expected)
 
 
@@ -93,7 +99,9 @@ def test_grid_counts(spark):
 
 
 def test_one_row_per_case(spark):
-    rows = [(1, None, 5), (1, 9, 30), (1, 8, 40), (2, None, 3), (2, 4, None), (3, 1, 1), (None, 1, 1)]
+    rows = [
+        (1, None, 5), (1, 9, 30), (1, 8, 40), (2, None, 3), (2, 4, None), (3, 1, 1), (None, 1, 1)
+    ]
     fact = keys.one_row_per_case(table(spark, "case_id area_code victim_age", *rows))
     expected = [(1, 8, 40, 3), (2, 4, None, 2), (3, 1, 1, 1)]
     assert_rows(fact.select("case_id", "area_code", "victim_age", "n_rows"), expected)

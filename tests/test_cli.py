@@ -70,7 +70,10 @@ def test_reports_are_delivered_from_a_loaded_star(spark, run, odd_dir):
     run("report --input OUT --output OUT")
 
     published = spark.table("global_temp.top10_crimes").toDF("crime_description", "n")
-    assert_matches_sql(published, TOP_TEN_CRIMES_SQL, odd_dir)
+    as_written = f"""SELECT trim(crime_description) AS crime_description, n
+FROM ({TOP_TEN_CRIMES_SQL})
+ORDER BY row_number() OVER ()"""
+    assert_matches_sql(published, as_written, odd_dir)
     assert "|case_per_area_premis|" in run("answer --input OUT")
 
 

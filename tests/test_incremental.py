@@ -140,5 +140,7 @@ def test_a_live_star_shows_whole_deliveries_through_stops_and_replays(
     assert_matches_sql(reports, changes.STAR_REFRESH_SQL, odd_dir)
     fact = f"SELECT * EXCLUDE (record_id) FROM ({changes.FACT_UPSERT_SQL})"
     assert_matches_sql(after["fact_cases"], fact, odd_dir)
-    unknown_days = after["fact_cases"].select("date_key").subtract(after["dim_date"].select("date_key"))
+    unknown_days = after["fact_cases"].select("date_key").subtract(
+        after["dim_date"].select("date_key")
+    )
     assert unknown_days.isEmpty()

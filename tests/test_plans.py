@@ -22,7 +22,9 @@ def test_scans_of_the_extract_in_the_final_plan(spark, small_dir, name, scans):
 
 def test_only_repeated_cases_are_sorted(spark, small_dir):
     plan = plan_of(ready_made_queries()["fact_one_per_case"](spark, small_dir))
-    assert re.search("Union.*LeftAnti.*SortAggregate.*LeftSemi", plan.partition("\n\n")[0], re.DOTALL)
+    assert re.search(
+        "Union.*LeftAnti.*SortAggregate.*LeftSemi", plan.partition("\n\n")[0], re.DOTALL
+    )
 
 
 def test_a_delivery_of_one_case_reads_and_rewrites_only_its_part(spark, tmp_path):

@@ -89,7 +89,9 @@ def test_the_same_sql_serves_both_forms_and_outlasts_a_reload(spark, tmp_path):
     for load in (as_text, as_parquet):
         output = str(tmp_path / load.__name__)
         load(SIX_LINES, output)
-        answers.append([rows_of(report) for report in run_published_reports(reader, output).values()])
+        answers.append(
+            [rows_of(report) for report in run_published_reports(reader, output).values()]
+        )
         publishing.publish_reports(publishing.read_star(spark, output), str(tmp_path / "reports"))
         load(SIX_LINES[:1], output)
         for session in (spark, reader):

@@ -122,7 +122,9 @@ def test_a_label_that_arrives_late_takes_its_codes_earlier_rows(spark, tmp_path)
 
 
 def test_a_stream_checks_the_header_of_every_file(spark, tmp_path):
-    job, inbox, names = TopCrimes(spark, str(tmp_path / "out")), tmp_path / "inbox", HEADER.split(";")
+    job, inbox, names = TopCrimes(
+        spark, str(tmp_path / "out")
+    ), tmp_path / "inbox", HEADER.split(";")
     write_export(inbox / "quoted.csv", SIX_LINES[:1], ";".join(f'"{name}"' for name in names))
     job.catch_up(watch_export(spark, str(inbox)))
 
