@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from casemart.llm.arrays import GOLDEN, mix, owners, run_offsets, spread
 from casemart.llm.corpus import Words
@@ -22,6 +23,8 @@ _KEYS_PER_WALK = 8
 _PLACES_PER_KEY = 4
 _TRIALS = 200
 _BATCH_WINDOWS = 128
+# Characters that count as words by themselves: scripts without spaces, and unusual spaces.
+_STANDS_ALONE = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\x{A0}\x{2000}-\x{200A}\x{202F}\x{3000}]"
 
 
 @dataclass(frozen=True)
@@ -207,7 +210,7 @@ def least_edits(pattern: list, text: list) -> int:
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
+    words = Words(pc.replace_substring_regex(texts, _STANDS_ALONE, r" \0 "))
     words.keep_letters_and_digits()
     return words.hashes(), words.offsets
 

@@ -49,6 +49,12 @@ def test_recall_against_brute_force(share, least_recall):
     assert len(found) >= least_recall * len(expected)
 
 
+def test_scripts_without_spaces_and_unusual_spaces():
+    items = pa.array(["下列哪一项是最大的行星？", "which of these is the largest planet"])
+    texts = ["问题：下列哪一个是最大的行星？答案", "Which\u00a0of\u00a0these\u2003is the largest planet"]
+    assert list(ItemIndex(items, EditMatch()).search(pa.array(texts))) == [(0, 0, 1), (1, 1, 0)]
+
+
 def test_odd_rows_with_a_benchmark_in_several_blocks(spark):
     first, second, unnamed = prose(1, 30), prose(2, 14), prose(3, 20)
     items = [(1, first), (1, first), (2, second), (None, unnamed), (4, None), (5, ""), (6, "x")]
