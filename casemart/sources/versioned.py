@@ -61,7 +61,8 @@ class VersionedTable:
         ``partition_by`` names further columns of ``rows``, which only sort them into folders.
         """
         step = f"{self.path}/{version:010d}"
-        write_note(self.spark, f"{step}.carried", json.dumps(carried or {}))
+        if carried or read_note(self.spark, f"{step}.carried"):
+            write_note(self.spark, f"{step}.carried", json.dumps(carried or {}))
         rows = self._sorted(rows.select(*self.schema.names, *partition_by))
         write_parquet(rows, f"{step}.full", partition_by)
 
