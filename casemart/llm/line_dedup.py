@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.corpus import WHITE_SPACE, id_and_text
 from casemart.llm.union_find import UnionFind, mixed_buckets
-from casemart.operators.joins import MeasuredTable, lookup
+from casemart.operators.joins import MeasuredTable
 from casemart.operators.reshaping import unused_name
 from casemart.workspace import leaves_only_its_result, stage
 
@@ -33,15 +33,17 @@ _STRIDE = 16
 _VALUE_BITS = 24
 _EMPTY = 1 << _VALUE_BITS
 _PROBES = 8
-_PARITY_WORDS = 24
+_PARITY_WORDS = 16
+_LINES = r"split(text, '\n')"
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are near copies, and how hard to look for them.
 
-    A pair of similarity ``s`` shares a bucket with a chance of about ``1 - (1 - s**band_rows)**bands``:
-    by default 99.5% at the threshold and 99.9% at 0.85. Equal lines are always found.
+    A pair of similarity ``s`` shares a bucket with a chance of about
+    ``1 - (1 - s**band_rows)**bands``: by default 99.5% at the threshold and 99.9% at 0.85. Equal
+    lines are always found.
     """
 
     shingle_chars: int = 8
@@ -59,11 +61,13 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     of any length are compared whole. A null text has no lines, a row without ``doc_id`` is
     ignored, and a repeated row counts as one document. An empty corpus gives an empty result.
     """
-    lines = _with_line_ids(stage(_signed_lines(docs, similarity)))
+    lines = _with_line_ids(stage(_signed_lines(docs, similarity), dictionary=False))
     members = _bucket_members(lines.where("is_first"))
     mated = MeasuredTable(members.select("line_id", F.lit(True).alias("mated")).distinct())
     suspects = mated.lookup(lines, ["line_id"]).where("copied OR mated")
-    suspects = stage(suspects.selectExpr("doc_id", "line_no", "line_id", "mated AND is_first AS read"))
+    suspects = stage(
+        suspects.selectExpr("doc_id", "line_no", "line_id", "mated AND is_first AS read")
+    )
     texts = _texts_of(docs, suspects.where("read"))
 
     places = _connect(members, texts, similarity).find(suspects, "line_id")
@@ -73,7 +77,6 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         keepers.lookup(places, ["root"], "inner", doc_id="keep_doc_id", line_no="keep_line_no")
         .where("doc_id <> keep_doc_id OR line_no <> keep_line_no")
         .select("doc_id", "line_no", "keep_doc_id", "keep_line_no")
-        .distinct()
     )
 
 
@@ -88,7 +91,7 @@ def drop_repeated_lines(
     removed = repeated_lines(docs, similarity).groupBy("doc_id")
     removed = MeasuredTable(removed.agg(F.collect_list("line_no").alias(gone)))
     kept = f"transform(array_except(sequence(0, size(parts) - 1), {gone}), at -> parts[at])"
-    shortened = F.array_join(F.expr(_let("parts", r"split(text, '\n')", kept)), "\n")
+    shortened = F.array_join(F.expr(_let("parts", _LINES, kept)), "\n")
     touched = F.col(gone).isNotNull() & F.col("text").isNotNull()
     return (
         _computed_once(removed.lookup(docs, ["doc_id"]), rest, F.when(touched, shortened))
@@ -104,7 +107,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that the optimiser can't copy it into a filter."""
+    """Add a costly column through a generator, so that it isn't copied into a later filter."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
@@ -113,7 +116,7 @@ def _trimmed(column: str) -> Column:
 
 
 def _last_start(chars: int, width: int) -> str:
-    """SQL for the byte at which the last shingle of ``wide`` starts. A short line is one shingle."""
+    """SQL for the byte where the last shingle of ``wide`` starts. A short line is one shingle."""
     return f"greatest(length(wide) - {width * chars - 1}, 1)"
 
 
@@ -132,42 +135,47 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     chars, rows = similarity.shingle_chars, similarity.band_rows
     bins, draw = range(similarity.bands * rows), random.Random(0)
-    identity = ["occurrence", "doc_id", "line_no", "fingerprint", "check"]
+    identity = ["doc_id", "line_no", "fingerprint", "check"]
     # The generator keeps these out of the loop over shingles, where generated code would put them.
     once = f"xxhash64(line) AS fingerprint, hash(line) AS check, {_last_start(chars, 2)} AS last"
-    shingles = (f"substring(wide, least(start + {2 * n}, last), {2 * chars})" for n in range(_STRIDE))
+    shingles = (
+        f"substring(wide, least(start + {2 * n}, last), {2 * chars})" for n in range(_STRIDE)
+    )
     hashes = (
         f"((xxhash64({shingle}) >>> 32) * {len(bins)}) >> {32 - _VALUE_BITS} AS h{n}"
         for n, shingle in enumerate(shingles)
     )
-    minima = [f"m{number}" for number in bins]
-    probes = ([own, *draw.sample(minima, min(_PROBES, len(bins))), "any"] for own in minima)
-    values = [f"coalesce({', '.join(order)})" for order in probes]
-    bands = (f"xxhash64({at}, {', '.join(values[at : at + rows])}) AS band_{at}" for at in bins[::rows])
+    orders = ", ".join(f"array{tuple(draw.choices(bins, k=_PROBES))}" for _ in bins)
+    lent = f"(other, turn) -> if(minima[other] < {_EMPTY}, turn * {_EMPTY} + minima[other], NULL)"
+    borrowed = f"coalesce(array_min(transform(array({orders})[bin], {lent})), array_min(minima))"
+    densified = f"transform(minima, (own, bin) -> if(own < {_EMPTY}, own, {borrowed}))"
+    values = [f"signature[{number}]" for number in bins]
+    bands = (
+        f"xxhash64({at}, {', '.join(values[at : at + rows])}) AS band_{at}" for at in bins[::rows]
+    )
+    lines = id_and_text(docs).selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, raw)")
     return (
-        id_and_text(docs)
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumns({"line": F.lower(_trimmed("line")), "occurrence": F.monotonically_increasing_id()})
+        _computed_once(lines, "line", F.lower(_trimmed("raw")))
         .where("line <> ''")
         .withColumn("wide", F.encode("line", _ENCODINGS[2]))
         .selectExpr("*", f"inline(array(struct({once})))")
         .selectExpr("*", f"explode(sequence(1, last, {2 * _STRIDE})) AS start")
         .selectExpr(*identity, *hashes)
         .groupBy(*identity)
-        .agg(*(F.expr(f"{_bin_minimum(number)} AS m{number}") for number in bins))
-        .selectExpr("*", f"least({_EMPTY}, {', '.join(minima)}) AS any")
-        .selectExpr(*identity, *bands)
+        .agg(F.expr(f"array({', '.join(map(_bin_minimum, bins))}) AS minima"))
+        .withColumn("signature", F.expr(f"if(array_max(minima) < {_EMPTY}, minima, {densified})"))
+        .selectExpr("monotonically_increasing_id() AS occurrence", *identity, *bands)
     )
 
 
 def _bin_minimum(number: int) -> str:
-    """SQL for a bin's least value, if any. The XOR leaves only its hashes below the empty mark."""
+    """SQL for a bin's least value. The XOR leaves only that bin's hashes below the empty mark."""
     values = (f"h{n} ^ {number << _VALUE_BITS}L" for n in range(_STRIDE))
-    return f"nullif(min(least({_EMPTY}L, {', '.join(values)})), {_EMPTY}L)"
+    return f"min(least({_EMPTY}L, {', '.join(values)}))"
 
 
 def _with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add a ``line_id`` that equal lines share, whether one ``is_first`` and whether it is ``copied``.
+    """Add a ``line_id`` that equal lines share, and the flags ``is_first`` and ``copied``.
 
     Ids fall with the number of copies, which makes an original the first of its variants' buckets.
     """
@@ -191,10 +199,13 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
 
 def _texts_of(docs: DataFrame, lines: DataFrame) -> MeasuredTable:
     """The ``line_id`` and text of some lines, in the form in which they are compared."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
-    found = lookup(id_and_text(docs), wanted, ["doc_id"], "inner")
-    picked = "transform(wanted, one -> struct(one.line_id AS line_id, get(parts, one.line_no) AS line))"
-    texts = found.select(F.inline(F.expr(_let("parts", r"split(text, '\n')", picked)))).dropna()
+    wanted = lines.groupBy("doc_id").agg(
+        F.collect_list(F.struct("line_id", "line_no")).alias("wanted")
+    )
+    found = MeasuredTable(wanted).lookup(id_and_text(docs), ["doc_id"], "inner")
+    picked = "transform(wanted, one -> struct(one.line_id, get(parts, one.line_no)))"
+    texts = found.select(F.inline(F.expr(_let("parts", _LINES, picked))))
+    texts = texts.toDF("line_id", "line").dropna()
     return MeasuredTable(texts.withColumn("line", F.lower(_trimmed("line"))).distinct())
 
 
@@ -220,24 +231,24 @@ def _unsettled_pairs(
     least as many shingles as bits.
     """
     words, limit = range(_PARITY_WORDS), (1 - similarity.threshold) / (1 + similarity.threshold)
-    flips = (f"bit_xor(if(word = {n}, bit, 0))" for n in words)
+    flips = (F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS word_{n}") for n in words)
     parities = MeasuredTable(
         texts.lookup(members.select("line_id").distinct(), ["line_id"], "inner")
         .withColumn("hashed", F.explode(_shingle_set("line", similarity.shingle_chars)))
         .withColumn("word", F.pmod(F.shiftright("hashed", 6), len(words)))
         .withColumn("bit", F.expr("shiftleft(1L, int(hashed & 63))"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(flips)}) AS parity"))
+        .agg(F.count("*").alias("size"), *flips)
     )
     members = parities.lookup(members, ["line_id"], "inner")
-    stray = F.struct("line_id", "root", "size", "parity").alias("stray")
-    differing = " + ".join(f"bit_count(parity[{n}] ^ stray.parity[{n}])" for n in words)
-    return (
-        MeasuredTable(members.where("root <> main").select("band", stray))
-        .lookup(members, ["band"], "inner")
-        .where("root = main OR root < stray.root")
-        .where(F.expr(differing) < F.expr("size + stray.size") * limit + 0.5)
-        .selectExpr("greatest(line_id, stray.line_id) AS a", "least(line_id, stray.line_id) AS b")
+    strays = MeasuredTable(members.where("root <> main").drop("main"))
+    names = {name: f"stray_{name}" for name in strays.frame.columns if name != "band"}
+    differing = " + ".join(f"bit_count(word_{n} ^ stray_word_{n})" for n in words)
+    return stage(
+        strays.lookup(members, ["band"], "inner", **names)
+        .where("root = main OR root < stray_root")
+        .where(F.expr(differing) < F.expr("size + stray_size") * limit + 0.5)
+        .selectExpr("greatest(line_id, stray_line_id) AS a", "least(line_id, stray_line_id) AS b")
     )
 
 
