@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casemart.llm.arrays import binary_array, bytes_of, list_array, spread
+from casemart.llm.arrays import binary_array, bytes_of, list_array, run_offsets
 from casemart.llm.corpus import Batches, gathered, id_and_text
 from casemart.llm.id_ranges import IdRanges
 from casemart.llm.tokenizing import DocumentEncoder
@@ -138,19 +138,27 @@ def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> li
     return cuts[::-1]
 
 
-def _allowed_cuts(
+def allowed_cuts(
     doc_bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[list[int], list[int]]:
-    """The positions at which a sequence may end, and their penalties."""
+    """The positions at which a sequence may end, and their penalties.
+
+    A cut inside a sentence is never worse for being later, so the only ones worth trying lie a full
+    window after another cut.
+    """
     bounds = np.sort(np.concatenate([doc_bounds, sentence_ends]))
-    gaps = np.diff(bounds)
-    is_long = gaps > min(packing.mid_sentence_penalty, packing.window)
-    penalties = np.full(doc_bounds[-1] + 1, -1, np.int32)
-    penalties[spread(bounds[:-1][is_long] + 1, gaps[is_long])] = packing.mid_sentence_penalty
-    penalties[sentence_ends] = packing.sentence_penalty
-    penalties[doc_bounds[1:]] = 0
-    positions = np.flatnonzero(penalties >= 0)
-    return positions.tolist(), penalties[positions].tolist()
+    bounds = bounds[run_offsets(bounds)[:-1]]
+    is_long = np.diff(bounds, append=0) > min(packing.mid_sentence_penalty, packing.window)
+    found = [bounds]
+    while len(found[-1]):
+        full = found[-1] + packing.window
+        sentence = np.searchsorted(bounds, full, side="right") - 1
+        found.append(full[is_long[sentence] & (full > bounds[sentence])])
+    positions = np.sort(np.concatenate(found))
+    penalties = np.full(len(positions), packing.mid_sentence_penalty)
+    penalties[np.searchsorted(positions, bounds)] = packing.sentence_penalty
+    penalties[np.searchsorted(positions, doc_bounds)] = 0
+    return positions[1:].tolist(), penalties[1:].tolist()
 
 
 def _sequences(
@@ -158,7 +166,7 @@ def _sequences(
 ) -> Iterator[pa.RecordBatch]:
     data, doc_bounds = bytes_of(rows["ids"])
     ids, doc_bounds = data.view(dtype), doc_bounds // dtype.itemsize
-    allowed = _allowed_cuts(doc_bounds, sentences.find(ids), packing)
+    allowed = allowed_cuts(doc_bounds, sentences.find(ids), packing)
     cuts = np.array(cheapest_cuts(*allowed, packing.window))
 
     edges = np.union1d(cuts, doc_bounds)

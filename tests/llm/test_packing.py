@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from casemart.llm import queries
-from casemart.llm.packing import Packing, cheapest_cuts, pack_documents, pieces_of
+from casemart.llm.packing import Packing, allowed_cuts, cheapest_cuts, pack_documents, pieces_of
 from casemart.llm.tokenizing import load_tokenizer
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose, stored_rows
 
@@ -52,6 +52,19 @@ def test_the_queue_finds_the_cheapest_cuts(seed):
     assert sum(window - (b - a) + penalty[b] for a, b in pairwise(cuts)) == best[positions[-1]]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_trying_every_place_in_long_sentences_gains_nothing(seed):
+    bounds = np.cumsum([0, *np.random.default_rng(seed).geometric(0.05, 200)])
+    packing = Packing(window=30, sentence_penalty=3, mid_sentence_penalty=8)
+    penalty = {at: 8 for a, b in pairwise(bounds) if b - a > 8 for at in range(a + 1, b)}
+    penalty |= dict.fromkeys(bounds[1:], 3) | dict.fromkeys(bounds[5::5], 0)
+
+    def cost(positions, penalties):
+        return sum(30 + penalty[cut] for cut in cheapest_cuts(positions, penalties, 30)[1:])
+
+    assert cost(*allowed_cuts(bounds[::5], bounds, packing)) == cost(*zip(*sorted(penalty.items())))
+
+
 def test_odd_rows_over_several_ranges_whatever_the_partitioning(spark, tokenizer):
     rows = numbered([*ODD_TEXTS, "word " * 9000, *(prose(n, 3 * n) for n in range(100))])
     rows += rows[-3:]
