@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication by MinHash, in DataFrame operations alone.
+"""Fuzzy line deduplication by MinHash, by default in DataFrame operations alone.
 
 Lines are compared in lower case and without the white space at their ends. Two are linked if their
 sets of character shingles have a Jaccard similarity of at least the threshold. Of each connected
@@ -13,6 +13,7 @@ group of lines, the occurrence with the least ``doc_id`` and line number stays.
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,8 +53,18 @@ class LineSimilarity:
     band_rows: int = 4
 
 
+@dataclass(frozen=True)
+class Kernels:
+    """Stand-ins for the two steps that work character by character; see :mod:`line_kernels`."""
+
+    signed_lines: Callable[[DataFrame, LineSimilarity], DataFrame]
+    with_jaccard: Callable[[DataFrame, int], DataFrame]
+
+
 @leaves_only_its_result
-def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), kernels: Kernels | None = None
+) -> DataFrame:
     """The lines to remove: ``doc_id`` and ``line_no`` (from 0), and those of the line that stays
     in their place, ``keep_doc_id`` and ``keep_line_no``.
 
@@ -61,7 +72,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     of any length are compared whole. A null text has no lines, a row without ``doc_id`` is
     ignored, and a repeated row counts as one document. An empty corpus gives an empty result.
     """
-    lines = _with_line_ids(stage(_signed_lines(docs, similarity), dictionary=False))
+    kernels = kernels or Kernels(_signed_lines, _with_jaccard)
+    lines = _with_line_ids(stage(kernels.signed_lines(docs, similarity), dictionary=False))
     members = _bucket_members(lines.where("is_first"))
     mated = MeasuredTable(members.select("line_id", F.lit(True).alias("mated")).distinct())
     suspects = mated.lookup(lines, ["line_id"]).where("copied OR mated")
@@ -70,25 +82,26 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     )
     texts = _texts_of(docs, suspects.where("read"))
 
-    places = _connect(members, texts, similarity).find(suspects, "line_id")
+    places = _connect(members, texts, similarity, kernels).find(suspects, "line_id")
     first = places.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     keepers = MeasuredTable(first.select("root", "first.*"))
     return (
         keepers.lookup(places, ["root"], "inner", doc_id="keep_doc_id", line_no="keep_line_no")
         .where("doc_id <> keep_doc_id OR line_no <> keep_line_no")
         .select("doc_id", "line_no", "keep_doc_id", "keep_line_no")
+        .distinct()
     )
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), kernels: Kernels | None = None
 ) -> DataFrame:
     """The corpus without its :func:`repeated_lines`, and without documents that this leaves blank.
 
     Other rows come through untouched, also those with a null, empty or blank text or no ``doc_id``.
     """
     gone, rest = unused_name(docs, "gone"), unused_name(docs, "rest")
-    removed = repeated_lines(docs, similarity).groupBy("doc_id")
+    removed = repeated_lines(docs, similarity, kernels).groupBy("doc_id")
     removed = MeasuredTable(removed.agg(F.collect_list("line_no").alias(gone)))
     kept = f"transform(array_except(sequence(0, size(parts) - 1), {gone}), at -> parts[at])"
     shortened = F.array_join(F.expr(_let("parts", _LINES, kept)), "\n")
@@ -209,16 +222,27 @@ def _texts_of(docs: DataFrame, lines: DataFrame) -> MeasuredTable:
     return MeasuredTable(texts.withColumn("line", F.lower(_trimmed("line"))).distinct())
 
 
-def _connect(members: DataFrame, texts: MeasuredTable, similarity: LineSimilarity) -> UnionFind:
+def _connect(
+    members: DataFrame, texts: MeasuredTable, similarity: LineSimilarity, kernels: Kernels
+) -> UnionFind:
+    def verified(pairs: DataFrame) -> DataFrame:
+        # Pairs are small but costly, so their tasks mustn't be merged by size.
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = pairs.repartition(tasks, "a", "b").distinct()
+        for end in "ab":
+            pairs = texts.lookup(pairs, [end], "inner", line_id=end, line=f"line_{end}")
+        pairs = kernels.with_jaccard(pairs, similarity.shingle_chars)
+        return pairs.where(F.col("jaccard") >= similarity.threshold).select("a", "b")
+
     sets = UnionFind()
     others = members.where("line_id <> pivot")
-    sets.union(_verified(others.selectExpr("line_id AS a", "pivot AS b"), texts, similarity))
+    sets.union(verified(others.selectExpr("line_id AS a", "pivot AS b")))
 
     others = sets.find(others.drop("pivot"), "line_id")
     mixed = mixed_buckets(others, "band")
     if mixed.rows:
         others = stage(mixed.lookup(others, ["band"], "inner"))
-        sets.union(_verified(_unsettled_pairs(others, texts, similarity), texts, similarity))
+        sets.union(verified(_unsettled_pairs(others, texts, similarity)))
     return sets
 
 
@@ -252,17 +276,9 @@ def _unsettled_pairs(
     )
 
 
-def _verified(pairs: DataFrame, texts: MeasuredTable, similarity: LineSimilarity) -> DataFrame:
-    """The pairs ``a``, ``b`` whose Jaccard similarity, over all shingles, reaches the threshold."""
-    # Pairs are small but costly, so their tasks mustn't be merged by size.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.repartition(tasks, "a", "b").distinct()
-    for end in "ab":
-        pairs = texts.lookup(pairs, [end], "inner", line_id=end, line=f"line_{end}")
-    pairs = pairs.withColumns(
-        {f"set_{end}": _shingle_set(f"line_{end}", similarity.shingle_chars) for end in "ab"}
-    )
+def _with_jaccard(pairs: DataFrame, chars: int) -> DataFrame:
+    """Add the ``jaccard`` similarity of ``line_a`` and ``line_b``, over all their shingles."""
+    pairs = pairs.withColumns({f"set_{end}": _shingle_set(f"line_{end}", chars) for end in "ab"})
     overlap = "size(array_intersect(set_a, set_b)) AS shared, size(set_a) + size(set_b) AS sizes"
-    jaccard = F.expr("overlap.shared / (overlap.sizes - overlap.shared)")
     pairs = _computed_once(pairs, "overlap", F.expr(f"struct({overlap})"))
-    return pairs.where(jaccard >= similarity.threshold).select("a", "b")
+    return pairs.withColumn("jaccard", F.expr("overlap.shared / (overlap.sizes - overlap.shared)"))

@@ -9,6 +9,7 @@ from casemart.llm.exact_dedup import find_exact_copies
 from casemart.llm.jaccard_join import near_duplicate_components
 from casemart.llm.language_id import identify_languages, train_language_identifier
 from casemart.llm.line_dedup import drop_repeated_lines
+from casemart.llm.line_kernels import IN_NUMPY
 from casemart.llm.lm_scoring import score_texts, train_language_model
 from casemart.llm.packing import pack_documents, pieces_of
 from casemart.llm.shingles import ShingleSimilarity
@@ -80,7 +81,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that nearly repeat an earlier one."""
-    return with_true_lengths(drop_repeated_lines(_read(spark, data_dir)))
+    return with_true_lengths(drop_repeated_lines(_read(spark, data_dir), kernels=IN_NUMPY))
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from casemart.llm import queries
 from casemart.llm.corpus import WHITE_SPACE
 from casemart.llm.line_dedup import LineSimilarity, drop_repeated_lines, repeated_lines
+from casemart.llm.line_kernels import IN_NUMPY
 from casemart.llm.union_find import UnionFind
 from tests.llm.corpora import (
     CLASHING,
@@ -20,6 +21,8 @@ from tests.llm.corpora import (
     tuples,
 )
 
+both_kernels = pytest.mark.parametrize("kernels", [None, IN_NUMPY], ids=["sql", "numpy"])
+
 
 def shingles(line):
     line = line.strip(WHITE_SPACE).lower()
@@ -52,7 +55,8 @@ def test_union_find_on_a_chain_and_a_star(spark, set_conf, broadcast_bytes):
     assert dict(sets.find(spark.range(100), "id").collect()) == least_reachable(range(100), links)
 
 
-def test_equals_brute_force_when_buckets_mix_several_groups(spark):
+@both_kernels
+def test_equals_brute_force_when_buckets_mix_several_groups(spark, kernels):
     variants = [edited(prose(n % 3, 30), n, n % 6) for n in range(120)]
     texts = [
         "\n".join([*variants[n : n + 2], prose(n + 9, 8), "", "Hot"]) for n in range(0, 120, 2)
@@ -61,15 +65,17 @@ def test_equals_brute_force_when_buckets_mix_several_groups(spark):
     rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *texts, long_line, edited(long_line, 1, 50), " hOT\r"])
     rows += rows[30:33]
     docs = corpus(spark, [*rows, (None, "Hot")])
-    assert tuples(repeated_lines(docs, LineSimilarity(bands=12, band_rows=1))) == brute_force(rows)
+    found = repeated_lines(docs, LineSimilarity(bands=12, band_rows=1), kernels)
+    assert tuples(found) == brute_force(rows)
 
 
-def test_default_banding_finds_pairs_just_above_the_threshold(spark):
+@both_kernels
+def test_default_banding_finds_pairs_just_above_the_threshold(spark, kernels):
     pairs = [(prose(n, 40), edited(prose(n, 40), n, 2)) for n in range(600)]
     similarities = [jaccard(shingles(a), shingles(b)) for a, b in pairs]
     close = {n for n, similarity in enumerate(similarities) if similarity >= 0.8}
     docs = corpus(spark, [(n, "\n".join(pair)) for n, pair in enumerate(pairs)])
-    found = {row.doc_id for row in repeated_lines(docs).collect()}
+    found = {row.doc_id for row in repeated_lines(docs, kernels=kernels).collect()}
     assert found <= close
     assert len(found) >= 0.99 * len(close) > 200
 
@@ -89,8 +95,9 @@ def test_texts_lose_their_repeats_and_nothing_else(spark):
     assert tuples(kept) == in_order((*row, *["extra"] * len(CLASHING)) for row in expected)
 
 
-def test_empty_corpus(spark):
-    assert drop_repeated_lines(corpus(spark, [])).isEmpty()
+@both_kernels
+def test_empty_corpus(spark, kernels):
+    assert drop_repeated_lines(corpus(spark, []), kernels=kernels).isEmpty()
 
 
 def test_query_leaves_no_line_twice(spark, small_dir):
