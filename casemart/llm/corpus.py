@@ -19,7 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 WHITE_SPACE = " \t\n\v\f\r"
 # What a row counts for beside its bytes, so that a block of empty texts is bounded too.
-_ROW_BYTES = 64
+_ROW_BYTES = 256
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

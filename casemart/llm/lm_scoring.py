@@ -18,7 +18,8 @@ from casemart.operators.joins import MeasuredTable
 from casemart.workspace import leaves_only_its_result, stage
 
 SMOOTHING = 0.1
-_BLOCK_BYTES = 4 << 20
+# Equal windows of a block are worked out once, so larger blocks are cheaper per byte.
+_BLOCK_BYTES = 10 << 20
 _SHARD_VALUES = 1 << 15
 _MERGE_FAN_IN = 512
 # The most frequent words travel with the tasks: at most this many, of at most this length.
@@ -96,7 +97,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_words: int = _HEAD_W
 
 def _count_words(batches: Batches) -> Batches:
     """Each block's word counts. The empty word stands for the end of a text."""
-    for block in blocks(batches, 2 * _BLOCK_BYTES):
+    for block in blocks(batches, _BLOCK_BYTES):
         words = Words(block["text"])
         counts = np.bincount(words.codes, minlength=len(words.distinct))
         yield pa.record_batch({"word": words.distinct, "n": counts}).filter(counts > 0)
