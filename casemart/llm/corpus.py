@@ -32,7 +32,7 @@ def with_true_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, in line with texts that have changed."""
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def fold_of(folds: int) -> Column:

@@ -80,7 +80,9 @@ def test_default_banding_finds_pairs_just_above_the_threshold(spark, kernels):
     assert len(found) >= 0.99 * len(close) > 200
 
 
-def test_texts_lose_their_repeats_and_nothing_else(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_texts_lose_their_repeats_and_nothing_else(spark, set_conf, broadcast_bytes):
+    set_conf("spark.casemart.broadcastBytes", broadcast_bytes)
     rows = [
         (1, "Shared line\n\nOwn line\nshared line"),
         (2, "\nFirst\n  Shared line\n\nLast\n"),

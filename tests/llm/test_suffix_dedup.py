@@ -50,8 +50,11 @@ def test_suffixes_come_out_sorted(first_base, parts):
     assert set(equal_to[starts]) == set(array)
 
 
-@pytest.mark.parametrize("window, slice_bytes", [(50, 1 << 20), (50, 4000), (9, 4000)])
-def test_equals_brute_force(spark, window, slice_bytes):
+@pytest.mark.parametrize(
+    "window, slice_bytes, broadcast_bytes", [(50, 1 << 20, 0), (50, 4000, 1 << 20), (9, 4000, 0)]
+)
+def test_equals_brute_force(spark, set_conf, window, slice_bytes, broadcast_bytes):
+    set_conf("spark.casemart.broadcastBytes", broadcast_bytes)
     passage, long_text = prose(1, 30), prose(2, 12_000)
     texts = [
         *ODD_TEXTS * 2,
