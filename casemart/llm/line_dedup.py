@@ -225,7 +225,7 @@ def _texts_of(docs: DataFrame, lines: DataFrame) -> MeasuredTable:
 def _connect(
     members: DataFrame, texts: MeasuredTable, similarity: LineSimilarity, kernels: Kernels
 ) -> UnionFind:
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, texts: MeasuredTable) -> DataFrame:
         # Pairs are small but costly, so their tasks mustn't be merged by size.
         tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = pairs.repartition(tasks, "a", "b").distinct()
@@ -236,13 +236,15 @@ def _connect(
 
     sets = UnionFind()
     others = members.where("line_id <> pivot")
-    sets.union(verified(others.selectExpr("line_id AS a", "pivot AS b")))
+    sets.union(verified(others.selectExpr("line_id AS a", "pivot AS b"), texts))
 
     others = sets.find(others.drop("pivot"), "line_id")
     mixed = mixed_buckets(others, "band")
     if mixed.rows:
         others = stage(mixed.lookup(others, ["band"], "inner"))
-        sets.union(verified(_unsettled_pairs(others, texts, similarity)))
+        involved = MeasuredTable(others.select("line_id").distinct())
+        texts = MeasuredTable(involved.lookup(texts.frame, ["line_id"], "semi"))
+        sets.union(verified(_unsettled_pairs(others, texts, similarity), texts))
     return sets
 
 
@@ -257,8 +259,7 @@ def _unsettled_pairs(
     words, limit = range(_PARITY_WORDS), (1 - similarity.threshold) / (1 + similarity.threshold)
     flips = (F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS word_{n}") for n in words)
     parities = MeasuredTable(
-        texts.lookup(members.select("line_id").distinct(), ["line_id"], "inner")
-        .withColumn("hashed", F.explode(_shingle_set("line", similarity.shingle_chars)))
+        texts.frame.withColumn("hashed", F.explode(_shingle_set("line", similarity.shingle_chars)))
         .withColumn("word", F.pmod(F.shiftright("hashed", 6), len(words)))
         .withColumn("bit", F.expr("shiftleft(1L, int(hashed & 63))"))
         .groupBy("line_id")
