@@ -1,18 +1,20 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
 Each bit is predicted from the bits of its byte so far and the 0 to 5 bytes before. Every order has
-hashed counters of zeros and ones, which give log odds. A mixer adds these up under a set of weights
+exact counts of zeros and ones, which give log odds. A mixer adds these up under a set of weights
 that a gate chooses by how well the long contexts are known. An adaptive map then refines the sum.
 
 The model learns online, a block at a time: it first predicts the block, adjusting the weights and
 the map by its errors, and only then counts it. Equal windows of a block are worked out once.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from casemart.llm.arrays import GOLDEN, bytes_of, eight_bytes_at, mix, run_offsets
+from casemart.llm.arrays import bytes_of, eight_bytes_at, offsets_of, run_offsets
 
 _ORDERS = 6
 # Follows each text and stands before its start. UTF-8 never holds this byte.
@@ -20,14 +22,14 @@ _END = 0xFF
 # A window has the predicted byte on top and ever older ones below. The lowest bits are free.
 _FREE_BITS = 16
 _BATCH_WINDOWS = 2048
+_BATCHES_PER_LOOKUP = 64
 _CONFIDENCE_STEPS = (0, 3, 20, 200)
 _GATED_ORDERS = 3
 _GATES = 8 * (_GATED_ORDERS * len(_CONFIDENCE_STEPS) + 1)
 _MAP_BINS = 24
 _PRIOR = np.float32(0.25)
 _BITS = np.arange(8)[:, None]
-_CONTEXT_MASKS = np.array([(256**order - 1) << 8 * (7 - order) for order in range(_ORDERS)], "u8")
-_ORDER_SALTS = mix(np.arange(_ORDERS))
+CONTEXT_MASKS = np.array([(256**order - 1) << 8 * (7 - order) for order in range(_ORDERS)], "u8")
 
 
 class Windows:
@@ -52,83 +54,128 @@ class Windows:
         return windows
 
 
+def distinct_windows(texts: pa.Array, block: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """In parts: ascending windows, how often each occurs, and the text of each occurrence.
+
+    There are at most 65,536 texts, as their numbers are sorted along in the free bits.
+    """
+    stream, numbers = Windows(texts), np.arange(len(texts), dtype=np.uint16)
+    for start in range(0, len(stream), block):
+        windows = stream.between(start, start + block)
+        text_of = windows.view(np.uint16)[::4]
+        text_of[:] = np.repeat(numbers, np.diff(stream.offsets.clip(start, start + block)))
+        windows.sort()
+        for at in range(0, len(windows), 1 << 18):
+            part = windows[at : at + (1 << 18)] >> _FREE_BITS
+            runs = run_offsets(part)
+            yield part[runs[:-1]] << _FREE_BITS, np.diff(runs), text_of[at : at + len(part)]
+
+
+class OrderCounts:
+    """How often each byte followed each context of one order. It grows with what it is given.
+
+    A key is the whole context and then the byte, so no two contexts share a count. In key order,
+    the bytes that begin with the same bits lie together, and running totals give their count.
+    """
+
+    def __init__(self, order: int) -> None:
+        self._mask = CONTEXT_MASKS[order]
+        self._keys, self._totals = np.zeros(0, np.uint64), np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def add(self, windows: np.ndarray, times: np.ndarray) -> None:
+        keys = np.concatenate([self._keys, self._keys_of(windows)])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        runs = run_offsets(keys)
+        self._keys = keys[runs[:-1]]
+        self._totals = offsets_of(np.concatenate([np.diff(self._totals), times])[order])[runs]
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows as far back as this order sees, and their counts."""
+        return self._keys & self._mask | self._keys << 56, np.diff(self._totals)
+
+    def lookup(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with the zeros (real) and ones (imaginary) at each bit, and each window's row."""
+        keys, rows = np.unique(self._keys_of(windows), return_inverse=True)
+        counts = np.empty((len(keys), 8), np.complex64)
+        low, high = self._below(keys & self._mask), self._below((keys & self._mask) + 256)
+        for bit in range(8):
+            first_one = (keys >> 7 - bit | 1) << 7 - bit
+            middle, is_one = self._below(first_one), keys >= first_one
+            counts.real[:, bit], counts.imag[:, bit] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts, rows
+
+    def _keys_of(self, windows: np.ndarray) -> np.ndarray:
+        return windows & self._mask | windows >> 56
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        runs = run_offsets(keys)
+        return np.repeat(self._totals[np.searchsorted(self._keys, keys[runs[:-1]])], np.diff(runs))
+
+
 class ContextMixer:
-    """The model. All it has learned lies in ``sums``, so adding those merges several models."""
+    """The model: ``counts`` by order, and weights, which are merged by adding up their ``sums``.
+
+    It holds any number of windows, but from ``2**table_bits`` on it asks to be relieved of them.
+    """
 
     def __init__(self, table_bits: int) -> None:
         self._table_bits = table_bits
-        self._counts = np.zeros((1 << table_bits, 2), np.float32)
         self._mixer = _Weights(_ORDERS, _GATES, start=0.25, rate=0.08)
         self._map = _Weights(1, 256 * _MAP_BINS, start=0.0, rate=0.03)
+        self.counts = [OrderCounts(order) for order in range(_ORDERS)]
+
+    @property
+    def is_full(self) -> bool:
+        return len(self.counts[-1]) >= 1 << self._table_bits
+
+    def hand_over(self) -> tuple[np.ndarray, np.ndarray]:
+        """Give up the distinct windows and their counts, from which those of all orders follow."""
+        longest, self.counts = self.counts[-1], [OrderCounts(order) for order in range(_ORDERS)]
+        return longest.windows()
 
     def learn(self, windows: np.ndarray) -> None:
         windows.sort()
         runs = run_offsets(windows)
-        distinct, times = windows[runs[:-1]], np.diff(runs).astype(np.float32)
-        shares, steps = times / times.mean(), -(-len(distinct) // _BATCH_WINDOWS)
-        for step in range(steps):
-            cells, bits, nodes = self._cells(distinct[step::steps])
-            inputs, gates, mixed, bins, refined = self._predict(cells, nodes)
-            self._mixer.step(gates, inputs, mixed, bits, shares[step::steps])
-            self._map.step(bins, np.ones(1, np.float32), refined, bits, shares[step::steps])
-        for start in range(0, len(distinct), _BATCH_WINDOWS):
-            batch = slice(start, start + _BATCH_WINDOWS)
-            cells, bits, _ = self._cells(distinct[batch])
-            amounts = np.broadcast_to(times[batch], cells.shape)
-            np.add.at(self._counts.reshape(-1), (2 * cells + bits).ravel(), amounts.ravel())
+        distinct, times = windows[runs[:-1]], np.diff(runs)
+        shares = (times / times.mean()).astype(np.float32)
+        for batch, counts, bits, nodes in _batches(distinct, self.counts):
+            inputs, gates, mixed, bins, refined = self._predict(counts, nodes)
+            self._mixer.step(gates, inputs, mixed, bits, shares[batch])
+            self._map.step(bins, np.ones(1, np.float32), refined, bits, shares[batch])
+        for of_order in self.counts:
+            of_order.add(distinct, times)
 
     def bits(self, texts: pa.Array, block: int) -> np.ndarray:
         """The code length of each of at most 65,536 texts, end included. Nothing is learned."""
-        stream, totals = Windows(texts), np.zeros(len(texts))
-        numbers = np.arange(len(texts), dtype=np.uint16)
-        for start in range(0, len(stream), block):
-            windows = stream.between(start, start + block)
-            text_of = windows.view(np.uint16)[::4]
-            text_of[:] = np.repeat(numbers, np.diff(stream.offsets.clip(start, start + block)))
-            windows.sort()
-            for at in range(0, len(windows), 1 << 18):
-                part = windows[at : at + (1 << 18)]
-                runs = run_offsets(part >> _FREE_BITS)
-                costs = np.repeat(self._costs(part[runs[:-1]]), np.diff(runs))
-                totals += np.bincount(text_of[at : at + len(part)], costs, len(texts))
+        totals = np.zeros(len(texts))
+        for windows, times, text_of in distinct_windows(texts, block):
+            costs = np.repeat(self.costs(windows, self.counts), times)
+            totals += np.bincount(text_of, costs, len(texts))
         return totals
 
+    def costs(self, windows: np.ndarray, by_order: list[OrderCounts]) -> np.ndarray:
+        """The code length of each window's byte under these weights and the given counts."""
+        costs = np.empty(len(windows))
+        for batch, counts, bits, nodes in _batches(windows, by_order):
+            refined = self._predict(counts, nodes)[-1].clip(-30, 30)
+            surprise = np.log1p(np.exp(np.where(bits, -refined, refined)))
+            costs[batch] = surprise.sum(axis=0, dtype=np.float64)
+        return costs / np.log(2)
+
     def sums(self) -> np.ndarray:
-        parts = [self._counts, self._mixer.sums(), self._map.sums()]
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        return np.concatenate([self._mixer.sums().ravel(), self._map.sums().ravel()])
 
     def set_sums(self, sums: np.ndarray) -> None:
-        counts, mixer, refiner = np.split(
-            sums, np.cumsum([self._counts.size, (_ORDERS + 1) * _GATES])
-        )
-        self._counts = counts.reshape(-1, 2)
+        mixer, refiner = np.split(sums, [(_ORDERS + 1) * _GATES])
         self._mixer.set_sums(mixer)
         self._map.set_sums(refiner)
 
-    def _costs(self, windows: np.ndarray) -> np.ndarray:
-        costs = np.empty(len(windows))
-        for start in range(0, len(windows), _BATCH_WINDOWS):
-            cells, bits, nodes = self._cells(windows[start : start + _BATCH_WINDOWS])
-            refined = self._predict(cells, nodes)[-1].clip(-30, 30)
-            surprise = np.log1p(np.exp(np.where(bits, -refined, refined)))
-            costs[start : start + _BATCH_WINDOWS] = surprise.sum(axis=0, dtype=np.float64)
-        return costs / np.log(2)
-
-    def _cells(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The counters by order, bit and window; the bits; and the parts of the byte before them.
-
-        The counters of a half byte lie side by side, which saves cache misses.
-        """
-        byte = (windows >> 56).astype(np.int64)
-        halves = np.stack([np.zeros_like(windows), (windows >> 60) + 1])
-        contexts = (windows & _CONTEXT_MASKS[:, None]) >> 8 ^ _ORDER_SALTS[:, None]
-        slots = ((contexts[:, None] ^ halves) * GOLDEN >> 64 - self._table_bits).view(np.int64)
-        within = (np.stack([byte >> 4, byte & 15]) | 16)[:, None] >> 4 - _BITS[:4]
-        cells = (slots[:, :, None] ^ within).reshape(_ORDERS, 8, -1)
-        return cells, byte >> 7 - _BITS & 1, (byte | 256) >> 8 - _BITS
-
-    def _predict(self, cells: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        counts = self._counts.view(np.complex64).reshape(-1).take(cells)
+    def _predict(self, counts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         zeros, ones = counts.real, counts.imag
         inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
         seen = zeros[-_GATED_ORDERS:] + ones[-_GATED_ORDERS:]
@@ -139,6 +186,27 @@ class ContextMixer:
         return inputs, gates, mixed, bins, mixed + self._map.values[0].take(bins)
 
 
+def _batches(windows: np.ndarray, by_order: list[OrderCounts]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Deal windows evenly into batches, several of which share one lookup.
+
+    Each has its places; the counts by order, bit and window; the bits; and the parts of the byte
+    before them.
+    """
+    steps = -(-len(windows) // _BATCH_WINDOWS)
+    for first in range(0, steps, _BATCHES_PER_LOOKUP):
+        own = range(first, min(first + _BATCHES_PER_LOOKUP, steps))
+        batches = [np.arange(step, len(windows), steps) for step in own]
+        sought, start = windows[np.concatenate(batches)], 0
+        found = [of_order.lookup(sought) for of_order in by_order]
+        for batch in batches:
+            part = slice(start, start := start + len(batch))
+            counts = np.empty((_ORDERS, 8, len(batch)), np.complex64)
+            for order, (table, rows) in enumerate(found):
+                counts[order] = table.take(rows[part], axis=0).T
+            byte = (sought[part] >> 56).astype(np.int64)
+            yield batch, counts, byte >> 7 - _BITS & 1, (byte | 256) >> 8 - _BITS
+
+
 class _Weights:
     """Sets of logistic weights, learned by AdaGrad, that remember how much each set was used."""
 

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +9,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.arrays import list_array, segment_sums
-from casemart.llm.context_mixing import ContextMixer, Windows
-from casemart.llm.corpus import Batches, Words, blocks, id_and_text
+from casemart.llm.arrays import list_array, offsets_of, run_offsets, segment_sums
+from casemart.llm.context_mixing import (
+    CONTEXT_MASKS,
+    ContextMixer,
+    OrderCounts,
+    Windows,
+    distinct_windows,
+)
+from casemart.llm.corpus import Batches, Words, blocks, gathered, id_and_text
 from casemart.operators.counting import total
 from casemart.operators.joins import MeasuredTable
+from casemart.session import BROADCAST_BYTES
 from casemart.workspace import leaves_only_its_result, stage
 
 SMOOTHING = 0.1
 # Equal windows of a block are worked out once, so larger blocks are cheaper per byte.
 _BLOCK_BYTES = 10 << 20
-_SHARD_VALUES = 1 << 15
-_MERGE_FAN_IN = 512
+_BATCH_ROWS = 1 << 16
+_JOIN_BYTES = 4 << 20
+# Counts are dealt out by the context of this order, which all longer ones contain. The alphabet
+# bounds both what one such context holds and the counts of the shorter ones, which every task gets.
+_DEALT_ORDER = 3
+_HEAD_WINDOW_BYTES = 16
 # The most frequent words travel with the tasks: at most this many, of at most this length.
 _HEAD_WORDS = 250_000
 _HEAD_WORD_BYTES = 64
@@ -29,9 +39,13 @@ _HEAD_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context mixer, and the word counts of the same texts as a baseline."""
+    """A context mixer, and the word counts of the same texts as a baseline.
+
+    ``mixer`` has the weights. The counts are in ``windows``: each ``window`` once, with its ``n``.
+    """
 
     mixer: ContextMixer
+    windows: DataFrame
     words: MeasuredTable
 
     @property
@@ -40,15 +54,16 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, table_bits: int = 22) -> LanguageModel:
-    """Learn from every byte of every text. The mixer has ``2**table_bits`` counters of 8 bytes.
+    """Learn from every byte of every text. Each context has its own counts, however many there are.
 
-    Each task learns online from its share. Counters are then summed, and weights averaged by use.
-    The counts don't depend on the partitioning; the weights do, slightly.
+    Each task learns online from its share, and hands its counts over to Spark whenever it holds
+    ``2**table_bits`` distinct windows. Counts are then summed, and weights averaged by use. The
+    counts depend neither on the partitioning nor on ``table_bits``; the weights do.
     """
     texts = id_and_text(docs).select("text")
     counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word")
     words = MeasuredTable(counts.agg(F.sum("n").alias("n")), tokens=total("n"))
-    return LanguageModel(_train_mixer(texts, table_bits), words)
+    return LanguageModel(*_train_mixer(texts, table_bits), words)
 
 
 @leaves_only_its_result
@@ -59,7 +74,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_words: int = _HEAD_W
     ``score`` is the mixer's log10 probability of the whole text in lower case, with its end.
     ``base_score`` is that of its tokens, the words and one end, under their training counts plus
     0.1; ``n_known`` of them occur in training. The ``head_words`` commonest words are looked up in
-    the task and all others by a join, which changes no result.
+    the task and all others by a join, which changes no result. The same goes for the mixer's
+    windows, of which the tasks get as many as fit a broadcast.
 
     A null text is an empty one: just its end. Rows without ``doc_id`` are left out. Repeated rows
     are each learned from and each scored. A model of no texts gives eight bits per byte and a base
@@ -67,11 +83,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_words: int = _HEAD_W
     """
     short = model.words.frame.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
     head = short.orderBy(F.col("word") != "", F.desc("n")).limit(head_words).toArrow()
-    mixer, head = model.mixer, head.combine_chunks()
+    head, low_orders = head.combine_chunks(), _low_orders(model.windows)
+    common = _window_costs(_common_windows(model.windows), model, low_orders).toArrow()
+    order = np.argsort(_windows_of(common))
+    windows, costs = _windows_of(common)[order], common["cost"].to_numpy()[order]
     scored = id_and_text(docs).mapInArrow(
-        lambda batches: _score(batches, mixer, head),
+        lambda batches: _score(batches, windows, costs, head),
         "doc_id long, n_bytes long, bits double, n_tokens long, known long, logs double,"
-        " rare array<string>",
+        " rare array<string>, rare_windows array<long>",
     )
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "zstd")
 
@@ -82,9 +101,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_words: int = _HEAD_W
         F.count("*").alias("rare_known"),
         F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("rare_logs"),
     )
+    sought = scored.select("row", F.explode("rare_windows").alias("window"))
+    found = MeasuredTable(_window_costs(sought.select("window").distinct(), model, low_orders))
+    rare_bits = found.lookup(sought, ["window"], "inner").groupBy("row")
+    rare_bits = rare_bits.agg(F.sum("cost").alias("rare_bits"))
     unseen = math.log10(SMOOTHING / (model.train_tokens + SMOOTHING * (model.words.rows + 1)))
     both = scored.join(rare.hint("merge"), "row", "left").fillna(0, ["rare_known", "rare_logs"])
-    return both.select(
+    both = both.join(rare_bits.hint("merge"), "row", "left")
+    return both.withColumn("bits", F.expr("bits + coalesce(rare_bits, 0)")).select(
         "doc_id",
         "n_tokens",
         F.expr("known + rare_known AS n_known"),
@@ -104,7 +128,7 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": pa.array([""], words.distinct.type), "n": [len(block)]})
 
 
-def _train_mixer(texts: DataFrame, table_bits: int) -> ContextMixer:
+def _train_mixer(texts: DataFrame, table_bits: int) -> tuple[ContextMixer, DataFrame]:
     def learn(batches: Batches) -> Batches:
         mixer, seen = ContextMixer(table_bits), 0
         for block in blocks(batches, _BLOCK_BYTES):
@@ -114,41 +138,110 @@ def _train_mixer(texts: DataFrame, table_bits: int) -> ContextMixer:
                 windows = stream.between(start, start + min(seen // 2 + 64, _BLOCK_BYTES * 9 // 8))
                 mixer.learn(windows)
                 start, seen = start + len(windows), seen + len(windows)
-        sums = mixer.sums() if seen else ()
-        for start in range(0, len(sums), _SHARD_VALUES):
-            yield _shard(start, sums[start : start + _SHARD_VALUES])
+                if mixer.is_full:
+                    yield from _amounts(*mixer.hand_over(), is_weight=False)
+                    seen = 0
+        yield from _amounts(*mixer.hand_over(), is_weight=False)
+        sums = mixer.sums()
+        yield from _amounts(np.flatnonzero(sums), sums[sums != 0], is_weight=True)
+
+    learned = texts.mapInArrow(learn, "is_weight boolean, key long, amount double")
+    learned = learned.groupBy("is_weight", "key").agg(F.sum("amount").alias("amount"))
+    learned = stage(learned, dictionary=False)
+    mixer, weights = ContextMixer(table_bits), learned.where("is_weight").toArrow()
+    sums = np.zeros_like(mixer.sums())
+    sums[weights["key"].to_numpy()] = weights["amount"].to_numpy()
+    mixer.set_sums(sums)
+    counts = learned.where("NOT is_weight")
+    return mixer, counts.selectExpr("key AS window", "CAST(amount AS long) AS n")
+
+
+def _amounts(keys: np.ndarray, amounts: np.ndarray, is_weight: bool) -> Batches:
+    columns = [np.full(len(keys), is_weight), keys.view(np.int64), amounts.astype(np.float64)]
+    yield from pa.table(columns, ["is_weight", "key", "amount"]).to_batches(_BATCH_ROWS)
+
+
+def _windows_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["window"].to_numpy().view(np.uint64)
+
+
+def _counts_of(rows: pa.Table | pa.RecordBatch, orders: range) -> list[OrderCounts]:
+    by_order = [OrderCounts(order) for order in orders]
+    for of_order in by_order:
+        of_order.add(_windows_of(rows), rows["n"].to_numpy())
+    return by_order
+
+
+def _low_orders(counts: DataFrame) -> list[OrderCounts]:
+    recent = F.col("window").bitwiseAND(-1 << 64 - 8 * _DEALT_ORDER).alias("window")
+    summed = counts.groupBy(recent).agg(F.sum("n").alias("n"))
+    return _counts_of(summed.toArrow(), range(_DEALT_ORDER))
+
+
+def _common_windows(counts: DataFrame) -> DataFrame:
+    """The most frequent windows, in as many whole levels of frequency as fit a broadcast."""
+    room = BROADCAST_BYTES.get(counts.sparkSession) // _HEAD_WINDOW_BYTES
+    level = F.floor(8 * F.log2("n"))
+    for too_low, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            return counts.where(level > too_low).select("window")
+    return counts.select("window")
+
 
-    schema = "start long, size long, sums binary"
-    shards = texts.mapInArrow(learn, schema)
-    for group in (F.floor(F.spark_partition_id() / _MERGE_FAN_IN), F.lit(0)):
-        dealt = shards.withColumn("group", group).repartition("start", "group")
-        shards = dealt.sortWithinPartitions("start").mapInArrow(_add_shards, schema)
-    mixer = ContextMixer(table_bits)
-    if merged := shards.toArrow().sort_by("start").to_pylist():
-        mixer.set_sums(np.concatenate([_sums_of(shard) for shard in merged]))
-    return mixer
+def _window_costs(
+    sought: DataFrame, model: LanguageModel, low_orders: list[OrderCounts]
+) -> DataFrame:
+    """Each sought ``window`` with its ``cost`` in bits, worked out beside its contexts' counts."""
+    mixer = model.mixer
 
+    def work_out(batches: Batches) -> Batches:
+        for rows in _whole_contexts(batches):
+            windows = _windows_of(rows)[rows["n"].to_numpy() == 0]
+            high_orders = _counts_of(rows, range(_DEALT_ORDER, len(CONTEXT_MASKS)))
+            costs = mixer.costs(windows, low_orders + high_orders)
+            yield pa.record_batch({"window": windows.view(np.int64), "cost": costs})
 
-def _shard(start: int, sums: np.ndarray) -> pa.RecordBatch:
-    packed = pa.compress(sums.astype("<f4"), "zstd", asbytes=True)
-    return pa.record_batch({"start": [start], "size": [4 * len(sums)], "sums": [packed]})
+    both = model.windows.unionByName(sought.withColumn("n", F.lit(0)))
+    both = both.withColumn("context", F.col("window").bitwiseAND(int(CONTEXT_MASKS[_DEALT_ORDER])))
+    dealt = both.repartition("context").sortWithinPartitions("context")
+    return dealt.mapInArrow(work_out, "window long, cost double")
 
 
-def _sums_of(shard: dict) -> np.ndarray:
-    return np.frombuffer(pa.decompress(shard["sums"], shard["size"], "zstd"), "<f4")
+def _whole_contexts(batches: Batches) -> Batches:
+    held = None
+    for batch in gathered(batches, _JOIN_BYTES):
+        rows = pa.concat_batches([held, batch]) if held else batch
+        last = run_offsets(rows["context"].to_numpy())[-2]
+        held = rows[last:]
+        if last:
+            yield rows[:last]
+    if held:
+        yield held
 
 
-def _add_shards(batches: Batches) -> Batches:
-    shards = chain.from_iterable(block.to_pylist() for block in blocks(batches, 1 << 20, "sums"))
-    for start, same in groupby(shards, lambda shard: shard["start"]):
-        yield _shard(start, sum(_sums_of(shard).astype(np.float64) for shard in same))
+def _head_bits(texts: pa.Array, head: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """What each text's windows in the ascending head cost, and a list of its other windows."""
+    bits, rare, rare_texts = np.zeros(len(texts)), [], []
+    for windows, times, text_of in distinct_windows(texts, _BLOCK_BYTES * 9 // 8):
+        places = np.searchsorted(head, windows)
+        known = places < len(head)
+        known[known] = head[places[known]] == windows[known]
+        own = np.zeros(len(windows))
+        own[known] = costs[places[known]]
+        bits += np.bincount(text_of, np.repeat(own, times), len(texts))
+        rare.append(np.repeat(windows[~known], times[~known]))
+        rare_texts.append(text_of[np.repeat(~known, times)])
+    rare, rare_texts = np.concatenate(rare).view(np.int64), np.concatenate(rare_texts)
+    offsets = offsets_of(np.bincount(rare_texts, minlength=len(texts)))
+    return bits, list_array(rare[np.argsort(rare_texts, kind="stable")], offsets)
 
 
-def _score(batches: Batches, mixer: ContextMixer, head: pa.Table) -> Batches:
-    """Bits under the mixer, what the head's words add to the base, and the other words."""
+def _score(batches: Batches, windows: np.ndarray, costs: np.ndarray, head: pa.Table) -> Batches:
+    """What the common windows cost, what the head's words add to the base, and all others."""
     head_words, head_counts = head["word"].combine_chunks(), head["n"].combine_chunks()
     ends = head_counts[0].as_py() if len(head) else 0
     for block in blocks(batches, _BLOCK_BYTES):
+        bits, rare_windows = _head_bits(block["text"], windows, costs)
         words = Words(block["text"])
         places = pc.index_in(words.distinct.cast(head_words.type), head_words)
         counts = head_counts.take(places).fill_null(0).to_numpy()
@@ -159,10 +252,11 @@ def _score(batches: Batches, mixer: ContextMixer, head: pa.Table) -> Batches:
             {
                 "doc_id": block["doc_id"],
                 "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
-                "bits": mixer.bits(block["text"], _BLOCK_BYTES * 9 // 8),
+                "bits": bits,
                 "n_tokens": np.diff(words.offsets) + 1,
                 "known": np.diff(words.offsets - rare_offsets) + (ends > 0),
                 "logs": logs + math.log10(1 + ends / SMOOTHING),
                 "rare": list_array(words.distinct.take(words.codes[rare]), rare_offsets),
+                "rare_windows": rare_windows,
             }
         )

@@ -71,6 +71,44 @@ def test_a_score_depends_neither_on_neighbours_nor_on_blocks():
     assert mixer.bits(pa.array(texts), 97) == pytest.approx(alone)
 
 
+def test_contexts_share_no_counts_when_they_outnumber_the_table():
+    texts = pa.array([prose(seed, 200) for seed in range(5)])
+    small, large = ContextMixer(table_bits=8), ContextMixer(table_bits=22)
+    for mixer in (small, large):
+        mixer.learn(Windows(texts).between(0, 1 << 20))
+    assert small.bits(texts, 1 << 20).tolist() == large.bits(texts, 1 << 20).tolist()
+
+
+def test_counts_of_every_order_and_bit_equal_brute_force():
+    texts = [prose(1, 150), "", "héllo \0 wörld"]
+    seen = Windows(pa.array(texts)).between(0, 1 << 20).tolist()
+    sought = Windows(pa.array([*texts, prose(2, 30)])).between(0, 1 << 20)
+    for order, of_order in enumerate(learned_from(texts, step=100).counts):
+        table, rows = of_order.lookup(sought)
+        for bit in range(8):
+            counts = Counter((w.to_bytes(8)[1 : order + 1], w >> 63 - bit) for w in seen)
+            keys = [(w.to_bytes(8)[1 : order + 1], w >> 63 - bit & ~1) for w in sought.tolist()]
+            expected = [complex(counts[before, to], counts[before, to + 1]) for before, to in keys]
+            assert table[rows, bit].tolist() == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 8000, 1 << 26])
+def test_counts_beyond_a_task_and_a_broadcast_all_reach_the_score(spark, set_conf, broadcast_bytes):
+    set_conf("spark.casemart.broadcastBytes", broadcast_bytes)
+    texts = ["", "héllo wörld", *(prose(seed, 300) for seed in range(10))]
+    rows = list(enumerate(texts))
+    model = train_language_model(corpus(spark, rows[:9]), table_bits=8)
+    scores = score_texts(corpus(spark, rows), model).orderBy("doc_id").collect()
+
+    in_memory = learned_from(texts[:9])
+    whole = ContextMixer(table_bits=8)
+    whole.set_sums(model.mixer.sums())
+    whole.counts = in_memory.counts
+    assert model.windows.count() == len(in_memory.counts[-1]) > 2**8
+    expected = whole.bits(pa.array(texts), 1 << 20) * -math.log10(2)
+    assert [row.score for row in scores] == pytest.approx(expected)
+
+
 def test_odd_rows_and_words_beyond_the_head(spark, set_conf):
     set_conf("spark.casemart.broadcastBytes", 0)
     rows = numbered(
