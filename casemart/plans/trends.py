@@ -58,17 +58,37 @@ def daily_spikes(
     )
 
 
-def active_period(counts: DataFrame) -> tuple[Column, Column]:
-    """The first and last day of the months with over a tenth as many area days as the fullest."""
+def active_period(counts: DataFrame, max_empty_days: int = 31) -> tuple[Column, Column]:
+    """The first and last day of the data, stray dates aside.
+
+    The period spans the busy months, those with over a tenth as many area days as the fullest. It
+    goes on outwards over all days with rows, until more than ``max_empty_days`` in a row have none.
+    """
     months = counts.groupBy(month_number(F.col("date"))).agg(
         F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")
     )
-    active = months.where(10 * F.col("n") > months.agg(F.max("n")).scalar())
-    first, last = active.agg(F.min("first"), F.max("last")).first()
+    busy = months.where(10 * F.col("n") > months.agg(F.max("n")).scalar())
+    date, calendar = F.col("date"), Window.orderBy("date")
+    days = counts.select(date).distinct()
+    days = days.select(
+        date,
+        (F.datediff(date, F.lag(date).over(calendar)) - 1).alias("empty_before"),
+        (F.datediff(F.lead(date).over(calendar), date) - 1).alias("empty_after"),
+    ).crossJoin(busy.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    opens, closes = (
+        F.coalesce(F.col(empty) > max_empty_days, F.lit(True))
+        for empty in ("empty_before", "empty_after")
+    )
+    first, last = days.agg(
+        F.max(F.when(opens & (date <= F.col("first")), date)),
+        F.min(F.when(closes & (date >= F.col("last")), date)),
+    ).first()
     return tuple(F.lit(day and day.isoformat()).cast("date") for day in (first, last))
 
 
-def reporting_gaps(incidents: DataFrame, min_expected: float = 20.0) -> DataFrame:
+def reporting_gaps(
+    incidents: DataFrame, min_expected: float = 20.0, max_empty_days: int = 31
+) -> DataFrame:
     """Stretches without any row from an area that are too long to be chance.
 
     ``expected`` is the number of rows that the area's daily mean would give for the stretch. An
@@ -76,7 +96,7 @@ def reporting_gaps(incidents: DataFrame, min_expected: float = 20.0) -> DataFram
     :func:`active_period` counts, so stray dates neither make gaps nor hide them.
     """
     counts = area_days(incidents)
-    first, last = active_period(counts)
+    first, last = active_period(counts, max_empty_days)
     counts = counts.where(F.col("date").between(first, last))
     span = F.struct(first.alias("first"), last.alias("last"))
     of_area = Window.partitionBy("area_code")

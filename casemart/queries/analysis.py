@@ -90,10 +90,15 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORTING_GAPS_SQL = f"""
 WITH counts AS (SELECT area_code, date, count(*) AS n FROM {_AREA_DAYS} GROUP BY ALL),
-active AS (
+busy AS (
     FROM (SELECT date, count(*) OVER (PARTITION BY last_day(date)) AS in_month FROM counts)
     QUALIFY 10 * in_month > max(in_month) OVER ()
 ),
+runs AS (
+    SELECT date, count(*) FILTER (empty_days > 31) OVER (ORDER BY date) AS run
+    FROM (SELECT date, date - lag(date) OVER (ORDER BY date) - 1 AS empty_days FROM counts)
+),
+active AS (FROM runs WHERE run IN (SELECT run FROM runs SEMI JOIN busy USING (date))),
 span AS (SELECT generate_series(min(date), max(date), INTERVAL 1 DAY)::date[] FROM active),
 series AS (
     SELECT *, avg(coalesce(n, 0)) OVER (PARTITION BY area_code) AS mean,

@@ -157,6 +157,23 @@ def test_silence_is_a_gap_only_in_a_busy_area(spark, strays):
     )
 
 
+@pytest.mark.parametrize("start, end, length", [(0, 90, 151), (59, 151, 151), (0, 60, 92)])
+def test_gaps_reach_into_thin_months_at_either_end(spark, start, end, length):
+    days = [date(2022, 1, 1) + timedelta(step) for step in range(length)]
+    reported = {area: days[start:end] for area in range(22)}
+    reported |= {22: days, 23: [*days, "1900-01-01", days[-1] + timedelta(33)]}
+    rows = [
+        {"area_code": area, "date_occured": str(day)}
+        for area, own_days in reported.items()
+        for day in own_days
+    ]
+
+    gaps = trends.reporting_gaps(incidents_of(spark, rows)).drop("expected")
+
+    silent = days[:start] + days[end:]
+    assert_rows(gaps, [(area, silent[0], silent[-1], len(silent)) for area in range(22)])
+
+
 def test_an_incident_under_three_case_numbers_gives_all_three(spark):
     incident = {"date_occured": "2022-03-09", "crime_code": 1, "latitude": 5.0, "longitude": 6.0}
     rows = [{**incident, "case_id": case_id} for case_id in (7, 5, 5, 6, None)]
