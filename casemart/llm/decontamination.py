@@ -31,9 +31,10 @@ def find_leaks(
     """Each document and item in it: ``doc_id``, ``item_id``, ``item_words`` and least ``edits``.
 
     ``benchmark`` has ``item_id`` and ``text``; one scan takes about ``index_bytes`` of its text.
-    Texts and items of any length are searched whole. Null and empty ones match nothing. Rows
-    without ``doc_id`` are ignored, and an item without an id is reported with a null. Repeated
-    items count once, and repeated documents each. If either table is empty there are no leaks.
+    Texts and items of any length are searched whole, even an item of one common word. Those that
+    are null or have no letter or digit match nothing. Rows without ``doc_id`` are ignored, and an
+    item without an id is reported with a null. Repeated items count once, and repeated documents
+    each. If either table is empty there are no leaks.
     """
     items = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)")
     items = items.where("text IS NOT NULL").distinct()

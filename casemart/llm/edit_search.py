@@ -31,8 +31,8 @@ _STANDS_ALONE = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\x{A0}\x{2000}-\x{200A
 class EditMatch:
     """An item matches a passage that differs by at most ``edit_share`` of the item's words.
 
-    Items under ``min_words`` are no evidence and never match. ``recall`` is the chance of finding a
-    match with as many edits as allowed; one without edits is always found.
+    Items under ``min_words`` match only word for word. ``recall`` is the chance of finding a match
+    with as many edits as allowed; one without edits is always found.
     """
 
     edit_share: float = 0.2
@@ -120,6 +120,12 @@ class ItemIndex:
             edits = int(match.edits(sizes.max()))
             self._tables.append(_Table(windows, item[own], start[own], edits, match.recall))
 
+        self._exact_tables = []
+        for width in np.unique(self.lengths[(counts == 0) & (self.lengths > 0)]).tolist():
+            own = np.flatnonzero(self.lengths == width)
+            windows = self._words[self._offsets[own, None] + np.arange(width)]
+            self._exact_tables.append(_ExactTable(windows, own))
+
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The number of each text and item that match, with the least edits between them."""
         words, offsets = _hashed_words(texts)
@@ -129,6 +135,7 @@ class ItemIndex:
         found = [np.zeros((3, 0), np.int64)]
         for bit, table in enumerate(self._tables):
             found += table.candidates(words, offsets, known[flags & 1 << bit > 0])
+        found += [table.matches(words, offsets) for table in self._exact_tables]
         found = np.concatenate(found, axis=1)
         text, item, start = found[:, np.lexsort(found[::-1])]
         bounds = run_offsets(text, item)
@@ -145,6 +152,36 @@ class ItemIndex:
         return (words[:-1] * GOLDEN + words[1:] >> 64 - self._pair_bits).view(np.int64)
 
 
+class _ExactTable:
+    """The items of one width that are too short for edits, by a key over all their words."""
+
+    def __init__(self, windows: np.ndarray, items: np.ndarray) -> None:
+        self._width = windows.shape[1]
+        keys = self._keys_at(windows.ravel())[:: self._width]
+        order = np.argsort(keys)
+        self._keys, self._items = keys[order], items[order]
+
+    def matches(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The text, the item and the item's first start, for each text that quotes one."""
+        keys = self._keys_at(words)
+        low = np.searchsorted(self._keys, keys)
+        starts = np.flatnonzero(self._keys.take(low, mode="clip") == keys)
+        text = np.searchsorted(offsets, starts, side="right") - 1
+        inside = starts + self._width <= offsets[text + 1]
+        starts, text = starts[inside], text[inside]
+        firsts = np.unique(text * len(self._keys) + low[starts], return_index=True)[1]
+        starts, text = starts[firsts], text[firsts]
+        sizes = np.searchsorted(self._keys, keys[starts], side="right") - low[starts]
+        hit = owners(sizes)
+        return np.stack([text[hit], self._items[spread(low[starts], sizes)], starts[hit]])
+
+    def _keys_at(self, words: np.ndarray) -> np.ndarray:
+        keys = words
+        for place in range(1, self._width):
+            keys = keys[:-1] * GOLDEN + words[place:]
+        return keys
+
+
 class _Table:
     """The LSH keys of the parts that have windows of one width."""
 

@@ -55,6 +55,29 @@ def test_scripts_without_spaces_and_unusual_spaces():
     assert list(ItemIndex(items, EditMatch()).search(pa.array(texts))) == [(0, 0, 1), (1, 1, 0)]
 
 
+def test_short_items_match_word_for_word_within_one_text():
+    items = pa.array(["name the largest planet", "Jupiter", "?!", prose(1, 20)])
+    texts = ["Q: NAME the largest planet!", "name the smallest planet", "name the", "largest planet"]
+    texts += [f"{prose(1, 20)} jupiter, Jupiter", "jupiters ?!"]
+    found = list(ItemIndex(items, EditMatch(edit_share=0.25)).search(pa.array(texts)))
+    assert found == [(0, 0, 0), (4, 1, 0), (4, 3, 0)]
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.text("abc", min_size=1, max_size=4).map(" ".join), min_size=1),
+    st.lists(st.text("abc").map(" ".join), min_size=1),
+)
+def test_short_items_are_found_as_by_brute_force(items, texts):
+    expected = [
+        (own, sought, 0)
+        for own, text in enumerate(texts)
+        for sought, item in enumerate(items)
+        if item in text
+    ]
+    assert list(ItemIndex(pa.array(items), EditMatch()).search(pa.array(texts))) == expected
+
+
 def test_odd_rows_with_a_benchmark_in_several_blocks(spark):
     first, second, unnamed = prose(1, 30), prose(2, 14), prose(3, 20)
     items = [(1, first), (1, first), (2, second), (None, unnamed), (4, None), (5, ""), (6, "x")]
@@ -71,14 +94,16 @@ def test_odd_rows_with_a_benchmark_in_several_blocks(spark):
     docs, items = corpus(spark, rows, partitions=1), benchmark(spark, items)
 
     leaks = [(1, 1, 30, 0), (1, 2, 14, 0), (2, 2, 14, 0), (2, 2, 14, 0), (3, None, 20, 0)]
+    leaks.append((104, 6, 1, 0))
     assert tuples(find_leaks(docs, items, index_bytes=200)) == in_order(leaks)
     flagged = flag_contaminated(docs, items)
     assert flagged.count() == len(rows)
-    expected = [(1, [1, 2]), (2, [2]), (2, [2]), (3, [])]
+    expected = in_order([(1, [1, 2]), (2, [2]), (2, [2]), (3, []), (104, [6])])
     assert tuples(flagged.where("contaminated"), "doc_id", "item_ids") == expected
     clean = drop_contaminated(docs, items)
     assert clean.columns == docs.columns
-    assert tuples(clean, "doc_id", "text") == in_order(r for r in rows if r[0] not in (1, 2, 3))
+    kept = [row for row in rows if row[0] not in (1, 2, 3, 104)]
+    assert tuples(clean, "doc_id", "text") == in_order(kept)
 
 
 def test_empty_tables(spark):
