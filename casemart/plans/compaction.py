@@ -4,12 +4,12 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Collection
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import FACT_COLUMNS, schema_of
+from casemart.operators.reshaping import union_all
 from casemart.plans.publishing import monthly_fact
 from casemart.sources.versioned import VersionedTable
 
@@ -59,23 +59,23 @@ class YearlyFact:
             if count < len(own) and not is_compacted and (years is None or year in years):
                 needed[year] = count
         if needed:
-            small = [f"{self.table.path}/{file}" for year in needed for file in files.pop(year)]
-            rows = _with_year(self.table.spark.read.schema(self.table.schema).parquet(*small))
-            merged = _dealt_into_files(rows, needed).withColumn("target", F.lit(target_bytes))
+            rows = union_all(self._merged(files.pop(year), count) for year, count in needed.items())
+            merged = _with_year(rows).withColumn("target", F.lit(target_bytes))
             carried = {file: size for own in files.values() for file, size in own.items()}
             self.table.replace(merged, self.table.last_version() + 1, carried, ("year", "target"))
         return list(needed)
 
+    def _merged(self, files: Collection[str], count: int) -> DataFrame:
+        """The rows of some files in ``count`` partitions, shuffled only if the scan has fewer."""
+        paths = (f"{self.table.path}/{file}" for file in files)
+        rows = self.table.spark.read.schema(self.table.schema).parquet(*paths)
+        if count == 1 or count <= rows.rdd.getNumPartitions():
+            return rows.coalesce(count)
+        # Rows are dealt by where they lay, so equal ones spread too.
+        origin = F.hash("_metadata.file_path", "_metadata.row_index")
+        dealt = rows.withColumn("file", F.pmod(origin, F.lit(count)))
+        return dealt.repartitionById(count, F.col("file")).drop("file")
+
 
 def _with_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("year", F.expr("int(date_key div 10000)"))
-
-
-def _dealt_into_files(rows: DataFrame, files: dict[Year, int]) -> DataFrame:
-    """A partition for each file. Rows are dealt by where they lay, so equal ones spread too."""
-    *firsts, count = accumulate(files.values(), initial=0)
-    years, year = F.lit([year or 0 for year in files]), F.coalesce("year", F.lit(0))
-    first, own = (F.map_from_arrays(years, F.lit(v))[year] for v in (firsts, list(files.values())))
-    origin = F.hash("_metadata.file_path", "_metadata.row_index")
-    dealt = rows.withColumn("file", first + F.pmod(origin, own))
-    return dealt.repartitionById(count, F.col("file"))

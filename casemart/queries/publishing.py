@@ -15,6 +15,7 @@ from casemart.model import (
     TABLE_KEYS,
 )
 from casemart.operators.reshaping import small_table, union_all, with_every
+from casemart.operators.skew import distinct_keys
 from casemart.plans import publishing
 from casemart.plans.compaction import YearlyFact
 from casemart.plans.profiling import star_sizes, table_profile
@@ -288,7 +289,8 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         table.selectExpr("year", f"'{moment}' AS moment") for moment, table in moments.items()
     )
     counts = rows.groupBy("year").pivot("moment", list(moments)).count()
-    cases = moments["rows_after"].groupBy("year").agg(F.count_distinct("case_id").alias("cases"))
+    numbers = distinct_keys(moments["rows_after"], ["year", "case_id"])
+    cases = numbers.groupBy("year").agg(F.count("case_id").alias("cases"))
     sizes = [
         (year, len(files_before[year]), len(after), sum(files_before[year].values()))
         for year, after in fact.files().items()

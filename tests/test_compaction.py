@@ -2,6 +2,8 @@ from casemart.plans.compaction import YearlyFact
 from casemart.queries.publishing import FACT_COMPACTION_ROWS_SQL, fact_compaction
 from casemart.sources.tables import read_incidents
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.measuring import write_plans
+from tests.samples import incidents_of
 
 
 def test_every_year_ends_in_one_file_with_all_its_rows(spark, odd_dir):
@@ -26,3 +28,35 @@ def test_a_stopped_compaction_is_unseen_and_a_finished_one_is_final(spark, small
     assert (len(files[2022]), len(fact.files()[2022])) == (24, 3)
     assert_rows(fact.read(), rows)
     assert (fact.compact(target), fact.table.last_version()) == ([], 2)
+
+
+def two_years(spark, path):
+    days = [f"{year}-{month}" for year in (2021, 2022) for month in range(1, 13)]
+    rows = [{"case_id": number, "date_occured": day} for number, day in enumerate(days * 10)]
+    fact = YearlyFact(spark, str(path))
+    fact.append(incidents_of(spark, rows))
+    return fact
+
+
+def test_each_file_is_merged_by_a_task_of_its_own_without_sort_or_shuffle(spark, tmp_path):
+    fact = two_years(spark, tmp_path)
+    rows, settings = rows_of(fact.read()), spark.conf.getAll
+
+    with write_plans() as plans:
+        fact.compact()
+
+    assert len(plans) == 1 and "Sort" not in plans[0] and "Exchange" not in plans[0]
+    assert len({file.partition("/part-")[2][:5] for file in fact.table.files()}) == 2
+    assert spark.conf.getAll == settings
+    assert_rows(fact.read(), rows)
+
+
+def test_a_target_below_the_size_of_a_scan_task_is_met(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    fact = two_years(spark, tmp_path)
+    rows = rows_of(fact.read())
+
+    fact.compact(sum(fact.files()[2022].values()) // 3 + 1, years=[2022])
+
+    assert {year: len(files) for year, files in fact.files().items()} == {2021: 12, 2022: 3}
+    assert_rows(fact.read(), rows)

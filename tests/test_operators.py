@@ -11,7 +11,7 @@ from casemart.operators.dependencies import joint_counts, strengths
 from casemart.operators.joins import fit_broadcast, join_on, lookup
 from casemart.operators.ordering import first_rows, numbered, runs
 from casemart.operators.reshaping import small_table
-from casemart.operators.skew import heavy_hitters, hot_buckets
+from casemart.operators.skew import distinct_keys, heavy_hitters, hot_buckets
 from casemart.session import BROADCAST_BYTES, MAX_TASK_ROWS, MIN_TASK_ROWS
 from tests import brute_force
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -69,6 +69,14 @@ def test_even_keys_are_not_hot(spark, as_if_large, skewed):
     assert len(hot_buckets(skewed, ["key"])) == 2
 
 
+def test_distinct_keys_are_exact_and_in_bounded_tasks(as_if_large, set_conf, skewed):
+    set_conf(MAX_TASK_ROWS.name, 60)
+    found = distinct_keys(skewed, ["key"])
+
+    assert_rows(found, [(None,), *((key,) for key in range(1, 3000, 3))])
+    assert max(Counter(rows_of(found.select(F.spark_partition_id()))).values()) <= 60
+
+
 def test_heavy_hitters_are_exact_at_the_threshold(spark):
     key = "CASE WHEN id < 1000 THEN -1 WHEN id < 1999 THEN -2 ELSE id END AS key"
     found = heavy_hitters(spark.range(100_000).selectExpr(key), ["key"], one_in=100)
