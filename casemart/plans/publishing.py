@@ -90,8 +90,10 @@ def publish_tables(
     def write(name: str) -> tuple:
         table, folder, written = tables[name], f"{output}/{folder_of(name)}", Observation()
         n_total = total(table[-1]) if _is_report(name) else F.lit(None).cast("long")
-        parts = table.coalesce(1) if single_files or _is_report(name) else table
-        write_csv(parts.observe(written, F.count("*").alias("rows"), n_total.alias("n")), folder)
+        single_file = single_files or _is_report(name)
+        parts = table.coalesce(1) if single_file else table
+        counted = parts.observe(written, F.count("*").alias("rows"), n_total.alias("n"))
+        write_csv(counted, folder, single_file=single_file)
         write_note(spark, f"{folder}/{_COLUMNS_NOTE}", json.dumps(table.dtypes))
         _register(spark, output, name)
         return name, folder_of(name), written.get["rows"], written.get["n"]

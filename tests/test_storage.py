@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from casemart.operators.reshaping import small_table
+from casemart.plans.publishing import folder_of, publish_tables
 from casemart.sources.sinks import append_parquet, read_csv, write_csv
 from casemart.sources.versioned import VersionedTable
 from casemart.workspace import CHECKPOINT_SETTING, shared_root, stage
@@ -46,6 +47,22 @@ def test_a_single_file_replaces_earlier_files_and_keeps_the_order(spark, tmp_pat
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id\n1\n2\n3\n"]
 
 
+def test_a_long_partition_is_written_as_files_that_several_tasks_read(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1), str(tmp_path))
+
+    files = [path.read_text().splitlines() for path in tmp_path.glob("*.csv")]
+    assert sorted(len(lines) - 1 for lines in files) == [50_000, 200_000, 200_000]
+    assert {lines[0] for lines in files} == {"id"}
+    found = read_csv(spark, str(tmp_path), "id long")
+    assert_rows(found.selectExpr("count(*)", "count(DISTINCT id)"), [(450_000, 450_000)])
+
+
+def test_a_long_report_stays_one_file(spark, tmp_path):
+    publish_tables({"cases_per_year": spark.range(250_000)}, str(tmp_path))
+
+    assert len(list(tmp_path.glob(f"{folder_of('cases_per_year')}/*.csv"))) == 1
+
+
 def test_fields_are_quoted_only_where_needed(spark, tmp_path):
     schema = "a string, b string, c string, d string, e string"
     frame = small_table(spark, [(" pad ", "", None, 'q"q', "x,y")], schema)
