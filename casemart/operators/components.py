@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,9 @@ from casemart.operators.joins import lookup
 from casemart.session import task_count
 from casemart.workspace import stage
 
-Batches = Iterator[pd.DataFrame]
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_ROWS = 2**16
 
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     while size := edges.count():
         ranges = edges.repartitionByRange(task_count(edges.sparkSession, size), *within, "a", "b")
         schema = ranges.toDF(*within, "node", "root").schema
-        local = ranges.mapInPandas(_local_solver(list(within)), schema)
+        local = ranges.mapInArrow(_local_solver(list(within)), schema)
         nodes = stage(local.groupBy(*within, "node").agg(F.collect_set("root").alias("roots")))
         nodes = nodes.withColumn("root", F.array_min("roots"))
         passes.append(nodes.drop("roots"))
@@ -60,26 +62,49 @@ def follow_roots(
 def _local_solver(within: list[str]) -> Callable[[Batches], Batches]:
     """The task that labels a range of edges. A closure, so executors needn't have this package."""
 
-    def least_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    def renumber(edges: list[np.ndarray]) -> np.ndarray:
+        """Replace each end by its place among the distinct ends, and return those."""
+        values = np.concatenate(edges, axis=None)
+        values.sort()
+        values = values[np.append(True, values[1:] != values[:-1])]
+        for ends in edges:
+            ends[:] = np.searchsorted(values, ends)
+        return values
+
+    def least_reachable(edges: list[np.ndarray], count: int) -> np.ndarray:
+        """The root of each node. Uses up the edges."""
         parent = np.arange(count)
-        while len(a):
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while any(ends.size for ends in edges):
+            for ends in edges:
+                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(grandparent := parent[parent], parent):
                 parent = grandparent
-            a, b = parent[a], parent[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
+            for place, ends in enumerate(edges):
+                roots = parent[ends]
+                edges[place] = roots[:, roots[0] != roots[1]]
         return parent
 
     def solve(batches: Batches) -> Batches:
-        parts = list(batches)
-        if not parts:
+        # The edges stay in their batches and are changed in place, so that they are held only once.
+        edges, scopes = [], []
+        for batch in filter(len, batches):
+            edges.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()], dtype=np.int64))
+            scopes.append([batch[name].dictionary_encode() for name in within])
+            node_type = batch["a"].type
+        if not edges:
             return
-        edges = pd.concat(parts, ignore_index=True)
-        ends = edges.melt(id_vars=within, value_vars=["a", "b"], value_name="node")
-        by_node = ends.groupby([*within, "node"], sort=True)
-        a, b = np.split(by_node.ngroup().to_numpy(), 2)
-        nodes = by_node.size().index.to_frame(index=False)
-        yield nodes.assign(root=nodes["node"].to_numpy()[least_reachable(a, b, len(nodes))])
+        columns = {"node": pa.array(renumber(edges), node_type)}
+        for name, parts in zip(within, zip(*scopes)):
+            scope, count = pa.chunked_array(parts).unify_dictionaries(), len(columns["node"])
+            for ends, part in zip(edges, scope.chunks):
+                ends += part.indices.to_numpy().astype(np.int64) * count
+            codes, places = np.divmod(renumber(edges), count)
+            columns = {known: values.take(places) for known, values in columns.items()}
+            columns[name] = scope.chunk(0).dictionary.take(codes)
+        nodes = pa.record_batch(columns).select([*within, "node"])
+        roots = least_reachable(edges, len(nodes))
+        for start in range(0, len(nodes), _BATCH_ROWS):
+            span = slice(start, start + _BATCH_ROWS)
+            yield nodes[span].append_column("root", nodes["node"].take(roots[span]))
 
     return solve

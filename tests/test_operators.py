@@ -1,11 +1,14 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators.components import connected_components
+from casemart.operators.components import _local_solver, connected_components
 from casemart.operators.counting import count_by, count_sets, ranked_top_k, top_k
 from casemart.operators.dependencies import joint_counts, strengths
 from casemart.operators.joins import fit_broadcast, join_on, lookup
@@ -162,6 +165,30 @@ def test_components_equal_a_plain_search(spark, set_conf, name):
     assert_rows(labels, expected)
 
 
+def test_components_keep_graphs_apart_by_several_columns(spark):
+    edges = [("x", 1, 5, 4), ("x", 2, 4, 3), ("y", 1, 4, 2), ("y", 1, 2, -(2**63))]
+    frame = small_table(spark, edges, "name string, number int, a long, b long")
+
+    expected = [("x", 1, 4, 4), ("x", 1, 5, 4), ("x", 2, 3, 3), ("x", 2, 4, 3)]
+    expected += [("y", 1, node, -(2**63)) for node in (4, 2, -(2**63))]
+    assert_rows(connected_components(frame, ["name", "number"]), expected)
+
+
+def test_a_range_of_edges_is_solved_in_little_memory():
+    nodes = np.arange(500_000)
+    chain = pa.table({"scope": np.zeros_like(nodes), "a": nodes + 1, "b": nodes})
+
+    tracemalloc.start()
+    try:
+        labels = pa.Table.from_batches(_local_solver(["scope"])(chain.to_batches(10_000)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert (len(labels), labels["root"].unique().to_pylist()) == (len(chain) + 1, [0])
+    assert peak < 3 * chain.nbytes
+
+
 def test_joint_counts_add_up_over_chunks_with_different_dictionaries(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     set_conf(MAX_TASK_ROWS.name, 20)
