@@ -13,6 +13,9 @@ from casemart.session import MAX_TASK_ROWS
 Pair = tuple[str, str]
 Batches = Iterator[pa.RecordBatch]
 
+# A task counts what it holds once that takes this much memory, however wide the rows are.
+_CHUNK_BYTES = 24 * 1024 * 1024
+
 
 def joint_counts(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """How often two values occur together, for many pairs of determinant and dependent at once.
@@ -71,17 +74,18 @@ def _pair_counter(pairs: list[Pair], chunk_rows: int) -> Callable[[Batches], Bat
     for number, pair in enumerate(pairs):
         by_columns.setdefault(frozenset(pair), []).append((number, pair))
 
-    def encoded_chunks(batches: Batches) -> Iterator[pa.Table]:
-        held, rows = [], 0
+    def next_chunk(batches: Batches) -> dict[str, pa.DictionaryArray]:
+        held, rows, size = [], 0, 0
         for batch in batches:
             encoded = [column.dictionary_encode() for column in batch.columns]
             held.append(pa.record_batch(encoded, names=batch.column_names))
-            rows += batch.num_rows
-            if rows >= chunk_rows:
-                yield pa.Table.from_batches(held)
-                held, rows = [], 0
-        if rows:
-            yield pa.Table.from_batches(held)
+            rows, size = rows + batch.num_rows, size + held[-1].nbytes
+            if rows >= chunk_rows or size >= _CHUNK_BYTES:
+                break
+        if not rows:
+            return {}
+        chunk = pa.Table.from_batches(held)
+        return {name: chunk[name].combine_chunks() for name in chunk.column_names}
 
     def count_together(columns: dict[str, pa.DictionaryArray]) -> tuple[dict, pa.ChunkedArray]:
         codes = pa.table([column.indices for column in columns.values()], names=["a", "b"])
@@ -93,13 +97,13 @@ def _pair_counter(pairs: list[Pair], chunk_rows: int) -> Callable[[Batches], Bat
         return values, counts["count_all"]
 
     def count(batches: Batches) -> Batches:
-        for chunk in encoded_chunks(batches):
-            columns = {name: chunk[name].combine_chunks() for name in chunk.column_names}
+        while columns := next_chunk(batches):
             for names, directions in by_columns.items():
                 values, n = count_together({name: columns[name] for name in names})
                 for number, (given, found) in directions:
                     pair = pa.repeat(pa.scalar(number, pa.int32()), len(n))
                     counts = {"pair": pair, "given": values[given], "found": values[found], "n": n}
                     yield from pa.table(counts).to_batches()
+            columns.clear()
 
     return count

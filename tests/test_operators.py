@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.components import _local_solver, connected_components
 from casemart.operators.counting import count_by, count_sets, ranked_top_k, top_k
-from casemart.operators.dependencies import joint_counts, strengths
+from casemart.operators.dependencies import _pair_counter, joint_counts, strengths
 from casemart.operators.joins import fit_broadcast, join_on, lookup
 from casemart.operators.ordering import first_rows, numbered, runs
 from casemart.operators.reshaping import small_table
@@ -202,6 +202,21 @@ def test_joint_counts_add_up_over_chunks_with_different_dictionaries(spark, set_
     assert_rows(found, [(*pair, n) for pair, n in pairs.items() if pair[1] is not None])
 
 
+def test_pairs_of_long_texts_are_counted_in_bounded_memory():
+    texts = pa.array([f"{number:01000d}" for number in range(1000)])
+    before, used = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(150):
+            used.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({"x": texts, "y": texts})
+
+    counted = _pair_counter([("x", "y")], MAX_TASK_ROWS.default)(batches())
+
+    assert sum(batch["n"].sum().as_py() for batch in counted) == 150_000
+    assert max(used) < 64 * 1024 * 1024
+
+
 def test_a_nearly_constant_column_is_not_taken_for_determined(spark):
     frame = spark.range(1000).selectExpr("id % 10 AS code", "id % 5 AS label", "id = 0 AS rare")
     found = strengths(joint_counts(frame, [("code", "label"), ("code", "rare")]))
