@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.geo import is_located
 from casemart.model import DIMENSIONS, FACT_TABLE, MAX_AGE, TABLE_KEYS
 from casemart.operators.counting import count_by, most_frequent, total
-from casemart.operators.joins import lookup
+from casemart.operators.joins import lookup, sparse_lookup
 from casemart.operators.reshaping import with_every
 from casemart.plans.loading import Screened, write_screened
 from casemart.plans.profiling import key_uniqueness
@@ -33,7 +33,7 @@ def validate(incidents: DataFrame, path: str) -> Screened:
     repeated = repeated_ids(incidents).withColumn("is_repeated", F.lit(True))
     failed = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _rules().items()))
     judged = (
-        lookup(with_day(incidents), repeated, ["case_id"])
+        sparse_lookup(with_day(incidents), repeated, ["case_id"])
         .select(*incidents.columns, failed.alias("failed_rules"))
         .withColumn("failed_rules", F.split(F.nullif("failed_rules", F.lit("")), ","))
     )
@@ -58,7 +58,7 @@ def repeated_cases(incidents: DataFrame) -> DataFrame:
 
     The repeated numbers are found from that column alone, so only their rows are compared.
     """
-    rows = lookup(incidents, repeated_ids(incidents), ["case_id"], "semi")
+    rows = sparse_lookup(incidents, repeated_ids(incidents), ["case_id"], "semi")
     differing = ", ".join(
         f"if(min({c}) <> max({c}) OR count({c}) BETWEEN 1 AND count(*) - 1, '{c}', NULL)"
         for c in incidents.columns

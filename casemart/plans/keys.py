@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, LABEL_COLUMNS, Dimension
 from casemart.operators.counting import count_by, most_frequent
-from casemart.operators.joins import lookup, lookup_all
+from casemart.operators.joins import lookup_all, sparse_lookup
 from casemart.operators.ordering import numbered
 from casemart.plans.integrity import repeated_ids
 from casemart.plans.publishing import folder_of
@@ -39,9 +39,9 @@ def one_row_per_case(incidents: DataFrame) -> DataFrame:
     nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
     nulls_last = ", ".join(f"{column} IS NULL, {column}" for column in columns)
     numbered_rows, repeated = incidents.where("case_id IS NOT NULL"), repeated_ids(incidents)
-    single = fact_rows(lookup(numbered_rows, repeated, ["case_id"], "anti"))
+    single = fact_rows(sparse_lookup(numbered_rows, repeated, ["case_id"], "anti"))
     return single.selectExpr("*", "1L AS n_rows").union(
-        fact_rows(lookup(numbered_rows, repeated, ["case_id"], "semi"))
+        fact_rows(sparse_lookup(numbered_rows, repeated, ["case_id"], "semi"))
         .selectExpr("case_id", f"struct({nulls}, {nulls_last}) AS entry")
         .groupBy("case_id")
         .agg(F.min("entry").alias("best"), F.count("*").alias("n_rows"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemart.operators.components import _local_solver, connected_components
 from casemart.operators.counting import count_by, count_sets, ranked_top_k, top_k
 from casemart.operators.dependencies import _pair_counter, joint_counts, strengths
-from casemart.operators.joins import fit_broadcast, join_on, lookup
+from casemart.operators.joins import _sieved, fit_broadcast, join_on, lookup, sparse_lookup
 from casemart.operators.ordering import first_rows, numbered, runs
 from casemart.operators.reshaping import small_table
 from casemart.operators.skew import distinct_keys, heavy_hitters, hot_buckets
@@ -59,6 +59,18 @@ class TestLookup:
         assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
         assert_rows(salted, rows_of(join_on(skewed, table, ["key"], how, null_safe=null_safe)))
 
+    @pytest.mark.parametrize("null_safe", [False, True])
+    @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+    def test_a_sparse_lookup_equals_a_plain_join(self, as_if_large, skewed, table, how, null_safe):
+        found = sparse_lookup(skewed, table, ["key"], how, null_safe=null_safe)
+        assert_rows(found, rows_of(join_on(skewed, table, ["key"], how, null_safe=null_safe)))
+
+    def test_few_rows_without_a_partner_reach_a_sparse_join(self, spark):
+        suspects, others = _sieved(spark.range(50_000), spark.range(0, 50_000, 50), ["id"])
+
+        assert others.where("id % 50 = 0").isEmpty()
+        assert suspects.count() < 1500
+
     def test_hot_keys_are_spread_over_tasks(self, as_if_large, skewed, table):
         joined = lookup(skewed, table, ["key"]).select("key", F.spark_partition_id())
         loads = Counter(row for row in rows_of(joined) if row[0] in (7, None))

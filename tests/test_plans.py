@@ -6,8 +6,11 @@ import pytest
 
 from casemart.cli import ready_made_queries
 from casemart.plans.incremental import FactStore, MonthlyReport
+from casemart.plans.integrity import validate
+from casemart.session import BROADCAST_BYTES
 from casemart.sources.tables import table_path
 from tests.comparing import assert_rows, plan_of
+from tests.measuring import write_plans
 from tests.samples import feed_of, incidents_of, record
 
 
@@ -52,3 +55,20 @@ def test_a_refresh_does_not_read_the_extract_again(spark, tmp_path):
     report.refresh(feed_of(spark, [record(1, 1, day=1, withdrawn=True)]))
 
     assert_rows(report.read(), [(2022, 3, 3, 2, 0, 1)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_validation_sorts_only_rows_that_may_be_repeats(spark, set_conf, tmp_path, broadcast_bytes):
+    set_conf(BROADCAST_BYTES.name, broadcast_bytes)
+    codes = {"area_code": 1, "crime_code": 1, "premis_code": 1, "case_status_code": "A"}
+    good = {**codes, "date_occured": "2022", "latitude": 1.0, "longitude": 1.0}
+    extract = incidents_of(spark, [{**good, "case_id": case_id} for case_id in (1, 2, 2, None)])
+
+    with write_plans() as plans:
+        stored = validate(extract, str(tmp_path))
+
+    over_all_rows = plans[0].partition("Union")[0]
+    assert len(plans) == 1 and "Sort" not in over_all_rows
+    assert_rows(stored.accepted.select("case_id"), [(1,)])
+    failed = [(None, ["no_case_id"]), *[(2, ["repeated_case_id"])] * 2]
+    assert_rows(stored.quarantined.select("case_id", "failed_rules"), failed)
