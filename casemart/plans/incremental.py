@@ -40,7 +40,7 @@ class FactStore:
 
     def load(self, incidents: DataFrame) -> None:
         """Start from an extract, whose rows are older than any feed record."""
-        self.table.replace(fact_rows(incidents).to(self.table.schema), self._next_version())
+        self.table.load(fact_rows(incidents).to(self.table.schema), self._next_version())
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. Only the cases that it changes are written."""
@@ -171,7 +171,7 @@ class MonthlyReport:
     def load(self) -> None:
         """Write the report of the extract alone, unless the folder has a report already."""
         if self.table.last_version() < 0:
-            self.extract.replace(with_month(self.incidents), 0)
+            self.extract.load(with_month(self.incidents), 0)
             before = self._months(self.extract.read(), "n_before")
             self._add_up([empty_table(self.table.spark, self.table.schema), before], 0)
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from casemart.folders import children, is_complete, parquet_files, read_note, write_note
-from casemart.operators.joins import lookup
+from casemart.operators.counting import count_by, total
+from casemart.operators.joins import lookup, sparse_lookup
 from casemart.operators.versions import latest, narrowed
+from casemart.session import MAX_TASK_ROWS, task_count
 from casemart.sources.sinks import empty_table, write_parquet
 
 _STEP_FOLDER = re.compile(r"(\d+)\.(changes|full)")
@@ -66,6 +68,20 @@ class VersionedTable:
         rows = self._sorted(rows.select(*self.schema.names, *partition_by))
         write_parquet(rows, f"{step}.full", partition_by)
 
+    def load(self, rows: DataFrame, version: int) -> None:
+        """:meth:`replace` the table by stored rows, however many of them one task would read.
+
+        Where a task would have too many to sort, the rows are first cut into ranges of keys.
+        """
+        sizes = count_by(rows.select(F.spark_partition_id().alias("task")), "task")
+        size, largest = sizes.agg(total("n"), F.zeroifnull(F.max("n"))).first()
+        if self.keys and largest > MAX_TASK_ROWS.get(self.spark):
+            # The second column lets a range end amid the rows of one key.
+            origin = F.hash(F.spark_partition_id(), *self.schema.names).alias("_from")
+            rows = rows.select(*self.schema.names, origin)
+            rows = rows.repartitionByRange(task_count(self.spark, size), *self.keys, "_from")
+        self.replace(rows, version)
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Let each of ``rows``, one per key, take the place of all stored rows with its key."""
         if sum(not step.is_full for step in self._steps(version - 1)) >= self.max_changes:
@@ -139,7 +155,7 @@ class VersionedTable:
         changed = latest(changes, self.keys, [_VERSION]).drop(_VERSION)
         if full is None:
             return changed
-        kept = lookup(full, changes.select(*self.keys), self.keys, "anti", null_safe=True)
+        kept = sparse_lookup(full, changes.select(*self.keys), self.keys, "anti", null_safe=True)
         return kept.unionByName(changed)
 
     def _listing(self) -> list[_Step]:

@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from casemart.cli import ready_made_queries
 from casemart.plans.incremental import FactStore, MonthlyReport
 from casemart.plans.integrity import validate
-from casemart.session import BROADCAST_BYTES
+from casemart.session import BROADCAST_BYTES, MAX_TASK_ROWS
 from casemart.sources.tables import table_path
 from tests.comparing import assert_rows, plan_of
 from tests.measuring import write_plans
@@ -72,3 +73,18 @@ def test_validation_sorts_only_rows_that_may_be_repeats(spark, set_conf, tmp_pat
     assert_rows(stored.accepted.select("case_id"), [(1,)])
     failed = [(None, ["no_case_id"]), *[(2, ["repeated_case_id"])] * 2]
     assert_rows(stored.quarantined.select("case_id", "failed_rules"), failed)
+
+
+def test_no_task_of_a_load_sorts_a_whole_large_partition(spark, set_conf, tmp_path):
+    set_conf(MAX_TASK_ROWS.name, 100)
+    set_conf(BROADCAST_BYTES.name, 0)
+    rows = [([None, 7, 1000 + number][number % 3], number) for number in range(900)]
+    extract = incidents_of(spark, [{"case_id": key, "victim_age": age} for key, age in rows])
+    store = FactStore(spark, str(tmp_path))
+
+    store.load(extract.coalesce(1))
+    store.merge(feed_of(spark, [record(1, 7, day=1)]))
+
+    assert max(pq.read_metadata(tmp_path / file).num_rows for file in store.table.files()) <= 120
+    expected = [(7, None), *(row for row in rows if row[0] != 7)]
+    assert_rows(store.read().select("case_id", "victim_age"), expected)
