@@ -1,13 +1,16 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 
+from casemart import workspace
 from casemart.llm import queries
 from casemart.llm.corpus import WHITE_SPACE
 from casemart.llm.line_dedup import LineSimilarity, drop_repeated_lines, repeated_lines
 from casemart.llm.line_kernels import IN_NUMPY
 from casemart.llm.union_find import UnionFind
+from tests.comparing import plan_of
 from tests.llm.corpora import (
     CLASHING,
     ODD_TEXTS,
@@ -108,3 +111,19 @@ def test_query_leaves_no_line_twice(spark, small_dir):
     before = {line for _, text in stored_rows(small_dir) for line in text.split("\n")}
     assert 0.9 * len(before) < len(lines) == len(before.intersection(lines))
     assert all(row.n_chars == len(row.text) for row in kept)
+
+
+def test_query_needs_no_python_workers(spark, tmp_path, monkeypatch):
+    docs = corpus(spark, [(1, "Shared line"), (2, "shared line\nOwn line")])
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    stage_at, plans = workspace._stage_at, []
+
+    def explain_and_stage(path, frame, *options):
+        plans.append(plan_of(frame))
+        return stage_at(path, frame, *options)
+
+    monkeypatch.setattr(workspace, "_stage_at", explain_and_stage)
+    kept = queries.line_dedup(spark, str(tmp_path))
+
+    assert tuples(kept) == [(1, "Shared line"), (2, "Own line")]
+    assert plans and not re.search("EvalPython|InArrow|InPandas", "".join([*plans, plan_of(kept)]))
