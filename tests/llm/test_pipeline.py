@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from casemart.llm.corpus import SMALL_BATCHES
 from casemart.workspace import stage
 from tests.llm.corpora import corpus, in_order, prose, stored_rows, tuples
 
@@ -34,6 +35,22 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert tuples(pieces, "doc_id") == in_order([(4,), (5,), (7,), (10,), (10,)])
 
 
+def test_small_batches_reach_the_workers_of_one_job_only(spark):
+    def sizes(batches):
+        yield pa.record_batch({"n": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(100, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+    staged = stage(texts.mapInArrow(sizes, "n long"), settings=SMALL_BATCHES)
+    assert staged.sparkSession is spark
+    assert max(staged.collect()).n < 4 << 20 < texts.mapInArrow(sizes, "n long").first().n
+
+
+def test_small_batches_in_a_session_that_was_given_settings_of_the_context(spark):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    assert stage(session.range(3), settings=SMALL_BATCHES).count() == 3
+
+
 def test_no_documents_give_no_sequences(spark, small_dir, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}")[:0], tmp_path / name)

@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -53,6 +54,19 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(name, monkeypatch):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_working_arrays_take_less_than_twice_the_text(tokenizer):
+    batch = pa.record_batch({"text": [prose(seed, 500) for seed in range(4)] * 500})
+    encoder = DocumentEncoder(tokenizer, end_id=2)
+    tracemalloc.start()
+    try:
+        rows = sum(len(block) for block, _, _ in encoder.encode([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows == len(batch)
+    assert peak < 2 * batch.nbytes
+
+
 def test_a_tokenizer_that_reads_across_words_is_refused():
     with pytest.raises(ValueError, match="between words"):
         DocumentEncoder(Tokenizer(models.WordLevel({"?": 0}, unk_token="?")), end_id=0)
