near_repeats: search within blocks instead of shuffling squares

Symptom: near_repeats shuffled nine times the bytes that it read.
Evidence: On 5 million rows (75 MB), 616 of 680 shuffled MB were four copies of every counted cell and day, sent to their squares and then back again.
Fix: Counts are dealt once into bounded blocks of the map and calendar, with copies only along the edges; squares are made and compared inside each block, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1015 -> 540 s, shuffle 7.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 4822 -> 2671 s, shuffle 41.61 -> 9.06 GB, spill 3.07 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 852 -> 478 s, shuffle 7.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -15,9 +15,13 @@ from casemart.operators.counting import count_by, most_frequent, total
 from casemart.operators.joins import lookup
 from casemart.operators.skew import heavy_hitters
 from casemart.plans.star import with_day
+from casemart.session import shuffle_partitions
 from casemart.workspace import stage
 
 _DAYS_IN_CALENDAR = 3_652_059
+# Each side of a block is this many times as long as a row reaches. Longer sides mean fewer copies
+# along the edges, but more rows that one task must take together.
+_BLOCK_REACHES = 32
 
 
 def grid_counts(incidents: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -118,17 +122,22 @@ def hotspots(incidents: DataFrame, cells_per_degree: int = 500, factor: int = 3)
 
 def near_repeats(incidents: DataFrame, cells_per_degree: int = 1000, days: int = 7) -> DataFrame:
     """Per offence, the rows that follow the same offence in a touching cell within some days."""
-    visit = ("crime_code", *CELL, "day")
-    visits = count_by(_placed_in_time(incidents, cells_per_degree), *visit)
-    by_day = Window.partitionBy("square", "crime_code").orderBy("day")
+    visits = count_by(_placed_in_time(incidents, cells_per_degree), "crime_code", *CELL, "day")
+    blocks = _in_blocks(visits, days).withColumn("cell", _cell_number(cells_per_degree))
+    # The window and the grouping after it stay within a block, so the squares are never shuffled.
+    by_day = Window.partitionBy("block", "square", "crime_code").orderBy("day")
     day_before = F.max("day").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    # A repeat may be found in several squares, so it needs a group of its own to count once.
+    repeat = {name: F.when(F.col("gap") <= days, F.col(name)) for name in ("cell", "day", "n")}
+    in_first_square = F.col("square") == F.col("cell")
     return (
-        _in_squares(visits, cells_per_degree)
+        _in_squares(blocks, cells_per_degree)
         .withColumn("gap", F.col("day") - day_before)
-        .groupBy(*visit, "n")
-        .agg(F.min("gap").alias("gap"))
+        .where("n > 0")
+        .groupBy("block", "crime_code", repeat["cell"], repeat["day"])
+        .agg(total("n", in_first_square).alias("n"), F.max(repeat["n"]).alias("n_repeats"))
         .groupBy("crime_code")
-        .agg(total("n").alias("n"), total("n", F.col("gap") <= days).alias("n_repeats"))
+        .agg(total("n").alias("n"), total("n_repeats").alias("n_repeats"))
         .withColumn("share", F.col("n_repeats") / F.col("n"))
     )
 
@@ -187,6 +196,29 @@ def _cell_number(cells_per_degree: int) -> Column:
     return F.col("cell_y").cast("long") * _row_length(cells_per_degree) + F.col("cell_x")
 
 
+def _in_blocks(visits: DataFrame, days: int) -> DataFrame:
+    """Counts per offence, cell and day, partitioned by a ``block`` of the map and the calendar.
+
+    A row that is within a cell of another block, or up to some days before it, is copied there with
+    an ``n`` of 0. So a block holds every row that its own can follow, and its cells and days bound
+    its size. Blocks whose hashes collide are merely handled together.
+    """
+    days = min(max(days, 1), _DAYS_IN_CALENDAR)
+    reaches = {"cell_y": (-1, 1), "cell_x": (-1, 1), "day": (0, days)}
+    copies, places, is_original = visits, [], F.lit(True)
+    for axis, (back, ahead) in reaches.items():
+        side, step = _BLOCK_REACHES * ahead, f"{axis}_step"
+        first, own, last = (F.floor((F.col(axis) + shift) / side) for shift in (back, 0, ahead))
+        copies = copies.withColumn(step, F.explode(F.sequence(first - own, last - own)))
+        places.append(own + F.col(step))
+        is_original &= F.col(step) == 0
+    block = F.xxhash64("crime_code", *places)
+    # Without a number, Spark would merge partitions by their size before squares quadruple them.
+    dealt = copies.repartition(shuffle_partitions(visits.sparkSession), block)
+    n = F.when(is_original, F.col("n")).otherwise(0)
+    return dealt.select(block.alias("block"), "crime_code", *CELL, "day", n.alias("n"))
+
+
 def _in_squares(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     """Each row once with each ``square`` of two by two cells that holds its cell.
 

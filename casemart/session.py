@@ -71,6 +71,12 @@ def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle, before it merges any small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Into how many tasks to split some rows: one per core if that pays, and more if it must be."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS.get(spark))

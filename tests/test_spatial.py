@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -8,7 +10,7 @@ from casemart.plans import spatial
 from casemart.queries.spatial import hotspot_clusters, incident_series
 from casemart.session import BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.brute_force import cell_of, components, located_rows, touch
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.samples import incidents_of
 
 
@@ -93,6 +95,46 @@ def test_the_bounds_of_a_near_repeat(spark, day, north, east, repeats):
     assert_rows(spatial.near_repeats(incidents_of(spark, rows)), [(1, 5, repeats, repeats / 5)])
 
 
+@pytest.mark.parametrize("days", [0, 1, 7, 30, 2**31 - 1])
+def test_near_repeats_across_the_edges_of_blocks_equal_a_search_over_all_pairs(spark, days):
+    # Four blocks of the map meet at (0, 0), and the days span several blocks of the calendar.
+    chance = random.Random(3)
+    cells = [(y, x) for y in range(-2, 2) for x in range(-2, 2)]
+    visits = [(n % 2, chance.choice(cells), chance.randrange(1000)) for n in range(1200)]
+    visits += visits[:100]
+    rows = [
+        {**incident(None, day, north=y + 1), "crime_code": crime, "longitude": (x + 0.5) / 1000}
+        for crime, (y, x), day in visits
+    ]
+    repeats = Counter(
+        crime
+        for crime, cell, day in visits
+        if any(c == crime and 1 <= day - d <= days and touch(cell, near) for c, near, d in visits)
+    )
+
+    found = spatial.near_repeats(incidents_of(spark, rows), days=days)
+
+    assert_rows(found, [(crime, 650, repeats[crime], repeats[crime] / 650) for crime in (0, 1)])
+
+
+def test_near_repeats_count_copies_and_leave_out_unusable_rows(spark):
+    faults = [
+        *({"crime_code": None}, {"date_occured": None}, {"date_occured": ""}),
+        *({"latitude": None}, {"longitude": float("nan")}, {"latitude": 0.0, "longitude": 0.0}),
+    ]
+    unusable = [{}, *({**incident(1, 0), **fault} for fault in faults)]
+    rows = [*unusable, incident(1, 1), incident(1, 1), incident(1, 2), *[incident(None, 2)] * 2]
+
+    assert_rows(spatial.near_repeats(incidents_of(spark, rows)), [(1, 5, 3, 0.6)])
+    assert_rows(spatial.near_repeats(incidents_of(spark, unusable)), [])
+
+
+def test_near_repeats_do_not_shuffle_their_squares(spark):
+    plan = plan_of(spatial.near_repeats(incidents_of(spark, [incident(1, 0), incident(2, 1)])))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(shuffled) == 3 and not any("square" in columns for columns in shuffled)
+
+
 def test_coordinates_are_judged_by_where_most_rows_lie(spark):
     outcomes = {
         (38.95, -141.45): (38.95, -141.45, None),
