@@ -1,5 +1,6 @@
 """A published star whose eight tables and five reports follow the change feed in step."""
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from casemart.plans.reports import REPORT_GRAINS, standard_reports
 from casemart.plans.sql_reports import REPORT_TEXTS
 from casemart.plans.star import Star, prepare_star
 from casemart.sources.releases import Releases
+from casemart.sources.sinks import gathered_if_small
 from casemart.workspace import short_lived_workspace, stage
 
 _DIMENSIONS = tuple(name for name in STAR_TABLES if name != FACT_TABLE)
@@ -77,9 +79,16 @@ class LiveStar:
     def _publish(self, star: Star, version: int) -> None:
         # A name of its own keeps this attempt from taking over the tables of a stopped one.
         release = f"{version}-{uuid4().hex[:12]}"
+        gathered = {name: gathered_if_small(table) for name, table in star.dimensions.items()}
+        star = replace(star, dimensions=gathered)
         dimensions = {name: star.sorted_dimension(name) for name in _DIMENSIONS}
         summaries = {name: star.summaries[grain] for grain, name in _SUMMARIES.items()}
-        self.releases.write(release, {**dimensions, **standard_reports(star), **summaries})
+        self.releases.write(release, {**dimensions, **summaries})
+        # The reports start from what was just written, so that they repeat none of its merges.
+        dimensions = self.releases.read(release, _DIMENSIONS)
+        counts = self.releases.read(release, _SUMMARIES.values())
+        summaries = {grain: counts[name] for grain, name in _SUMMARIES.items()}
+        self.releases.write(release, standard_reports(Star(star.fact, dimensions, summaries)))
         self.releases.switch_to(release)
 
 

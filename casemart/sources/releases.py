@@ -1,12 +1,14 @@
 """Publishing several tables as one, so that readers never see old and new ones mixed."""
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from casemart.folders import children, create_marker, is_complete
+from casemart.folders import children, create_marker, is_complete, read_note, write_note
 from casemart.session import concurrently
 from casemart.sources.sinks import write_parquet
 
@@ -38,7 +40,7 @@ class Releases:
         """Write tables into a release, leaving the finished ones as they are."""
         concurrently(
             self.spark,
-            lambda table: write_parquet(tables[table], self._folder(release, table)),
+            lambda table: self._write_table(tables[table], self._folder(release, table)),
             [table for table in self.missing(release) if table in tables],
         )
 
@@ -60,12 +62,25 @@ class Releases:
             raise FileNotFoundError(f"Nothing is published under {self.path}")
         return history[-1]
 
-    def read(self, release: str | None = None) -> dict[str, DataFrame]:
-        """The tables of a release; by default of the current one."""
-        release = release or self.current()
-        folders = [self._folder(release, table) for table in self.tables]
-        frames = concurrently(self.spark, lambda folder: self.spark.read.parquet(folder), folders)
-        return dict(zip(self.tables, frames))
+    def read(
+        self, release: str | None = None, tables: Collection[str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Some tables of a release; by default all those of the current one."""
+        release, tables = release or self.current(), self.tables if tables is None else tables
+        folders = [self._folder(release, table) for table in tables]
+        return dict(zip(tables, concurrently(self.spark, self._read_table, folders)))
+
+    def _write_table(self, table: DataFrame, folder: str) -> None:
+        # The note comes first, so it is whole once the table is.
+        write_note(self.spark, f"{folder}.schema", table.schema.json())
+        write_parquet(table, folder)
+
+    def _read_table(self, folder: str) -> DataFrame:
+        """A table by its noted schema. Without one, Spark runs a job to find it in the files."""
+        reader = self.spark.read
+        if note := read_note(self.spark, f"{folder}.schema"):
+            reader = reader.schema(StructType.fromJson(json.loads(note)))
+        return reader.parquet(folder)
 
     def _folder(self, release: str, table: str) -> str:
         if not _RELEASE_NAME.fullmatch(release):

@@ -3,8 +3,35 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather the numbers of the Spark jobs that the block starts, once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
+@contextmanager
+def written_frames() -> Iterator[dict[str, DataFrame]]:
+    """Gather the frame behind each Parquet write in the block, by the name of its folder."""
+    write, frames = DataFrameWriter.parquet, {}
+
+    def keep_and_write(writer, path, **options):
+        frames[path.rpartition("/")[2]] = writer._df
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", keep_and_write):
+        yield frames
 
 
 @contextmanager

@@ -8,10 +8,13 @@ import pytest
 from casemart.cli import ready_made_queries
 from casemart.plans.incremental import FactStore, MonthlyReport
 from casemart.plans.integrity import validate
-from casemart.session import BROADCAST_BYTES, MAX_TASK_ROWS
+from casemart.plans.refreshing import LiveStar
+from casemart.plans.sql_reports import REPORT_TEXTS
+from casemart.session import BROADCAST_BYTES, MAX_TASK_ROWS, SMALL_TABLE_BYTES
+from casemart.sources.releases import Releases
 from casemart.sources.tables import table_path
 from tests.comparing import assert_rows, plan_of
-from tests.measuring import write_plans
+from tests.measuring import started_jobs, write_plans, written_frames
 from tests.samples import feed_of, incidents_of, record
 
 
@@ -88,3 +91,37 @@ def test_no_task_of_a_load_sorts_a_whole_large_partition(spark, set_conf, tmp_pa
     assert max(pq.read_metadata(tmp_path / file).num_rows for file in store.table.files()) <= 120
     expected = [(7, None), *(row for row in rows if row[0] != 7)]
     assert_rows(store.read().select("case_id", "victim_age"), expected)
+
+
+@pytest.mark.parametrize("small_bytes", [SMALL_TABLE_BYTES.default, 0])
+def test_a_live_star_reports_from_its_release_and_samples_only_large_dimensions(
+    spark, set_conf, tmp_path, small_bytes
+):
+    set_conf(SMALL_TABLE_BYTES.name, small_bytes)
+    theft = {"crime_code": 1, "crime_description": "Theft"}
+    unnamed = record(1, 1, day=1, crime_code=1, crime_description="")
+    no_case = record(2, None, day=1, crime_code=2)
+    star = LiveStar(spark, str(tmp_path / "live star"))
+    star.load(incidents_of(spark, [{}, *({"case_id": n, **theft} for n in (1, 1, 2, 2, None))]))
+
+    with written_frames() as written:
+        star.refresh(feed_of(spark, [unnamed, unnamed, no_case]))
+
+    sources = [file for name in REPORT_TEXTS for file in written[name].inputFiles()]
+    assert sources and all(star.releases.current() in file for file in sources)
+    assert ("rangepartitioning" in plan_of(written["dim_crime"])) == (small_bytes == 0)
+    stored, pairs = star.read(), [(None, None), (1, ""), (1, "Theft"), (2, None)]
+    assert_rows(stored["dim_crime"], pairs, ordered=True)
+    assert_rows(stored["top10_crimes"], [("", 4), ("Theft", 4), (None, 1)], ordered=True)
+
+
+def test_a_release_opens_without_a_job_and_also_without_notes(spark, tmp_path):
+    releases, table = Releases(spark, str(tmp_path), ("numbers",)), spark.range(2)
+    releases.write("noted", {"numbers": table})
+    table.write.parquet(str(tmp_path / "releases/plain/numbers"))
+
+    with started_jobs(spark) as jobs:
+        noted = releases.read("noted")["numbers"]
+
+    assert not jobs and noted.schema == releases.read("plain")["numbers"].schema
+    assert_rows(noted, [(0,), (1,)])
