@@ -58,4 +58,6 @@ def narrowed(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
     stored = stored.where(is_near | key.isNull() if filled < rows else is_near)
     if size > BROADCAST_BYTES.get(stored.sparkSession):
         return stored
-    return join_on(stored, F.broadcast(wanted), keys, "semi", null_safe=True)
+    # Plain equality makes a smaller broadcast, which a later lookup of the same keys shares.
+    may_hold_null = filled < rows or len(keys) > 1
+    return join_on(stored, F.broadcast(wanted), keys, "semi", null_safe=may_hold_null)

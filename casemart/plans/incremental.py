@@ -38,9 +38,12 @@ class FactStore:
     def is_loaded(self) -> bool:
         return self.table.last_version() >= 0
 
-    def load(self, incidents: DataFrame) -> None:
-        """Start from an extract, whose rows are older than any feed record."""
-        self.table.load(fact_rows(incidents).to(self.table.schema), self._next_version())
+    def load(self, incidents: DataFrame, sizes: DataFrame | None = None) -> None:
+        """Start from an extract, whose rows are older than any feed record.
+
+        ``sizes`` are as in :meth:`VersionedTable.load`.
+        """
+        self.table.load(fact_rows(incidents).to(self.table.schema), self._next_version(), sizes)
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. Only the cases that it changes are written."""

@@ -1,5 +1,6 @@
 """A published star whose eight tables and five reports follow the change feed in step."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from uuid import uuid4
 
@@ -21,7 +22,13 @@ from casemart.sources.sinks import gathered_if_small
 from casemart.workspace import short_lived_workspace, stage
 
 _DIMENSIONS = tuple(name for name in STAR_TABLES if name != FACT_TABLE)
-_SUMMARIES = {grain: f"count_by_{'_'.join(grain)}" for grain in REPORT_GRAINS}
+# Reports add up their counts, so a grain that is part of a finer one needn't be counted too.
+_FINEST = {
+    grain: max((other for other in REPORT_GRAINS if set(grain) <= set(other)), key=len)
+    for grain in REPORT_GRAINS
+}
+_SUMMARIES = {grain: f"count_by_{'_'.join(grain)}" for grain in _FINEST.values()}
+_BY_TASK = ("task",)
 
 
 class LiveStar:
@@ -42,13 +49,17 @@ class LiveStar:
         if self.releases.history():
             raise FileExistsError(f"A star is already published under {self.releases.path}")
         with short_lived_workspace(self.spark):
-            self.fact.load(incidents)
-            self._publish(prepare_star(incidents, REPORT_GRAINS), self.fact.table.last_version())
+            # The scan for the counts also tells the load how many rows each task would sort.
+            by_task = incidents.withColumn("task", F.spark_partition_id())
+            star = prepare_star(by_task, (*_SUMMARIES, _BY_TASK))
+            self.fact.load(incidents, star.summaries[_BY_TASK])
+            self._publish(star, self.fact.table.last_version())
 
     def refresh(self, delivery: DataFrame) -> None:
         """Apply a delivery. One with nothing new changes nothing; after a stop, apply it again."""
         release = self.releases.current()
-        stored, version = self.releases.read(release), _version_of(release)
+        stored = self.releases.read(release, (*_DIMENSIONS, *_SUMMARIES.values()))
+        version = _version_of(release)
         with short_lived_workspace(self.spark):
             changes = stage(self.fact.changes(delivery, version))
             members = prepare_star(standing(delivery)).dimensions
@@ -57,24 +68,30 @@ class LiveStar:
                 return
             cases = changes.select("case_id")
             nearby = narrowed(self.fact.read(version), cases, ["case_id"])
-            removed = count_sets(lookup(nearby, cases, ["case_id"], "semi"), REPORT_GRAINS)
-            added = count_sets(standing(changes), REPORT_GRAINS)
+            removed = lookup(nearby, cases, ["case_id"], "semi").withColumn("step", F.lit(-1))
+            added = standing(changes).withColumn("step", F.lit(1))
+            by_step = [(*grain, "step") for grain in _SUMMARIES]
+            moves = count_sets(union_all([removed, added]), by_step)
             summaries = {}
             for grain, name in _SUMMARIES.items():
-                moves = [stored[name], added[grain], removed[grain].withColumn("n", -F.col("n"))]
-                summaries[grain] = sum_by(union_all(moves), *grain).where("n > 0")
+                moved = moves[(*grain, "step")].selectExpr(*grain, "n * step AS n")
+                summaries[grain] = sum_by(union_all([stored[name], moved]), *grain).where("n > 0")
             dimensions = {
                 name: stored[name].union(members[name]).distinct() for name in _DIMENSIONS
             }
             self.fact.table.upsert(changes, version + 1)
-            self._publish(Star(self.fact.read(version + 1), dimensions, summaries), version + 1)
+            self._publish(Star(None, dimensions, summaries), version + 1)
 
-    def read(self) -> dict[str, DataFrame]:
-        """The eight tables and five reports by name, all as of the same delivery."""
+    def read(self, names: Collection[str] = (*STAR_TABLES, *REPORT_TEXTS)) -> dict[str, DataFrame]:
+        """Tables and reports by name, all as of the same delivery; by default all 13.
+
+        Opening the fact takes a pass over its changes, so name it only if it is needed.
+        """
         release = self.releases.current()
-        stored = self.releases.read(release)
-        stored[FACT_TABLE] = self.fact.read(_version_of(release)).drop("record_id")
-        return {name: stored[name] for name in (*STAR_TABLES, *REPORT_TEXTS)}
+        stored = self.releases.read(release, [name for name in names if name != FACT_TABLE])
+        if FACT_TABLE in names:
+            stored[FACT_TABLE] = self.fact.read(_version_of(release)).drop("record_id")
+        return {name: stored[name] for name in names}
 
     def _publish(self, star: Star, version: int) -> None:
         # A name of its own keeps this attempt from taking over the tables of a stopped one.
@@ -87,7 +104,10 @@ class LiveStar:
         # The reports start from what was just written, so that they repeat none of its merges.
         dimensions = self.releases.read(release, _DIMENSIONS)
         counts = self.releases.read(release, _SUMMARIES.values())
-        summaries = {grain: counts[name] for grain, name in _SUMMARIES.items()}
+        summaries = {
+            grain: counts[_SUMMARIES[finest]].select(*grain, "n")
+            for grain, finest in _FINEST.items()
+        }
         self.releases.write(release, standard_reports(Star(star.fact, dimensions, summaries)))
         self.releases.switch_to(release)
 

@@ -31,9 +31,12 @@ DATE_COLUMNS = ("date", "date_key", "year", "month", "day", "day_of_week", "mont
 
 @dataclass(frozen=True)
 class Star:
-    """A fact, its dimensions by table name, and any counts of the fact that are already made."""
+    """A fact, its dimensions by table name, and any counts of the fact that are already made.
 
-    fact: DataFrame
+    Reports over those counts don't need the fact itself.
+    """
+
+    fact: DataFrame | None
     dimensions: Mapping[str, DataFrame]
     summaries: Mapping[ColumnSet, DataFrame] = field(default_factory=dict)
 
@@ -126,9 +129,13 @@ def stage_star(incidents: DataFrame) -> Star:
 
 
 def prepare_star(incidents: DataFrame, grains: Sequence[ColumnSet] = ()) -> Star:
-    """A star whose dimensions, and counts at the given grains, are computed now in one scan."""
+    """A star whose dimensions, and counts at the given grains, are computed now in one scan.
+
+    A grain may also name columns of ``incidents`` that the star doesn't keep.
+    """
     members = [("date_key",), *(dimension.columns for dimension in DIMENSIONS)]
-    counts = count_sets(fact_rows(incidents, *LABEL_COLUMNS), [*members, *grains])
+    others = sorted({name for grain in grains for name in grain} - {*FACT_COLUMNS, *LABEL_COLUMNS})
+    counts = count_sets(fact_rows(incidents, *LABEL_COLUMNS, *others), [*members, *grains])
     dimensions = {
         DATE_TABLE: _with_calendar(counts[("date_key",)]).select(*DATE_COLUMNS),
         **{dimension.table: counts[dimension.columns].drop("n") for dimension in DIMENSIONS},

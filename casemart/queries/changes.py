@@ -65,8 +65,7 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     star.load(read_incidents(spark, data_dir))
     for delivery in split_deliveries(read_feed(spark, data_dir), DELIVERIES):
         star.refresh(delivery)
-    stored = star.read()
-    return in_one_table({name: stored[name] for name in REPORT_TEXTS})
+    return in_one_table(star.read(REPORT_TEXTS))
 
 
 DIMENSION_MERGE_SQL = f"""

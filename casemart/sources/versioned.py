@@ -68,12 +68,14 @@ class VersionedTable:
         rows = self._sorted(rows.select(*self.schema.names, *partition_by))
         write_parquet(rows, f"{step}.full", partition_by)
 
-    def load(self, rows: DataFrame, version: int) -> None:
+    def load(self, rows: DataFrame, version: int, sizes: DataFrame | None = None) -> None:
         """:meth:`replace` the table by stored rows, however many of them one task would read.
 
         Where a task would have too many to sort, the rows are first cut into ranges of keys.
+        ``sizes``, the count ``n`` of each partition of the rows, saves a pass to find that out.
         """
-        sizes = count_by(rows.select(F.spark_partition_id().alias("task")), "task")
+        if sizes is None:
+            sizes = count_by(rows.select(F.spark_partition_id().alias("task")), "task")
         size, largest = sizes.agg(total("n"), F.zeroifnull(F.max("n"))).first()
         if self.keys and largest > MAX_TASK_ROWS.get(self.spark):
             # The second column lets a range end amid the rows of one key.

@@ -1,6 +1,8 @@
 import pytest
 
 from casemart.model import AREA
+from casemart.operators.reshaping import small_table
+from casemart.operators.versions import narrowed
 from casemart.plans.feed import split_deliveries
 from casemart.plans.incremental import DimensionStore, FactStore, MonthlyReport
 from casemart.plans.refreshing import LiveStar
@@ -144,3 +146,38 @@ def test_a_live_star_shows_whole_deliveries_through_stops_and_replays(
         after["dim_date"].select("date_key")
     )
     assert unknown_days.isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_a_live_star_moves_the_counts_of_repeated_cases_but_not_of_unnumbered_ones(
+    spark, set_conf, tmp_path, broadcast_bytes
+):
+    set_conf(BROADCAST_BYTES.name, broadcast_bytes)
+    theft = {"crime_code": 1, "crime_description": "Theft"}
+    fraud = {"crime_code": 2, "crime_description": "Fraud"}
+    thefts = [{"case_id": case_id, **theft} for case_id in (1, 1, None, None)]
+    star = LiveStar(spark, str(tmp_path))
+    star.load(incidents_of(spark, [{}, *thefts, *[{"case_id": 2, **fraud}] * 2]))
+
+    star.refresh(feed_of(spark, []))
+    withdrawals = [record(n, case, day=1, withdrawn=True) for n, case in enumerate((2, 3, None))]
+    star.refresh(feed_of(spark, [*withdrawals, record(3, 1, day=1, case_status_code="A", **theft)]))
+
+    stored = star.read()
+    assert len(star.releases.history()) == 2
+    assert_rows(stored["top10_crimes"], [("Theft", 3), (None, 1)])
+    assert_rows(stored["fact_cases"].select("case_id"), [(1,), *[(None,)] * 3])
+
+
+@pytest.mark.parametrize(
+    ("keys", "wanted", "kept"),
+    [
+        (["a"], [(1, 1), (1, 1)], [(1, 1), (1, None)]),
+        (["a"], [(None, 1), (2, 1)], [(None, 1), (2, 2)]),
+        (["a", "b"], [(1, None)], [(1, None)]),
+        (["a"], [], []),
+    ],
+)
+def test_narrowing_takes_null_for_a_key_like_any_other(spark, keys, wanted, kept):
+    stored = small_table(spark, [(1, 1), (1, None), (None, 1), (2, 2)], "a long, b long")
+    assert_rows(narrowed(stored, small_table(spark, wanted, "a long, b long"), keys), kept)

@@ -110,11 +110,33 @@ def test_a_live_star_reports_from_its_release_and_samples_only_large_dimensions(
     sources = [file for name in REPORT_TEXTS for file in written[name].inputFiles()]
     assert sources and all(star.releases.current() in file for file in sources)
     assert ("rangepartitioning" in plan_of(written["dim_crime"])) == (small_bytes == 0)
+    with started_jobs(spark) as jobs:
+        star.read(REPORT_TEXTS)
+    assert not jobs
     stored, pairs = star.read(), [(None, None), (1, ""), (1, "Theft"), (2, None)]
     assert_rows(stored["dim_crime"], pairs, ordered=True)
     assert_rows(stored["top10_crimes"], [("", 4), ("Theft", 4), (None, 1)], ordered=True)
 
 
+def test_a_live_star_loads_in_two_passes_and_still_bounds_its_sorts(spark, set_conf, tmp_path):
+    set_conf(MAX_TASK_ROWS.name, 100)
+    extract = incidents_of(spark, [{"case_id": case_id} for case_id in range(900)]).coalesce(1)
+    star, rows_read = LiveStar(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    star.load(extract)
+    set_conf(MAX_TASK_ROWS.name, MAX_TASK_ROWS.default)
+    LiveStar(spark, str(tmp_path / "other")).load(extract.mapInArrow(counted, extract.schema))
+
+    files = [tmp_path / "fact_cases" / file for file in star.fact.table.files()]
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 120
+    assert rows_read.value == 2 * 900
+
+
 def test_a_release_opens_without_a_job_and_also_without_notes(spark, tmp_path):
     releases, table = Releases(spark, str(tmp_path), ("numbers",)), spark.range(2)
     releases.write("noted", {"numbers": table})
